@@ -16,9 +16,9 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.when(whole > 0, part / whole * 100).otherwise(0.0)
 
 
-def one_decimal(value: Column) -> Column:
+def one_decimal(value: ColumnOrName) -> Column:
     """Keep one decimal, halves going to the even digit: 6.25 is 6.2 and 18.75 is 18.8."""
-    return F.rint(value * 10) / 10
+    return F.rint(as_column(value) * 10) / 10
 
 
 def parse_decimal(text: ColumnOrName) -> Column:

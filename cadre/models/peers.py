@@ -31,7 +31,7 @@ def cluster_agencies(profiles: DataFrame, groups: int = 5, starts: int = 3) -> D
     """
     shares = [name for name in profiles.columns if name.startswith("share_")]
     points = checkpoint(VectorAssembler(inputCols=shares, outputCol="features").transform(profiles))
-    if points.isEmpty():
+    if points.select(*shares).distinct().limit(2).count() < 2:
         return points.drop("features").withColumn("cluster_id", F.lit(0))
     kmeans = KMeans(k=groups, maxIter=100, tol=1e-4, predictionCol="cluster_id")
     models = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts)]

@@ -63,7 +63,7 @@ def merge_late_rows(
     """Correct what :func:`publish_early_roster` published, and return the inserts and updates.
 
     Only people with a late row are rebuilt, and only months with a change are rewritten. A second
-    run finds nothing to change.
+    run finds nothing to change. ``output/corrections`` keeps a log of what each run changed.
     """
     spark, keys = registry.sparkSession, list(PERSON_MONTH)
     late = stage(first_links(_with_lateness(registry, grace).where("is_late"), career))
@@ -73,6 +73,7 @@ def merge_late_rows(
     corrections = stage(roster_corrections(published.join(late, keys, "left_semi"), rebuilt))
     affected = published.where(F.col("snapshot").isin(Timeline.of(corrections).snapshots))
     write_snapshots(upsert(affected, corrections), f"{output}/roster")
+    corrections.write.mode("append").parquet(f"{output}/corrections")
     return corrections
 
 

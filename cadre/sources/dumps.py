@@ -83,7 +83,7 @@ def _read_dumps(
 ) -> DataFrame:
     by_position = [f"field_{position}" for position in range(len(header))]
     lines = spark.read.schema(text_schema(by_position)).csv(
-        paths,
+        [filesystem.escape_glob(path) for path in paths],
         header=True,
         sep=DUMP_DIALECT.delimiter,
         encoding=DUMP_DIALECT.encoding,

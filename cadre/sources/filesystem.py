@@ -4,6 +4,7 @@ They go through the Hadoop file system, so that any path Spark can read works he
 the same credentials. Only names, headers and commit records pass through them, never table rows.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
@@ -11,6 +12,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A path in the form in which Spark's readers take it literally rather than as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

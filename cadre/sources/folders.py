@@ -7,11 +7,16 @@ its id; any other gets a stable hash of its path. A file can have up to 2 GB.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadre.sources import filesystem
+from cadre.sources.tables import empty_table
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
-    """All files below ``root`` as uploads."""
+    """All files below ``root`` as uploads; none if the folder is missing."""
+    if not filesystem.exists(spark, root):
+        return _as_uploads(empty_table(spark, _BINARY_FILES))
     return _as_uploads(spark.read.load(root, "binaryFile", recursiveFileLookup=True))
 
 
