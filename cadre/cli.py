@@ -46,7 +46,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "where the results go"},
     "plain-files": {"action": "store_true", "help": "read ZIP and CSV files, not Parquet tables"},
     "multiline": {"action": "store_true", "help": "allow quoted line breaks; files are not split"},
-    "title": {"default": IT_ANALYSTS.title, "help": "text in the job title of the career's members"},
+    "title": {"default": IT_ANALYSTS.title, "help": "text in the career's job title"},
     "since": {"type": int, "default": FIRST_YEAR, "help": "first year of the balance"},
     "as-of": {"type": date.fromisoformat, "required": True, "help": "day to count service up to"},
     "label": {"default": labels.UPDATE_PENDING, "help": "the month label that names the export"},
@@ -60,7 +60,10 @@ _OPTIONS = {
         "help": "an option of Spark's file source, such as maxFilesPerTrigger",
     },
     "name": {"choices": all_queries(), "required": True, "metavar": "QUERY", "help": "%(choices)s"},
-    **{facet.replace("_", "-"): {"default": off, "help": "filter"} for facet, off in FILTER_OFF.items()},
+    "agency": {"default": labels.ALL, "help": "keep this agency only"},
+    "has-role": {"default": labels.ALL, "help": f"keep {labels.YES} or {labels.NO} only"},
+    "grade-class": {"default": labels.ALL_CLASSES, "help": "keep this class only"},
+    "entry-year": {"default": labels.ALL, "help": "keep this entry year only"},
 }
 _COMMANDS: dict[str, tuple[_Job, Sequence[str]]] = {}
 
@@ -158,7 +161,9 @@ def _monthly_dashboards(spark: SparkSession, args: Namespace) -> None:
     dashboards.publish_monthly_dashboards(_registry(spark, args), args.output, Career(args.title))
 
 
-@_command("export", "roster", "plain-files", "label", "agency", "has-role", "grade-class", "entry-year")
+@_command(
+    "export", "roster", "plain-files", "label", "agency", "has-role", "grade-class", "entry-year"
+)
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the filtered roster as CSV, with its derived columns."""
     selection = Selection(args.agency, args.has_role, args.grade_class, args.entry_year)
@@ -174,9 +179,8 @@ def _role_model(spark: SparkSession, args: Namespace) -> None:
 @_command("leaver-model", "registry", "title")
 def _leaver_model(spark: SparkSession, args: Namespace) -> None:
     """Fit, assess and save the model of who leaves."""
-    career = Career(args.title)
-    roster, timeline = roster_with_timeline(_registry(spark, args), career)
-    staff.train_leaver_risk_model(roster, timeline, args.output, career)
+    roster, timeline = roster_with_timeline(_registry(spark, args), Career(args.title))
+    staff.train_leaver_risk_model(roster, timeline, args.output)
 
 
 @_command("follow-uploads", "uploads", "plain-files", "title", "every", "source-option")
@@ -242,7 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cadre", description="Workforce analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(job=job)
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])

@@ -14,7 +14,7 @@ UNDATED = "undated"
 
 # What the registry writes in place of a date. Case matters.
 _DATE_PLACEHOLDERS = ("", "-1", "0", "nan", "SEM INFORMAÇÃO")
-_DAY_MONTH_YEAR = "([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
+_DAY_MONTH_YEAR = "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -30,7 +30,9 @@ def parse_date(text: ColumnOrName) -> Column:
 
     Going through ISO form keeps the result independent of the session's parser policy and zone.
     """
-    iso = F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1")
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    iso = F.concat_ws("-", year, month, day)
     return F.when(matches_whole(text, _DAY_MONTH_YEAR), iso.try_cast("date"))
 
 

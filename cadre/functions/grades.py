@@ -20,10 +20,9 @@ def roman_step(step: ColumnOrName) -> Column:
 @reusable
 def is_suspect_step(cls: ColumnOrName, step: ColumnOrName, career: Career = IT_ANALYSTS) -> Column:
     """Whether a Roman step lies outside its normalised class. Other classes are not checked."""
-    cls, step, suspect = as_column(cls), as_column(step), F.lit(False)
-    for name, steps in career.class_steps:
-        suspect |= cls.eqNullSafe(name) & ~step.isin(*labels.ROMAN_STEPS[:steps])
-    return suspect
+    allowed = [grade.upper() for grade in career.ladder]
+    is_checked = as_column(cls).isin(career.classes).eqNullSafe(True)
+    return is_checked & ~F.concat_ws("-", cls, step).isin(allowed)
 
 
 @reusable

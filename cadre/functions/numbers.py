@@ -1,4 +1,4 @@
-"""Percentages, display precision and Brazilian number formats."""
+"""Sums, percentages, display precision and Brazilian number formats."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.when(whole > 0, part / whole * 100).otherwise(0.0)
 
 
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """An aggregate that sums ``value`` over the rows that meet the condition; 0 if none does."""
+    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+
+
 def one_decimal(value: ColumnOrName) -> Column:
     """Keep one decimal, halves going to the even digit: 6.25 is 6.2 and 18.75 is 18.8."""
     return F.rint(as_column(value) * 10) / 10

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.functions.expressions import ColumnOrName, as_column, reusable
-from cadre.functions.text import normalize, value_at
+from cadre.functions.text import matches_whole, normalize, value_at
 
 NO_ROLE_LEVEL = -1
 OTHER_ROLE_LEVEL = 0
 
-# Normalised labels that mean "no role".
-_NO_ROLE_LABELS = ("", "NAN", labels.NO_ROLE.upper())
+# The labels that mean "no role", in any case and padding.
+_NO_ROLE_LABEL = rf"(?iU)\s*+(?:NAN|{labels.NO_ROLE})?\s*"
 # Spelled out because the JVM's own word boundary treats combining accents as part of a word.
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
@@ -62,12 +62,13 @@ def level_order(label: ColumnOrName, career: Career = IT_ANALYSTS) -> Column:
     The level is the first run of exactly two digits that ends a word, after the family's code on
     the same line. If that number is not a level, later ones are not tried.
     """
-    text = F.coalesce(normalize(label), F.lit(""))
-    family = rf"(?<!{_WORD_CHARACTER}){re.escape(career.role_family)}(?!{_WORD_CHARACTER})"
+    code = re.escape(career.role_family)
+    # Looking behind only once the code is found keeps the search to a plain scan.
+    family = rf"{code}(?<!{_WORD_CHARACTER}{code})(?!{_WORD_CHARACTER})"
     two_digits = rf"(?<!\p{{Nd}})(\p{{Nd}}{{2}})(?!{_WORD_CHARACTER})"
-    found = F.regexp_extract(text, rf"{family}[^\n]*?{two_digits}", 1)
+    found = F.regexp_extract(label, rf"(?iu){family}[^\n]*?{two_digits}", 1)
     level = F.find_in_set(found, F.lit(",".join(_level_numbers(career))))
-    return F.when(text.isin(*_NO_ROLE_LABELS), NO_ROLE_LEVEL).otherwise(level)
+    return F.when(~matches_whole(label, _NO_ROLE_LABEL), level).otherwise(NO_ROLE_LEVEL)
 
 
 @reusable

@@ -1,5 +1,6 @@
 """Cleaning of free text."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -19,7 +20,12 @@ PLACEHOLDERS = ("-1", "0", "NAN", "SEM INFORMAÇÃO")
 @reusable
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a list of characters is ten times slower than seeing that a text begins and ends
+    # with a visible ASCII character, as nearly all do.
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 @reusable
@@ -46,6 +52,11 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def contains_in_any_case(text: ColumnOrName, part: str) -> Column:
+    """Whether the text contains ``part``, ignoring case but not accents or spacing."""
+    return F.regexp_like(text, F.lit(f"(?iu){re.escape(part)}"))
+
+
 def position_in(values: Iterable[str], text: ColumnOrName) -> Column:
     """The text's position among ``values``, from 1; null if it is not listed."""
     return F.nullifzero(F.array_position(text_array(tuple(values)), as_column(text))).cast("int")

@@ -1,6 +1,7 @@
 """Looking ahead: next year's departures, and the career's size in coming months."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,9 +85,12 @@ def class_headcount_projection(
 
     projection = []
     for ahead in range(months + 1):
-        projection += [(ahead, name, people) for name, people in zip(states, headcount.tolist())]
+        projection += [
+            {"months_ahead": ahead, "grade_class": name, "headcount": people}
+            for name, people in zip(states, headcount)
+        ]
         headcount = intake + headcount @ rates
-    return roster.sparkSession.createDataFrame(projection, _PROJECTION_SCHEMA)
+    return roster.sparkSession.createDataFrame(pa.Table.from_pylist(projection), _PROJECTION_SCHEMA)
 
 
 def _without_noise(value: Column) -> Column:

@@ -1,5 +1,7 @@
 """Peer groups of agencies with a similar workforce."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -8,18 +10,22 @@ from pyspark.sql import functions as F
 from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.operators.cells import total
+from cadre.session import run_together
 from cadre.sources.scratch import checkpoint
 
 
-def agency_profiles(roster: DataFrame, min_size: int = 10, career: Career = IT_ANALYSTS) -> DataFrame:
+def agency_profiles(
+    roster: DataFrame, min_size: int = 10, career: Career = IT_ANALYSTS
+) -> DataFrame:
     """Per agency of at least ``min_size`` people: its share of each class, and of role holders."""
     members = {f"share_{name.lower()}": F.col("grade_class") == name for name in career.classes}
     members["share_role"] = F.col("has_role") == labels.YES
-    shares = [(total(roster, where=test) / total(roster)).alias(name) for name, test in members.items()]
+    people = total(roster)
+    shares = [(total(roster, where=test) / people).alias(name) for name, test in members.items()]
     return (
         roster.dropna(subset="agency")
         .groupBy("agency")
-        .agg(total(roster).alias("n"), *shares)
+        .agg(people.alias("n"), *shares)
         .where(F.col("n") >= min_size)
     )
 
@@ -31,9 +37,13 @@ def cluster_agencies(profiles: DataFrame, groups: int = 5, starts: int = 3) -> D
     """
     shares = [name for name in profiles.columns if name.startswith("share_")]
     points = checkpoint(VectorAssembler(inputCols=shares, outputCol="features").transform(profiles))
+    # The estimator fails unless there are two different points.
     if points.select(*shares).distinct().limit(2).count() < 2:
         return points.drop("features").withColumn("cluster_id", F.lit(0))
-    kmeans = KMeans(k=groups, maxIter=100, tol=1e-4, predictionCol="cluster_id")
-    models = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts)]
+    attempts = (
+        KMeans(k=groups, seed=seed, maxIter=100, predictionCol="cluster_id")
+        for seed in range(starts)
+    )
+    models = run_together(points.sparkSession, *(partial(one.fit, points) for one in attempts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

@@ -36,7 +36,7 @@ def fit(counts: DataFrame, features: Sequence[str]) -> PipelineModel:
     if not examples or positives in (0, examples):
         rate = positives / examples if examples else 0.5
         return PipelineModel([SQLTransformer(statement=f"select *, {rate}D as rate from __THIS__")])
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS)
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASH_BUCKETS)
     regression = LogisticRegression(
         labelCol="outcome",
         weightCol="weight",
@@ -70,9 +70,10 @@ def ranking_quality(scored: DataFrame, counts: DataFrame, baseline_feature: str)
     One row each for ``scorer`` "model" and "baseline". ``auc`` is null unless both outcomes occur.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    outcomes = scored.groupBy(
-        baseline_feature, F.floor(F.col("probability") * _SCORE_STEPS).alias("model")
-    ).agg(F.count_if("outcome").alias("positives"), F.count_if(~F.col("outcome")).alias("negatives"))
+    step = F.floor(F.col("probability") * _SCORE_STEPS)
+    outcomes = scored.groupBy(baseline_feature, step.alias("model")).agg(
+        F.count_if("outcome").alias("positives"), F.count_if(~F.col("outcome")).alias("negatives")
+    )
     totals = [F.sum(positives).alias("positives"), F.sum(negatives).alias("negatives")]
     outranked = F.sum(negatives).over(within(["scorer"]).orderBy("step")) - negatives / 2
     pairs = F.sum(positives).cast("double") * F.sum(negatives)

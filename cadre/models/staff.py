@@ -14,12 +14,12 @@ from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.functions.dates import parse_date, snapshot_end, tenure_years
 from cadre.functions.grades import grade_class
-from cadre.functions.roles import level_order
 from cadre.models import probability
 from cadre.operators.links import PERSON_MONTH, first_links
 from cadre.operators.movement import with_neighbours
 from cadre.operators.roster import roster_from_links
 from cadre.operators.timeline import Timeline
+from cadre.session import run_together
 from cadre.sources.scratch import stage
 from cadre.sources.tables import empty_table, write_table
 
@@ -27,7 +27,7 @@ SCORED_MONTHS = 4
 
 # Nothing here comes from a role row, which would give the answer away.
 _ROLE_FEATURES = ("grade_class", "grade", "home_agency", "service_band")
-_LEAVER_FEATURES = ("grade_class", "grade", "agency", "service_band", "has_role", "level", "role_band")
+_LEAVER_FEATURES = ("grade_class", "agency", "service_band", "has_role")
 # Ids ending in these digits, about three in ten, are kept out of training.
 _HELD_OUT_ENDINGS = ("0", "1", "2")
 _RISK_SCHEMA = "snapshot string, person_key string, left_next boolean, risk double"
@@ -41,7 +41,7 @@ def train_role_holder_model(
     roster = roster_from_links(first_links(latest, career), [*PERSON_MONTH, "home_agency"])
     held_out = F.col("held_out")
     examples = stage(
-        _with_post_features(roster).select(
+        _with_features(roster).select(
             "person_key",
             "has_role",
             *_ROLE_FEATURES,
@@ -49,19 +49,17 @@ def train_role_holder_model(
             (F.col("has_role") == labels.YES).alias("outcome"),
         )
     )
-    scored = _train(examples, _ROLE_FEATURES, learn_from=~held_out, judge_on=held_out, output=output)
+    scored = _train(examples, _ROLE_FEATURES, learn_from=~held_out, test_on=held_out, output=output)
     return scored.select("person_key", "has_role", held_out, "probability")
 
 
 def score_role_holders(posts: DataFrame, output: str) -> DataFrame:
     """Add a saved model's ``probability`` to base rows, as ``first_base_rows`` gives them."""
-    scored = probability.with_probability(_with_post_features(posts), _saved_model(output))
+    scored = probability.with_probability(_with_features(posts), _saved_model(output))
     return scored.select(*posts.columns, "probability")
 
 
-def train_leaver_risk_model(
-    roster: DataFrame, timeline: Timeline, output: str, career: Career = IT_ANALYSTS
-) -> DataFrame:
+def train_leaver_risk_model(roster: DataFrame, timeline: Timeline, output: str) -> DataFrame:
     """Learn from earlier months who is gone a month later, and score the last four months.
 
     ``left_next`` is null in the latest month. With no earlier month the result is empty.
@@ -71,33 +69,37 @@ def train_leaver_risk_model(
         return empty_table(roster.sparkSession, _RISK_SCHEMA)
     recent = F.col("position") > training_months
     examples = stage(
-        _with_leaver_features(with_neighbours(roster, timeline), career).select(
+        _with_features(with_neighbours(roster, timeline)).select(
             *PERSON_MONTH,
             "position",
             *_LEAVER_FEATURES,
             F.when(~timeline.is_last(), ~F.col("stays")).alias("outcome"),
         )
     )
-    scored = _train(examples, _LEAVER_FEATURES, learn_from=~recent, judge_on=recent, output=output)
-    return scored.where(recent).selectExpr(*PERSON_MONTH, "outcome as left_next", "probability as risk")
+    scored = _train(examples, _LEAVER_FEATURES, learn_from=~recent, test_on=recent, output=output)
+    renamed = scored.withColumnsRenamed({"outcome": "left_next", "probability": "risk"})
+    return renamed.where(recent).select(*PERSON_MONTH, "left_next", "risk")
 
 
-def score_leaver_risk(roster: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:
+def score_leaver_risk(roster: DataFrame, output: str) -> DataFrame:
     """Add a saved model's ``risk`` to the rows of monthly rosters."""
-    scored = probability.with_probability(_with_leaver_features(roster, career), _saved_model(output))
+    scored = probability.with_probability(_with_features(roster), _saved_model(output))
     return scored.select(*roster.columns, F.col("probability").alias("risk"))
 
 
 def _train(
-    examples: DataFrame, features: Sequence[str], learn_from: Column, judge_on: Column, output: str
+    examples: DataFrame, features: Sequence[str], learn_from: Column, test_on: Column, output: str
 ) -> DataFrame:
     """Fit and save a model, record its quality, and return all examples with a probability."""
     counts = probability.training_counts(examples.where(learn_from), features)
     model = probability.fit(counts, features)
-    model.write().overwrite().save(f"{output}/model")
     scored = probability.with_probability(examples, model)
-    quality = probability.ranking_quality(scored.where(judge_on), counts, "grade_class")
-    write_table(quality, f"{output}/quality")
+    quality = probability.ranking_quality(scored.where(test_on), counts, "grade_class")
+    run_together(
+        examples.sparkSession,
+        lambda: model.write().overwrite().save(f"{output}/model"),
+        lambda: write_table(quality, f"{output}/quality"),
+    )
     return scored
 
 
@@ -105,20 +107,8 @@ def _saved_model(output: str) -> PipelineModel:
     return PipelineModel.load(f"{output}/model")
 
 
-def _with_post_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"grade_class": grade_class("grade"), "service_band": _years_band("service_entry")}
-    )
-
-
-def _with_leaver_features(roster: DataFrame, career: Career) -> DataFrame:
-    level = level_order("role_label", career).cast("string")
-    return _with_post_features(roster).withColumns(
-        {"level": level, "role_band": _years_band("role_entry")}
-    )
-
-
-def _years_band(since: str) -> Column:
-    """Years from a date to the row's month in widening bands: under 1, 1 to 4, 4 to 9, and so on."""
-    years = tenure_years(parse_date(since), snapshot_end("snapshot"))
-    return F.when(years >= 0, F.floor(F.sqrt(years)).cast("string")).otherwise("unknown")
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add the class, and years of service in widening bands: under 1, 1 to 4, 4 to 9 and so on."""
+    years = tenure_years(parse_date("service_entry"), snapshot_end("snapshot"))
+    band = F.when(years >= 0, F.floor(F.sqrt(years)).cast("string")).otherwise("unknown")
+    return rows.withColumns({"grade_class": grade_class("grade"), "service_band": band})

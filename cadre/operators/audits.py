@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
+from cadre.functions.numbers import sum_where
 from cadre.functions.text import PLACEHOLDERS, strip
 from cadre.operators.links import first_base_rows, is_base_row, is_role_link, is_role_row
 from cadre.operators.timeline import Timeline
@@ -28,7 +29,7 @@ def registry_reconciliation(registry: DataFrame, career: Career = IT_ANALYSTS) -
     amounts = {"n": F.col("count"), "repeats": F.col("count") - 1}
     people = lines.groupBy("snapshot", "person_id").agg(
         *(
-            F.sum(F.when(F.col("kind") == name, amount).otherwise(0)).alias(f"{name}_{measure}")
+            sum_where(F.col("kind") == name, amount).alias(f"{name}_{measure}")
             for name in kinds
             for measure, amount in amounts.items()
         )
@@ -75,7 +76,7 @@ def registry_field_profile(registry: DataFrame) -> DataFrame:
         .groupBy("snapshot", "field_name")
         .agg(
             F.sum(rows).alias("n"),
-            *(F.sum(F.when(test, rows).otherwise(0)).alias(name) for name, test in findings.items()),
+            *(sum_where(test, rows).alias(name) for name, test in findings.items()),
             F.count(value).alias("distinct_n"),
             F.max(F.length(value)).alias("max_length"),
         )

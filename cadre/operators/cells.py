@@ -5,12 +5,15 @@ count through :func:`total`, so they give the same answer for an enriched roster
 cells. That lets a dashboard scan the roster once and do everything else on far fewer rows.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre import labels
+from cadre.functions.numbers import sum_where
 
 # Each sum that a cell carries -> what one roster row adds to it.
 _MEASURES = {
@@ -23,7 +26,7 @@ _MEASURES = {
 def total(roster: DataFrame, measure: str = "people", where: Column | None = None) -> Column:
     """An aggregate that sums a measure over roster rows or cells; 0 if nothing counts."""
     value = F.col(measure) if measure in roster.columns else F.expr(_MEASURES[measure])
-    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+    return sum_where(F.lit(True) if where is None else where, value)
 
 
 def role_holders(roster: DataFrame) -> Column:
@@ -31,10 +34,20 @@ def role_holders(roster: DataFrame) -> Column:
     return total(roster, where=F.col("has_role") == labels.YES)
 
 
-def count_by(roster: DataFrame, categories: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """People per category as ``n``. Those with a null in any category are left out."""
-    known = roster.dropna(subset=list(categories))
-    return known.groupBy(*by, *categories).agg(total(roster).alias("n"))
+def count_by(
+    roster: DataFrame,
+    categories: Sequence[str],
+    by: Sequence[str] = (),
+    where: Column | None = None,
+) -> DataFrame:
+    """People per category as ``n``, leaving out null categories and those who fail ``where``.
+
+    The conditions go into the count. As filters they would be pushed below the columns that they
+    test, and every row's date or role label would be parsed twice.
+    """
+    known = reduce(operator.and_, map(F.isnotnull, categories))
+    n = total(roster, where=known if where is None else known & where)
+    return roster.groupBy(*by, *categories).agg(n.alias("n")).where("n > 0")
 
 
 def condense(roster: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.functions import dates, grades, roles
+from cadre.functions.numbers import sum_where
 
 ROLE_CLASS_FIELDS = ("role_summary", "role_type", "level_label", "level_order")
 
@@ -38,10 +39,12 @@ def enrich_roster(roster: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
     if "role_label" not in roster.columns:
         completed = roster.withColumn("role_label", F.lit(None).cast("string"))
         return with_unknown_role_class(enrich_roster(completed, career), F.lit(True))
-    dated = roster.withColumns(
-        {"grade_class": grades.grade_class("grade"), "entry_date": dates.parse_date("service_entry")}
+    derived = (
+        roster.withColumn("grade_class", grades.grade_class("grade"))
+        .withColumn("entry_date", dates.parse_date("service_entry"))
+        .withColumn("entry_year", dates.year_label("entry_date"))
     )
-    return with_role_class(dated.withColumn("entry_year", dates.year_label("entry_date")), career)
+    return with_role_class(derived, career)
 
 
 def with_legacy_entry_year(enriched: DataFrame) -> DataFrame:
@@ -57,15 +60,19 @@ def classify_roles(roster: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame
 
 def compare_entry_year_rules(roster: DataFrame) -> DataFrame:
     """Per year, the people whom the earlier rule, the current rule and both rules put there."""
-    earlier, current, n = F.col("earlier"), F.col("current"), F.col("n")
+    earlier, current = F.col("earlier"), F.col("current")
     pairs = roster.groupBy(
         dates.legacy_year_label("service_entry").alias("earlier"),
         dates.year_label(dates.parse_date("service_entry")).alias("current"),
     ).agg(F.count("*").alias("n"))
     year = F.col("entry_year")
-    counted = {"earlier_n": earlier == year, "current_n": current == year, "both_n": earlier == current}
+    counted = {
+        "earlier_n": earlier == year,
+        "current_n": current == year,
+        "both_n": earlier == current,
+    }
     return (
         pairs.withColumn("entry_year", F.explode(F.array_distinct(F.array(earlier, current))))
         .groupBy(year)
-        .agg(*(F.sum(F.when(test, n).otherwise(0)).alias(name) for name, test in counted.items()))
+        .agg(*(sum_where(test, "n").alias(name) for name, test in counted.items()))
     )

@@ -115,7 +115,7 @@ def _is_offered(facet: str, value: Column) -> Column:
 def _with_satisfied_choices(cells: DataFrame) -> DataFrame:
     """Repeat each cell per selection that it satisfies. A null passes only a filter that is off."""
     for facet, off in FILTER_OFF.items():
-        value, switched_off = F.col(facet), F.lit(off)
-        options = F.when(value != off, F.array(switched_off, value)).otherwise(F.array(switched_off))
+        value, anything = F.col(facet), F.lit(off)
+        options = F.when(value != off, F.array(anything, value)).otherwise(F.array(anything))
         cells = cells.withColumn(_choice(facet), F.explode(options))
     return cells

@@ -31,7 +31,9 @@ def resolve_person_identities(registry: DataFrame) -> DataFrame:
         linking, ["name", "entry_date"], "parent", F.min, "person_id", spread_by="person_id"
     ).selectExpr("person_id as child", "parent")
     stars = connected_components(edges)
-    members = with_group_aggregate(stars, ["parent"], "children", F.sum, F.lit(1), spread_by="child")
+    members = with_group_aggregate(
+        stars, ["parent"], "children", F.sum, F.lit(1), spread_by="child"
+    )
     roots = stars.groupBy("parent").agg(F.count("*").alias("children"))
     linked = members.unionByName(roots.withColumn("child", F.col("parent")))
     return (
@@ -84,5 +86,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every child has one parent and no children of its own."""
     ends = edges.selectExpr("stack(2, child, true, parent, false) as (node, is_child)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("is_child").alias("is_child"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("edges"), F.max("is_child").alias("is_child")
+    )
     return degrees.where("is_child and edges > 1").isEmpty()

@@ -25,7 +25,7 @@ def cohort_members(records: DataFrame, career: Career = IT_ANALYSTS) -> DataFram
     return base_rows(records, career, "person_key").select("file_id", "person_key").distinct()
 
 
-def judge_uploads(inspected: DataFrame, members: DataFrame) -> DataFrame:
+def upload_verdicts(inspected: DataFrame, members: DataFrame) -> DataFrame:
     """Say of every upload whether it may replace a roster (``status`` is "ok") and if not, why.
 
     ``members`` has one row per ``file_id`` and cohort member. The counts and header flags are
@@ -58,7 +58,7 @@ def rejected_uploads(verdicts: DataFrame) -> DataFrame:
 
 
 def dump_rosters(records: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
-    """Each dump's own roster, from records that carry ``inbox_id``, ``snapshot`` and ``file_id``."""
+    """Each dump's own roster, from records with ``file_id``, ``inbox_id`` and ``snapshot``."""
     registry = records.withColumnRenamed("record_no", "row_ord")
     return (
         build_roster(registry, career, "person_key", within=["file_id", "inbox_id", "snapshot"])

@@ -6,7 +6,8 @@ title and the *role row* is the first usable appointment; "first" always means t
 
 Rows are chosen with one ``min_by`` per field. That aggregates before the shuffle, so an id shared
 by millions of rows costs one row per task, and it lets Catalyst prune the fields that a query does
-not use all the way down to the scan.
+not use all the way down to the scan. Spark sorts to aggregate text, and compares by a prefix of
+the first grouping column where it can, so the person always comes before the month.
 """
 
 from collections.abc import Sequence
@@ -19,9 +20,16 @@ from cadre.career import IT_ANALYSTS, Career
 from cadre.functions import grades, roles
 from cadre.functions.dates import date_or_default
 from cadre.functions.expressions import reusable
-from cadre.functions.text import PLACEHOLDERS, normalize, null_if_in, strip
-from cadre.operators.skew import with_group_aggregate
+from cadre.functions.text import (
+    PLACEHOLDERS,
+    contains_in_any_case,
+    matches_whole,
+    normalize,
+    null_if_in,
+    strip,
+)
 from cadre.schemas import DUMP_FIELDS
+from cadre.sources.scratch import stage
 
 PERSON_MONTH = ("snapshot", "person_key")
 LINKS_SCHEMA = (
@@ -32,18 +40,20 @@ LINKS_SCHEMA = (
 
 BASE_FIELDS = ("person_name", "home_agency", "grade", "service_entry")
 ROLE_FIELDS = ("role_label", "role_agency", "role_entry")
-_RAW_BASE_FIELDS = ("person_name", "home_agency", "cls", "step", "service_entry")
-_RAW_ROLE_FIELDS = ("role_code", "role_level", "activity", "role_agency", "role_entry")
+_GRADE_PARTS = ("cls", "step")
+_ROLE_PARTS = ("role_code", "role_level", "activity")
+_RAW_BASE_FIELDS = ("person_name", "home_agency", *_GRADE_PARTS, "service_entry")
+_RAW_ROLE_FIELDS = (*_ROLE_PARTS, "role_agency", "role_entry")
 
 _ROLE_LINK_TYPE = "1"
-# Normalised titles that disqualify a role row. "SEM INFORMAÇÃO" is what a good one usually has.
-_UNUSABLE_ROLE_TITLES = ("", "-1", "0", "NAN")
+# Blank and placeholder titles disqualify a role row. "Sem informação" is what a good one has.
+_UNUSABLE_ROLE_TITLE = r"(?iU)\s*+(?:-1|0|NAN)?\s*"
 
 
 @reusable
 def is_base_row(career: Career = IT_ANALYSTS) -> Column:
     """Whether the title contains the career's, in any case; null for a null title."""
-    return F.upper("title").contains(career.title.upper())
+    return contains_in_any_case("title", career.title)
 
 
 @reusable
@@ -58,7 +68,7 @@ def is_role_row(career: Career = IT_ANALYSTS) -> Column:
     return (
         is_role_link()
         & ~is_base_row(career)
-        & ~normalize("title").isin(*_UNUSABLE_ROLE_TITLES)
+        & ~matches_whole("title", _UNUSABLE_ROLE_TITLE)
         & (
             roles.is_role_text(normalize("role_code"), career)
             | roles.is_role_text(normalize("activity"), career)
@@ -68,35 +78,17 @@ def is_role_row(career: Career = IT_ANALYSTS) -> Column:
 
 def with_grade(rows: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
     """Replace the raw ``cls`` and ``step`` by a ``grade`` label and a ``suspect`` flag."""
-    return (
-        rows.withColumns({"cls": normalize("cls"), "step": strip("step")})
-        .withColumn("step", grades.roman_step("step"))
-        .withColumn("suspect", grades.is_suspect_step("cls", "step", career))
-        .withColumn("grade", grades.grade_label("cls", "step", "suspect"))
-        .drop("cls", "step")
-    )
+    return _label_grades(rows.withColumns({name: strip(name) for name in _GRADE_PARTS}), career)
 
 
 def with_role_label(rows: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
-    """Add ``role_label`` and its cleaned parts: ``code_text``, ``level_text``, ``activity_text``."""
-    stripped = {
-        "code_text": normalize("role_code"),
-        "level_text": strip("role_level"),
-        "activity_text": normalize("activity"),
-    }
-    cleaned = {
-        "code_text": roles.role_code("code_text", career),
-        "level_text": roles.role_level("level_text"),
-        "activity_text": roles.role_activity("activity_text", career),
-    }
-    return (
-        rows.withColumns(stripped)
-        .withColumns(cleaned)
-        .withColumn("role_label", roles.role_label(*cleaned))
-    )
+    """Replace the raw role code, level and activity by ``role_label`` and its cleaned parts."""
+    return _label_roles(rows.withColumns({name: strip(name) for name in _ROLE_PARTS}), career)
 
 
-def base_rows(registry: DataFrame, career: Career = IT_ANALYSTS, key: str = "person_id") -> DataFrame:
+def base_rows(
+    registry: DataFrame, career: Career = IT_ANALYSTS, key: str = "person_id"
+) -> DataFrame:
     """The rows that put somebody on the roster: the career's title and a key."""
     return registry.where(F.col(key).isNotNull() & is_base_row(career))
 
@@ -107,29 +99,34 @@ def cohort_keys(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
 
 
 def cohort_rows(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
-    """Every row of everybody who holds the career's title that month, with an ``is_base`` flag."""
-    rows = registry.where(F.col("person_id").isNotNull()).select(
-        "row_ord",
-        "snapshot",
-        *DUMP_FIELDS,
-        F.coalesce(is_base_row(career), F.lit(False)).alias("is_base"),
-    )
-    flagged = with_group_aggregate(
-        rows, ["snapshot", "person_id"], "in_cohort", F.max, "is_base", spread_by="row_ord"
+    """Every row of everybody who holds the career's title that month, with an ``is_base`` flag.
+
+    The keys are staged so that Spark knows their size. A few are broadcast; with many, it can
+    split an id that holds a large share of the rows, which it cannot in a join with an aggregate.
+    """
+    keys = stage(cohort_keys(registry, career))
+    is_base = F.coalesce(is_base_row(career), F.lit(False))
+    return registry.join(keys, ["person_id", "snapshot"], "left_semi").select(
+        "row_ord", "snapshot", *DUMP_FIELDS, is_base.alias("is_base")
     )
-    return flagged.where("in_cohort").select(*rows.columns)
 
 
-def earliest_posts(posts: DataFrame, keys: Sequence[str], career: Career = IT_ANALYSTS) -> DataFrame:
-    """Each key's first row among ``posts``, cleaned as a base row."""
-    renamed = posts.withColumnsRenamed({"row_ord": "base_row_ord", "agency": "home_agency"})
-    chosen = renamed.groupBy(*keys).agg(*_earliest("base_row_ord", _RAW_BASE_FIELDS))
-    return _clean_base(chosen, career).select(*keys, "base_row_ord", *BASE_FIELDS, "suspect")
+def earliest_posts(
+    posts: DataFrame, career: Career = IT_ANALYSTS, within: Sequence[str] = ("snapshot",)
+) -> DataFrame:
+    """Each person's first row among ``posts``, cleaned as a base row."""
+    chosen = (
+        posts.withColumnsRenamed({"row_ord": "base_row_ord", "agency": "home_agency"})
+        .groupBy("person_id", *within)
+        .agg(*_earliest("base_row_ord", _RAW_BASE_FIELDS))
+    )
+    cleaned = _clean_base(chosen, career)
+    return cleaned.select(*within, "person_id", "base_row_ord", *BASE_FIELDS, "suspect")
 
 
 def first_base_rows(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
     """Each cohort member's cleaned base row of each month, with its grade's ``suspect`` flag."""
-    return earliest_posts(base_rows(registry, career), ["snapshot", "person_id"], career)
+    return earliest_posts(base_rows(registry, career), career)
 
 
 def first_role_rows(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
@@ -137,7 +134,7 @@ def first_role_rows(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFr
     chosen = (
         registry.where(F.col("person_id").isNotNull() & is_role_row(career))
         .withColumnsRenamed({"row_ord": "role_row_ord", "agency": "role_agency"})
-        .groupBy("snapshot", "person_id")
+        .groupBy("person_id", "snapshot")
         .agg(*_earliest("role_row_ord", _RAW_ROLE_FIELDS))
     )
     return _clean_role(chosen, career).select("snapshot", "person_id", "role_row_ord", *ROLE_FIELDS)
@@ -166,7 +163,7 @@ def first_links(
             "role_agency": agency,
         }
     )
-    chosen = candidates.groupBy(*within, "person_key").agg(
+    chosen = candidates.groupBy("person_key", *within).agg(
         *_earliest("base_row_ord", _RAW_BASE_FIELDS), *_earliest("role_row_ord", _RAW_ROLE_FIELDS)
     )
     return _clean_role(_clean_base(chosen, career), career).select(
@@ -174,36 +171,71 @@ def first_links(
     )
 
 
-def merge_links(links: DataFrame) -> DataFrame:
-    """Combine links taken from separate parts of a registry into those of the whole.
+def merge_links(known: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The links of the ``arriving`` people, keeping any ``known`` row that precedes theirs.
 
-    Neither order nor repetition matters, which is what makes late rows and replays harmless.
+    Neither the order of arrival nor repetition matters, which makes late rows and replays
+    harmless. The semi-join spares ``known`` a shuffle when few people arrive.
     """
-    return links.groupBy(*PERSON_MONTH).agg(
-        *_earliest("base_row_ord", BASE_FIELDS), *_earliest("role_row_ord", ROLE_FIELDS)
-    )
+    keys = ["person_key", "snapshot"]
+    affected = known.join(arriving, keys, "left_semi").select(*keys, F.struct("*").alias("known"))
+    merged = {}
+    for order, fields in (("base_row_ord", BASE_FIELDS), ("role_row_ord", ROLE_FIELDS)):
+        known_is_first = F.col(f"known.{order}") == F.least(order, f"known.{order}")
+        for name in (order, *fields):
+            merged[name] = F.when(known_is_first, F.col(f"known.{name}")).otherwise(F.col(name))
+    return arriving.join(affected, keys, "left").withColumns(merged).select(*arriving.columns)
 
 
 @reusable
 def _earliest(order: str, fields: tuple[str, ...]) -> tuple[Column, ...]:
-    """Aggregates for the row with the smallest non-null ``order``, which must be unique."""
-    return F.min(order).alias(order), *(F.min_by(name, order).alias(name) for name in fields)
+    """Aggregates for the stripped fields of the row with the smallest ``order``, which is unique.
+
+    Stripping here rather than in the projection after it keeps that stage's generated method
+    below the size at which the JVM stops compiling it.
+    """
+    values = (strip(F.min_by(name, order)).alias(name) for name in fields)
+    return F.min(order).alias(order), *values
 
 
-def _clean_base(rows: DataFrame, career: Career) -> DataFrame:
-    stripped = {name: strip(name) for name in ("person_name", "service_entry")}
-    cleaned = {
-        "person_name": null_if_in("person_name", ("",)),
-        "home_agency": F.coalesce(normalize("home_agency"), F.lit(labels.AGENCY_NOT_GIVEN)),
-        "service_entry": date_or_default("service_entry"),
-    }
-    return with_grade(rows.withColumns(stripped), career).withColumns(cleaned)
+def _clean_base(stripped: DataFrame, career: Career) -> DataFrame:
+    return _label_grades(stripped, career).withColumns(
+        {
+            "person_name": null_if_in("person_name", ("",)),
+            "home_agency": F.coalesce(F.upper("home_agency"), F.lit(labels.AGENCY_NOT_GIVEN)),
+            "service_entry": date_or_default("service_entry"),
+        }
+    )
+
+
+def _clean_role(stripped: DataFrame, career: Career) -> DataFrame:
+    labelled = _label_roles(stripped.withColumn("role_agency", F.upper("role_agency")), career)
+    return labelled.withColumns(
+        {
+            "role_agency": null_if_in("role_agency", PLACEHOLDERS),
+            "role_entry": date_or_default("role_entry"),
+        }
+    )
 
 
-def _clean_role(rows: DataFrame, career: Career) -> DataFrame:
-    stripped = {"role_agency": normalize("role_agency"), "role_entry": strip("role_entry")}
-    cleaned = {
-        "role_agency": null_if_in("role_agency", PLACEHOLDERS),
-        "role_entry": date_or_default("role_entry"),
+def _label_grades(stripped: DataFrame, career: Career) -> DataFrame:
+    return (
+        stripped.withColumns({"cls": F.upper("cls"), "step": grades.roman_step("step")})
+        .withColumn("suspect", grades.is_suspect_step("cls", "step", career))
+        .withColumn("grade", grades.grade_label("cls", "step", "suspect"))
+        .drop(*_GRADE_PARTS)
+    )
+
+
+def _label_roles(stripped: DataFrame, career: Career) -> DataFrame:
+    parts = {
+        "code_text": roles.role_code("role_code", career),
+        "level_text": roles.role_level("role_level"),
+        "activity_text": roles.role_activity("activity", career),
     }
-    return with_role_label(rows.withColumns(stripped), career).withColumns(cleaned)
+    return (
+        stripped.withColumns({name: F.upper(name) for name in ("role_code", "activity")})
+        .withColumns(parts)
+        .withColumn("role_label", roles.role_label(*parts))
+        .drop(*_ROLE_PARTS)
+    )

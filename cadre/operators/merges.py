@@ -27,8 +27,8 @@ def merge_current_roster(
     once. People missing from the newest month stay, inactive.
     """
     timeline = known | added
-    arriving = roster.withColumns(
-        {"first_snapshot": F.col("snapshot"), "last_snapshot": F.col("snapshot"), "new": F.lit(True)}
+    arriving = roster.selectExpr(
+        "*", "snapshot as first_snapshot", "snapshot as last_snapshot", "true as new"
     )
     return (
         current.withColumn("new", F.lit(False))
@@ -49,7 +49,9 @@ def merge_current_roster(
     )
 
 
-def extend_history(history: DataFrame, known: Timeline, roster: DataFrame, added: Timeline) -> DataFrame:
+def extend_history(
+    history: DataFrame, known: Timeline, roster: DataFrame, added: Timeline
+) -> DataFrame:
     """A history of the ``known`` months, with the rosters of the ``added`` months worked in.
 
     A version is a run of consecutive months with the same agency, grade and role. An added month

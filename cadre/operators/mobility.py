@@ -41,8 +41,8 @@ def agency_mobility_rank(
     )
     blocks = max(1, math.ceil(edges.count() / edges_per_block))
     masses = _solve(agencies.select("agency"), shares, blocks, tolerance)
-    score = F.col("mass") / masses.agg(F.sum("mass")).scalar()
-    return masses.join(agencies, "agency").select("agency", score.alias("score"), "moves_in", "moves_out")
+    score = (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score")
+    return masses.join(agencies, "agency").select("agency", score, "moves_in", "moves_out")
 
 
 def _solve(agencies: DataFrame, shares: DataFrame, blocks: int, tolerance: float) -> DataFrame:

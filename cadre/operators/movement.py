@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
-from cadre.functions.numbers import percent
+from cadre.functions.dates import snapshot_end
+from cadre.functions.numbers import percent, sum_where
 from cadre.functions.roles import level_order
 from cadre.functions.text import position_in
 from cadre.operators.links import PERSON_MONTH
@@ -80,10 +81,7 @@ def joiners_and_leavers(roster: DataFrame, timeline: Timeline) -> DataFrame:
         )
         for figure, (month, place, applies) in postings.items()
     ]
-    sums = [
-        F.sum(F.when(F.col("figure") == figure, F.col("count")).otherwise(0)).alias(figure)
-        for figure in postings
-    ]
+    sums = [sum_where(F.col("figure") == figure, "count").alias(figure) for figure in postings]
     return (
         groups.select("count", F.inline(F.array(*entries)))
         .where(F.col("applies") & position.between(2, len(timeline)))
@@ -122,7 +120,8 @@ def grade_moves(roster: DataFrame, timeline: Timeline, career: Career = IT_ANALY
     )
     return (
         with_neighbours(roster, timeline, ["grade", "has_role"])
-        .where(F.col("was_present") & (old != new) & old.isin(career.ladder) & new.isin(career.ladder))
+        .where(F.col("was_present") & (old != new))
+        .where(old.isin(career.ladder) & new.isin(career.ladder))
         .withColumn("rungs", position_in(career.ladder, new) - position_in(career.ladder, old))
         .select(
             *PERSON_MONTH,
@@ -135,6 +134,61 @@ def grade_moves(roster: DataFrame, timeline: Timeline, career: Career = IT_ANALY
     )
 
 
+def progression_waits(
+    roster: DataFrame,
+    timeline: Timeline,
+    career: Career = IT_ANALYSTS,
+    months_with_role: int = 12,
+    months_without_role: int = 18,
+) -> DataFrame:
+    """How long each current member below the top rung has been seen at their present grade.
+
+    The wait runs in calendar months from ``since``, the first roster of their present stay at that
+    grade; an absence does not interrupt it. It is a lower bound for those who were at the grade
+    when first seen. ``is_due`` tells that it has reached the interval between progressions, which
+    is shorter for role holders.
+    """
+    person = _person_by_month()
+    entered_grade = ~F.lag("grade").over(person).eqNullSafe(F.col("grade"))
+    waited = F.months_between(snapshot_end("snapshot"), snapshot_end("since")).cast("int")
+    has_role = F.col("has_role") == labels.YES
+    interval = F.when(has_role, months_with_role).otherwise(months_without_role)
+    return (
+        roster.withColumn("since", F.when(entered_grade, F.col("snapshot")))
+        .withColumn("since", F.max("since").over(person))
+        .where(timeline.is_last() & F.col("grade").isin(career.ladder[:-1]))
+        .select("person_key", "grade", "has_role", "since", waited.alias("months_waited"))
+        .withColumn("is_due", F.col("months_waited") >= interval)
+    )
+
+
+def explain_exits(roster: DataFrame, timeline: Timeline, identities: DataFrame) -> DataFrame:
+    """Per month, why ids dropped off the roster, which tells real attrition from registry noise.
+
+    An exit is ``reissued`` if the same person is on that month's roster under another id,
+    ``returned`` if they are back in a later month under any id, and else ``departed``.
+    ``identities`` is as :func:`~cadre.operators.identity.resolve_person_identities` gives it.
+    """
+    position = F.col("position")
+    ids = identities.selectExpr("person_id as person_key", "identity_id")
+    next_seen = F.lead(position).over(Window.partitionBy("identity_id").orderBy(position))
+    gap = F.col("gap")
+    reasons = {"reissued": gap == 1, "returned": gap > 1, "departed": gap.isNull()}
+    return (
+        with_neighbours(roster, timeline)
+        .join(ids, "person_key")
+        .groupBy("identity_id", position)
+        .agg(F.count_if(~F.col("stays")).alias("exits"))
+        .withColumn("gap", next_seen - position)
+        .where(position < len(timeline))
+        .groupBy(timeline.at(position + 1).alias("snapshot"))
+        .agg(
+            F.sum("exits").alias("exits"),
+            *(sum_where(test, "exits").alias(name) for name, test in reasons.items()),
+        )
+    )
+
+
 def role_spells(roster: DataFrame, timeline: Timeline, career: Career = IT_ANALYSTS) -> DataFrame:
     """Each person's unbroken periods of holding a role, and how they ended.
 

@@ -67,11 +67,12 @@ def legacy_selection_panels(
     tenure = reports.mean_tenure(cells, as_of, by).withColumns(
         {"scope": F.lit(labels.ALL), "place": F.lit(1)}
     )
+    mean_levels = reports.mean_level_by_class(cells, by)
     charts = {
         "class_distribution": (reports.class_distribution(cells, career, by), "grade_class", "pct"),
         "top_agencies": (reports.top_agencies(cells, by=by), "agency", "n"),
         "top_agencies_by_rate": (reports.top_agencies_by_rate(cells, by=by), "agency", "pct"),
-        "mean_level_by_class": (reports.mean_level_by_class(cells, by), "grade_class", "mean_level"),
+        "mean_level_by_class": (mean_levels, "grade_class", "mean_level"),
         "mean_tenure": (tenure, "scope", "shown_years"),
     }
     panels = (
@@ -97,7 +98,7 @@ def _panel_row(panel: str, category: Column, flag: Column, count: str) -> list[C
 
 
 def _headline_panels(figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    anyone = F.lit(labels.ALL)
-    rows = [_panel_row("kpi", F.lit(kpi), anyone, kpi) for kpi in ("total", "with_role", "agencies")]
+    anyone, counts = F.lit(labels.ALL), ("total", "with_role", "agencies")
+    rows = [_panel_row("kpi", F.lit(name), anyone, name) for name in counts]
     rows.append(_panel_row("modal_year", F.col("modal_year"), anyone, "modal_year_n"))
     return figures.select(*by, F.inline(F.array(*(F.struct(*row) for row in rows))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
-from cadre.functions.numbers import parse_decimal, parse_money
+from cadre.functions.numbers import parse_decimal, parse_money, sum_where
 from cadre.functions.roles import pay_code
 
 
@@ -39,10 +39,10 @@ def role_cost_by_agency(
         .join(pay_table.where(priced), "pay_code", "left")
         .groupBy("agency")
         .agg(
-            F.sum(F.when(priced, holders).otherwise(0)).alias("priced"),
-            F.sum(F.when(priced, 0).otherwise(holders)).alias("unpriced"),
+            sum_where(priced, holders).alias("priced"),
+            sum_where(~priced, holders).alias("unpriced"),
             *(
-                F.coalesce(F.sum(rate * holders), F.lit(0)).cast("decimal(28,2)").alias(name)
+                sum_where(priced, rate * holders).cast("decimal(28,2)").alias(name)
                 for name, rate in costs.items()
             ),
         )

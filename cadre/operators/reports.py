@@ -9,14 +9,14 @@ than a small one.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.functions.dates import DAYS_PER_YEAR, parse_date
 from cadre.functions.grades import career_order
-from cadre.functions.numbers import one_decimal, percent
+from cadre.functions.numbers import one_decimal, percent, sum_where
 from cadre.functions.roles import has_level
 from cadre.operators.cells import count_by, role_holders, total
 from cadre.operators.ranking import top_places, with_place, with_share
@@ -36,15 +36,14 @@ def headline_figures(roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).agg(total(roster).alias("n"), role_holders(roster).alias("holders"))
     is_year, n = F.col("entry_year").isNotNull(), F.col("n")
     commonest = F.min_by("entry_year", F.when(is_year, F.struct(-n, "entry_year")))
-    zero = F.lit(0)
     return (
         counts.groupBy(*by)
         .agg(
-            F.coalesce(F.sum(F.when(is_year, n)), zero).alias("total"),
-            F.coalesce(F.sum(F.when(is_year, F.col("holders"))), zero).alias("with_role"),
+            sum_where(is_year, n).alias("total"),
+            sum_where(is_year, "holders").alias("with_role"),
             F.count("agency").alias("agencies"),
             F.coalesce(commonest, F.lit(labels.NO_VALUE)).alias("modal_year"),
-            F.coalesce(F.max(F.when(is_year, n)), zero).alias("modal_year_n"),
+            F.coalesce(F.max(F.when(is_year, n)), F.lit(0)).alias("modal_year_n"),
         )
         .withColumn("pct", percent("with_role", "total"))
         .select(*by, *HEADLINE_FIELDS, "modal_year_n")
@@ -57,7 +56,10 @@ def mean_tenure(roster: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataF
     days_served = n * F.unix_date(F.lit(as_of)) - F.col("entry_days")
     return (
         roster.groupBy(*by)
-        .agg(total(roster, "dated_people").alias("n"), total(roster, "entry_days").alias("entry_days"))
+        .agg(
+            total(roster, "dated_people").alias("n"),
+            total(roster, "entry_days").alias("entry_days"),
+        )
         .select(*by, n, (F.try_divide(days_served, n) / DAYS_PER_YEAR).alias("mean_years"))
         .withColumn("shown_years", one_decimal(F.col("mean_years")))
     )
@@ -114,15 +116,15 @@ def grade_by_role(roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def entries_by_year(roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """People per known year of entry into public service. Years without entries get no row."""
-    counts = count_by(roster, ["entry_year"], by)
-    return with_place(counts.where(F.col("entry_year") != labels.UNKNOWN_YEAR), ["entry_year"], by)
+    counts = count_by(roster, ["entry_year"], by, F.col("entry_year") != labels.UNKNOWN_YEAR)
+    return with_place(counts, ["entry_year"], by)
 
 
 def class_by_role(
     roster: DataFrame, career: Career = IT_ANALYSTS, by: Sequence[str] = ()
 ) -> DataFrame:
     """People per known class and role flag, in career order."""
-    counts = count_by(_of_known_class(roster), ["grade_class", "has_role"], by)
+    counts = count_by(roster, ["grade_class", "has_role"], by, _has_class())
     return _in_career_order(counts, career, by)
 
 
@@ -130,7 +132,7 @@ def class_distribution(
     roster: DataFrame, career: Career = IT_ANALYSTS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each known class's headcount and share, in career order."""
-    counts = count_by(_of_known_class(roster), ["grade_class"], by)
+    counts = count_by(roster, ["grade_class"], by, _has_class())
     return _in_career_order(with_share(counts, by), career, by)
 
 
@@ -138,33 +140,34 @@ def class_role_matrix(
     roster: DataFrame, career: Career = IT_ANALYSTS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Known classes against the two role flags, in career order. Other flags count in neither."""
+    flags = {labels.YES: "with_role", labels.NO: "without_role"}
     matrix = (
-        _of_known_class(roster)
-        .dropna(subset="has_role")
+        count_by(roster, ["grade_class", "has_role"], by, _has_class())
         .groupBy(*by, "grade_class")
-        .agg(
-            role_holders(roster).alias("with_role"),
-            total(roster, where=F.col("has_role") == labels.NO).alias("without_role"),
-        )
+        .pivot("has_role", list(flags))
+        .sum("n")
+        .withColumnsRenamed(flags)
+        .fillna(0, list(flags.values()))
     )
     return _in_career_order(matrix, career, by)
 
 
 def role_type_distribution(roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """People with a role label per type of role, largest first. The role flag plays no part."""
-    counts = count_by(roster, ["role_type"], by).where(F.col("role_type") != labels.NO_ROLE)
+    counts = count_by(roster, ["role_type"], by, F.col("role_type") != labels.NO_ROLE)
     return with_place(with_share(counts, by), [F.desc("n"), "role_type"], by)
 
 
 def level_histogram(roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Holders per level of the career's role family, lowest level first."""
-    counts = count_by(_with_levelled_role(roster), ["level_order", "level_label"], by)
+    counts = count_by(roster, ["level_order", "level_label"], by, has_level("level_order"))
     return with_place(counts, ["level_order"], by)
 
 
 def mean_level_by_class(roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean role level per known class to one decimal, highest first."""
-    counts = count_by(_of_known_class(_with_levelled_role(roster)), ["grade_class", "level_order"], by)
+    counted = _has_class() & has_level("level_order")
+    counts = count_by(roster, ["grade_class", "level_order"], by, counted)
     mean = F.sum(F.col("level_order") * F.col("n")) / F.sum("n")
     means = counts.groupBy(*by, "grade_class").agg(
         one_decimal(mean).alias("mean_level"), F.sum("n").alias("n")
@@ -178,13 +181,10 @@ def years_to_role(roster: DataFrame) -> DataFrame:
     Takes roster rows, not cells. The median works from a count per number of days, so its state
     is bounded by the calendar and not by the number of people.
     """
-    days, people = F.col("days"), F.col("count")
-    waits = (
-        _with_levelled_role(roster)
-        .groupBy("level_order", F.datediff(parse_date("role_entry"), "entry_date").alias("days"))
-        .count()
-        .where(days >= 0)
-    )
+    days, people = F.col("days"), F.col("n")
+    appointed = roster.withColumn("days", F.datediff(parse_date("role_entry"), "entry_date"))
+    counted = has_level("level_order") & (days >= 0)
+    waits = count_by(appointed, ["level_order", "days"], where=counted)
     return waits.groupBy("level_order").agg(
         F.sum(people).alias("n"),
         (F.sum(days * people) / F.sum(people) / DAYS_PER_YEAR).alias("mean_years"),
@@ -192,12 +192,8 @@ def years_to_role(roster: DataFrame) -> DataFrame:
     )
 
 
-def _of_known_class(roster: DataFrame) -> DataFrame:
-    return roster.where(F.col("grade_class") != labels.UNKNOWN)
-
-
-def _with_levelled_role(roster: DataFrame) -> DataFrame:
-    return roster.where(has_level("level_order"))
+def _has_class() -> Column:
+    return F.col("grade_class") != labels.UNKNOWN
 
 
 def _in_career_order(counts: DataFrame, career: Career, by: Sequence[str]) -> DataFrame:

@@ -71,8 +71,8 @@ def all_careers_roster(registry: DataFrame, rules: Career = IT_ANALYSTS) -> Data
     posts = registry.withColumn("career", normalize("title")).where(
         F.col("person_id").isNotNull() & ~is_role_link() & ~F.col("career").isin("", *PLACEHOLDERS)
     )
-    links = earliest_posts(posts, ["snapshot", "person_id", "career"], rules).join(
-        first_role_rows(registry, rules), ["snapshot", "person_id"], "left"
+    links = earliest_posts(posts, rules, within=["snapshot", "career"]).join(
+        first_role_rows(registry, rules), ["person_id", "snapshot"], "left"
     )
     return roster_from_links(
         links.withColumnRenamed("person_id", "person_key"), ["snapshot", "career", "person_key"]

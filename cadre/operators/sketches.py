@@ -25,6 +25,7 @@ def staff_summaries(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFr
     agency = F.col("agency")
     # Hashed first, because the sketch would ignore an id that is empty text.
     person = F.xxhash64("person_id")
+    member = F.when(is_base_row(career), person)
     return (
         registry.withColumn("agency", normalize(agency))
         .where(F.col("person_id").isNotNull() & ~agency.isin("", *PLACEHOLDERS))
@@ -32,7 +33,7 @@ def staff_summaries(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFr
         .agg(
             F.count("*").alias("links"),
             F.hll_sketch_agg(person, _HLL_PRECISION).alias("people"),
-            F.hll_sketch_agg(F.when(is_base_row(career), person), _HLL_PRECISION).alias("cohort_people"),
+            F.hll_sketch_agg(member, _HLL_PRECISION).alias("cohort_people"),
         )
     )
 
@@ -53,12 +54,13 @@ def tenure_quantiles(enriched: DataFrame, as_of: date) -> DataFrame:
     quantiles = F.percentile_approx(
         tenure_years("entry_date", as_of), list(_QUANTILES.values()), _QUANTILE_ACCURACY
     )
+    estimates = [F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES)]
     return (
         enriched.dropna(subset="agency")
         .groupBy("agency")
         .agg(F.count("entry_date").alias("n"), quantiles.alias("quantiles"))
         .where("n > 0")
-        .select("agency", "n", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(_QUANTILES)))
+        .select("agency", "n", *estimates)
     )
 
 

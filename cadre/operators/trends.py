@@ -71,8 +71,9 @@ def secondment_flows(links: DataFrame, career: Career = IT_ANALYSTS) -> DataFram
     ``fce_below_13`` counts those lent for a level that the secondment rules do not cover.
     """
     home, host, level = F.col("home_agency"), F.col("role_agency"), F.col("level_order")
+    is_lent = (home != "") & (host != "") & (home != host)
     return (
-        links.where(F.col("base_row_ord").isNotNull() & (home != "") & (host != "") & (home != host))
+        links.where(F.col("base_row_ord").isNotNull() & is_lent)
         .withColumn("level_order", level_order("role_label", career))
         .groupBy("snapshot", home, host.alias("host_agency"))
         .agg(

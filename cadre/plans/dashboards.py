@@ -13,6 +13,7 @@ from cadre.operators.facets import EVERYBODY, Selection, apply_selection, facet_
 from cadre.operators.reports import entries_by_year
 from cadre.operators.timeline import Timeline
 from cadre.plans.rosters import publish_roster
+from cadre.session import run_together
 from cadre.sources.published import read_export, write_export
 from cadre.sources.scratch import stage
 from cadre.sources.tables import write_snapshots, write_table
@@ -35,13 +36,20 @@ def publish_dashboard(
         EmptyRosterError: The roster has no rows. Nothing is written.
     """
     cells = stage(panels.dashboard_cells(enrich_roster(_require_people(roster), career)))
-    write_table(facet_values(cells), f"{output}/facet_values")
-    balance = write_table(
-        flows.flow_balance(entries_by_year(cells), flows.departure_lines(departures), since),
-        f"{output}/flow_balance",
+
+    def write_balance() -> DataFrame:
+        lines = flows.departure_lines(departures)
+        balance = flows.flow_balance(entries_by_year(cells), lines, since)
+        written = write_table(balance, f"{output}/flow_balance")
+        return write_table(flows.attrition_summary(written), f"{output}/attrition_summary")
+
+    written_panels, *_ = run_together(
+        roster.sparkSession,
+        lambda: write_table(panels.selection_panels(cells, selections), f"{output}/panels"),
+        lambda: write_table(facet_values(cells), f"{output}/facet_values"),
+        write_balance,
     )
-    write_table(flows.attrition_summary(balance), f"{output}/attrition_summary")
-    return write_table(panels.selection_panels(cells, selections), f"{output}/panels")
+    return written_panels
 
 
 def publish_legacy_dashboard(
@@ -91,4 +99,4 @@ def export_roster(
 
 
 def _require_people(roster: DataFrame) -> DataFrame:
-    return require_rows(roster, EmptyRosterError("The roster is empty: there is nothing to report."))
+    return require_rows(roster, EmptyRosterError("The roster is empty: nobody to report on."))

@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from cadre.career import IT_ANALYSTS, Career
 from cadre.errors import NoInputError, require_rows
 from cadre.functions.dates import snapshot_label
-from cadre.operators.inbox import OK, cohort_members, dump_rosters, judge_uploads, rejected_uploads
-from cadre.operators.skew import shuffle_partitions
+from cadre.operators.inbox import (
+    OK,
+    cohort_members,
+    dump_rosters,
+    rejected_uploads,
+    upload_verdicts,
+)
+from cadre.session import shuffle_partitions
 from cadre.sources.published import write_metadata, write_roster_csv
 from cadre.sources.scratch import stage
 from cadre.sources.tables import write_table
@@ -30,7 +36,7 @@ def run_monthly_etl(uploads: DataFrame, output: str, career: Career = IT_ANALYST
     )
     inspected = inspect_uploads(uploads.join(chosen, "file_id", "left_semi"))
     rosters = stage(rosters_of_uploads(uploads, inspected, career))
-    verdicts = stage(judge_uploads(inspected, rosters))
+    verdicts = stage(upload_verdicts(inspected, rosters))
     write_table(rejected_uploads(verdicts), f"{output}/rejected")
     publish_roster_files(rosters, verdicts.where(F.col("status") == OK), output)
     return rosters
@@ -51,9 +57,9 @@ def publish_roster_files(
     be worth writing from several tasks.
     """
     tasks = shuffle_partitions(rosters.sparkSession)
-    sizes = approved.select("file_id", F.ceil(F.col("cohort_people") / people_per_file).alias("files"))
+    files = F.ceil(F.col("cohort_people") / people_per_file)
     rows = (
-        rosters.join(sizes, "file_id")
+        rosters.join(approved.select("file_id", files.alias("files")), "file_id")
         .repartition(tasks, "file_id", F.pmod(F.xxhash64("person_key"), "files"))
         .sortWithinPartitions(*INBOX_MONTH, "person_key")
     )
@@ -75,10 +81,12 @@ def stage_dump_records(uploads: DataFrame, output: str) -> DataFrame:
     return write_table(read_dump_records(uploads, inspected), f"{output}/records")
 
 
-def validate_uploads(uploads: DataFrame, quarantine: str, career: Career = IT_ANALYSTS) -> DataFrame:
+def validate_uploads(
+    uploads: DataFrame, quarantine: str, career: Career = IT_ANALYSTS
+) -> DataFrame:
     """Return a verdict on every upload, and list the unfit ones in the table ``quarantine``."""
     inspected = inspect_uploads(uploads)
     members = cohort_members(read_dump_records(uploads, inspected), career)
-    verdicts = stage(judge_uploads(inspected, members))
+    verdicts = stage(upload_verdicts(inspected, members))
     write_table(rejected_uploads(verdicts), quarantine)
     return verdicts

@@ -14,7 +14,7 @@ from cadre.operators.timeline import Timeline
 from cadre.schemas import MONTHLY_ROSTER
 from cadre.sources.dumps import read_dump_folder
 from cadre.sources.scratch import stage
-from cadre.sources.tables import read_output, write_snapshots
+from cadre.sources.tables import read_output, write_snapshots, write_table
 
 GRACE_PERIOD = timedelta(hours=168)
 
@@ -33,7 +33,11 @@ def publish_roster(
 
 
 def publish_roster_from_dumps(
-    spark: SparkSession, folder: str, path: str, career: Career = IT_ANALYSTS, multiline: bool = False
+    spark: SparkSession,
+    folder: str,
+    path: str,
+    career: Career = IT_ANALYSTS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Like :func:`publish_roster`, from a folder of loose monthly CSV dumps of any size."""
     return publish_roster(read_dump_folder(spark, folder, multiline), path, career, "person_key")
@@ -53,7 +57,7 @@ def publish_early_roster(
     consolidate the late rows only.
     """
     on_time = _with_lateness(registry, grace).where("not is_late")
-    links = write_snapshots(first_links(on_time, career), f"{output}/links")
+    links = write_table(first_links(on_time, career), f"{output}/links")
     return write_snapshots(roster_from_links(links), f"{output}/roster")
 
 
@@ -67,8 +71,8 @@ def merge_late_rows(
     """
     spark, keys = registry.sparkSession, list(PERSON_MONTH)
     late = stage(first_links(_with_lateness(registry, grace).where("is_late"), career))
-    early = read_output(spark, f"{output}/links", LINKS_SCHEMA).join(late, keys, "left_semi")
-    rebuilt = roster_from_links(merge_links(early.unionByName(late)))
+    early = read_output(spark, f"{output}/links", LINKS_SCHEMA)
+    rebuilt = roster_from_links(merge_links(early, late))
     published = read_output(spark, f"{output}/roster", MONTHLY_ROSTER)
     corrections = stage(roster_corrections(published.join(late, keys, "left_semi"), rebuilt))
     affected = published.where(F.col("snapshot").isin(Timeline.of(corrections).snapshots))

@@ -7,7 +7,7 @@ from cadre.plans import intake, sites
 from cadre.plans.departures import screen_departures
 from cadre.sources import uploads
 from cadre.sources.scratch import new_folder
-from cadre.sources.sites import site_departure_reports
+from cadre.sources.sites import site_departure_reports, site_labels
 from cadre.sources.tables import load
 
 
@@ -52,6 +52,11 @@ def read_departure_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.yearly_departures(lines, by=["site_id"])
 
 
+def read_snapshot_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month label in each site's metadata file."""
+    return site_labels(load(spark, data_dir, "dashboard_files"))
+
+
 def load_dashboard_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each site's folder holds, and which reports it can show."""
     return sites.site_readiness(load(spark, data_dir, "dashboard_files"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadre.operators import mobility, movement, trends
 from cadre.operators.enrich import enrich_roster
+from cadre.operators.identity import resolve_person_identities
 from cadre.operators.links import first_links
 from cadre.operators.roster import all_careers_roster, build_roster, roster_with_timeline
 from cadre.sources.tables import load
@@ -59,6 +60,18 @@ def grade_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.grade_moves(*roster_with_timeline(load(spark, data_dir, "registry")))
 
 
+def progression_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long current members have been at their grade, and who is due to progress."""
+    return movement.progression_waits(*roster_with_timeline(load(spark, data_dir, "registry")))
+
+
+def explain_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's exits split into reissued ids, temporary absences and real departures."""
+    registry = load(spark, data_dir, "registry")
+    roster, timeline = roster_with_timeline(registry)
+    return movement.explain_exits(roster, timeline, resolve_person_identities(registry))
+
+
 def retention_by_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each monthly intake is left in later months."""
     return movement.retention_by_intake(*roster_with_timeline(load(spark, data_dir, "registry")))

@@ -47,7 +47,6 @@ ENRICHED_HEADERS = {
     "level_label": "Nível Função",
     "level_order": "Ordem Nível",
 }
-ENRICHED_FIELDS = tuple(ENRICHED_HEADERS)
 
 # Column name -> header in a departures report and in the pay table.
 DEPARTURE_HEADERS = {"year_text": "Ano", "quantity_text": "Quantidade de Desligamentos"}

@@ -1,18 +1,51 @@
-"""A Spark session with settings that suit these jobs. The library works in any other too."""
+"""Starting a Spark session, and working with one. The library runs in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_RECOMMENDED = {
     # Split a skewed join even where that costs the next stage a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_Result = TypeVar("_Result")
+
 
-def create_session(name: str = "cadre", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(name: str = "cadre", changes: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's size are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_RECOMMENDED, **(changes or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], _Result]) -> list[_Result]:
+    """Run independent Spark actions side by side, so that small ones leave no executors idle."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

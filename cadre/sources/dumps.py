@@ -24,6 +24,10 @@ from cadre.sources.payloads import Dialect
 DUMP_DIALECT = Dialect(encoding="ISO-8859-1", delimiter=";")
 
 _PERMANENT_POST = "2"
+# The range of ids that ``monotonically_increasing_id`` sets aside for each task.
+_IDS_PER_TASK = 2**33
+# Room to spare for tasks that are given many splits; files may still have two petabytes.
+_LINES_PER_BYTE = 2**12
 
 
 def with_person_key(records: DataFrame, has_id: Column, has_link_type: Column) -> DataFrame:
@@ -52,7 +56,7 @@ def find_dumps(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_dump_folder(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """A folder of monthly dumps as one registry, with ``person_key`` and a sortable ``row_ord``.
+    """A folder of monthly dumps as one registry, with ``person_key`` and ``row_ord``.
 
     Each file is bound by its own header. ``multiline`` allows line breaks inside quotes, at the
     price of reading each file in a single task.
@@ -96,14 +100,9 @@ def _read_dumps(
             return F.lit(None).cast("string")
         return null_if_in(by_position[header.index(name)], MISSING_MARKERS)
 
-    # Splits sort by where they start in the file, and a task numbers a split's lines in order.
-    line_order = F.struct(
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-    )
     records = lines.select(
         snapshot_of(F.url_decode("_metadata.file_name")).alias("snapshot"),
-        line_order.alias("row_ord"),
+        _line_order().alias("row_ord"),
         *(field(name).alias(column) for column, name in DUMP_HEADERS.items()),
     )
     return with_person_key(
@@ -111,3 +110,13 @@ def _read_dumps(
         has_id=F.lit(DUMP_HEADERS["person_id"] in header),
         has_link_type=F.lit(DUMP_HEADERS["link_type"] in header),
     )
+
+
+def _line_order() -> Column:
+    """A number that grows along a file, however the file is split and its splits are scheduled.
+
+    It is the split's byte offset, scaled, plus the number of lines that the task has read. A task
+    reads about one split's worth of bytes, so its lines cannot reach the next split's range.
+    """
+    lines_read = F.monotonically_increasing_id() % _IDS_PER_TASK
+    return F.col("_metadata.file_block_start") * _LINES_PER_BYTE + lines_read

@@ -77,7 +77,8 @@ def csv_outline(payload: Column, member: Column, dialect: Dialect) -> Column:
     @F.arrow_udf("struct<header: array<string>, records: bigint, flaw: string>")
     def outline_files(payloads: pa.Array, members: pa.Array) -> pa.Array:
         files = zip(payloads, members.to_pylist())
-        return pa.array([_outline(one.as_py(), index, dialect) for one, index in files], outline_type)
+        outlines = [_outline(one.as_py(), index, dialect) for one, index in files]
+        return pa.array(outlines, outline_type)
 
     return outline_files.asNondeterministic()(payload, member)
 

@@ -32,7 +32,8 @@ def write_roster_csv(roster: DataFrame, path: str, by: Sequence[str] = ()) -> No
 
     With ``by``, each value gets a subfolder, and only those that ``roster`` holds are replaced.
     """
-    _replacing(_with_headers(roster, schemas.ROSTER_HEADERS, by), by).options(**_FAITHFUL_CSV).csv(path)
+    table = _with_headers(roster, schemas.ROSTER_HEADERS, by)
+    _replacing(table, by).options(**_FAITHFUL_CSV).csv(path)
 
 
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +43,8 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_metadata(labelled: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write ``snapshot_label`` as a JSON object, accents unescaped, from one row per ``by``."""
-    _replacing(labelled.select(*by, F.col("snapshot_label").alias(schemas.METADATA_KEY)), by).json(path)
+    label = F.col("snapshot_label").alias(schemas.METADATA_KEY)
+    _replacing(labelled.select(*by, label), by).json(path)
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +78,7 @@ def read_departures_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_pay_rates_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read the pay table from tab-separated text: a header, then code, amount and units."""
-    return spark.read.schema(schemas.TABLES["pay_rates"]).csv(path, sep="\t", header=True, escape='"')
+    return spark.read.csv(path, schemas.TABLES["pay_rates"], sep="\t", header=True, escape='"')
 
 
 def _with_headers(rows: DataFrame, headers: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,7 @@
 """Registry dumps among the files that administrations upload to their inboxes.
 
 A dump is a file named ``*_Cadastro.csv``, or the first member so named in a ``*.zip`` file. Every
-file is judged alone, and a bad one never fails a job.
+file is checked alone, and a bad one never fails a job.
 """
 
 from collections.abc import Sequence
@@ -33,12 +33,14 @@ def locate_dumps(uploads: DataFrame) -> DataFrame:
     """
     members, file_name = F.col("members"), F.col("file_name")
     is_dump = F.transform(members, lambda name: name.endswith(DUMP_SUFFIX))
-    dump_path = F.when(file_name.endswith(DUMP_SUFFIX), file_name).otherwise(F.get(members, "member"))
+    is_loose_dump = file_name.endswith(DUMP_SUFFIX)
+    dump_path = F.when(is_loose_dump, file_name).otherwise(F.get(members, "member"))
     return (
         uploads.withColumn("members", archive_members(F.when(is_archive(), F.col("payload"))))
         .withColumn("member", F.nullif(F.array_position(is_dump, True), F.lit(0)).cast("int") - 1)
         .withColumn("dump_name", F.substring_index(dump_path, "/", -1))
-        .withColumns({"snapshot": snapshot_of("dump_name"), "broken": is_archive() & members.isNull()})
+        .withColumn("snapshot", snapshot_of("dump_name"))
+        .withColumn("broken", is_archive() & members.isNull())
         .drop("members")
     )
 
@@ -71,6 +73,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
     has_dump, broken, flaw = F.col("dump_name").isNotNull(), F.col("broken"), F.col("outline.flaw")
     outline = csv_outline(F.when(has_dump, F.col("payload")), F.col("member"), DUMP_DIALECT)
     absent = F.array_except(text_array(REQUIRED_DUMP_HEADERS), "header")
+    lacking = F.concat_ws(" ", F.lit("lacks"), absent)
 
     def finding(defect: str, reason: Column | str) -> Column:
         return F.struct(F.lit(defect).alias("defect"), F.lit(reason).alias("reason"))
@@ -79,7 +82,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
         F.when(broken, finding("unreadable", "not a readable archive"))
         .when(~has_dump, finding("not_registry", f"holds no file named *{DUMP_SUFFIX}"))
         .when(flaw.isNotNull(), finding("unreadable", flaw))
-        .when(F.size(absent) > 0, finding("missing_columns", F.concat_ws(" ", F.lit("lacks"), absent)))
+        .when(F.size(absent) > 0, finding("missing_columns", lacking))
     )
     return stage(
         locate_dumps(uploads)

@@ -12,6 +12,7 @@ from cadre.functions.dates import utc_day
 from cadre.operators import flows
 from cadre.operators.links import is_base_row, with_grade
 from cadre.operators.reports import entries_by_year
+from cadre.session import SHUFFLE_PARTITIONS
 from cadre.sources.scratch import checkpoint
 from cadre.sources.versioned import VersionedTable
 from cadre.streaming.job import StreamingJob
@@ -23,10 +24,15 @@ _LOADS = (
 _BALANCE = "flow_year string, entries bigint, departures bigint, net bigint, running_net bigint"
 
 
-class LoadMonitor(StreamingJob):
-    """Registry rows per UTC day of loading and month, and how many are unusable or suspect."""
-
+class _RunningTotals(StreamingJob):
     output_mode = "complete"
+    # Every state partition writes files in every batch, so a cluster's thousands would cost more
+    # than the totals that they hold.
+    stream_settings = {SHUFFLE_PARTITIONS: "4"}
+
+
+class LoadMonitor(_RunningTotals):
+    """Registry rows per UTC day of loading and month, and how many are unusable or suspect."""
 
     def __init__(self, spark: SparkSession, folder: str, career: Career = IT_ANALYSTS) -> None:
         super().__init__(folder)
@@ -52,11 +58,9 @@ class LoadMonitor(StreamingJob):
         return self._loads.read()
 
 
-class LiveFlowBalance(StreamingJob):
+class LiveFlowBalance(_RunningTotals):
     """The yearly balance of a fixed, enriched roster against a stream of departure report lines."""
 
-    output_mode = "complete"
-
     def __init__(self, roster: DataFrame, folder: str, since: int = flows.FIRST_YEAR) -> None:
         super().__init__(folder)
         self._since = since

@@ -1,15 +1,20 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cadre.session import settings
+
 
 class StreamingJob(ABC):
     """A result stored under ``folder``, kept current one micro-batch at a time."""
 
-    output_mode = "append"
+    output_mode: ClassVar[str] = "append"
+    stream_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, folder: str) -> None:
         self.folder = folder.rstrip("/")
@@ -29,14 +34,16 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as "5 minutes", or until it has no more input."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, _batch_id: self.apply(batch))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A stream runs in a copy of the session that it takes when it starts.
+        with settings(stream.sparkSession, self.stream_settings):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the result."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
-from cadre.operators.inbox import INBOX_ROSTER_FIELDS, OK, judge_uploads, rejected_uploads
+from cadre.operators.inbox import INBOX_ROSTER_FIELDS, OK, upload_verdicts, rejected_uploads
 from cadre.plans.intake import publish_roster_files, rosters_of_uploads
 from cadre.schemas import ROSTER
 from cadre.sources.scratch import stage
@@ -43,14 +43,14 @@ class RosterRefresh(StreamingJob):
         self._career = career
 
     def apply(self, batch: DataFrame) -> None:
-        """Judge the batch's unseen archives, and publish those that beat what is published."""
+        """Check the batch's unseen archives, and publish those that beat what is published."""
         attempt, ledger, archives = uuid.uuid4().hex, self._ledger(), batch.where(is_archive())
         inspected = inspect_uploads(archives.join(ledger, "file_id", "left_anti"))
         rosters = write_table(
             rosters_of_uploads(archives, inspected, self._career),
             f"{self.folder}/archive_rosters/attempt={attempt}",
         )
-        verdicts = stage(judge_uploads(inspected, rosters).withColumn("attempt", F.lit(attempt)))
+        verdicts = stage(upload_verdicts(inspected, rosters).withColumn("attempt", F.lit(attempt)))
         winners = _winners(ledger.unionByName(verdicts)).where(F.col("attempt") == attempt)
         publish_roster_files(rosters, winners, self.folder)
         verdicts.write.mode("append").parquet(f"{self.folder}/ledger")

@@ -43,10 +43,9 @@ class LiveRoster(StreamingJob):
         months = Timeline.of(arriving).snapshots
         if not months:
             return
-        stored, keys = self._links.read(months), list(PERSON_MONTH)
-        changed = merge_links(stored.join(arriving, keys, "left_semi").unionByName(arriving))
-        unchanged = stored.join(arriving, keys, "left_anti")
-        self._links.replace_snapshots(unchanged.unionByName(changed), months)
+        stored = self._links.read(months)
+        others = stored.join(arriving, ["person_key", "snapshot"], "left_anti")
+        self._links.replace_snapshots(others.unionByName(merge_links(stored, arriving)), months)
         self._derive(arriving.select("person_key"), months)
 
     def result(self) -> DataFrame:

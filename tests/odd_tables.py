@@ -23,7 +23,7 @@ _DATES = [
 ]
 _AGENCIES = ["ORGAO A", "ORGAO B", "orgao a", "Órgão  A\xa0", "ORGAO AB", "RGAO A", "Todos", "Zeta"]
 _REGISTRY_VALUES = {
-    "snapshot": ["202412", "202501", "202502", "202504", "202512", "202602", "202613"],
+    "snapshot": ["202412", "202501", "202502", "202504", "202512", "202513", "202602"],
     "person_id": [None, "", "-9", " 7", "07", *map(str, range(7, 40))],
     "person_name": ["ANA", " ana\t", "Ána", "BIA", 'C "D" E', "F;G", *_FILLERS[:3], "NA"],
     "title": [
@@ -48,11 +48,15 @@ _REGISTRY_VALUES = {
 _ROSTER_VALUES = {
     "person_name": ["ANA", " Łucja ", 'A "B", C', "a\r\nb", "FUNDAÇÃO X", " fundação", *_FILLERS],
     "agency": [*_AGENCIES, "FUNDAC\N{COMBINING CEDILLA}ÃO", "FUNDAÇÃO", *_FILLERS],
-    "grade": ["A-I", "B-IV", "b-iv", " B -II", "C-I", "Especial-III", "A-VI(?)", "---", "S", "", None],
+    "grade": [
+        *["A-I", "B-IV", "b-iv", " B -II", "C-I", "Especial-III"],
+        *["A-VI(?)", "---", "S", "", None],
+    ],
     "role_label": [
         *["FCE 1.13 - CHEFE", " fce 2.05\xa0", "FCE 1 17", "FCE 1.18 - SETOR 10", "FCE - SETOR 10"],
-        *["FCE 101.4", "FCE 5", "FCE13", "CCE 1.13", "FCE 1.00", "FCE 1.13A", "FCE\n13", "FCE 9.01"],
-        *["ÉFCE 13", "FCE_ 13", "FCE 113 A07", "FCE X\nFCE 04", "FCE 8.02", "sem função"],
+        *["FCE 101.4", "FCE 5", "FCE13", "CCE 1.13", "FCE 1.00", "FCE 1.13A", "FCE\n13"],
+        *["FCE 9.01", "ÉFCE 13", "FCE_ 13", "FCE 113 A07", "FCE X\nFCE 04", "FCE 8.02"],
+        "sem função",
         *_FILLERS,
     ],
     "has_role": ["Sim", "Sim", "Sim", "Não", "Não", "SIM", "Todos", "", None],
@@ -61,7 +65,10 @@ _ROSTER_VALUES = {
 }
 _DEPARTURE_VALUES = {
     "export_id": [901, 902, 903],
-    "year_text": ["2009", "2010", "2031", "02015", "15", " 2015", "2015*", "2015\n", "9" * 25, None],
+    "year_text": [
+        *["2009", "2010", "2031", "02015", "15"],
+        *[" 2015", "2015*", "2015\n", "9" * 25, None],
+    ],
     "quantity_text": ["0", "3", "007", "999999999", "1000000000", "-1", "1.204", " 4", "", None],
 }
 _PAY_RATES = [
@@ -83,8 +90,9 @@ _SELECTIONS = [
 def write(source, target):
     """Copy the input tables from one folder to another, adding the odd rows."""
     draw = random.Random(7)
+    load_times = [START + timedelta(hours=hours) for hours in (0, 168, 169)]
     links = [
-        {**row, "row_ord": -position, "loaded_at": START + timedelta(hours=draw.choice([0, 168, 169]))}
+        {**row, "row_ord": -position, "loaded_at": draw.choice(load_times)}
         for position, row in enumerate(_random_rows(draw, _REGISTRY_VALUES, 1500))
     ]
     without_cohort = {**role("1"), "row_ord": -9999, "snapshot": "202508", "loaded_at": START}
@@ -117,9 +125,13 @@ def _uploads(links):
         "same_hour.zip": archive({"202502_Cadastro.csv": dump(links[600:700], DUMP_FIELDS[1:])}),
         "20250315_Cadastro.csv": dump(links[700:800], DUMP_FIELDS[:-1], quoting=csv.QUOTE_ALL),
         "202504_Cadastro.csv": dump(
-            links[800:900], ["observação", *DUMP_FIELDS[::-1], "NOME"], lambda h: f"\xa0{h.title()} "
+            links[800:900],
+            ["observação", *DUMP_FIELDS[::-1], "NOME"],
+            spell=lambda header: f"\xa0{header.title()} ",
+        ),
+        "202505_Cadastro.csv": (
+            b"\r\n" + small.replace(b"\r\n", b"\r\r") + b'3;5" X;' + TITLE.encode()
         ),
-        "202505_Cadastro.csv": b"\r\n" + small.replace(b"\r\n", b"\r\r") + b'3;5" X;' + TITLE.encode(),
         "202506_Cadastro.csv": small + b'4;"never closed\n\n',
         "202507_Cadastro.csv": small + b";" * 12,
         "202508_Cadastro.csv": dump(links[:5], DUMP_FIELDS[2:]),
@@ -159,7 +171,9 @@ def _site_files():
             b"",
         ],
         "departures.csv": [
-            mark + report + b"2015,x,1\r\n2015,x,1\r\n7,x,0\r\n2016,x,n/d\r\n2017\r\n,,\r\nTotal,,9\r\n",
+            mark
+            + report
+            + b"2015,x,1\r\n2015,x,1\r\n7,x,0\r\n2016,x,n/d\r\n2017\r\n,,\r\nTotal,,9\r\n",
             b'Quantidade de Desligamentos,Ano\n"3","2020"\n1234567890,2020\n 1,2020\n',
             b"Ano,Cargo\n2015,x\n",
             report + b"2015,x,1,extra\r\n",

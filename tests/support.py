@@ -4,7 +4,6 @@ import csv
 import io
 import math
 import zipfile
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -133,7 +132,8 @@ def upload(file_id, file_name, payload, inbox_id=1, hour=0):
 
 def zipped_dump(file_id, snapshot, links, **details):
     """An upload of one month's dump inside an archive."""
-    return upload(file_id, "Pessoal.zip", archive({f"{snapshot}_Cadastro.csv": dump(links)}), **details)
+    payload = archive({f"{snapshot}_Cadastro.csv": dump(links)})
+    return upload(file_id, "Pessoal.zip", payload, **details)
 
 
 def database(data_dir):
@@ -168,19 +168,6 @@ def text_files(folder):
     return texts
 
 
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def _sorted(rows):
     def key(row):
         return [(v is not None, f"{v:.5e}" if isinstance(v, float) else v) for v in row]

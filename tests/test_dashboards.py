@@ -40,10 +40,11 @@ def departures(spark):
     return frame(spark, lines, "departures")
 
 
-def test_choices_and_balance_ignore_the_selections(spark, folder, roster, departures, nobody_selected):
+def test_choices_and_balance_ignore_selections(spark, folder, roster, departures, nobody_selected):
     panels = dashboards.publish_dashboard(roster, departures, nobody_selected, folder)
 
-    assert values(panels, "category", "n") == [("-", 0), ("agencies", 0), ("total", 0), ("with_role", 0)]
+    assert values(panels, "category") == ["-", "agencies", "total", "with_role"]
+    assert values(panels, "n") == [0] * 4
     agencies = spark.read.parquet(f"{folder}/facet_values").where("facet = 'agency'")
     assert values(agencies, "place", "choice") == [(1, "ORGAO A"), (2, "Zeta"), (3, "Água")]
     balance = spark.read.parquet(f"{folder}/flow_balance")
@@ -63,7 +64,8 @@ def test_monthly_dashboards_replace_only_the_months_they_rebuild(spark, folder):
     february = [post(key, snapshot="202502") for key in "123"]
     dashboards.publish_monthly_dashboards(registry(spark, post("1"), *february), folder)
     panels = dashboards.publish_monthly_dashboards(registry(spark, *february[:2]), folder)
-    assert values(panels.where("category = 'total'"), "snapshot", "n") == [("202501", 1), ("202502", 2)]
+    totals = panels.where("category = 'total'")
+    assert values(totals, "snapshot", "n") == [("202501", 1), ("202502", 2)]
 
 
 def test_lines_with_a_year_but_no_count_are_quarantined(spark, folder, departures):
@@ -76,8 +78,9 @@ def test_lines_with_a_year_but_no_count_are_quarantined(spark, folder, departure
     [("joão", ["ORGAO A"]), ("joao", []), ("^água$", ["Água"]), ("", ["ORGAO A", "Zeta", "Água"])],
 )
 def test_search(roster, pattern, agencies):
-    found = values(views.search_roster(enrich_roster(roster), pattern), "agency", "matched", "total")
-    assert found == [(agency, len(agencies), 3) for agency in agencies]
+    found = views.search_roster(enrich_roster(roster), pattern)
+    expected = [(agency, len(agencies), 3) for agency in agencies]
+    assert values(found, "agency", "matched", "total") == expected
 
 
 def test_search_counts_within_the_selection(roster):
@@ -88,8 +91,9 @@ def test_search_counts_within_the_selection(roster):
 def test_an_export_returns_every_value_unchanged_and_replaces_the_earlier_one(spark, folder):
     names = [*AWKWARD_TEXTS, "NA", "NAN", "nan"]
     people = [person(person_name=name, role_entry=name) for name in [*names, "", None]]
+    roster = frame(spark, people, "published_roster")
     for _ in range(2):
-        export = dashboards.export_roster(frame(spark, people, "published_roster"), folder, "Maio de 2025")
+        export = dashboards.export_roster(roster, folder, "Maio de 2025")
     expected = [(name, name) for name in [None, None, *sorted(names)]]
     assert values(export, "person_name", "role_entry") == expected
     written = text_files(folder)["roster_Maio_de_2025"]
@@ -97,7 +101,8 @@ def test_an_export_returns_every_value_unchanged_and_replaces_the_earlier_one(sp
 
 
 def test_an_export_of_nobody_is_empty(folder, roster):
-    assert dashboards.export_roster(roster, folder, "x", facets.Selection(agency="ORGAO X")).isEmpty()
+    nobody = facets.Selection(agency="ORGAO X")
+    assert dashboards.export_roster(roster, folder, "Maio de 2025", nobody).isEmpty()
 
 
 def test_a_label_cannot_lead_out_of_the_export_folder(folder, roster):
@@ -137,7 +142,7 @@ def test_metadata_reads_back_and_is_unknown_without_its_key(spark, tmp_path, fol
     published.write_metadata(frame(spark, [("Março de 2025",)], "snapshot_label string"), folder)
     (tmp_path / "other.json").write_text('{"mes": "Maio"}')
     assert values(published.read_metadata(spark, folder)) == [("Março de 2025",)]
-    assert values(published.read_metadata(spark, str(tmp_path / "other.json"))) == [("Desconhecida",)]
+    assert values(published.read_metadata(spark, f"{tmp_path}/other.json")) == [("Desconhecida",)]
 
 
 def test_the_pay_table_reads_from_tab_separated_text(spark, tmp_path):

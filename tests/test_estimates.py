@@ -1,6 +1,5 @@
 """Sketches and models, against exact computations and held-out accuracy."""
 
-import math
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,7 +15,16 @@ from cadre.operators.timeline import Timeline
 from cadre.queries import estimates, sql
 from cadre.sources.tables import load
 from tests import support
-from tests.support import assert_same_rows, frame, monthly_roster, person, post, registry, role, values
+from tests.support import (
+    assert_same_rows,
+    frame,
+    monthly_roster,
+    person,
+    post,
+    registry,
+    role,
+    values,
+)
 
 
 def fetch(database, statement, selection):
@@ -126,15 +134,15 @@ def test_too_few_months_give_no_projection_and_no_risks(spark, folder):
     assert staff.train_leaver_risk_model(roster, Timeline.of(roster), folder).isEmpty()
 
 
-def assert_rivals_the_class_baseline(spark, folder, training, judged, margin):
+def assert_rivals_the_class_baseline(spark, folder, training, tested, margin):
     """The scores rank about as well as class rates do, and the recorded quality says how well."""
     class_rates = training.groupby("grade_class")["outcome"].mean()
-    baseline = judged["grade_class"].map(class_rates).fillna(training["outcome"].mean())
+    baseline = tested["grade_class"].map(class_rates).fillna(training["outcome"].mean())
     measured = {
-        "model": roc_auc(judged["outcome"], judged["score"]),
-        "baseline": roc_auc(judged["outcome"], baseline),
+        "model": roc_auc(tested["outcome"], tested["score"]),
+        "baseline": roc_auc(tested["outcome"], baseline),
     }
-    assert judged["score"].between(0, 1).all()
+    assert tested["score"].between(0, 1).all()
     assert measured["model"] >= measured["baseline"] - margin
     recorded = dict(values(spark.read.parquet(f"{folder}/quality"), "scorer", "auc"))
     assert recorded == pytest.approx(measured, abs=0.002)
@@ -154,7 +162,8 @@ def test_role_model_on_held_out_people(spark, learning_dir, folder):
     margin = 0.02 if held_out.sum() >= 1000 else 0.08
     assert_rivals_the_class_baseline(spark, folder, people[~held_out], people[held_out], margin)
     later = staff.score_role_holders(first_base_rows(rows.where(timeline.is_last())), folder)
-    assert_same_rows(later.select("person_id", "probability"), values(scored, "person_key", "probability"))
+    expected = values(scored, "person_key", "probability")
+    assert_same_rows(later.select("person_id", "probability"), expected)
 
 
 def test_held_out_roles_do_not_reach_the_model(spark, folder):
@@ -172,8 +181,8 @@ def test_a_model_with_nothing_to_tell_apart_is_constant(spark, outcomes, expecte
 
 def test_leaver_model_on_later_months(spark, tables_root, folder):
     data_dir = str(tables_root / "sf0.1")
-    selection = """SELECT new.snapshot, person_key, new.grade_class, old.month_no IS NULL, new.is_last
-        FROM source AS new LEFT JOIN (SELECT person_key, month_no - 1 AS month_no FROM source) AS old
+    selection = """SELECT snapshot, person_key, grade_class, later.month_no IS NULL, is_last
+        FROM source LEFT JOIN (SELECT person_key, month_no - 1 AS month_no FROM source) AS later
         USING (person_key, month_no)"""
     people = pd.DataFrame(
         fetch(support.database(data_dir), "enriched_monthly_roster", selection),
@@ -184,11 +193,11 @@ def test_leaver_model_on_later_months(spark, tables_root, folder):
 
     is_recent = people["snapshot"].isin(timeline.snapshots[-4:])
     recent = people.merge(risks.withColumnRenamed("risk", "score").toPandas())
-    judged = recent[~recent["is_last"]]
+    tested = recent[~recent["is_last"]]
     assert len(recent) == risks.count() == is_recent.sum()
     assert recent["left_next"].isna().equals(recent["is_last"])
-    assert (judged["left_next"] == judged["outcome"]).all()
-    assert_rivals_the_class_baseline(spark, folder, people[~is_recent], judged, margin=0.02)
+    assert (tested["left_next"] == tested["outcome"]).all()
+    assert_rivals_the_class_baseline(spark, folder, people[~is_recent], tested, margin=0.02)
     later = staff.score_leaver_risk(roster.where(timeline.is_last()), folder)
     expected = values(risks.where(timeline.is_last()), "person_key", "risk")
     assert_same_rows(later.select("person_key", "risk"), expected)
@@ -205,14 +214,16 @@ def test_peer_groups_are_tight_and_settled(spark, learning_dir):
     by_role_share = np.sort(np.arange(len(agencies)) % 5)
     assert cost(agencies["cluster_id"]) <= cost(by_role_share)
     means = profiles.groupby(agencies["cluster_id"]).mean()
-    nearest = [min(means.index, key=lambda group: math.dist(means.loc[group], row)) for row in profiles.values]
+    distances = {group: ((profiles - mean) ** 2).sum(axis=1) for group, mean in means.iterrows()}
+    nearest = pd.DataFrame(distances).idxmin(axis=1)
     assert (agencies["cluster_id"] == nearest).mean() >= 0.95
 
 
 def test_profiles_count_everybody_and_equal_ones_share_a_group(spark):
     team = [person(grade="b-ii", role_label="CHEFE")] * 4 + [person(grade=None, has_role=None)] * 6
     people = [{**member, "agency": agency} for agency in ("X", "Y", None) for member in team]
-    profiles = peers.agency_profiles(enrich_roster(frame(spark, people + team[:9], "published_roster")))
+    roster = frame(spark, people + team[:9], "published_roster")
+    profiles = peers.agency_profiles(enrich_roster(roster))
     expected = [(agency, 10, 0.0, 0.4, 0.0, 0.0, 0.4, 0) for agency in "XY"]
     assert values(peers.cluster_agencies(profiles)) == expected
     assert peers.cluster_agencies(profiles.limit(0)).isEmpty()

@@ -67,8 +67,8 @@ class Upload:
 
     @property
     def cohort(self):
-        members = {row["person_key"] for row in self.records if TITLE in (row["title"] or "").upper()}
-        return members - {None}
+        posts = [row for row in self.records if TITLE in (row["title"] or "").upper()]
+        return {row["person_key"] for row in posts} - {None}
 
     @property
     def month(self):
@@ -140,14 +140,15 @@ def rosters_of(uploads):
 
 @pytest.fixture(scope="module")
 def uploads(data_dir):
-    return [open_upload(**row) for row in pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist()]
+    rows = pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist()
+    return [open_upload(**row) for row in rows]
 
 
 def test_discover_inputs(spark, data_dir, uploads):
     winners = [(group[-1], len(group)) for group in contests(uploads)]
     expected = [
-        (one.inbox_id, *one.month, one.file_id, "zip" if one.zipped else "csv", one.dump_name, count)
-        for one, count in winners
+        (one.inbox_id, *one.month, one.file_id, "zip" if one.zipped else "csv", one.dump_name, n)
+        for one, n in winners
     ]
     assert_same_rows(files.discover_inputs(spark, data_dir), expected)
 
@@ -210,7 +211,8 @@ def site_tables(site_files, wanted):
     for (site, name), payload in site_files.items():
         text = payload.decode("utf-8-sig", "replace")
         records, unclosed = split_records(text, ",")
-        if name == wanted and "\N{REPLACEMENT CHARACTER}" not in text and well_formed(records, unclosed):
+        is_utf8 = "\N{REPLACEMENT CHARACTER}" not in text
+        if name == wanted and is_utf8 and well_formed(records, unclosed):
             yield site, records[0], records[1:]
 
 
@@ -247,21 +249,28 @@ def test_read_departure_files(spark, data_dir, site_departures):
     assert_same_rows(files.read_departure_files(spark, data_dir), site_departures)
 
 
-def test_load_dashboard_folders(spark, data_dir, site_files, site_people, site_departures):
-    def label(site):
-        if (site, "metadata.json") not in site_files:
-            return "Atualização Pendente"
-        try:
-            value = json.loads(site_files[site, "metadata.json"].decode())["data_referencia"]
-        except (ValueError, KeyError, TypeError):
-            value = None
-        return value if isinstance(value, str) else "Desconhecida"
+def site_label(site_files, site):
+    if (site, "metadata.json") not in site_files:
+        return "Atualização Pendente"
+    try:
+        value = json.loads(site_files[site, "metadata.json"].decode())["data_referencia"]
+    except (ValueError, KeyError, TypeError):
+        value = None
+    return value if isinstance(value, str) else "Desconhecida"
+
 
+def test_read_snapshot_metadata(spark, data_dir, site_files):
+    sites = [site for site, name in site_files if name == "metadata.json"]
+    expected = [(site, site_label(site_files, site)) for site in sites]
+    assert_same_rows(files.read_snapshot_metadata(spark, data_dir), expected)
+
+
+def test_load_dashboard_folders(spark, data_dir, site_files, site_people, site_departures):
     expected = []
     for site in {site for site, _ in site_files}:
         types = [row[-3] for row in site_people if row[0] == site]
         counts = [row[2] for row in site_departures if row[0] == site]
         status = "no_data" if not types else "ready" if counts else "no_balance"
         figures = (len(types), types.count("FCE"), len(counts), sum(counts))
-        expected.append((site, label(site), *figures, status))
+        expected.append((site, site_label(site_files, site), *figures, status))
     assert_same_rows(files.load_dashboard_folders(spark, data_dir), expected)

@@ -88,7 +88,8 @@ def test_parse_date_takes_real_dates_in_one_exact_form(check):
 
 def test_the_two_entry_year_rules(check):
     current = {"15/03/2010": "2010", "1/1/0099": "99", "31/02/2015": "Desconhecido"}
-    earlier = {"31/02/2015": "2015", "01/02/15": "2/15", "2015": "Desconhecido", None: "Desconhecido"}
+    earlier = {"31/02/2015": "2015", "01/02/15": "2/15"}
+    earlier |= dict.fromkeys(["2015", None], "Desconhecido")
     check(lambda written: dates.year_label(dates.parse_date(written)), current)
     check(dates.legacy_year_label, earlier)
 
@@ -99,7 +100,8 @@ def test_tenure_years(check):
 
 
 def test_utc_day_ignores_the_session_time_zone(check):
-    instants = [datetime(*moment, tzinfo=timezone.utc) for moment in [(2025, 3, 1), (1969, 12, 31, 23)]]
+    moments = [(2025, 3, 1), (1969, 12, 31, 23)]
+    instants = [datetime(*moment, tzinfo=timezone.utc) for moment in moments]
     check(dates.utc_day, {instant: instant.date() for instant in instants}, "timestamp")
 
 
@@ -115,8 +117,8 @@ def test_the_placeholder_marker_can_be_narrowed(check):
 
 
 def test_role_code(check):
-    cases = {"FEX": "FCE", "FEX-1": "FCE", "CCE\xa01": "CCE", "FEXA": "FEXA", "-1": None, None: None}
-    check(roles.role_code, cases)
+    families = {"FEX": "FCE", "FEX-1": "FCE", "CCE\xa01": "CCE", "FEXA": "FEXA"}
+    check(roles.role_code, families | dict.fromkeys(["-1", None]))
 
 
 def test_role_level(check):

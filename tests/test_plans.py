@@ -8,9 +8,9 @@ import pytest
 from cadre.errors import CadreError
 from cadre.operators.roster import build_roster
 from cadre.queries.catalog import all_queries
+from cadre.session import settings
 from cadre.sources import scratch
 from cadre.sources.tables import load
-from tests.support import settings
 
 
 @pytest.fixture
@@ -54,7 +54,8 @@ def test_a_report_reads_only_the_columns_behind_its_own(spark, data_dir, plan_of
 
 @pytest.mark.parametrize("name", ["top_agencies", "top_agencies_by_rate", "top_agencies_by_role"])
 def test_rankings_are_cut_before_they_meet_in_one_task(spark, data_dir, plan_of, name):
-    assert re.search(r"dense_rank\(.*\), \d+, Partial", plan_of(all_queries()[name](spark, data_dir)))
+    plan = plan_of(all_queries()[name](spark, data_dir))
+    assert re.search(r"dense_rank\(.*\), \d+, Partial", plan)
 
 
 @pytest.mark.parametrize(
@@ -75,7 +76,9 @@ def test_one_scan_and_no_join(spark, data_dir, plan_of, name):
     assert not re.search("Join|Python", plan)
 
 
-@pytest.mark.parametrize("name", ["cohort_rows", "role_cost_by_agency", "search_roster", "selection_kpis"])
+@pytest.mark.parametrize(
+    "name", ["cohort_rows", "role_cost_by_agency", "search_roster", "selection_kpis"]
+)
 def test_nothing_that_grows_is_broadcast_or_paired_off(spark, data_dir, plan_of, name):
     assert not re.search("Broadcast|Cartesian", plan_of(all_queries()[name](spark, data_dir)))
 

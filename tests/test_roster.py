@@ -8,7 +8,9 @@ import pytest
 from cadre import Career
 from cadre.operators import flows, links, reports
 from cadre.operators.enrich import enrich_roster
+from cadre.operators.merges import upsert
 from cadre.operators.roster import all_careers_roster, build_roster, roster_from_links
+from cadre.sources.scratch import stage
 from tests.support import TITLE, assert_same_rows, frame, numbered, post, registry, role, values
 
 LINKS = [
@@ -60,8 +62,10 @@ def test_stored_order_and_repeated_lines_change_nothing(spark):
 
 def test_links_of_any_parts_merge_into_those_of_the_whole(spark):
     rows = registry(spark, *LINKS)
-    odd, even = (links.first_links(rows.where(f"row_ord % 2 = {rest}")) for rest in (1, 0))
-    assert_same_rows(roster_from_links(links.merge_links(even.union(odd).union(even))), EXPECTED)
+    odd, even = (stage(links.first_links(rows.where(f"row_ord % 2 = {rest}"))) for rest in (1, 0))
+    for known, arriving in [(odd, even), (even, odd)]:
+        merged = upsert(known, links.merge_links(known, arriving))
+        assert_same_rows(roster_from_links(merged), EXPECTED)
 
 
 def test_all_values_come_from_the_first_row_even_where_it_has_nulls(spark):
@@ -82,7 +86,8 @@ def test_ids_compare_exactly_and_months_stay_apart(spark):
 
 def test_namesakes_merge_when_the_name_is_the_key(spark):
     rows = registry(spark, post(None, person_name="ANA"), role("2", person_name="ANA"))
-    assert values(build_roster(rows, key="person_name"), "person_key", "has_role") == [("ANA", "Sim")]
+    roster = build_roster(rows, key="person_name")
+    assert values(roster, "person_key", "has_role") == [("ANA", "Sim")]
 
 
 def test_another_career_has_its_own_title_and_classes(spark):
@@ -115,7 +120,8 @@ def test_unlisted_classes_follow_the_careers_own(enriched):
 def test_role_reports(enriched):
     types = [("FCE", 2, 50.0, 1), ("Outras Funções", 2, 50.0, 2)]
     assert values(reports.role_type_distribution(enriched)) == types
-    assert values(reports.level_histogram(enriched)) == [(5, "Nível 05", 1, 1), (13, "Nível 13", 1, 2)]
+    levels = [(5, "Nível 05", 1, 1), (13, "Nível 13", 1, 2)]
+    assert values(reports.level_histogram(enriched)) == levels
     assert values(reports.mean_level_by_class(enriched)) == [("ESPECIAL", 13, 1, 1), ("S", 5, 1, 2)]
     assert values(reports.top_agencies_by_rate(enriched)) == [("ORGAO A", 3, 2, 66.7, 1)]
 

@@ -79,7 +79,8 @@ def test_an_older_month_never_overwrites_a_newer_one(spark, folder):
         role("outsider", snapshot="202503"),
     )
     current = cumulative.upsert_current_roster(rows, folder, months_per_merge=1)
-    assert values(current, "person_key", "person_name", "first_snapshot", "last_snapshot", "active") == [
+    columns = ("person_key", "person_name", "first_snapshot", "last_snapshot", "active")
+    assert values(current, *columns) == [
         ("left", "PESSOA left", "202501", "202501", False),
         ("stays", None, "202501", "202502", True),
     ]
@@ -93,18 +94,20 @@ def test_a_restart_takes_up_only_new_and_grown_months(spark, folder):
     assert table.folders == written
 
     grown = registry(spark, post("1"), role("1"), post("2", snapshot="202502"))
-    current = values(cumulative.upsert_current_roster(grown, folder), "person_key", "has_role", "active")
-    assert current == [("1", "Sim", False), ("2", "Não", True)]
+    current = cumulative.upsert_current_roster(grown, folder)
+    expected = [("1", "Sim", False), ("2", "Não", True)]
+    assert values(current, "person_key", "has_role", "active") == expected
 
 
 def expected_history(agencies, months):
     versions = []
     for key in {key for _, key in agencies}:
-        for agency, run in itertools.groupby(months, lambda month: agencies.get((month, key), "absent")):
-            run = list(run)
+        places = {month: agencies.get((month, key), "absent") for month in months}
+        for agency, stay in itertools.groupby(months, places.get):
+            run = list(stay)
             if agency != "absent":
-                is_current = run[-1] == months[-1]
-                versions.append((key, run[0], run[-1], agency, "A-I", "Sem Função", len(run), is_current))
+                fields, is_current = (agency, "A-I", "Sem Função"), run[-1] == months[-1]
+                versions.append((key, run[0], run[-1], *fields, len(run), is_current))
     return versions
 
 
@@ -126,7 +129,8 @@ def test_history_is_right_after_every_delivery_of_new_or_replaced_months(spark,
         agencies |= arriving
         roster = monthly_roster(spark, *[(*at, {"agency": name}) for at, name in arriving.items()])
 
-        result = merges.extend_history(frame(spark, history, merges.HISTORY_SCHEMA), known, roster, added)
+        stored = frame(spark, history, merges.HISTORY_SCHEMA)
+        result = merges.extend_history(stored, known, roster, added)
 
         known |= added
         history = expected_history(agencies, known.snapshots)

@@ -83,7 +83,9 @@ def run_with_interruptions(spark, data_dir, tmp_path, table, new_job):
     ],
 )
 def test_registry_streams(spark, data_dir, database, tmp_path, folder, job, statement):
-    result = run_with_interruptions(spark, data_dir, tmp_path, "registry", lambda: job(spark, folder))
+    result = run_with_interruptions(
+        spark, data_dir, tmp_path, "registry", lambda: job(spark, folder)
+    )
     assert_same_rows(result, database.execute(sql.statement(statement)).fetchall())
 
 
@@ -105,7 +107,8 @@ def test_an_agency_that_a_later_row_empties_has_no_row(spark, folder):
 
 def test_a_late_row_withdraws_the_event_that_it_disproves(spark, folder):
     job = LiveRoleFeed(spark, folder)
-    job.apply(registry(spark, post("1"), post("1", snapshot="202503"), role("1", snapshot="202503")))
+    march = [post("1", snapshot="202503"), role("1", snapshot="202503")]
+    job.apply(registry(spark, post("1"), *march))
     assert values(job.result(), "snapshot", "event_type") == [("202503", "appointed")]
     job.apply(registry(spark, role("1", row_ord=9)))
     assert job.result().isEmpty()
