@@ -20,6 +20,7 @@ from cadre.operators.flows import FIRST_YEAR
 from cadre.operators.roster import roster_with_timeline
 from cadre.plans import cumulative, dashboards, intake, rosters
 from cadre.queries.catalog import all_queries
+from cadre.schemas import MONTHLY_ROSTER
 from cadre.session import create_session
 from cadre.sources import folders, published, tables
 from cadre.streaming.counters import LiveFlowBalance, LoadMonitor
@@ -40,6 +41,7 @@ _OPTIONS = {
     "uploads": {"required": True, "help": "Parquet table of uploads, or a folder of inboxes"},
     "dumps": {"required": True, "help": "folder of loose monthly CSV dumps"},
     "roster": {"required": True, "help": "one month's roster"},
+    "roster-table": {"required": True, "help": "Parquet table of monthly rosters"},
     "departures": {"required": True, "help": "departures reports"},
     "selections": {"help": "Parquet table of saved selections (default: one without filters)"},
     "data-dir": {"required": True, "help": "folder of Parquet input tables"},
@@ -107,6 +109,13 @@ def _roster_from_dumps(spark: SparkSession, args: Namespace) -> None:
     rosters.publish_roster_from_dumps(spark, args.dumps, args.output, career, args.multiline)
 
 
+@_command("roster-csv", "roster-table")
+def _roster_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write a published roster table as CSV files with month labels."""
+    roster = tables.read_output(spark, args.roster_table, MONTHLY_ROSTER)
+    rosters.publish_roster_csv(roster, args.output)
+
+
 @_command("all-careers", "registry")
 def _all_careers(spark: SparkSession, args: Namespace) -> None:
     """Publish the monthly rosters of all careers as one table."""

@@ -13,14 +13,11 @@ from cadre.operators.inbox import (
     rejected_uploads,
     upload_verdicts,
 )
-from cadre.session import shuffle_partitions
-from cadre.sources.published import write_metadata, write_roster_csv
+from cadre.sources.published import write_site_folders
 from cadre.sources.scratch import stage
 from cadre.sources.tables import write_table
 from cadre.sources.uploads import INBOX_MONTH, discover_inputs, inspect_uploads, read_dump_records
 
-PEOPLE_PER_FILE = 1_000_000
-
 
 def run_monthly_etl(uploads: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:
     """Publish each inbox's roster for every month it uploaded, and return the published rows.
@@ -47,25 +44,19 @@ def rosters_of_uploads(uploads: DataFrame, inspected: DataFrame, career: Career)
     return dump_rosters(read_dump_records(uploads, inspected, ["file_id", *INBOX_MONTH]), career)
 
 
-def publish_roster_files(
-    rosters: DataFrame, approved: DataFrame, output: str, people_per_file: int = PEOPLE_PER_FILE
-) -> None:
-    """Replace the roster CSV, then the metadata JSON, of each approved upload's inbox and month.
+def publish_roster_files(rosters: DataFrame, approved: DataFrame, output: str) -> None:
+    """Replace ``roster.csv`` and ``metadata.json`` of each approved upload's inbox and month.
 
-    They go to ``output/rosters`` and ``output/metadata``. The label comes last, so that a failed
-    run never puts a new label on an old roster. A roster is one file unless it is large enough to
-    be worth writing from several tasks.
+    They lie in ``output/rosters/inbox_id=<id>/snapshot=<month>``, ready to serve as a dashboard's
+    data folder. A roster is smaller than the one upload that it comes from, which bounds its file.
     """
-    tasks = shuffle_partitions(rosters.sparkSession)
-    files = F.ceil(F.col("cohort_people") / people_per_file)
-    rows = (
-        rosters.join(approved.select("file_id", files.alias("files")), "file_id")
-        .repartition(tasks, "file_id", F.pmod(F.xxhash64("person_key"), "files"))
-        .sortWithinPartitions(*INBOX_MONTH, "person_key")
+    sites = approved.select(
+        "file_id",
+        F.format_string("inbox_id=%s/snapshot=%s", *INBOX_MONTH).alias("folder"),
+        snapshot_label("snapshot").alias("snapshot_label"),
     )
-    write_roster_csv(rows, f"{output}/rosters", INBOX_MONTH)
-    labelled = approved.withColumn("snapshot_label", snapshot_label("snapshot"))
-    write_metadata(labelled.repartition(tasks, "file_id"), f"{output}/metadata", INBOX_MONTH)
+    people = rosters.join(sites.select("file_id", "folder"), "file_id")
+    write_site_folders(people, sites, f"{output}/rosters")
 
 
 def stage_dump_records(uploads: DataFrame, output: str) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
 from cadre.errors import EmptyCohortError, require_rows
+from cadre.functions.dates import snapshot_label
 from cadre.operators.links import LINKS_SCHEMA, PERSON_MONTH, base_rows, first_links, merge_links
 from cadre.operators.merges import roster_corrections, upsert
 from cadre.operators.roster import all_careers_roster, build_roster, roster_from_links
 from cadre.operators.timeline import Timeline
 from cadre.schemas import MONTHLY_ROSTER
 from cadre.sources.dumps import read_dump_folder
+from cadre.sources.published import write_metadata, write_roster_csv
 from cadre.sources.scratch import stage
 from cadre.sources.tables import read_output, write_snapshots, write_table
 
@@ -43,6 +45,17 @@ def publish_roster_from_dumps(
     return publish_roster(read_dump_folder(spark, folder, multiline), path, career, "person_key")
 
 
+def publish_roster_csv(roster: DataFrame, output: str) -> None:
+    """Write monthly rosters of any size to ``output/rosters`` as CSV, a folder of parts per month.
+
+    The months' labels follow in ``output/metadata``. Other months stay as they are.
+    """
+    write_roster_csv(roster, f"{output}/rosters", by=["snapshot"])
+    months = roster.select("snapshot").distinct()
+    labelled = months.withColumn("snapshot_label", snapshot_label("snapshot"))
+    write_metadata(labelled, f"{output}/metadata", by=["snapshot"])
+
+
 def publish_all_careers(registry: DataFrame, path: str, rules: Career = IT_ANALYSTS) -> DataFrame:
     """Replace the registry's months in one table of all careers' rosters, and return the table."""
     return write_snapshots(all_careers_roster(registry, rules), path)

@@ -17,6 +17,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The full address under which Arrow, in any task, finds what Spark means by ``path``."""
+    file_system, location = _locate(spark, path)
+    qualified = file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", qualified)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

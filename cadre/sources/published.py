@@ -1,10 +1,11 @@
 """The text files that people and dashboards exchange: rosters, exports, reports and metadata.
 
 Readers take a file or a folder of part files, and give an empty table or a default label if it is
-missing. Writers produce folders of part files, each with its own header.
+missing. Tables of any size are written as folders of part files, each with its own header.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from cadre import labels, schemas
 from cadre.functions.text import null_if_in
 from cadre.sources import filesystem
-from cadre.sources.sites import with_metadata_label
+from cadre.sources.named_files import write_named_files
+from cadre.sources.sites import METADATA_FILE, ROSTER_FILE, with_metadata_label
 from cadre.sources.tables import empty_table
 
 # Quotes are doubled and padding is kept. Naming the line end keeps the reader from rewriting
@@ -56,6 +58,29 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     return with_metadata_label(files).agg(label.alias("snapshot_label"))
 
 
+def write_site_folders(rosters: DataFrame, sites: DataFrame, root: str) -> None:
+    """Give each site's folder a new roster file and, after it, a new metadata file.
+
+    ``sites`` has a row per ``folder`` with its ``snapshot_label``, and ``rosters`` has the people
+    of those folders, whom the file lists by ``person_key``. The label comes last, so that a failed
+    run never puts a new label on an old roster.
+    """
+    header = F.lit(",".join(schemas.ROSTER_HEADERS.values()))
+    record = F.to_csv(F.struct(*schemas.ROSTER_FIELDS), _FAITHFUL_CSV)
+    metadata = F.to_json(F.struct(F.col("snapshot_label").alias(schemas.METADATA_KEY)))
+    sections = [
+        (sites, ROSTER_FILE, header),
+        (rosters, ROSTER_FILE, record),
+        (sites, METADATA_FILE, metadata),
+    ]
+    parts = (
+        rows.withColumns({"section": F.lit(number), "file_name": F.lit(name), "line": line})
+        for number, (rows, name, line) in enumerate(sections)
+    )
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    write_named_files(lines, root, order=["section", "person_key"])
+
+
 def write_export(enriched: DataFrame, folder: str, label: str) -> str:
     """Export all fourteen columns under a name that ends with the label, and return its path."""
     if "/" in label:

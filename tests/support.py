@@ -159,10 +159,10 @@ def assert_same_rows(table, expected, tolerance=1e-9):
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def text_files(folder):
-    """Subfolder -> the text of its part files, for everything published below a folder."""
+def text_files(folder, pattern):
+    """Subfolder -> the text of its files whose names match, for everything below a folder."""
     texts = {}
-    for path in sorted(Path(folder).rglob("part-*")):
+    for path in sorted(Path(folder).rglob(pattern)):
         name = str(path.parent.relative_to(folder))
         texts[name] = texts.get(name, "") + path.read_bytes().decode()
     return texts

@@ -34,12 +34,12 @@ def test_from_an_archive_to_a_dashboard_and_an_export(spark, tmp_path, inboxes):
     kpis = spark.read.parquet(f"{tmp_path}/site/panels").where("panel = 'kpi'")
     assert values(kpis, "category", "n") == [("agencies", 2), ("total", 2), ("with_role", 1)]
     assert values(spark.read.parquet(f"{tmp_path}/site/attrition_summary")) == [(2, 1, 1, 50.0)]
-    assert text_files(tmp_path / "export")["roster_Maio"].count("PESSOA") == 1
+    assert text_files(tmp_path / "export", "part-*")["roster_Maio"].count("PESSOA") == 1
 
 
 def test_following_a_folder_of_uploads_keeps_the_raw_files(folder, inboxes):
     assert run(f"follow-uploads --plain-files --uploads {inboxes} --output {folder}") == 0
-    assert list(text_files(f"{folder}/rosters")) == ["inbox_id=7/snapshot=202602"]
+    assert list(text_files(f"{folder}/rosters", "roster.csv")) == ["inbox_id=7/snapshot=202602"]
     assert (inboxes / "7" / "Pessoal.zip").exists()
 
 

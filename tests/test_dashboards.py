@@ -10,11 +10,12 @@ from cadre.operators import facets, flows, pay, views
 from cadre.operators.enrich import enrich_roster
 from cadre.plans import dashboards
 from cadre.plans.departures import screen_departures
-from cadre.plans.sites import site_readiness
+from cadre.plans.rosters import publish_roster_csv
+from cadre.plans.sites import load_site_rosters, site_readiness
 from cadre.schemas import ROSTER_FIELDS
 from cadre.sources import published
 from cadre.sources.folders import read_site_folders
-from tests.support import frame, person, post, registry, text_files, values
+from tests.support import frame, monthly_roster, person, post, registry, text_files, values
 
 PEOPLE = [
     person(person_name="JOÃO", grade="B-II", role_label="FCE 1.13 - CHEFE"),
@@ -96,7 +97,7 @@ def test_an_export_returns_every_value_unchanged_and_replaces_the_earlier_one(sp
         export = dashboards.export_roster(roster, folder, "Maio de 2025")
     expected = [(name, name) for name in [None, None, *sorted(names)]]
     assert values(export, "person_name", "role_entry") == expected
-    written = text_files(folder)["roster_Maio_de_2025"]
+    written = text_files(folder, "part-*")["roster_Maio_de_2025"]
     assert written.startswith("Nome,Órgão de Exercício,") and ",A,2010-03-15,2010," in written
 
 
@@ -116,6 +117,26 @@ def test_a_roster_file_reads_back_as_written(spark, folder):
     assert values(published.read_roster_csv(spark, folder)) == values(roster)
 
 
+def test_monthly_rosters_are_written_as_csv_with_their_labels(spark, folder):
+    publish_roster_csv(monthly_roster(spark, ("202502", "1", {}), ("202503", "1", {})), folder)
+    publish_roster_csv(monthly_roster(spark, ("202503", "2", {"grade": "B-I"})), folder)
+    assert values(published.read_roster_csv(spark, f"{folder}/rosters"), "grade") == ["A-I", "B-I"]
+    march = published.read_metadata(spark, f"{folder}/metadata/snapshot=202503")
+    assert values(march) == [("Março de 2025",)]
+
+
+def test_site_folders_hold_every_value_unchanged_and_load_as_sites(spark, tmp_path):
+    root = tmp_path / "painéis 100%"
+    people = monthly_roster(spark, *[("202503", "1", {"role_entry": t}) for t in AWKWARD_TEXTS])
+    sites = frame(spark, [("3", "Março de 2025")], "folder string, snapshot_label string")
+    published.write_site_folders(people.selectExpr("*", "'3' as folder"), sites, str(root))
+
+    assert sorted(path.name for path in (root / "3").iterdir()) == ["metadata.json", "roster.csv"]
+    files = read_site_folders(spark, str(root))
+    assert values(load_site_rosters(files), "role_entry") == sorted(AWKWARD_TEXTS)
+    assert values(site_readiness(files), "site_id", "snapshot_label") == [(3, "Março de 2025")]
+
+
 def test_a_roster_file_without_role_labels_has_unknown_roles(spark, tmp_path):
     path = tmp_path / "roster.csv"
     path.write_text("Tem Função?,Nome,Órgão de Exercício\r\nSim,nan,NAN\r\n", encoding="utf-8-sig")
@@ -150,10 +171,3 @@ def test_the_pay_table_reads_from_tab_separated_text(spark, tmp_path):
     path.write_text("Cargo/Função\tValor\tCCE Unitário\nFCE 2 05\tR$ 1.000,50\t0,25\n", "utf-8")
     table = pay.typed_pay_table(published.read_pay_rates_tsv(spark, str(path)))
     assert values(table) == [("FCE 2 05", 2, 5, 1000.5, 0.25)]
-
-
-def test_real_folders_read_as_sites(spark, tmp_path):
-    (tmp_path / "3").mkdir()
-    (tmp_path / "3" / "roster.csv").write_text("Nome,Função\nANA,FCE 1.13\n", encoding="utf-8")
-    readiness = site_readiness(read_site_folders(spark, str(tmp_path)))
-    assert values(readiness) == [(3, "Atualização Pendente", 1, 1, 0, 0, "no_balance")]

@@ -1,7 +1,6 @@
 """Streams end at the batch result, whatever the order, batch sizes, failures and restarts."""
 
 import random
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -139,7 +138,7 @@ def test_refresh_follows_corrections_and_ignores_stale_or_unfit_archives(
 
     assert result == [(2, "elsewhere"), (3, "stays"), (7, "late month")]
     assert values(job.rejected(), "file_id", "status") == [(5, "empty_cohort")]
-    february = text_files(Path(folder, "rosters"))["inbox_id=1/snapshot=202502"]
+    february = text_files(f"{folder}/rosters", "roster.csv")["inbox_id=1/snapshot=202502"]
     assert [line.split(",")[0] for line in february.splitlines()] == ["Nome", "PESSOA stays"]
-    assert len(text_files(Path(folder, "metadata"))) == 3
+    assert len(text_files(f"{folder}/rosters", "metadata.json")) == 3
     assert len(feed.files) == 3
