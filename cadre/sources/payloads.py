@@ -1,9 +1,12 @@
 """CSV files, loose or zipped, that arrive as the bytes of a ``payload`` column.
 
-Spark can neither open a ZIP archive nor split a value into quoted records, so tasks do just that
-with Python's ``zipfile`` and ``csv``. A file is decoded as a stream and leaves in bounded batches,
-however large it unpacks. Which file to read, what its header means and what counts as missing are
-decided by Spark expressions outside.
+Spark can neither open a ZIP archive nor split a value into quoted records, so tasks do just that.
+Which file to read, what its header means and what counts as missing are Spark expressions outside.
+
+A file is read in two steps. Its *outline* says whether it is well formed and where it can be cut
+between records. It is then cut into blocks of a few megabytes, which are shuffled and parsed in
+parallel, so that one huge file among many small ones does not hold up a job. No step has more than
+a block of unpacked text in memory.
 """
 
 import csv
@@ -12,24 +15,36 @@ import lzma
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import chain, islice, zip_longest
+from itertools import chain, islice, pairwise
 
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
-from cadre.functions.text import null_if_in
-from cadre.schemas import MISSING_MARKERS
+from cadre.functions.text import null_if_in, text_array
+from cadre.schemas import MISSING_MARKERS, text_schema
 
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RECORDS_PER_BATCH = 10_000
+BLOCK_BYTES = 2**21
+
+_ROWS_BETWEEN_CUTS = 50
 _LONGEST_FIELD = 2**31 - 1
+_OUTLINE = "header array<string>, records bigint, cuts array<array<bigint>>, flaw string"
+_OUTLINE_IN_ARROW = pa.struct(
+    {
+        "header": pa.list_(pa.string()),
+        "records": pa.int64(),
+        "cuts": pa.list_(pa.list_(pa.int64())),
+        "flaw": pa.string(),
+    }
+)
 # What damaged, encrypted or wrongly encoded bytes raise while they are unpacked and decoded.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -64,21 +79,18 @@ def archive_members(payload: Column) -> Column:
 
 
 def csv_outline(payload: Column, member: Column, dialect: Dialect) -> Column:
-    """Read a file to its end and give its ``header``, its number of ``records`` and its ``flaw``.
+    """Read a file to its end and give its ``header``, ``records``, ``cuts`` and ``flaw``.
 
     ``member`` is the file's index in the archive, or null if the payload is the file itself. The
     flaw is null for a well-formed file. The header is there whenever the file could be unpacked
-    and has one.
+    and has one. Each cut is the number of lines and of records before a boundary between blocks.
     """
-    outline_type = pa.struct(
-        {"header": pa.list_(pa.string()), "records": pa.int64(), "flaw": pa.string()}
-    )
 
-    @F.arrow_udf("struct<header: array<string>, records: bigint, flaw: string>")
+    @F.arrow_udf(_OUTLINE)
     def outline_files(payloads: pa.Array, members: pa.Array) -> pa.Array:
         files = zip(payloads, members.to_pylist())
         outlines = [_outline(one.as_py(), index, dialect) for one, index in files]
-        return pa.array(outlines, outline_type)
+        return pa.array(outlines, _OUTLINE_IN_ARROW)
 
     return outline_files.asNondeterministic()(payload, member)
 
@@ -89,33 +101,49 @@ def csv_records(
     """The records of well-formed files, every field as text.
 
     Args:
-        files: ``payload``, ``member`` and ``header``, as for :func:`csv_outline`.
+        files: ``payload`` and ``member``, with the ``header`` and ``cuts`` of their outline.
         headers: Column name -> its entry in ``header``. Of equal entries the first counts.
         dialect: How the files are written.
-        keep: Columns of ``files`` to repeat on each of their records.
+        keep: Columns of ``files``, among them its key, to repeat on each of their records.
 
     Returns:
         The ``keep`` columns, ``record_no`` from 1 per file, and one column per header. Absent
         columns, missing trailing fields and missing-value markers are null.
     """
-    names = [*keep, "record_no", *headers]
-
-    def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for payload, member, positions, *kept in zip(*batch.columns):
-                rows = _rows(payload.as_py(), member.as_py(), dialect)
-                for columns in _column_batches(rows, positions.as_py()):
-                    repeated = [pa.repeat(value, len(columns[0])) for value in kept]
-                    yield pa.record_batch([*repeated, *columns], names=names)
-
-    positions = F.array(*(F.array_position("header", header) - 1 for header in headers.values()))
-    schema = files.select(*keep).schema.add("record_no", LongType())
-    for name in headers:
-        schema.add(name, StringType())
-    records = files.select("payload", "member", positions.alias("positions"), *keep).mapInArrow(
-        split_files, schema
+
+    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for payload, member, cuts, layout, *kept in _rows_of(batches):
+            text = _open(payload.as_py(), member.as_py(), dialect)
+            for before, block in _blocks(text, cuts.as_py()):
+                columns = [pa.repeat(value, 1) for value in (block, before, layout, *kept)]
+                yield pa.record_batch(columns, names=["block", "before", "layout", *keep])
+
+    def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, before, layout, *kept in _rows_of(batches):
+            fields = _columns(block.as_py(), dialect, **layout.as_py())
+            first, count = before.as_py() + 1, len(fields[0])
+            numbers = pa.array(range(first, first + count), pa.int64())
+            columns = [*(pa.repeat(value, count) for value in kept), numbers, *fields]
+            yield pa.record_batch(columns, names=[*keep, "record_no", *headers])
+
+    wanted = text_array(tuple(headers.values()))
+    layout = F.struct(
+        F.size("header").alias("width"),
+        F.transform(wanted, lambda name: F.array_position("header", name) - 1).alias("positions"),
+    )
+    kept_schema = ", ".join(f"{name} {kind}" for name, kind in files.select(*keep).dtypes)
+    block_schema = "block string, before bigint, layout struct<width int, positions array<bigint>>"
+    return (
+        files.select("payload", "member", "cuts", layout.alias("layout"), *keep)
+        .mapInArrow(cut_files, f"{block_schema}, {kept_schema}")
+        .repartition(*keep, "before")
+        .mapInArrow(parse_blocks, f"{kept_schema}, record_no bigint, {text_schema(headers)}")
+        .withColumns({name: null_if_in(name, MISSING_MARKERS) for name in headers})
     )
-    return records.withColumns({name: null_if_in(name, MISSING_MARKERS) for name in headers})
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    return chain.from_iterable(zip(*batch.columns) for batch in batches)
 
 
 def _member_names(payload: bytes | None) -> list[str] | None:
@@ -125,45 +153,83 @@ def _member_names(payload: bytes | None) -> list[str] | None:
         return None
 
 
-def _rows(payload: bytes, member: int | None, dialect: Dialect) -> Iterator[list[str]]:
-    """A file's rows, then an empty one unless a quote left open has swallowed it."""
+def _open(payload: bytes, member: int | None, dialect: Dialect) -> io.TextIOWrapper:
     content = io.BytesIO(payload)
     if member is not None:
         archive = zipfile.ZipFile(content)
         content = archive.open(archive.infolist()[member])
+    return io.TextIOWrapper(content, dialect.encoding, newline="")
+
+
+def _reader(lines: Iterable[str], dialect: Dialect) -> Iterator[list[str]]:
     csv.field_size_limit(_LONGEST_FIELD)
-    lines = io.TextIOWrapper(content, dialect.encoding, newline="")
-    return csv.reader(chain(lines, ["\n"]), delimiter=dialect.delimiter)
+    return csv.reader(lines, delimiter=dialect.delimiter)
 
 
 def _outline(payload: bytes | None, member: int | None, dialect: Dialect) -> dict[str, object]:
     if payload is None:
         return {}
+    records, widest, last_width, cut_after = 0, 0, None, BLOCK_BYTES
     try:
-        rows = _rows(payload, member, dialect)
+        text = _open(payload, member, dialect)
+        # The added empty line comes back as an empty last row, unless an open quote swallows it.
+        rows = _reader(chain(text, ["\n"]), dialect)
         header = next(filter(None, rows), [])
-        records, widest, width = 0, 0, None
-        for width in map(len, rows):
-            records += width > 0
-            widest = max(widest, width)
+        cuts = [(rows.line_num, 0)]
+        while widths := list(map(len, islice(rows, _ROWS_BETWEEN_CUTS))):
+            records += len(widths) - widths.count(0)
+            widest, last_width = max(widest, *widths), widths[-1]
+            if text.buffer.tell() >= cut_after:
+                cuts.append((rows.line_num, records))
+                cut_after = text.buffer.tell() + BLOCK_BYTES
     except _DAMAGE:
         return {"flaw": "cannot be unpacked or decoded"}
-    if width is None:
+    if last_width is None:
         return {"flaw": "unclosed quote" if header else "no header line"}
-    if width > 0:
+    if last_width > 0:
         return {"header": header, "flaw": "unclosed quote"}
     if widest > len(header):
         return {"header": header, "flaw": "record longer than the header"}
-    return {"header": header, "records": records}
-
-
-def _column_batches(rows: Iterator[list[str]], positions: list[int]) -> Iterator[list[pa.Array]]:
-    """The records after the header in batches: their numbers, then the wanted columns."""
-    records, first = islice(filter(None, rows), 1, None), 1
-    while batch := list(islice(records, _RECORDS_PER_BATCH)):
-        columns, absent = dict(enumerate(zip_longest(*batch))), [None] * len(batch)
-        yield [
-            pa.array(range(first, first + len(batch)), pa.int64()),
-            *(pa.array(columns.get(position, absent), pa.string()) for position in positions),
-        ]
-        first += len(batch)
+    return {"header": header, "records": records, "cuts": [*cuts, (rows.line_num, records)]}
+
+
+def _blocks(text: Iterable[str], cuts: Sequence[Sequence[int]]) -> Iterator[tuple[int, str]]:
+    """The number of records before each block that has any, and the block's text."""
+    header_lines, _ = cuts[0]
+    lines = islice(text, header_lines, None)
+    for (start, before), (end, after) in pairwise(cuts):
+        block = "".join(islice(lines, end - start))
+        if after > before:
+            yield before, block
+
+
+def _columns(block: str, dialect: Dialect, width: int, positions: list[int]) -> list[pa.Array]:
+    """A block's fields at the given positions; null at -1 and beyond the end of a short record."""
+    # Arrow's reader is ten times faster, but refuses short records and is unreliable near NUL.
+    if "\0" not in block:
+        with suppress(pa.ArrowInvalid):
+            return _columns_of_full_records(block, dialect, width, positions)
+    records = [row for row in _reader(io.StringIO(block, newline=""), dialect) if row]
+    return [
+        pa.array([row[at] if 0 <= at < len(row) else None for row in records], pa.string())
+        for at in positions
+    ]
+
+
+def _columns_of_full_records(
+    block: str, dialect: Dialect, width: int, positions: list[int]
+) -> list[pa.Array]:
+    # The empty first line keeps a value that starts like a byte-order mark from losing it.
+    content, wanted = f"\n{block}".encode(), [str(position) for position in positions]
+    names = [str(position) for position in range(width)]
+    table = arrow_csv.read_csv(
+        pa.BufferReader(content),
+        arrow_csv.ReadOptions(column_names=names, block_size=len(content) + 1, use_threads=False),
+        arrow_csv.ParseOptions(delimiter=dialect.delimiter, newlines_in_values=True),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(wanted, pa.string()),
+            include_columns=list(set(wanted)),
+            include_missing_columns=True,
+        ),
+    )
+    return [table[name].combine_chunks() for name in wanted]

@@ -4,12 +4,11 @@ A site has up to three files. One that is missing or malformed gives no rows and
 never affects another site.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadre import labels
+from cadre.functions.text import text_array
 from cadre.schemas import DEPARTURE_HEADERS, METADATA_KEY, ROSTER_HEADERS
 from cadre.sources.payloads import Dialect, csv_outline, csv_records
 
@@ -27,14 +26,14 @@ def site_rosters(files: DataFrame) -> DataFrame:
     """
     has_role_column = F.array_contains("header", ROSTER_HEADERS["role_label"])
     rosters = _well_formed(files, ROSTER_FILE).withColumn("has_role_column", has_role_column)
-    return _records(rosters, ROSTER_HEADERS, "has_role_column")
+    return csv_records(rosters, ROSTER_HEADERS, _SITE_DIALECT, ["site_id", "has_role_column"])
 
 
 def site_departure_reports(files: DataFrame) -> DataFrame:
     """Every departures report's lines, footer included. A report needs both of its headers."""
-    absent = F.array_except(F.lit(list(DEPARTURE_HEADERS.values())), "header")
+    absent = F.array_except(text_array(tuple(DEPARTURE_HEADERS.values())), "header")
     reports = _well_formed(files, DEPARTURES_FILE).where(F.size(absent) == 0)
-    return _records(reports, DEPARTURE_HEADERS)
+    return csv_records(reports, DEPARTURE_HEADERS, _SITE_DIALECT, ["site_id"])
 
 
 def site_labels(files: DataFrame) -> DataFrame:
@@ -62,10 +61,6 @@ def _well_formed(files: DataFrame, file_name: str) -> DataFrame:
         files.where(F.col("file_name") == file_name)
         .withColumn("member", F.lit(None).cast("int"))
         .withColumn("outline", csv_outline(F.col("payload"), F.col("member"), _SITE_DIALECT))
-        .where("outline.flaw is null")
-        .withColumn("header", F.col("outline.header"))
+        .select("*", "outline.*")
+        .where("flaw is null")
     )
-
-
-def _records(files: DataFrame, headers: Mapping[str, str], *keep: str) -> DataFrame:
-    return csv_records(files, headers, _SITE_DIALECT, ["site_id", *keep])

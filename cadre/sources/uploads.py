@@ -98,6 +98,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
             F.col("outline.header").alias("written_header"),
             "header",
             "outline.records",
+            "outline.cuts",
             F.array_contains("header", DUMP_HEADERS["person_id"]).alias("has_id"),
             F.array_contains("header", DUMP_HEADERS["link_type"]).alias("has_link_type"),
             "verdict.*",

@@ -13,29 +13,7 @@ import pytest
 
 from cadre import labels, schemas
 from cadre.queries import files, sql, streams
-from tests.support import START, TITLE, arrow_table, assert_same_rows
-
-
-def split_records(text, delimiter):
-    """The complete records of a CSV text, and whether it ends inside quotes."""
-    quoted = re.compile(r'"((?:[^"]|"")*)"(?!")')
-    bare = re.compile(rf"([^{delimiter}\r\n]*)(.?)", re.DOTALL)
-    records, record, position = [], [], 0
-    while position < len(text) or record:
-        value, is_quoted = "", text.startswith('"', position)
-        if is_quoted:
-            closed = quoted.match(text, position)
-            if not closed:
-                return records, True
-            value, position = closed[1].replace('""', '"'), closed.end()
-        rest = bare.match(text, position)
-        record.append(value + rest[1])
-        position = rest.end()
-        if rest[2] != delimiter:
-            if record != [""] or is_quoted:
-                records.append(record)
-            record = []
-    return records, False
+from tests.support import START, TITLE, arrow_table, assert_same_rows, split_records
 
 
 def well_formed(records, unclosed):
