@@ -17,8 +17,11 @@ from cadre.models import staff
 from cadre.operators.enrich import enrich_roster
 from cadre.operators.facets import FILTER_OFF, Selection
 from cadre.operators.flows import FIRST_YEAR
+from cadre.operators.pay import role_cost_by_agency, typed_pay_table
 from cadre.operators.roster import roster_with_timeline
+from cadre.operators.views import search_roster
 from cadre.plans import cumulative, dashboards, intake, rosters
+from cadre.plans.sites import site_readiness
 from cadre.queries.catalog import all_queries
 from cadre.schemas import MONTHLY_ROSTER
 from cadre.session import create_session
@@ -43,15 +46,19 @@ _OPTIONS = {
     "roster": {"required": True, "help": "one month's roster"},
     "roster-table": {"required": True, "help": "Parquet table of monthly rosters"},
     "departures": {"required": True, "help": "departures reports"},
+    "pay-rates": {"required": True, "help": "the role pay table"},
+    "sites": {"required": True, "help": "dashboards' data files"},
     "selections": {"help": "Parquet table of saved selections (default: one without filters)"},
     "data-dir": {"required": True, "help": "folder of Parquet input tables"},
     "output": {"required": True, "help": "where the results go"},
-    "plain-files": {"action": "store_true", "help": "read ZIP and CSV files, not Parquet tables"},
+    "plain-files": {"action": "store_true", "help": "read ZIP and text files, not Parquet tables"},
     "multiline": {"action": "store_true", "help": "allow quoted line breaks; files are not split"},
     "title": {"default": IT_ANALYSTS.title, "help": "text in the career's job title"},
     "since": {"type": int, "default": FIRST_YEAR, "help": "first year of the balance"},
     "as-of": {"type": date.fromisoformat, "required": True, "help": "day to count service up to"},
     "label": {"default": labels.UPDATE_PENDING, "help": "the month label that names the export"},
+    "metadata": {"help": "a metadata file to take the label from instead"},
+    "pattern": {"default": "", "help": "a regular expression, matched in any case"},
     "keep": {"choices": _REGISTRY_STREAMS, "required": True, "help": "the result to keep current"},
     "every": {"help": 'keep running at this interval, such as "5 minutes", instead of catching up'},
     "source-option": {
@@ -67,6 +74,7 @@ _OPTIONS = {
     "grade-class": {"default": labels.ALL_CLASSES, "help": "keep this class only"},
     "entry-year": {"default": labels.ALL, "help": "keep this entry year only"},
 }
+_FILTERS = ("agency", "has-role", "grade-class", "entry-year")
 _COMMANDS: dict[str, tuple[_Job, Sequence[str]]] = {}
 
 
@@ -170,13 +178,41 @@ def _monthly_dashboards(spark: SparkSession, args: Namespace) -> None:
     dashboards.publish_monthly_dashboards(_registry(spark, args), args.output, Career(args.title))
 
 
-@_command(
-    "export", "roster", "plain-files", "label", "agency", "has-role", "grade-class", "entry-year"
-)
+@_command("export", "roster", "plain-files", "label", "metadata", *_FILTERS)
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the filtered roster as CSV, with its derived columns."""
-    selection = Selection(args.agency, args.has_role, args.grade_class, args.entry_year)
-    dashboards.export_roster(_published_roster(spark, args), args.output, args.label, selection)
+    label = args.label
+    if args.metadata:
+        label = published.read_metadata(spark, args.metadata).first().snapshot_label
+    dashboards.export_roster(_published_roster(spark, args), args.output, label, _selection(args))
+
+
+@_command("search", "roster", "plain-files", "pattern", *_FILTERS)
+def _search(spark: SparkSession, args: Namespace) -> None:
+    """List the filtered people in any of whose columns a pattern is found."""
+    roster = enrich_roster(_published_roster(spark, args))
+    tables.write_table(search_roster(roster, args.pattern, _selection(args)), args.output, "found")
+
+
+@_command("role-costs", "roster", "pay-rates", "plain-files")
+def _role_costs(spark: SparkSession, args: Namespace) -> None:
+    """Total the monthly cost of each agency's roles."""
+    if args.plain_files:
+        rates = published.read_pay_rates_tsv(spark, args.pay_rates)
+    else:
+        rates = tables.read_input(spark, args.pay_rates, "pay_rates")
+    costs = role_cost_by_agency(_published_roster(spark, args), typed_pay_table(rates))
+    tables.write_table(costs, args.output, "role_costs")
+
+
+@_command("check-sites", "sites", "plain-files")
+def _check_sites(spark: SparkSession, args: Namespace) -> None:
+    """Say which reports each dashboard's data folder can show."""
+    if args.plain_files:
+        files = folders.read_site_folders(spark, args.sites)
+    else:
+        files = tables.read_input(spark, args.sites, "dashboard_files")
+    tables.write_table(site_readiness(files), args.output, "readiness")
 
 
 @_command("role-model", "registry", "title")
@@ -220,8 +256,8 @@ def _follow_departures(spark: SparkSession, args: Namespace) -> None:
 
 @_command("query", "name", "data-dir")
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run any query with its standard parameters, and write the result as a table."""
-    tables.write_table(all_queries()[args.name](spark, args.data_dir), args.output)
+    """Run any query with its standard parameters, and write a table of the same name."""
+    tables.write_table(all_queries()[args.name](spark, args.data_dir), args.output, args.name)
 
 
 def _registry(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -240,6 +276,10 @@ def _published_roster(spark: SparkSession, args: Namespace) -> DataFrame:
     return tables.read_input(spark, args.roster, "published_roster")
 
 
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.agency, args.has_role, args.grade_class, args.entry_year)
+
+
 def _selections(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.selections:
         return tables.read_input(spark, args.selections, "selections")

@@ -8,7 +8,7 @@ class CadreError(Exception):
 
 
 class NoInputError(CadreError):
-    """The input holds no registry dump."""
+    """What the job is meant to read is not there."""
 
 
 class MissingColumnsError(CadreError):

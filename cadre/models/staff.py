@@ -98,7 +98,7 @@ def _train(
     run_together(
         examples.sparkSession,
         lambda: model.write().overwrite().save(f"{output}/model"),
-        lambda: write_table(quality, f"{output}/quality"),
+        lambda: write_table(quality, output, "quality"),
     )
     return scored
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cadre.functions.dates import parse_date
 from cadre.functions.text import normalize, strip
 from cadre.operators.skew import with_group_aggregate
-from cadre.sources.scratch import checkpoint, stage
+from cadre.sources.scratch import stage
 
 
 def resolve_person_identities(registry: DataFrame) -> DataFrame:
@@ -54,22 +54,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges come and go as ``child`` and ``parent``; a smallest node has no row as a child. This is
     the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). It never adds edges, and even a long chain takes only logarithmically many passes.
+    Each pass is staged: a checkpoint would keep the planner's size estimate, which a self-join
+    squares every time, until planning takes longer than the work.
     """
-    edges = checkpoint(
+    edges = stage(
         edges.where("child != parent")
         .selectExpr("greatest(child, parent) as child", "least(child, parent) as parent")
         .distinct()
     )
     while not _forms_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = stage(_small_star(stage(_large_star(edges))))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's children to its own smallest parent, if it has one."""
     grandparents = edges.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("above"))
-    # Behind a checkpoint both sides are shuffled afresh, which lets Spark split a hot parent.
-    return edges.join(checkpoint(grandparents), "parent", "left").selectExpr(
+    # Spark can split a hot parent in a join with a staged table, but not with an aggregate.
+    return edges.join(stage(grandparents), "parent", "left").selectExpr(
         "child", "coalesce(above, parent) as parent"
     )
 

@@ -12,6 +12,7 @@ from cadre.operators.enrich import enrich_roster, with_legacy_entry_year
 from cadre.operators.facets import EVERYBODY, Selection, apply_selection, facet_cube, facet_values
 from cadre.operators.reports import entries_by_year
 from cadre.operators.timeline import Timeline
+from cadre.plans.departures import screen_departures
 from cadre.plans.rosters import publish_roster
 from cadre.session import run_together
 from cadre.sources.published import read_export, write_export
@@ -31,6 +32,7 @@ def publish_dashboard(
 
     ``output`` gets the tables ``panels`` (per saved selection), ``facet_values``, ``flow_balance``
     and ``attrition_summary``. The last three describe the whole roster and ignore selections.
+    Departure lines with a bad count are listed in ``quarantine``.
 
     Raises:
         EmptyRosterError: The roster has no rows. Nothing is written.
@@ -38,30 +40,33 @@ def publish_dashboard(
     cells = stage(panels.dashboard_cells(enrich_roster(_require_people(roster), career)))
 
     def write_balance() -> DataFrame:
-        lines = flows.departure_lines(departures)
+        lines = screen_departures(departures, output)
         balance = flows.flow_balance(entries_by_year(cells), lines, since)
-        written = write_table(balance, f"{output}/flow_balance")
-        return write_table(flows.attrition_summary(written), f"{output}/attrition_summary")
+        written = write_table(balance, output, "flow_balance")
+        return write_table(flows.attrition_summary(written), output, "attrition_summary")
 
     written_panels, *_ = run_together(
         roster.sparkSession,
-        lambda: write_table(panels.selection_panels(cells, selections), f"{output}/panels"),
-        lambda: write_table(facet_values(cells), f"{output}/facet_values"),
+        lambda: write_table(panels.selection_panels(cells, selections), output, "panels"),
+        lambda: write_table(facet_values(cells), output, "facet_values"),
         write_balance,
     )
     return written_panels
 
 
 def publish_legacy_dashboard(
-    roster: DataFrame, selections: DataFrame, path: str, as_of: date, career: Career = IT_ANALYSTS
+    roster: DataFrame, selections: DataFrame, output: str, as_of: date, career: Career = IT_ANALYSTS
 ) -> DataFrame:
-    """Write and return the earlier dashboard's own panels, filtered by its own entry-year rule.
+    """Write and return ``output/legacy_panels``, the panels that only the earlier dashboard has.
+
+    Selections are matched by that dashboard's own entry-year rule.
 
     Raises:
         EmptyRosterError: The roster has no rows. Nothing is written.
     """
     enriched = with_legacy_entry_year(enrich_roster(_require_people(roster), career))
-    return write_table(panels.legacy_selection_panels(enriched, selections, as_of, career), path)
+    legacy_panels = panels.legacy_selection_panels(enriched, selections, as_of, career)
+    return write_table(legacy_panels, output, "legacy_panels")
 
 
 def publish_monthly_dashboards(
@@ -81,9 +86,9 @@ def publish_monthly_dashboards(
     return write_snapshots(monthly, f"{output}/panels")
 
 
-def publish_facet_cube(roster: DataFrame, path: str, career: Career = IT_ANALYSTS) -> DataFrame:
-    """Write and return a lookup table of the headline figures for every possible selection."""
-    return write_table(facet_cube(enrich_roster(roster, career)), path)
+def publish_facet_cube(roster: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:
+    """Write and return ``output/facet_cube``: the headline figures of every possible selection."""
+    return write_table(facet_cube(enrich_roster(roster, career)), output, "facet_cube")
 
 
 def export_roster(

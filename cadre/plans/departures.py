@@ -6,7 +6,7 @@ from cadre.operators import flows
 from cadre.sources.tables import write_table
 
 
-def screen_departures(report: DataFrame, quarantine: str) -> DataFrame:
-    """Return a report's good lines; write those with a year but a bad count to ``quarantine``."""
-    write_table(flows.bad_departure_lines(report), quarantine)
+def screen_departures(report: DataFrame, output: str) -> DataFrame:
+    """Return a report's good lines; list those with a bad count in ``output/quarantine``."""
+    write_table(flows.bad_departure_lines(report), output, "quarantine")
     return flows.departure_lines(report)

@@ -34,7 +34,7 @@ def run_monthly_etl(uploads: DataFrame, output: str, career: Career = IT_ANALYST
     inspected = inspect_uploads(uploads.join(chosen, "file_id", "left_semi"))
     rosters = stage(rosters_of_uploads(uploads, inspected, career))
     verdicts = stage(upload_verdicts(inspected, rosters))
-    write_table(rejected_uploads(verdicts), f"{output}/rejected")
+    write_table(rejected_uploads(verdicts), output, "rejected")
     publish_roster_files(rosters, verdicts.where(F.col("status") == OK), output)
     return rosters
 
@@ -67,17 +67,15 @@ def stage_dump_records(uploads: DataFrame, output: str) -> DataFrame:
     inspected = inspect_uploads(uploads)
     skipped = inspected.where("defect != 'not_registry'")
     write_table(
-        skipped.select("file_id", "inbox_id", "file_name", "defect", "reason"), f"{output}/skipped"
+        skipped.select("file_id", "inbox_id", "file_name", "defect", "reason"), output, "skipped"
     )
-    return write_table(read_dump_records(uploads, inspected), f"{output}/records")
+    return write_table(read_dump_records(uploads, inspected), output, "records")
 
 
-def validate_uploads(
-    uploads: DataFrame, quarantine: str, career: Career = IT_ANALYSTS
-) -> DataFrame:
-    """Return a verdict on every upload, and list the unfit ones in the table ``quarantine``."""
+def validate_uploads(uploads: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:
+    """Return a verdict on every upload, and list the unfit ones in ``output/quarantine``."""
     inspected = inspect_uploads(uploads)
     members = cohort_members(read_dump_records(uploads, inspected), career)
     verdicts = stage(upload_verdicts(inspected, members))
-    write_table(rejected_uploads(verdicts), quarantine)
+    write_table(rejected_uploads(verdicts), output, "quarantine")
     return verdicts

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
-from cadre.errors import EmptyCohortError, require_rows
-from cadre.functions.dates import snapshot_label
+from cadre.errors import EmptyCohortError, EmptyRosterError, NoInputError, require_rows
 from cadre.operators.links import LINKS_SCHEMA, PERSON_MONTH, base_rows, first_links, merge_links
 from cadre.operators.merges import roster_corrections, upsert
 from cadre.operators.roster import all_careers_roster, build_roster, roster_from_links
 from cadre.operators.timeline import Timeline
 from cadre.schemas import MONTHLY_ROSTER
+from cadre.sources import filesystem
 from cadre.sources.dumps import read_dump_folder
 from cadre.sources.published import write_metadata, write_roster_csv
 from cadre.sources.scratch import stage
-from cadre.sources.tables import read_output, write_snapshots, write_table
+from cadre.sources.tables import read_output, write_snapshots
 
 GRACE_PERIOD = timedelta(hours=168)
 
@@ -49,11 +49,13 @@ def publish_roster_csv(roster: DataFrame, output: str) -> None:
     """Write monthly rosters of any size to ``output/rosters`` as CSV, a folder of parts per month.
 
     The months' labels follow in ``output/metadata``. Other months stay as they are.
+
+    Raises:
+        EmptyRosterError: The roster has no rows. Nothing is written.
     """
-    write_roster_csv(roster, f"{output}/rosters", by=["snapshot"])
-    months = roster.select("snapshot").distinct()
-    labelled = months.withColumn("snapshot_label", snapshot_label("snapshot"))
-    write_metadata(labelled, f"{output}/metadata", by=["snapshot"])
+    require_rows(roster, EmptyRosterError("The roster is empty: nobody to publish."))
+    write_roster_csv(roster, f"{output}/rosters")
+    write_metadata(roster, f"{output}/metadata")
 
 
 def publish_all_careers(registry: DataFrame, path: str, rules: Career = IT_ANALYSTS) -> DataFrame:
@@ -70,7 +72,7 @@ def publish_early_roster(
     consolidate the late rows only.
     """
     on_time = _with_lateness(registry, grace).where("not is_late")
-    links = write_table(first_links(on_time, career), f"{output}/links")
+    links = write_snapshots(first_links(on_time, career), f"{output}/links")
     return write_snapshots(roster_from_links(links), f"{output}/roster")
 
 
@@ -81,8 +83,13 @@ def merge_late_rows(
 
     Only people with a late row are rebuilt, and only months with a change are rewritten. A second
     run finds nothing to change. ``output/corrections`` keeps a log of what each run changed.
+
+    Raises:
+        NoInputError: No early roster has been published in ``output``.
     """
     spark, keys = registry.sparkSession, list(PERSON_MONTH)
+    if not filesystem.exists(spark, f"{output}/links"):
+        raise NoInputError(f"There is no early roster to correct in {output}.")
     late = stage(first_links(_with_lateness(registry, grace).where("is_late"), career))
     early = read_output(spark, f"{output}/links", LINKS_SCHEMA)
     rebuilt = roster_from_links(merge_links(early, late))

@@ -30,7 +30,7 @@ def read_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload is fit to replace a roster."""
     files = load(spark, data_dir, "inbox_files")
-    return intake.validate_uploads(files, new_folder(spark, "quarantine")).select(
+    return intake.validate_uploads(files, new_folder(spark, "validation")).select(
         "file_id", "inbox_id", "status", "records", "cohort_people", "has_id", "has_link_type"
     )
 
@@ -48,7 +48,7 @@ def read_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_departure_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's departures per year."""
     reports = site_departure_reports(load(spark, data_dir, "dashboard_files"))
-    lines = screen_departures(reports, new_folder(spark, "quarantine"))
+    lines = screen_departures(reports, new_folder(spark, "departures"))
     return flows.yearly_departures(lines, by=["site_id"])
 
 

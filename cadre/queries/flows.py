@@ -31,7 +31,7 @@ def unpivot_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _screened_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screen_departures(load(spark, data_dir, "departures"), new_folder(spark, "quarantine"))
+    return screen_departures(load(spark, data_dir, "departures"), new_folder(spark, "departures"))
 
 
 def _balance(spark: SparkSession, data_dir: str) -> DataFrame:

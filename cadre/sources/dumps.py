@@ -44,6 +44,43 @@ def with_person_key(records: DataFrame, has_id: Column, has_link_type: Column) -
     )
 
 
+def normalize_headers(written: Sequence[str], source: str = "The table") -> tuple[str, ...]:
+    """A dump's headers, stripped and upper-cased.
+
+    Raises:
+        MissingColumnsError: One of the ten required headers is absent.
+    """
+    header = tuple(name.strip(WHITE_SPACE).upper() for name in written)
+    absent = [name for name in REQUIRED_DUMP_HEADERS if name not in header]
+    if absent:
+        raise MissingColumnsError(f"{source} lacks {', '.join(absent)}.")
+    return header
+
+
+def conform_registry(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, twelve dump fields and ``person_key`` of a table with dump headers.
+
+    Other columns are dropped, of equal headers the first counts, and missing-value markers become
+    null.
+    """
+    header, names = normalize_headers(table.columns), _numbered(table.columns)
+
+    def field(title: str) -> Column:
+        if title not in header:
+            return F.lit(None).cast("string")
+        return null_if_in(names[header.index(title)], MISSING_MARKERS)
+
+    records = table.toDF(*names).select(
+        *(F.col(names[table.columns.index(name)]).alias(name) for name in keep),
+        *(field(title).alias(name) for name, title in DUMP_HEADERS.items()),
+    )
+    return with_person_key(
+        records,
+        has_id=F.lit(DUMP_HEADERS["person_id"] in header),
+        has_link_type=F.lit(DUMP_HEADERS["link_type"] in header),
+    )
+
+
 def find_dumps(spark: SparkSession, folder: str) -> list[str]:
     """The path of each month's dump in a folder; the one written last if there are several."""
     if not filesystem.exists(spark, folder):
@@ -75,18 +112,13 @@ def read_dump_folder(spark: SparkSession, folder: str, multiline: bool = False)
 def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     with filesystem.open_lines(spark, path, DUMP_DIALECT.encoding) as lines:
         written = next(filter(None, csv.reader(lines, delimiter=DUMP_DIALECT.delimiter)), [])
-    header = tuple(name.strip(WHITE_SPACE).upper() for name in written)
-    absent = [name for name in REQUIRED_DUMP_HEADERS if name not in header]
-    if absent:
-        raise MissingColumnsError(f"{path} lacks {', '.join(absent)}.")
-    return header
+    return normalize_headers(written, path)
 
 
 def _read_dumps(
     spark: SparkSession, paths: list[str], header: Sequence[str], multiline: bool
 ) -> DataFrame:
-    by_position = [f"field_{position}" for position in range(len(header))]
-    lines = spark.read.schema(text_schema(by_position)).csv(
+    lines = spark.read.schema(text_schema(_numbered(header))).csv(
         [filesystem.escape_glob(path) for path in paths],
         header=True,
         sep=DUMP_DIALECT.delimiter,
@@ -94,22 +126,14 @@ def _read_dumps(
         escape='"',
         multiLine=multiline,
     )
+    located = lines.select("*", snapshot_of(F.url_decode("_metadata.file_name")), _line_order())
+    keep = ["snapshot", "row_ord"]
+    return conform_registry(located.toDF(*header, *keep), keep)
 
-    def field(name: str) -> Column:
-        if name not in header:
-            return F.lit(None).cast("string")
-        return null_if_in(by_position[header.index(name)], MISSING_MARKERS)
 
-    records = lines.select(
-        snapshot_of(F.url_decode("_metadata.file_name")).alias("snapshot"),
-        _line_order().alias("row_ord"),
-        *(field(name).alias(column) for column, name in DUMP_HEADERS.items()),
-    )
-    return with_person_key(
-        records,
-        has_id=F.lit(DUMP_HEADERS["person_id"] in header),
-        has_link_type=F.lit(DUMP_HEADERS["link_type"] in header),
-    )
+def _numbered(columns: Sequence[str]) -> list[str]:
+    """Stand-in names for columns whose own may repeat or contain anything."""
+    return [f"field_{position}" for position in range(len(columns))]
 
 
 def _line_order() -> Column:

@@ -115,7 +115,8 @@ def csv_records(
         for payload, member, cuts, layout, *kept in _rows_of(batches):
             text = _open(payload.as_py(), member.as_py(), dialect)
             for before, block in _blocks(text, cuts.as_py()):
-                columns = [pa.repeat(value, 1) for value in (block, before, layout, *kept)]
+                columns = [pa.array([block], pa.string()), pa.array([before], pa.int64())]
+                columns += [pa.repeat(value, 1) for value in (layout, *kept)]
                 yield pa.record_batch(columns, names=["block", "before", "layout", *keep])
 
     def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

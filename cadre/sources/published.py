@@ -7,15 +7,16 @@ missing. Tables of any size are written as folders of part files, each with its
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadre import labels, schemas
+from cadre.functions.dates import snapshot_label
 from cadre.functions.text import null_if_in
 from cadre.sources import filesystem
 from cadre.sources.named_files import write_named_files
 from cadre.sources.sites import METADATA_FILE, ROSTER_FILE, with_metadata_label
-from cadre.sources.tables import empty_table
+from cadre.sources.tables import empty_table, replacing_snapshots
 
 # Quotes are doubled and padding is kept. Naming the line end keeps the reader from rewriting
 # carriage returns inside values.
@@ -29,13 +30,10 @@ _FAITHFUL_CSV = {
 }
 
 
-def write_roster_csv(roster: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write the seven roster columns as UTF-8 CSV under their Portuguese headers.
-
-    With ``by``, each value gets a subfolder, and only those that ``roster`` holds are replaced.
-    """
-    table = _with_headers(roster, schemas.ROSTER_HEADERS, by)
-    _replacing(table, by).options(**_FAITHFUL_CSV).csv(path)
+def write_roster_csv(roster: DataFrame, path: str) -> None:
+    """Replace the roster's months in a folder of UTF-8 CSV with the seven Portuguese headers."""
+    table = _with_headers(roster, schemas.ROSTER_HEADERS, "snapshot")
+    replacing_snapshots(table).options(**_FAITHFUL_CSV).csv(path)
 
 
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -43,10 +41,11 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_by_header(spark, path, schemas.ROSTER_HEADERS, droppable=["role_label"])
 
 
-def write_metadata(labelled: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write ``snapshot_label`` as a JSON object, accents unescaped, from one row per ``by``."""
-    label = F.col("snapshot_label").alias(schemas.METADATA_KEY)
-    _replacing(labelled.select(*by, label), by).json(path)
+def write_metadata(roster: DataFrame, path: str) -> None:
+    """Replace the label of each of the roster's months: a JSON object with unescaped accents."""
+    months = roster.select("snapshot").distinct()
+    labelled = months.withColumn(schemas.METADATA_KEY, snapshot_label("snapshot"))
+    replacing_snapshots(labelled).json(path)
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +85,8 @@ def write_export(enriched: DataFrame, folder: str, label: str) -> str:
     if "/" in label:
         raise ValueError(f"A label becomes part of a file name and cannot contain '/': {label!r}")
     path = f"{folder.rstrip('/')}/roster_{label.replace(' ', '_')}"
-    _replacing(_with_headers(enriched, schemas.ENRICHED_HEADERS)).options(**_FAITHFUL_CSV).csv(path)
+    table = _with_headers(enriched, schemas.ENRICHED_HEADERS)
+    table.write.mode("overwrite").options(**_FAITHFUL_CSV).csv(path)
     return path
 
 
@@ -106,13 +106,8 @@ def read_pay_rates_tsv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schemas.TABLES["pay_rates"], sep="\t", header=True, escape='"')
 
 
-def _with_headers(rows: DataFrame, headers: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
-    return rows.select(*by, *headers).withColumnsRenamed(dict(headers))
-
-
-def _replacing(rows: DataFrame, by: Sequence[str] = ()) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite")
-    return writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by) if by else writer
+def _with_headers(rows: DataFrame, headers: Mapping[str, str], *keep: str) -> DataFrame:
+    return rows.select(*keep, *headers).withColumnsRenamed(dict(headers))
 
 
 def _read_by_header(

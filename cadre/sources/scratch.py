@@ -31,7 +31,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage. Suits aggregates and the steps of a loop."""
+    """Compute the rows now and cut their lineage. Suits aggregates that are read again."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))

@@ -1,6 +1,6 @@
 """Parquet tables: the declared inputs, and plain or month-by-month outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cadre.schemas import TABLES
@@ -46,22 +46,26 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as the table at ``path``, in place of an earlier run's, and return it."""
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write and return the table ``name`` in a job's output folder, in place of an earlier run's.
+
+    Nothing else in the folder is touched, so a caller's own path is never what gets replaced.
+    """
+    path = f"{folder.rstrip('/')}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_snapshots(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the months that ``rows`` holds in a table divided by snapshot; leave the others.
+def replacing_snapshots(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the months that ``rows`` holds and leaves all others.
 
-    Returns the whole table. Rebalancing gives a small month one file and splits a large one.
+    Rebalancing gives a small month one file and spreads a large one over many tasks.
     """
-    (
-        rows.hint("rebalance", "snapshot")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot")
-        .parquet(path)
-    )
+    writer = rows.hint("rebalance", "snapshot").write.partitionBy("snapshot")
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
+def write_snapshots(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the rows' months in a table divided by snapshot, and return the whole table."""
+    replacing_snapshots(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

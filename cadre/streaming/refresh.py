@@ -48,7 +48,8 @@ class RosterRefresh(StreamingJob):
         inspected = inspect_uploads(archives.join(ledger, "file_id", "left_anti"))
         rosters = write_table(
             rosters_of_uploads(archives, inspected, self._career),
-            f"{self.folder}/archive_rosters/attempt={attempt}",
+            self.folder,
+            f"archive_rosters/attempt={attempt}",
         )
         verdicts = stage(upload_verdicts(inspected, rosters).withColumn("attempt", F.lit(attempt)))
         winners = _winners(ledger.unionByName(verdicts)).where(F.col("attempt") == attempt)

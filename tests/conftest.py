@@ -8,6 +8,8 @@ import pytest
 from cadre.session import create_session
 from tests import odd_tables, support
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xms1g"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -26,6 +28,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # On tiny tables the JVM would spend more time optimising code than running it.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -22,19 +22,42 @@ def run(command):
 
 
 def test_from_an_archive_to_a_dashboard_and_an_export(spark, tmp_path, inboxes):
-    roster = tmp_path / "published/rosters/inbox_id=7/snapshot=202602"
+    month = tmp_path / "published/rosters/inbox_id=7/snapshot=202602"
     report = tmp_path / "departures.csv"
     report.write_text("Ano,Cargo,Quantidade de Desligamentos\n2010,x,1\n", encoding="utf-8-sig")
 
     assert run(f"etl --plain-files --uploads {inboxes} --output {tmp_path}/published") == 0
-    inputs = f"--plain-files --roster {roster}"
+    inputs = f"--plain-files --roster {month}/roster.csv"
     assert run(f"dashboard {inputs} --departures {report} --output {tmp_path}/site") == 0
-    assert run(f"export {inputs} --has-role Sim --label Maio --output {tmp_path}/export") == 0
+    named = f"--metadata {month}/metadata.json --output {tmp_path}/export"
+    assert run(f"export {inputs} --has-role Sim {named}") == 0
 
     kpis = spark.read.parquet(f"{tmp_path}/site/panels").where("panel = 'kpi'")
     assert values(kpis, "category", "n") == [("agencies", 2), ("total", 2), ("with_role", 1)]
     assert values(spark.read.parquet(f"{tmp_path}/site/attrition_summary")) == [(2, 1, 1, 50.0)]
-    assert text_files(tmp_path / "export", "part-*")["roster_Maio"].count("PESSOA") == 1
+    exports = text_files(tmp_path / "export", "part-*")
+    assert exports["roster_Fevereiro_de_2026"].count("PESSOA") == 1
+
+
+def test_searching_pricing_and_checking_a_site_leave_its_files_alone(spark, tmp_path):
+    site = tmp_path / "4"
+    site.mkdir()
+    files = {
+        "roster.csv": "Nome,Órgão de Exercício,Função,Tem Função?\nANA,X,FCE 1.13,Sim\nBIA,X,,Não",
+        "pay.tsv": "Cargo/Função\tValor\tCCE Unitário\nFCE 1 13\tR$ 10,00\t1,00\n",
+    }
+    for name, text in files.items():
+        (site / name).write_text(text, encoding="utf-8")
+
+    assert run(f"check-sites --plain-files --sites {site} --output {tmp_path}") == 0
+    places = f"--plain-files --roster {site}/roster.csv --output {site}"
+    assert run(f"search {places} --pattern ^b") == 0
+    assert run(f"role-costs {places} --pay-rates {site}/pay.tsv") == 0
+
+    assert values(spark.read.parquet(f"{tmp_path}/readiness"), "status") == ["no_balance"]
+    assert values(spark.read.parquet(f"{site}/found"), "person_name") == ["BIA"]
+    assert values(spark.read.parquet(f"{site}/role_costs")) == [("X", 1, 0, 10, 1)]
+    assert all((site / name).exists() for name in files)
 
 
 def test_following_a_folder_of_uploads_keeps_the_raw_files(folder, inboxes):
@@ -45,7 +68,7 @@ def test_following_a_folder_of_uploads_keeps_the_raw_files(folder, inboxes):
 
 def test_any_query_can_be_run_by_name(spark, data_dir, folder):
     assert run(f"query --name top_agencies --data-dir {data_dir} --output {folder}") == 0
-    assert spark.read.parquet(folder).count() == 20
+    assert spark.read.parquet(f"{folder}/top_agencies").count() == 20
 
 
 def test_a_refused_input_is_explained_and_fails_the_run(tmp_path, folder, capsys):

@@ -71,7 +71,8 @@ def test_monthly_dashboards_replace_only_the_months_they_rebuild(spark, folder):
 
 def test_lines_with_a_year_but_no_count_are_quarantined(spark, folder, departures):
     assert values(screen_departures(departures, folder), "flow_year", "departures") == [("2012", 3)]
-    assert values(spark.read.parquet(folder), "year_text", "quantity_text") == [("2012", None)]
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    assert values(quarantine, "year_text", "quantity_text") == [("2012", None)]
 
 
 @pytest.mark.parametrize(
@@ -112,9 +113,9 @@ def test_a_label_cannot_lead_out_of_the_export_folder(folder, roster):
 
 
 def test_a_roster_file_reads_back_as_written(spark, folder):
-    roster = frame(spark, [person(role_entry=text) for text in AWKWARD_TEXTS], "published_roster")
+    roster = monthly_roster(spark, *[("202503", "1", {"role_entry": t}) for t in AWKWARD_TEXTS])
     published.write_roster_csv(roster, folder)
-    assert values(published.read_roster_csv(spark, folder)) == values(roster)
+    assert values(published.read_roster_csv(spark, folder)) == values(roster, *ROSTER_FIELDS)
 
 
 def test_monthly_rosters_are_written_as_csv_with_their_labels(spark, folder):
@@ -160,7 +161,7 @@ def test_missing_files_give_empty_tables_and_the_pending_label(spark, folder):
 
 
 def test_metadata_reads_back_and_is_unknown_without_its_key(spark, tmp_path, folder):
-    published.write_metadata(frame(spark, [("Março de 2025",)], "snapshot_label string"), folder)
+    published.write_metadata(frame(spark, [("202503",)] * 2, "snapshot string"), folder)
     (tmp_path / "other.json").write_text('{"mes": "Maio"}')
     assert values(published.read_metadata(spark, folder)) == [("Março de 2025",)]
     assert values(published.read_metadata(spark, f"{tmp_path}/other.json")) == [("Desconhecida",)]

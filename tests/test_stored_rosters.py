@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadre import Career
-from cadre.errors import EmptyCohortError
+from cadre.errors import EmptyCohortError, NoInputError
 from cadre.operators import merges
 from cadre.operators.roster import build_roster
 from cadre.operators.timeline import Timeline
@@ -69,6 +69,11 @@ def test_late_rows_correct_the_published_roster_once(spark, folder):
     assert_same_rows(corrected, build_roster(rows).collect())
 
 
+def test_late_rows_need_an_early_roster_to_correct(spark, folder):
+    with pytest.raises(NoInputError):
+        rosters.merge_late_rows(registry(spark, post("1")), folder)
+
+
 def test_an_older_month_never_overwrites_a_newer_one(spark, folder):
     arriving_late = START + timedelta(days=40)
     rows = registry(
