@@ -16,6 +16,8 @@ _HASH_BUCKETS = 2**14
 # Precision of the Gaussian prior on each coefficient. It holds rare values, such as a tiny
 # agency, near the common rate, and fades as evidence grows.
 _PRIOR_PRECISION = 20.0
+# Each pass reads all training counts. Beyond this many, the ranking hardly changes.
+_PASSES = 25
 # Scores are compared to this many steps, which bounds the table that ranks them.
 _SCORE_STEPS = 100_000
 
@@ -40,10 +42,10 @@ def fit(counts: DataFrame, features: Sequence[str]) -> PipelineModel:
     regression = LogisticRegression(
         labelCol="outcome",
         weightCol="weight",
-        probabilityCol="odds",
+        probabilityCol="no_and_yes",
         regParam=_PRIOR_PRECISION / examples,
         standardization=False,
-        maxIter=50,
+        maxIter=_PASSES,
         tol=1e-4,
     )
     return Pipeline(stages=[hasher, regression]).fit(counts)
@@ -52,7 +54,8 @@ def fit(counts: DataFrame, features: Sequence[str]) -> PipelineModel:
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``probability`` that a model from :func:`fit` gives each row's features."""
     scored = model.transform(rows)
-    probability = vector_to_array(F.col("odds"))[1] if "odds" in scored.columns else F.col("rate")
+    is_constant = isinstance(model.stages[-1], SQLTransformer)
+    probability = F.col("rate") if is_constant else vector_to_array(F.col("no_and_yes"))[1]
     return scored.select(*rows.columns, probability.alias("probability"))
 
 

@@ -152,16 +152,9 @@ def first_links(
     ``within`` the same dump. A person may lack either row, or both: its ``base_row_ord`` or
     ``role_row_ord`` is then null, and its fields mean nothing.
     """
-    is_base, row_ord, agency = is_base_row(career), F.col("row_ord"), F.col("agency")
-    may_be_used = F.col("link_type").contains(_ROLE_LINK_TYPE) | is_base
-    candidates = registry.where(F.col(key).isNotNull() & may_be_used).withColumns(
-        {
-            "person_key": F.col(key),
-            "base_row_ord": F.when(is_base, row_ord),
-            "role_row_ord": F.when(is_role_row(career), row_ord),
-            "home_agency": agency,
-            "role_agency": agency,
-        }
+    may_be_used = F.col("link_type").contains(_ROLE_LINK_TYPE) | is_base_row(career)
+    candidates = registry.where(F.isnotnull(key) & may_be_used).withColumns(
+        {"person_key": F.col(key), **_candidacy(career)}
     )
     chosen = candidates.groupBy("person_key", *within).agg(
         *_earliest("base_row_ord", _RAW_BASE_FIELDS), *_earliest("role_row_ord", _RAW_ROLE_FIELDS)
@@ -187,6 +180,17 @@ def merge_links(known: DataFrame, arriving: DataFrame) -> DataFrame:
     return arriving.join(affected, keys, "left").withColumns(merged).select(*arriving.columns)
 
 
+@reusable
+def _candidacy(career: Career) -> dict[str, Column]:
+    """A row's place in the running for each of the two links, and its agency under both names."""
+    return {
+        "base_row_ord": F.when(is_base_row(career), F.col("row_ord")),
+        "role_row_ord": F.when(is_role_row(career), F.col("row_ord")),
+        "home_agency": F.col("agency"),
+        "role_agency": F.col("agency"),
+    }
+
+
 @reusable
 def _earliest(order: str, fields: tuple[str, ...]) -> tuple[Column, ...]:
     """Aggregates for the stripped fields of the row with the smallest ``order``, which is unique.

@@ -6,9 +6,9 @@ out rows whose category is null, so each finds its own grouping among the others
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadre import labels
@@ -26,6 +26,13 @@ _GROUPINGS = (
     ("role_type", "level_label", "level_order"),
 )
 _LEGACY_GROUPINGS = (("agency", "has_role"), ("grade_class", "level_order"))
+_HEADLINE_ROWS = """stack(
+    4,
+    'kpi', 'total', total,
+    'kpi', 'with_role', with_role,
+    'kpi', 'agencies', agencies,
+    'modal_year', modal_year, modal_year_n
+) as (panel, category, n)"""
 
 
 def dashboard_cells(roster: DataFrame) -> DataFrame:
@@ -44,11 +51,12 @@ def dashboard_panels(roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "role_type_distribution": (reports.role_type_distribution(cells, by=by), "role_type"),
         "level_histogram": (reports.level_histogram(cells, by=by), "level_label"),
     }
-    panels = [_headline_panels(reports.headline_figures(cells, by), by)]
+    panels = [reports.headline_figures(cells, by).selectExpr(*by, _HEADLINE_ROWS)]
     for name, (chart, category) in charts.items():
-        flag = F.col("has_role") if "has_role" in chart.columns else F.lit(labels.ALL)
-        panels.append(chart.select(*by, *_panel_row(name, F.col(category), flag, "n")))
-    return reduce(DataFrame.unionByName, panels)
+        flag = ["has_role"] if "has_role" in chart.columns else []
+        panels.append(chart.selectExpr(*by, *_named(name, category), *flag, "n"))
+    table = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), panels)
+    return table.fillna(labels.ALL, "has_role").select(*by, "panel", "category", "has_role", "n")
 
 
 def selection_panels(cells: DataFrame, selections: DataFrame) -> DataFrame:
@@ -76,29 +84,11 @@ def legacy_selection_panels(
         "mean_tenure": (tenure, "scope", "shown_years"),
     }
     panels = (
-        chart.select(
-            *by,
-            F.lit(name).alias("panel"),
-            F.col(category).alias("category"),
-            F.col(measure).cast("double").alias("measure"),
-            "place",
-        )
+        chart.selectExpr(*by, *_named(name, category), f"double({measure}) as measure", "place")
         for name, (chart, category, measure) in charts.items()
     )
     return reduce(DataFrame.unionByName, panels)
 
 
-def _panel_row(panel: str, category: Column, flag: Column, count: str) -> list[Column]:
-    return [
-        F.lit(panel).alias("panel"),
-        category.alias("category"),
-        flag.alias("has_role"),
-        F.col(count).alias("n"),
-    ]
-
-
-def _headline_panels(figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    anyone, counts = F.lit(labels.ALL), ("total", "with_role", "agencies")
-    rows = [_panel_row("kpi", F.lit(name), anyone, name) for name in counts]
-    rows.append(_panel_row("modal_year", F.col("modal_year"), anyone, "modal_year_n"))
-    return figures.select(*by, F.inline(F.array(*(F.struct(*row) for row in rows))))
+def _named(panel: str, category: str) -> tuple[str, str]:
+    return f"'{panel}' as panel", f"{category} as category"

@@ -1,6 +1,6 @@
 """Positions and shares within report tables.
 
-``by`` names the columns that separate one table from the next, such as the month.
+``by`` names the columns, never null, that separate one table from the next, such as the month.
 """
 
 from collections.abc import Sequence

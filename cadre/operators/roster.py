@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
+from cadre.functions.expressions import reusable
 from cadre.functions.text import PLACEHOLDERS, normalize
 from cadre.operators.links import (
     PERSON_MONTH,
@@ -23,17 +24,7 @@ def roster_from_links(links: DataFrame, keep: Sequence[str] = PERSON_MONTH) -> D
 
     A role moves its holder to the role's agency, unless that agency is unknown.
     """
-    appointed = F.col("role_row_ord").isNotNull()
-    return links.where(F.col("base_row_ord").isNotNull()).select(
-        *keep,
-        "person_name",
-        F.nullif(F.coalesce("role_agency", "home_agency"), F.lit("")).alias("agency"),
-        "grade",
-        F.coalesce("role_label", F.lit(labels.NO_ROLE)).alias("role_label"),
-        F.when(appointed, labels.YES).otherwise(labels.NO).alias("has_role"),
-        "service_entry",
-        F.when(appointed, F.col("role_entry")).otherwise(labels.NO_VALUE).alias("role_entry"),
-    )
+    return links.where("base_row_ord is not null").select(*keep, *_roster_columns())
 
 
 def build_roster(
@@ -77,3 +68,17 @@ def all_careers_roster(registry: DataFrame, rules: Career = IT_ANALYSTS) -> Data
     return roster_from_links(
         links.withColumnRenamed("person_id", "person_key"), ["snapshot", "career", "person_key"]
     )
+
+
+@reusable
+def _roster_columns() -> tuple[Column, ...]:
+    appointed = F.col("role_row_ord").isNotNull()
+    return (
+        F.col("person_name"),
+        F.nullif(F.coalesce("role_agency", "home_agency"), F.lit("")).alias("agency"),
+        F.col("grade"),
+        F.coalesce("role_label", F.lit(labels.NO_ROLE)).alias("role_label"),
+        F.when(appointed, labels.YES).otherwise(labels.NO).alias("has_role"),
+        F.col("service_entry"),
+        F.when(appointed, F.col("role_entry")).otherwise(labels.NO_VALUE).alias("role_entry"),
+    )

@@ -54,7 +54,7 @@ def _catch_up(
         months = dict(pending[first : first + months_per_merge])
         roster = build_roster(registry.where(F.col("snapshot").isin(list(months))), career)
         rows = merge(table.read(), Timeline(merged), roster, Timeline(months))
-        merged |= months
+        merged = {**merged, **months}
         table.replace(rows, notes={"rows_per_month": merged})
     return table.read()
 

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadre.operators import flows, inbox
+from cadre.operators import inbox
 from cadre.plans import intake, sites
-from cadre.plans.departures import screen_departures
 from cadre.sources import uploads
 from cadre.sources.scratch import new_folder
-from cadre.sources.sites import site_departure_reports, site_labels
+from cadre.sources.sites import site_labels
 from cadre.sources.tables import load
 
 
@@ -47,9 +46,8 @@ def read_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_departure_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's departures per year."""
-    reports = site_departure_reports(load(spark, data_dir, "dashboard_files"))
-    lines = screen_departures(reports, new_folder(spark, "departures"))
-    return flows.yearly_departures(lines, by=["site_id"])
+    files = load(spark, data_dir, "dashboard_files")
+    return sites.load_site_departures(files, new_folder(spark, "departures"))
 
 
 def read_snapshot_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

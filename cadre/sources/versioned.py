@@ -27,9 +27,10 @@ class VersionedTable:
         self._spark = spark
         self._path = path.rstrip("/")
         self._empty = empty_table(spark, schema)
+        self._seen = {"version": 0, "folders": {}, "notes": {}}
 
     @property
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Mapping[str, Any]:
         """What the job recorded with the latest change, such as the months merged so far."""
         return self._latest_commit()["notes"]
 
@@ -78,18 +79,23 @@ class VersionedTable:
     def _new_folder() -> str:
         return f"data/{uuid.uuid4().hex}"
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self._path}/commits/{version:012}.json"
+
     def _latest_commit(self) -> dict[str, Any]:
-        names = filesystem.list_names(self._spark, f"{self._path}/commits")
-        commits = [name for name in names if name.endswith(".json")]
-        if not commits:
-            return {"version": 0, "folders": {}, "notes": {}}
-        with filesystem.open_lines(self._spark, f"{self._path}/commits/{commits[-1]}") as lines:
-            return json.loads(next(lines))
+        """Look on from the commit last seen, so that a long history is not listed every time."""
+        version = self._seen["version"]
+        while filesystem.exists(self._spark, self._commit_file(version + 1)):
+            version += 1
+        if version != self._seen["version"]:
+            with filesystem.open_lines(self._spark, self._commit_file(version)) as lines:
+                self._seen = json.loads(next(lines))
+        return self._seen
 
     def _commit(self, version: int, folders: Mapping[str, str], notes: Mapping[str, Any]) -> None:
         filesystem.create_atomically(
             self._spark,
-            path=f"{self._path}/commits/{version:012}.json",
+            path=self._commit_file(version),
             draft=f"{self._path}/commits/{uuid.uuid4().hex}.draft",
             text=json.dumps({"version": version, "folders": folders, "notes": notes}),
         )
