@@ -18,7 +18,7 @@ def registry_reconciliation(registry: DataFrame, career: Career = IT_ANALYSTS) -
     everything, because exactly one base row and one role row are used and neither is a copy. So
     no row is ranked or joined, and an id shared by many rows is summed like any other.
     """
-    kinds = ("base", "role", "role_rejected", "other_link")
+    usable, unusable = ("base", "role"), ("role_rejected", "other_link")
     kind = (
         F.when(is_base_row(career), "base")
         .when(is_role_row(career), "role")
@@ -30,7 +30,7 @@ def registry_reconciliation(registry: DataFrame, career: Career = IT_ANALYSTS) -
     people = lines.groupBy("snapshot", "person_id").agg(
         *(
             sum_where(F.col("kind") == name, amount).alias(f"{name}_{measure}")
-            for name in kinds
+            for name in usable + unusable
             for measure, amount in amounts.items()
         )
     )
@@ -38,8 +38,8 @@ def registry_reconciliation(registry: DataFrame, career: Career = IT_ANALYSTS) -
     def share(outcome: str, n: Column, repeats: Column) -> Column:
         return F.struct(F.lit(outcome).alias("outcome"), n.alias("n"), repeats.alias("repeats"))
 
-    shares = [share(name, F.col(f"{name}_n"), F.col(f"{name}_repeats")) for name in kinds[2:]]
-    for name in kinds[:2]:
+    shares = [share(name, F.col(f"{name}_n"), F.col(f"{name}_repeats")) for name in unusable]
+    for name in usable:
         used = F.least(F.col(f"{name}_n"), F.lit(1))
         shares.append(share(f"{name}_used", used, F.lit(0)))
         shares.append(share(f"{name}_extra", F.col(f"{name}_n") - used, F.col(f"{name}_repeats")))

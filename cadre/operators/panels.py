@@ -71,8 +71,9 @@ def legacy_selection_panels(
     by = _BY_SELECTION
     matched = match_selections(condense(roster, [*FACETS, "level_order"]), selections)
     cells = checkpoint(margins(matched, _LEGACY_GROUPINGS, by))
-    # Each grouping holds everybody once, which scales both sums alike and leaves their mean as is.
-    tenure = reports.mean_tenure(cells, as_of, by).withColumns(
+    # The grouping by class holds everybody once; the empty cells give every selection its row.
+    everybody = cells.where("grade_class is not null or people = 0")
+    tenure = reports.mean_tenure(everybody, as_of, by).withColumns(
         {"scope": F.lit(labels.ALL), "place": F.lit(1)}
     )
     mean_levels = reports.mean_level_by_class(cells, by)

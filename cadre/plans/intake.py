@@ -48,7 +48,7 @@ def publish_roster_files(rosters: DataFrame, approved: DataFrame, output: str) -
     """Replace ``roster.csv`` and ``metadata.json`` of each approved upload's inbox and month.
 
     They lie in ``output/rosters/inbox_id=<id>/snapshot=<month>``, ready to serve as a dashboard's
-    data folder. A roster is smaller than the one upload that it comes from, which bounds its file.
+    data folder. A roster comes from a single upload, which bounds the size of its file.
     """
     sites = approved.select(
         "file_id",

@@ -16,7 +16,6 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 
-from cadre.session import shuffle_partitions
 from cadre.sources import filesystem
 
 # Send this module's code along with the tasks, so that executors need not have the package.
@@ -42,7 +41,7 @@ def write_named_files(lines: DataFrame, root: str, order: Sequence[Column | str]
             yield pa.record_batch({"file_name": [name]})
 
     (
-        lines.repartition(shuffle_partitions(lines.sparkSession), "folder")
+        lines.repartition("folder")
         .sortWithinPartitions("folder", *order)
         .select("folder", "file_name", "line")
         .mapInArrow(publish, "file_name string")

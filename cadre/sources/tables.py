@@ -1,8 +1,10 @@
 """Parquet tables: the declared inputs, and plain or month-by-month outputs."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from cadre.errors import NoInputError
 from cadre.schemas import TABLES
 from cadre.sources import filesystem
 
@@ -13,8 +15,17 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a Parquet file or folder with the declared schema of the input ``table``."""
-    return spark.read.schema(TABLES[table]).parquet(path)
+    """Read a Parquet file or folder with the declared schema of the input ``table``.
+
+    Raises:
+        NoInputError: There is nothing at ``path``.
+    """
+    try:
+        return spark.read.schema(TABLES[table]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise NoInputError(f"There is no {table} table at {path}.") from error
+        raise
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -74,3 +74,5 @@ def test_any_query_can_be_run_by_name(spark, data_dir, folder):
 def test_a_refused_input_is_explained_and_fails_the_run(tmp_path, folder, capsys):
     assert run(f"etl --plain-files --uploads {tmp_path}/missing --output {folder}") == 1
     assert "registry dump" in capsys.readouterr().err
+    assert run(f"roster --registry {tmp_path}/missing --output {folder}") == 1
+    assert "no registry table" in capsys.readouterr().err
