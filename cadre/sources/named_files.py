@@ -36,15 +36,17 @@ def write_named_files(lines: DataFrame, root: str, order: Sequence[Column | str]
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(address)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        written = 0
         for (folder, name), file_rows in groupby(rows, itemgetter(0, 1)):
             _replace(file_system, f"{base}/{folder}", name, map(itemgetter(2), file_rows))
-            yield pa.record_batch({"file_name": [name]})
+            written += 1
+        yield pa.record_batch({"files": [written]})
 
     (
         lines.repartition("folder")
         .sortWithinPartitions("folder", *order)
         .select("folder", "file_name", "line")
-        .mapInArrow(publish, "file_name string")
+        .mapInArrow(publish, "files bigint")
         .count()
     )
 

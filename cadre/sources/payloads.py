@@ -5,8 +5,8 @@ Which file to read, what its header means and what counts as missing are Spark e
 
 A file is read in two steps. Its *outline* says whether it is well formed and where it can be cut
 between records. It is then cut into blocks of a few megabytes, which are shuffled and parsed in
-parallel, so that one huge file among many small ones does not hold up a job. No step has more than
-a block of unpacked text in memory.
+parallel, so that one huge file among many small ones does not hold up a job. No step ever holds a
+whole unpacked file in memory.
 """
 
 import csv
@@ -15,7 +15,7 @@ import lzma
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain, islice, pairwise
@@ -33,6 +33,8 @@ from cadre.schemas import MISSING_MARKERS, text_schema
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 2**21
+# Below this many characters, starting Arrow's reader takes longer than parsing in Python.
+SMALL_BLOCK = 2**14
 
 _ROWS_BETWEEN_CUTS = 50
 _LONGEST_FIELD = 2**31 - 1
@@ -58,6 +60,8 @@ _DAMAGE = (
     ValueError,
 )
 
+_BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -134,15 +138,33 @@ def csv_records(
     )
     kept_schema = ", ".join(f"{name} {kind}" for name, kind in files.select(*keep).dtypes)
     block_schema = "block string, before bigint, layout struct<width int, positions array<bigint>>"
+    record_schema = f"record_no bigint, {text_schema(headers)}"
     return (
         files.select("payload", "member", "cuts", layout.alias("layout"), *keep)
-        .mapInArrow(cut_files, f"{block_schema}, {kept_schema}")
+        .mapInArrow(_gathering(cut_files), f"{block_schema}, {kept_schema}")
         .repartition(*keep, "before")
-        .mapInArrow(parse_blocks, f"{kept_schema}, record_no bigint, {text_schema(headers)}")
+        .mapInArrow(_gathering(parse_blocks), f"{kept_schema}, {record_schema}")
         .withColumns({name: null_if_in(name, MISSING_MARKERS) for name in headers})
     )
 
 
+def _gathering(step: _BatchStep) -> _BatchStep:
+    """The step with its small batches joined up, as each one costs a trip to the JVM."""
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in step(batches):
+            waiting.append(batch)
+            size += batch.get_total_buffer_size()
+            if size >= BLOCK_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
+
+    return gathered
+
+
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
     return chain.from_iterable(zip(*batch.columns) for batch in batches)
 
@@ -207,7 +229,7 @@ def _blocks(text: Iterable[str], cuts: Sequence[Sequence[int]]) -> Iterator[tupl
 def _columns(block: str, dialect: Dialect, width: int, positions: list[int]) -> list[pa.Array]:
     """A block's fields at the given positions; null at -1 and beyond the end of a short record."""
     # Arrow's reader is ten times faster, but refuses short records and is unreliable near NUL.
-    if "\0" not in block:
+    if len(block) >= SMALL_BLOCK and "\0" not in block:
         with suppress(pa.ArrowInvalid):
             return _columns_of_full_records(block, dialect, width, positions)
     records = [row for row in _reader(io.StringIO(block, newline=""), dialect) if row]

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadre.schemas import MISSING_MARKERS
@@ -28,7 +29,8 @@ def random_text(draw):
     return "\nA;B;C" + "".join(draw.choice(LINE_ENDS) + record for record in records)
 
 
-def test_records_are_the_same_however_a_file_is_cut_into_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("small_block", [0, payloads.SMALL_BLOCK], ids=["arrow", "python"])
+def test_records_are_the_same_however_a_file_is_cut_and_parsed(spark, monkeypatch, small_block):
     draw = random.Random(9)
     texts = [random_text(draw) for _ in range(400)]
     expected = []
@@ -40,6 +42,7 @@ def test_records_are_the_same_however_a_file_is_cut_into_blocks(spark, monkeypat
                 expected.append((file_id, number, c, None, a))
     rows = [(file_id, text.encode(), None) for file_id, text in enumerate(texts)]
     monkeypatch.setattr(payloads, "BLOCK_BYTES", 0)
+    monkeypatch.setattr(payloads, "SMALL_BLOCK", small_block)
 
     files = (
         frame(spark, rows, "file_id bigint, payload binary, member int")

@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from cadre.errors import CadreError
+from cadre.operators.links import cohort_rows
 from cadre.operators.roster import build_roster
 from cadre.queries.catalog import all_queries
 from cadre.session import settings
 from cadre.sources import scratch
 from cadre.sources.tables import load
+from tests.support import post, registry
 
 
 @pytest.fixture
@@ -83,6 +85,20 @@ def test_nothing_that_grows_is_broadcast_or_paired_off(spark, data_dir, plan_of,
     assert not re.search("Broadcast|Cartesian", plan_of(all_queries()[name](spark, data_dir)))
 
 
+def test_an_id_with_a_third_of_all_rows_is_split_over_tasks(spark, plan_of):
+    links = [post("-9" if line % 3 == 0 else str(line)) for line in range(9000)]
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    }
+    with settings(spark, eager_to_split):
+        rows = cohort_rows(registry(spark, *links))
+        assert len(rows.collect()) == len(links)
+    assert "skew=true" in plan_of(rows)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     staged = scratch.stage(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
