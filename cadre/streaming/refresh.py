@@ -29,9 +29,9 @@ class RosterRefresh(StreamingJob):
     """Keeps each inbox and month published from the valid archive that arrived last.
 
     The folder holds the same files under ``rosters`` that the monthly job publishes, a ``ledger``
-    with one verdict per archive, and every valid archive's roster as a table. A batch
-    counts once its verdicts are in the ledger. Each try at a batch writes its rosters under an
-    ``attempt`` id of its own, so those of a try that failed halfway are never read.
+    with one verdict per archive, and every valid archive's roster as a table. A batch counts once
+    its verdicts are in the ledger. Each try at a batch writes its rosters under an ``attempt`` id
+    of its own, so those of a try that failed halfway are never read.
 
     Uploads are only ever read. Callers who want processed files moved or removed ask that of the
     stream they pass in, with the ``cleanSource`` option of Spark's file source.
