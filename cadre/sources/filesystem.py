@@ -5,6 +5,7 @@ the same credentials. Only names, headers and commit records pass through them,
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
@@ -64,6 +65,18 @@ def create_atomically(spark: SparkSession, path: str, draft: str, text: str) ->
         raise FileExistsError(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a name of its own under ``parent``, and remove just that one afterwards."""
+    path = f"{parent.rstrip('/')}/work-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,10 +6,13 @@ Everything lives under the shared folder that the cluster names in ``spark.check
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cadre.errors import CadreError
+from cadre.sources import filesystem
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +33,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def work_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for tables that nothing reads after the block, at whose end it is removed."""
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage. Suits aggregates that are read again."""
     context = rows.sparkSession.sparkContext
@@ -38,12 +48,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now into a scratch table.
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows now into a scratch table, by default directly in the shared folder.
 
     Unlike a checkpoint it is compressed, its readers prune columns and push filters down, and the
     planner knows its real size when deciding whether a join may broadcast it.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    path = f"{(folder or shared_folder(rows.sparkSession)).rstrip('/')}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
