@@ -18,11 +18,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, as Spark's readers report it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The full address under which Arrow, in any task, finds what Spark means by ``path``."""
     file_system, location = _locate(spark, path)
-    qualified = file_system.makeQualified(location).toUri().toASCIIString()
-    return re.sub("^s3a:", "s3:", qualified)
+    address = file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", address)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

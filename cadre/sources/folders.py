@@ -1,7 +1,8 @@
 """Real folders of files, in the shape of the ``inbox_files`` and ``dashboard_files`` tables.
 
-Each folder that holds files is one inbox or site. A folder named by a number has that number as
-its id; any other gets a stable hash of its path. A file can have up to 2 GB.
+Each folder that holds files is one inbox or site, and ``folder`` is its path below the root. If that
+path is just a number, the number is its id; any other gets a stable hash of the path, above all
+such numbers. A file that is too large for one value, 2 GB, has a null payload.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,16 @@ from cadre.sources import filesystem
 from cadre.sources.tables import empty_table
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LARGEST_FILE = "spark.sql.sources.binaryFile.maxLength"
+_PLAIN_NUMBER = r"\A(0|[1-9][0-9]{0,17})\z"
+_FIRST_HASHED_ID = 2**62
 
 
 def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root`` as uploads; none if the folder is missing."""
     if not filesystem.exists(spark, root):
-        return _as_uploads(empty_table(spark, _BINARY_FILES))
-    return _as_uploads(spark.read.load(root, "binaryFile", recursiveFileLookup=True))
+        return _as_uploads(empty_table(spark, _BINARY_FILES), root)
+    return _as_uploads(spark.read.load(root, "binaryFile", recursiveFileLookup=True), root)
 
 
 def stream_upload_folders(spark: SparkSession, root: str, **options: str) -> DataFrame:
@@ -27,24 +31,31 @@ def stream_upload_folders(spark: SparkSession, root: str, **options: str) -> Dat
     file source as they are.
     """
     reader = spark.readStream.options(recursiveFileLookup=True, **options)
-    return _as_uploads(reader.load(root, "binaryFile", _BINARY_FILES))
+    return _as_uploads(reader.load(root, "binaryFile", _BINARY_FILES), root)
 
 
 def read_site_folders(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root`` as the contents of dashboards' data folders."""
-    uploads = read_upload_folders(spark, root)
-    return uploads.select("file_id", F.col("inbox_id").alias("site_id"), "file_name", "payload")
-
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    folder = F.regexp_replace("path", "/[^/]*$", "")
-    numbered = F.substring_index(folder, "/", -1).try_cast("bigint")
-    return files.select(
+    uploads = read_upload_folders(spark, root).withColumnRenamed("inbox_id", "site_id")
+    return uploads.select("file_id", "site_id", "file_name", "payload", "folder")
+
+
+def _as_uploads(files: DataFrame, root: str) -> DataFrame:
+    spark = files.sparkSession
+    # Spark applies a filter on the length before it opens a file.
+    fits = F.col("length") <= int(spark.conf.get(_LARGEST_FILE))
+    readable = files.where(fits).union(files.where(~fits).withColumn("content", F.lit(None)))
+    prefix = f"{filesystem.qualified(spark, root).rstrip('/')}/"
+    below_root = F.when(F.col("path").startswith(prefix), F.substr("path", F.lit(len(prefix) + 1)))
+    folder = F.regexp_replace(F.coalesce(below_root, "path"), r"/?[^/]*\z", "")
+    hashed = _stable_id(folder).bitwiseOR(_FIRST_HASHED_ID)
+    return readable.select(
         _stable_id("path", "modificationTime").alias("file_id"),
-        F.coalesce(numbered, _stable_id(folder)).alias("inbox_id"),
+        F.when(folder.rlike(_PLAIN_NUMBER), folder.cast("long")).otherwise(hashed).alias("inbox_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").alias("payload"),
+        folder.alias("folder"),
     )
 
 
