@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
 from cadre.functions.dates import snapshot_label
+from cadre.functions.text import normalize
 from cadre.operators.links import base_rows
 from cadre.operators.roster import build_roster
 from cadre.schemas import OPTIONAL_DUMP_HEADERS, REQUIRED_DUMP_HEADERS, ROSTER_FIELDS
@@ -67,9 +68,9 @@ def dump_rosters(records: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
     )
 
 
-def header_drift(inspected: DataFrame) -> DataFrame:
+def header_drift(headers: DataFrame) -> DataFrame:
     """Per header: how many dumps have and lack it, and in how many spellings and positions."""
-    dumps = inspected.where(F.col("header").isNotNull())
+    dumps = headers.withColumn("header", F.transform("written_header", normalize))
     header = F.col("name")
     fields = dumps.select(
         "header", "written_header", F.posexplode("header").alias("position", "name")

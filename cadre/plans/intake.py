@@ -15,33 +15,46 @@ from cadre.operators.inbox import (
 )
 from cadre.sources.published import write_site_folders
 from cadre.sources.scratch import stage
-from cadre.sources.tables import write_table
-from cadre.sources.uploads import INBOX_MONTH, discover_inputs, inspect_uploads, read_dump_records
+from cadre.sources.tables import read_output, write_table
+from cadre.sources.uploads import INBOX_MONTH, Unpacked, choose_inputs, unpack_uploads
 
 
 def run_monthly_etl(uploads: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:
     """Publish each inbox's roster for every month it uploaded, and return the published rows.
 
     Exactly one dump is chosen per inbox and month. If it is unfit, it is listed in
-    ``output/rejected`` and that month's earlier files stay; no other upload stands in.
+    ``output/rejected`` and that month's earlier files stay; no other upload stands in. Archives
+    that cannot be opened, and so have no month, are listed there too.
 
     Raises:
         NoInputError: No upload holds a dump.
     """
-    chosen = require_rows(
-        stage(discover_inputs(uploads)), NoInputError("None of the uploads holds a registry dump.")
-    )
-    inspected = inspect_uploads(uploads.join(chosen, "file_id", "left_semi"))
-    rosters = stage(rosters_of_uploads(uploads, inspected, career))
-    verdicts = stage(upload_verdicts(inspected, rosters))
+    unpacked = unpack_uploads(uploads)
+    everything = unpacked.inspected
+    nothing = NoInputError("None of the uploads holds a registry dump.")
+    require_rows(everything.where("dump_name is not null"), nothing)
+    chosen = everything.join(choose_inputs(everything), "file_id", "left_semi")
+    rosters = stage(rosters_of_uploads(unpacked, chosen, career))
+    verdicts = stage(upload_verdicts(chosen.unionByName(everything.where("broken")), rosters))
     write_table(rejected_uploads(verdicts), output, "rejected")
+    record_inbox_folders(everything, output)
     publish_roster_files(rosters, verdicts.where(F.col("status") == OK), output)
     return rosters
 
 
-def rosters_of_uploads(uploads: DataFrame, inspected: DataFrame, career: Career) -> DataFrame:
-    """The roster of each inspected dump that has no defect. Different files never combine."""
-    return dump_rosters(read_dump_records(uploads, inspected, ["file_id", *INBOX_MONTH]), career)
+def rosters_of_uploads(unpacked: Unpacked, wanted: DataFrame, career: Career) -> DataFrame:
+    """The roster of each ``wanted`` inspected dump without a defect. Files never combine."""
+    rosters = dump_rosters(unpacked.parsed, career)
+    usable = rosters.join(wanted.where("defect is null"), "file_id", "left_semi")
+    return usable.select(*rosters.columns)
+
+
+def record_inbox_folders(inspected: DataFrame, output: str) -> None:
+    """If the uploads came from real folders, add their ids and paths to ``output/inboxes``."""
+    if "folder" in inspected.columns:
+        seen = inspected.select("inbox_id", "folder")
+        known = read_output(inspected.sparkSession, f"{output}/inboxes", seen.schema)
+        seen.subtract(known).write.mode("append").parquet(f"{output}/inboxes")
 
 
 def publish_roster_files(rosters: DataFrame, approved: DataFrame, output: str) -> None:
@@ -64,18 +77,20 @@ def stage_dump_records(uploads: DataFrame, output: str) -> DataFrame:
 
     Dumps that cannot be used are left out whole, and listed in ``output/skipped`` with the reason.
     """
-    inspected = inspect_uploads(uploads)
-    skipped = inspected.where("defect != 'not_registry'")
+    unpacked = unpack_uploads(uploads)
+    record_inbox_folders(unpacked.inspected, output)
+    skipped = unpacked.inspected.where("defect != 'not_registry'")
     write_table(
         skipped.select("file_id", "inbox_id", "file_name", "defect", "reason"), output, "skipped"
     )
-    return write_table(read_dump_records(uploads, inspected), output, "records")
+    records = unpacked.without_defects(unpacked.parsed.drop(*INBOX_MONTH))
+    return write_table(records, output, "records")
 
 
 def validate_uploads(uploads: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:
     """Return a verdict on every upload, and list the unfit ones in ``output/quarantine``."""
-    inspected = inspect_uploads(uploads)
-    members = cohort_members(read_dump_records(uploads, inspected), career)
-    verdicts = stage(upload_verdicts(inspected, members))
+    unpacked = unpack_uploads(uploads)
+    record_inbox_folders(unpacked.inspected, output)
+    verdicts = stage(upload_verdicts(unpacked.inspected, cohort_members(unpacked.parsed, career)))
     write_table(rejected_uploads(verdicts), output, "quarantine")
     return verdicts

@@ -36,7 +36,7 @@ def validate_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the headers of the uploaded dumps vary."""
-    return inbox.header_drift(uploads.inspect_uploads(load(spark, data_dir, "inbox_files")))
+    return inbox.header_drift(uploads.dump_headers(load(spark, data_dir, "inbox_files")))
 
 
 def read_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def read_departure_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_snapshot_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month label in each site's metadata file."""
+    """Each site's month label, from its metadata file or by default."""
     return site_labels(load(spark, data_dir, "dashboard_files"))
 
 

@@ -21,7 +21,7 @@ from cadre.schemas import (
 from cadre.sources import filesystem
 from cadre.sources.payloads import Dialect
 
-DUMP_DIALECT = Dialect(encoding="ISO-8859-1", delimiter=";")
+DUMP_DIALECT = Dialect(encoding="ISO-8859-1", delimiter=";", loose_headers=True)
 
 _PERMANENT_POST = "2"
 # The range of ids that ``monotonically_increasing_id`` sets aside for each task.

@@ -12,17 +12,17 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cadre.sources import filesystem
 
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BUFFER_BYTES = 2**16
-
 
 def write_named_files(lines: DataFrame, root: str, order: Sequence[Column | str]) -> None:
     """Write each ``line`` in UTF-8 to ``root/<folder>/<file_name>``, replacing that file.
@@ -35,25 +35,35 @@ def write_named_files(lines: DataFrame, root: str, order: Sequence[Column | str]
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(address)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         written = 0
-        for (folder, name), file_rows in groupby(rows, itemgetter(0, 1)):
-            _replace(file_system, f"{base}/{folder}", name, map(itemgetter(2), file_rows))
+        for path, parts in groupby(_file_parts(batches), itemgetter(0)):
+            _replace(file_system, f"{base}/{path}", map(itemgetter(1), parts))
             written += 1
         yield pa.record_batch({"files": [written]})
 
     (
         lines.repartition("folder")
         .sortWithinPartitions("folder", *order)
-        .select("folder", "file_name", "line")
+        .select(F.concat_ws("/", "folder", "file_name"), F.concat("line", F.lit("\n")))
+        .toDF("path", "line")
         .mapInArrow(publish, "files bigint")
         .count()
     )
 
 
-def _replace(file_system: FileSystem, folder: str, name: str, lines: Iterable[str]) -> None:
+def _file_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """For each file in each batch: its path, and the bytes of its lines there."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        texts = pc.binary_join(lines, pa.scalar("", lines.type.value_type))
+        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
+
+
+def _replace(file_system: FileSystem, path: str, parts: Iterable[pa.Buffer]) -> None:
+    folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
-        stream.writelines(f"{line}\n".encode() for line in lines)
-    file_system.move(draft, f"{folder}/{name}")
+    with file_system.open_output_stream(draft) as stream:
+        stream.writelines(parts)
+    file_system.move(draft, path)

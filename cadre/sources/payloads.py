@@ -1,12 +1,11 @@
 """CSV files, loose or zipped, that arrive as the bytes of a ``payload`` column.
 
-Spark can neither open a ZIP archive nor split a value into quoted records, so tasks do just that.
-Which file to read, what its header means and what counts as missing are Spark expressions outside.
+Spark can neither open a ZIP archive nor split a value into quoted records, so tasks do just that,
+in the stage that scans the payloads. Which file to read, whether it is fit for use and what counts
+as missing are Spark expressions outside.
 
-A file is read in two steps. Its *outline* says whether it is well formed and where it can be cut
-between records. It is then cut into blocks of a few megabytes, which are shuffled and parsed in
-parallel, so that one huge file among many small ones does not hold up a job. No step ever holds a
-whole unpacked file in memory.
+A file is unpacked once and parsed by Arrow a few megabytes at a time. Only the wanted columns leave
+the task, so neither payloads nor unused text ever cross a shuffle.
 """
 
 import csv
@@ -15,38 +14,32 @@ import lzma
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from cadre.functions.text import null_if_in, text_array
-from cadre.schemas import MISSING_MARKERS, text_schema
+from cadre.functions.text import WHITE_SPACE, null_if_in
+from cadre.schemas import MISSING_MARKERS
 
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 2**21
-# Below this many characters, starting Arrow's reader takes longer than parsing in Python.
-SMALL_BLOCK = 2**14
 
-_ROWS_BETWEEN_CUTS = 50
 _LONGEST_FIELD = 2**31 - 1
-_OUTLINE = "header array<string>, records bigint, cuts array<array<bigint>>, flaw string"
-_OUTLINE_IN_ARROW = pa.struct(
-    {
-        "header": pa.list_(pa.string()),
-        "records": pa.int64(),
-        "cuts": pa.list_(pa.list_(pa.int64())),
-        "flaw": pa.string(),
-    }
-)
+_OUTLINE = pa.struct({"header": pa.list_(pa.string()), "records": pa.int64(), "flaw": pa.string()})
+# Arrow's reader overlooks delimiters next to a NUL, so NULs pass through it as a pair of controls.
+_NUL_ESCAPES = (("\x01", "\x01\x03"), ("\0", "\x01\x02"))
 # What damaged, encrypted or wrongly encoded bytes raise while they are unpacked and decoded.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -60,15 +53,17 @@ _DAMAGE = (
     ValueError,
 )
 
-_BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a CSV file is written. Double quotes may enclose delimiters, line breaks and ``""``."""
+    """How a CSV file is written. Double quotes may enclose delimiters, line breaks and ``""``.
+
+    With ``loose_headers``, headers are stripped and upper-cased before they are looked up.
+    """
 
     encoding: str
     delimiter: str
+    loose_headers: bool = False
 
 
 def archive_members(payload: Column) -> Column:
@@ -82,91 +77,194 @@ def archive_members(payload: Column) -> Column:
     return list_members.asNondeterministic()(payload)
 
 
-def csv_outline(payload: Column, member: Column, dialect: Dialect) -> Column:
-    """Read a file to its end and give its ``header``, ``records``, ``cuts`` and ``flaw``.
+def csv_header(payload: Column, member: Column, dialect: Dialect) -> Column:
+    """A file's first record as written; null if it has none or cannot be unpacked to its end.
 
-    ``member`` is the file's index in the archive, or null if the payload is the file itself. The
-    flaw is null for a well-formed file. The header is there whenever the file could be unpacked
-    and has one. Each cut is the number of lines and of records before a boundary between blocks.
+    ``member`` is the file's index in the archive, or null if the payload is the file itself.
     """
 
-    @F.arrow_udf(_OUTLINE)
-    def outline_files(payloads: pa.Array, members: pa.Array) -> pa.Array:
-        files = zip(payloads, members.to_pylist())
-        outlines = [_outline(one.as_py(), index, dialect) for one, index in files]
-        return pa.array(outlines, _OUTLINE_IN_ARROW)
+    def header_of(content: bytes | None, index: int | None) -> list[str] | None:
+        try:
+            text = _open(content, index, dialect)
+            header = _read_header(text, dialect)
+            while text.buffer.read(BLOCK_BYTES):
+                pass
+        except (_Malformed, *_DAMAGE):
+            return None
+        return header
 
-    return outline_files.asNondeterministic()(payload, member)
+    @F.arrow_udf("array<string>")
+    def read_headers(payloads: pa.Array, members: pa.Array) -> pa.Array:
+        found = [header_of(one.as_py(), index) for one, index in zip(payloads, members.to_pylist())]
+        return pa.array(found, pa.list_(pa.string()))
 
+    return read_headers.asNondeterministic()(payload, member)
 
-def csv_records(
-    files: DataFrame, headers: Mapping[str, str], dialect: Dialect, keep: Sequence[str]
+
+def csv_rows(
+    files: DataFrame,
+    headers: Mapping[str, str],
+    dialect: Dialect,
+    keep: Sequence[str],
+    optional: Sequence[str] = (),
+    withhold_flawed: bool = False,
 ) -> DataFrame:
-    """The records of well-formed files, every field as text.
+    """Each file's records, every field as text, followed by one row with the file's ``outline``.
 
     Args:
-        files: ``payload`` and ``member``, with the ``header`` and ``cuts`` of their outline.
-        headers: Column name -> its entry in ``header``. Of equal entries the first counts.
+        files: ``payload`` and ``member``, as for :func:`csv_header`.
+        headers: Column name -> its header. Of equal headers the first counts.
         dialect: How the files are written.
-        keep: Columns of ``files``, among them its key, to repeat on each of their records.
+        keep: Columns of ``files``, among them its key, to repeat on each of its rows.
+        optional: Column names for which ``has_<name>`` is to say whether the file has the header.
+        withhold_flawed: Hold a file's records in memory until it has proved well formed. Otherwise
+            those before a flaw are given too, and the caller drops them by the outline.
 
     Returns:
-        The ``keep`` columns, ``record_no`` from 1 per file, and one column per header. Absent
-        columns, missing trailing fields and missing-value markers are null.
+        The ``keep`` columns, the flags, ``record_no`` from 1 per file, and one column per header.
+        Absent columns, missing trailing fields and missing-value markers are null. ``outline`` is
+        null on records. It holds the ``header``, the number of ``records`` and any ``flaw``.
     """
-
-    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for payload, member, cuts, layout, *kept in _rows_of(batches):
-            text = _open(payload.as_py(), member.as_py(), dialect)
-            for before, block in _blocks(text, cuts.as_py()):
-                columns = [pa.array([block], pa.string()), pa.array([before], pa.int64())]
-                columns += [pa.repeat(value, 1) for value in (layout, *kept)]
-                yield pa.record_batch(columns, names=["block", "before", "layout", *keep])
-
-    def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, before, layout, *kept in _rows_of(batches):
-            fields = _columns(block.as_py(), dialect, **layout.as_py())
-            first, count = before.as_py() + 1, len(fields[0])
-            numbers = pa.array(range(first, first + count), pa.int64())
-            columns = [*(pa.repeat(value, count) for value in kept), numbers, *fields]
-            yield pa.record_batch(columns, names=[*keep, "record_no", *headers])
-
-    wanted = text_array(tuple(headers.values()))
-    layout = F.struct(
-        F.size("header").alias("width"),
-        F.transform(wanted, lambda name: F.array_position("header", name) - 1).alias("positions"),
+    fields = pa.schema(
+        {
+            **{f"has_{name}": pa.bool_() for name in optional},
+            "record_no": pa.int64(),
+            **dict.fromkeys(headers, pa.string()),
+            "outline": _OUTLINE,
+        }
     )
-    kept_schema = ", ".join(f"{name} {kind}" for name, kind in files.select(*keep).dtypes)
-    block_schema = "block string, before bigint, layout struct<width int, positions array<bigint>>"
-    record_schema = f"record_no bigint, {text_schema(headers)}"
+
+    def rows_of(payload: pa.Scalar, member: pa.Scalar, *kept: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        file = _CsvFile(payload.as_py(), member.as_py(), dialect)
+
+        def batch(numbers: pa.Array, values: list[pa.Array], outline: pa.Array) -> pa.RecordBatch:
+            flags = (pa.scalar(headers[name] in file.header, pa.bool_()) for name in optional)
+            repeated = [pa.repeat(value, len(numbers)) for value in (*kept, *flags)]
+            return pa.record_batch([*repeated, numbers, *values, outline], [*keep, *fields.names])
+
+        records = (
+            batch(numbers, values, pa.nulls(len(numbers), _OUTLINE))
+            for numbers, values in file.blocks(list(headers.values()))
+        )
+        if withhold_flawed:
+            records = list(records)
+        if not file.flaw:
+            yield from records
+        outline = pa.array([(file.header, file.records, file.flaw)], _OUTLINE)
+        yield batch(pa.nulls(1, pa.int64()), [pa.nulls(1, pa.string())] * len(headers), outline)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each_file = (rows_of(*row) for batch in batches for row in zip(*batch.columns))
+        return _gathered(chain.from_iterable(each_file))
+
+    schema = StructType([*files.select(*keep).schema, *from_arrow_schema(fields)])
     return (
-        files.select("payload", "member", "cuts", layout.alias("layout"), *keep)
-        .mapInArrow(_gathering(cut_files), f"{block_schema}, {kept_schema}")
-        .repartition(*keep, "before")
-        .mapInArrow(_gathering(parse_blocks), f"{kept_schema}, {record_schema}")
+        files.select("payload", "member", *keep)
+        .mapInArrow(read_files, schema)
         .withColumns({name: null_if_in(name, MISSING_MARKERS) for name in headers})
     )
 
 
-def _gathering(step: _BatchStep) -> _BatchStep:
-    """The step with its small batches joined up, as each one costs a trip to the JVM."""
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in step(batches):
-            waiting.append(batch)
-            size += batch.get_total_buffer_size()
-            if size >= BLOCK_BYTES:
-                yield pa.concat_batches(waiting)
-                waiting, size = [], 0
-        if waiting:
+class _Malformed(Exception):
+    """A file breaks the rules of CSV."""
+
+
+class _CsvFile:
+    """One pass through a file. Its ``records`` and ``flaw`` are final once its blocks run out."""
+
+    def __init__(self, payload: bytes | None, member: int | None, dialect: Dialect) -> None:
+        self._payload, self._member, self._dialect = payload, member, dialect
+        self.header: list[str] = []
+        self.records = 0
+        self.flaw: str | None = None
+
+    def blocks(self, wanted: Sequence[str]) -> Iterator[tuple[pa.Array, list[pa.Array]]]:
+        """For each block of records: their numbers, and their fields under the wanted headers."""
+        try:
+            text = _open(self._payload, self._member, self._dialect)
+            self.header = _read_header(text, self._dialect)
+            if self._dialect.loose_headers:
+                self.header = [name.strip(WHITE_SPACE).upper() for name in self.header]
+            places = [str(self.header.index(name)) if name in self.header else "" for name in wanted]
+            block = ""
+            # A block that turns out to end inside quotes is doubled and parsed again.
+            while more := text.read(max(BLOCK_BYTES, len(block))) + text.readline():
+                block += more
+                fields = self._parse(block, places)
+                if fields is not None:
+                    before, block = self.records, ""
+                    self.records += len(fields[0])
+                    yield pa.array(np.arange(before, self.records) + 1), fields
+            if block:
+                raise _Malformed("unclosed quote")
+        except _Malformed as flaw:
+            self.flaw = str(flaw)
+        except _DAMAGE:
+            self.flaw = "cannot be unpacked or decoded"
+
+    def _parse(self, block: str, places: list[str]) -> list[pa.Array] | None:
+        """A block's fields at the given places, or nothing if it ends inside quotes."""
+        escapes = _NUL_ESCAPES if "\0" in block else ()
+        for plain, escaped in escapes:
+            block = block.replace(plain, escaped)
+        width, delimiter = len(self.header), self._dialect.delimiter
+        # This added record is too long, and so is the last misfit unless an open quote swallows it.
+        ending = delimiter * width
+        table, misfits = self._full_records(f"{block}\n{ending}", places)
+        rows = len(table) + len(misfits)
+        if not misfits or (misfits[-1].number, misfits.pop().text) != (rows, ending):
+            return None
+        if any(row.actual_columns > width for row in misfits):
+            raise _Malformed("record longer than the header")
+        if misfits:
+            padded = (row.text + delimiter * (width - row.actual_columns) for row in misfits)
+            short, _ = self._full_records("\n".join(padded), places)
+            gaps = [row.number - 1 - earlier for earlier, row in enumerate(misfits)]
+            order = np.insert(np.arange(len(table)), gaps, len(table) + np.arange(len(short)))
+            table = pa.concat_tables([table, short]).take(order)
+        fields = [table[place].combine_chunks() for place in places]
+        for plain, escaped in reversed(escapes):
+            fields = [pc.replace_substring(field, escaped, plain) for field in fields]
+        return fields
+
+    def _full_records(self, text: str, places: list[str]) -> tuple[pa.Table, list]:
+        """The records that are as long as the header, and Arrow's reports of all others."""
+        misfits = []
+
+        def set_aside(row: arrow_csv.InvalidRow) -> str:
+            misfits.append(row)
+            return "skip"
+
+        # The empty first line keeps a value that starts like a byte-order mark from losing it.
+        content, names = f"\n{text}\n".encode(), list(map(str, range(len(self.header))))
+        table = arrow_csv.read_csv(
+            pa.BufferReader(content),
+            arrow_csv.ReadOptions(column_names=names, block_size=len(content) + 1, use_threads=False),
+            arrow_csv.ParseOptions(
+                delimiter=self._dialect.delimiter,
+                newlines_in_values=True,
+                invalid_row_handler=set_aside,
+            ),
+            arrow_csv.ConvertOptions(
+                column_types=dict.fromkeys(places, pa.string()),
+                include_columns=sorted(set(places)),
+                include_missing_columns=True,
+            ),
+        )
+        return table, misfits
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches joined up, as each one costs a trip to the JVM."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= BLOCK_BYTES:
             yield pa.concat_batches(waiting)
-
-    return gathered
-
-
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
-    return chain.from_iterable(zip(*batch.columns) for batch in batches)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _member_names(payload: bytes | None) -> list[str] | None:
@@ -176,7 +274,7 @@ def _member_names(payload: bytes | None) -> list[str] | None:
         return None
 
 
-def _open(payload: bytes, member: int | None, dialect: Dialect) -> io.TextIOWrapper:
+def _open(payload: bytes | None, member: int | None, dialect: Dialect) -> io.TextIOWrapper:
     content = io.BytesIO(payload)
     if member is not None:
         archive = zipfile.ZipFile(content)
@@ -184,75 +282,11 @@ def _open(payload: bytes, member: int | None, dialect: Dialect) -> io.TextIOWrap
     return io.TextIOWrapper(content, dialect.encoding, newline="")
 
 
-def _reader(lines: Iterable[str], dialect: Dialect) -> Iterator[list[str]]:
+def _read_header(text: io.TextIOWrapper, dialect: Dialect) -> list[str]:
     csv.field_size_limit(_LONGEST_FIELD)
-    return csv.reader(lines, delimiter=dialect.delimiter)
-
-
-def _outline(payload: bytes | None, member: int | None, dialect: Dialect) -> dict[str, object]:
-    if payload is None:
-        return {}
-    records, widest, last_width, cut_after = 0, 0, None, BLOCK_BYTES
-    try:
-        text = _open(payload, member, dialect)
-        # The added empty line comes back as an empty last row, unless an open quote swallows it.
-        rows = _reader(chain(text, ["\n"]), dialect)
-        header = next(filter(None, rows), [])
-        cuts = [(rows.line_num, 0)]
-        while widths := list(map(len, islice(rows, _ROWS_BETWEEN_CUTS))):
-            records += len(widths) - widths.count(0)
-            widest, last_width = max(widest, *widths), widths[-1]
-            if text.buffer.tell() >= cut_after:
-                cuts.append((rows.line_num, records))
-                cut_after = text.buffer.tell() + BLOCK_BYTES
-    except _DAMAGE:
-        return {"flaw": "cannot be unpacked or decoded"}
-    if last_width is None:
-        return {"flaw": "unclosed quote" if header else "no header line"}
-    if last_width > 0:
-        return {"header": header, "flaw": "unclosed quote"}
-    if widest > len(header):
-        return {"header": header, "flaw": "record longer than the header"}
-    return {"header": header, "records": records, "cuts": [*cuts, (rows.line_num, records)]}
-
-
-def _blocks(text: Iterable[str], cuts: Sequence[Sequence[int]]) -> Iterator[tuple[int, str]]:
-    """The number of records before each block that has any, and the block's text."""
-    header_lines, _ = cuts[0]
-    lines = islice(text, header_lines, None)
-    for (start, before), (end, after) in pairwise(cuts):
-        block = "".join(islice(lines, end - start))
-        if after > before:
-            yield before, block
-
-
-def _columns(block: str, dialect: Dialect, width: int, positions: list[int]) -> list[pa.Array]:
-    """A block's fields at the given positions; null at -1 and beyond the end of a short record."""
-    # Arrow's reader is ten times faster, but refuses short records and is unreliable near NUL.
-    if len(block) >= SMALL_BLOCK and "\0" not in block:
-        with suppress(pa.ArrowInvalid):
-            return _columns_of_full_records(block, dialect, width, positions)
-    records = [row for row in _reader(io.StringIO(block, newline=""), dialect) if row]
-    return [
-        pa.array([row[at] if 0 <= at < len(row) else None for row in records], pa.string())
-        for at in positions
-    ]
-
-
-def _columns_of_full_records(
-    block: str, dialect: Dialect, width: int, positions: list[int]
-) -> list[pa.Array]:
-    # The empty first line keeps a value that starts like a byte-order mark from losing it.
-    content, wanted = f"\n{block}".encode(), [str(position) for position in positions]
-    names = [str(position) for position in range(width)]
-    table = arrow_csv.read_csv(
-        pa.BufferReader(content),
-        arrow_csv.ReadOptions(column_names=names, block_size=len(content) + 1, use_threads=False),
-        arrow_csv.ParseOptions(delimiter=dialect.delimiter, newlines_in_values=True),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(wanted, pa.string()),
-            include_columns=list(set(wanted)),
-            include_missing_columns=True,
-        ),
-    )
-    return [table[name].combine_chunks() for name in wanted]
+    # The reader asks for this line beyond the end only if it has not found a complete record.
+    beyond = iter([""])
+    header = next(filter(None, csv.reader(chain(text, beyond), delimiter=dialect.delimiter)), [])
+    if next(beyond, None) is None:
+        raise _Malformed("unclosed quote" if header else "no header line")
+    return header

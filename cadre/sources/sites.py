@@ -4,13 +4,14 @@ A site has up to three files. One that is missing or malformed gives no rows and
 never affects another site.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadre import labels
-from cadre.functions.text import text_array
 from cadre.schemas import DEPARTURE_HEADERS, METADATA_KEY, ROSTER_HEADERS
-from cadre.sources.payloads import Dialect, csv_outline, csv_records
+from cadre.sources.payloads import Dialect, csv_rows
 
 ROSTER_FILE = "roster.csv"
 DEPARTURES_FILE = "departures.csv"
@@ -24,16 +25,15 @@ def site_rosters(files: DataFrame) -> DataFrame:
 
     ``has_role_column`` tells a file without role labels from one whose labels are empty.
     """
-    has_role_column = F.array_contains("header", ROSTER_HEADERS["role_label"])
-    rosters = _well_formed(files, ROSTER_FILE).withColumn("has_role_column", has_role_column)
-    return csv_records(rosters, ROSTER_HEADERS, _SITE_DIALECT, ["site_id", "has_role_column"])
+    records = _records(files, ROSTER_FILE, ROSTER_HEADERS, optional=["role_label"])
+    return records.withColumnRenamed("has_role_label", "has_role_column")
 
 
 def site_departure_reports(files: DataFrame) -> DataFrame:
     """Every departures report's lines, footer included. A report needs both of its headers."""
-    absent = F.array_except(text_array(tuple(DEPARTURE_HEADERS.values())), "header")
-    reports = _well_formed(files, DEPARTURES_FILE).where(F.size(absent) == 0)
-    return csv_records(reports, DEPARTURE_HEADERS, _SITE_DIALECT, ["site_id"])
+    records = _records(files, DEPARTURES_FILE, DEPARTURE_HEADERS, optional=list(DEPARTURE_HEADERS))
+    complete = records.where("has_year_text and has_quantity_text")
+    return complete.select("site_id", "record_no", *DEPARTURE_HEADERS)
 
 
 def site_labels(files: DataFrame) -> DataFrame:
@@ -56,11 +56,10 @@ def with_metadata_label(files: DataFrame) -> DataFrame:
     return files.withColumn("objects", parsed).withColumn("snapshot_label", label).drop("objects")
 
 
-def _well_formed(files: DataFrame, file_name: str) -> DataFrame:
-    return (
-        files.where(F.col("file_name") == file_name)
-        .withColumn("member", F.lit(None).cast("int"))
-        .withColumn("outline", csv_outline(F.col("payload"), F.col("member"), _SITE_DIALECT))
-        .select("*", "outline.*")
-        .where("flaw is null")
-    )
+def _records(
+    files: DataFrame, file_name: str, headers: Mapping[str, str], optional: Sequence[str]
+) -> DataFrame:
+    """These files are not packed, so their records take no more memory than their payloads."""
+    named = files.where(F.col("file_name") == file_name).withColumn("member", F.lit(None).cast("int"))
+    rows = csv_rows(named, headers, _SITE_DIALECT, ["site_id"], optional, withhold_flawed=True)
+    return rows.where("record_no is not null").drop("outline")

@@ -4,21 +4,40 @@ A dump is a file named ``*_Cadastro.csv``, or the first member so named in a ``*
 file is checked alone, and a bad one never fails a job.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre.functions.dates import snapshot_label, snapshot_of
-from cadre.functions.text import normalize, text_array
+from cadre.functions.text import text_array
 from cadre.schemas import DUMP_HEADERS, DUMP_SUFFIX, REQUIRED_DUMP_HEADERS
 from cadre.sources.dumps import DUMP_DIALECT, with_person_key
-from cadre.sources.payloads import archive_members, csv_outline, csv_records
+from cadre.sources.payloads import archive_members, csv_header, csv_rows
 from cadre.sources.scratch import stage
 
 INBOX_MONTH = ("inbox_id", "snapshot")
 
 
+@dataclass(frozen=True)
+class Unpacked:
+    """What one pass over the uploads found, without their payloads.
+
+    Attributes:
+        inspected: One row per upload. ``defect`` is null if the dump's records can be used, and
+            otherwise ``not_registry``, ``unreadable`` or ``missing_columns``, with a ``reason``.
+        parsed: Every record read, by ``file_id`` and ``record_no``, with its inbox, month and
+            ``person_key``. It includes the records of dumps that turned out to have a defect.
+    """
+
+    inspected: DataFrame
+    parsed: DataFrame
+
+    def without_defects(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``file_id`` is that of a usable dump."""
+        return rows.join(self.inspected.where("defect is not null"), "file_id", "left_anti")
+
+
 def is_archive() -> Column:
     """Whether an upload is named like a ZIP archive."""
     return F.col("file_name").endswith(".zip")
@@ -47,7 +66,12 @@ def locate_dumps(uploads: DataFrame) -> DataFrame:
 
 def discover_inputs(uploads: DataFrame) -> DataFrame:
     """One dump per inbox and month: an archive before a loose file, then the latest upload."""
-    candidates = locate_dumps(uploads).where(F.col("dump_name").isNotNull())
+    return choose_inputs(locate_dumps(uploads))
+
+
+def choose_inputs(located: DataFrame) -> DataFrame:
+    """The same choice among uploads whose dumps have been located already."""
+    candidates = located.where(F.col("dump_name").isNotNull())
     preference = F.struct(is_archive().alias("zipped"), "arrived_at", "file_id", "dump_name")
     return (
         candidates.groupBy(*INBOX_MONTH)
@@ -63,58 +87,38 @@ def discover_inputs(uploads: DataFrame) -> DataFrame:
     )
 
 
-def inspect_uploads(uploads: DataFrame) -> DataFrame:
-    """Read every dump through once and stage one small row per upload, without its payload.
+def dump_headers(uploads: DataFrame) -> DataFrame:
+    """The ``written_header`` of every dump that can be unpacked and has one. No record is parsed."""
+    header = csv_header(F.col("payload"), F.col("member"), DUMP_DIALECT).alias("written_header")
+    return stage(locate_dumps(uploads).where("dump_name is not null").select(header).dropna())
 
-    ``defect`` is null if the dump's records can be used, and otherwise ``not_registry``,
-    ``unreadable`` or ``missing_columns``, with a ``reason`` in words. ``written_header`` is the
-    header as it stands in the file, and ``header`` the same stripped and upper-cased.
-    """
-    has_dump, broken, flaw = F.col("dump_name").isNotNull(), F.col("broken"), F.col("outline.flaw")
-    outline = csv_outline(F.when(has_dump, F.col("payload")), F.col("member"), DUMP_DIALECT)
-    absent = F.array_except(text_array(REQUIRED_DUMP_HEADERS), "header")
-    lacking = F.concat_ws(" ", F.lit("lacks"), absent)
+
+def unpack_uploads(uploads: DataFrame) -> Unpacked:
+    """Unpack, check and parse every dump in the one stage that reads the payloads."""
+    located = locate_dumps(uploads).withColumn("oversized", F.isnull("payload"))
+    has_dump, flaw = F.col("dump_name").isNotNull(), F.col("outline.flaw")
+    details = located.drop("payload", "member").columns
+    dumps = located.withColumn("payload", F.when(has_dump, F.col("payload")))
+    rows = stage(csv_rows(dumps, DUMP_HEADERS, DUMP_DIALECT, details, ["person_id", "link_type"]))
 
     def finding(defect: str, reason: Column | str) -> Column:
         return F.struct(F.lit(defect).alias("defect"), F.lit(reason).alias("reason"))
 
+    absent = F.array_except(text_array(REQUIRED_DUMP_HEADERS), "outline.header")
+    too_large = F.col("oversized") & (has_dump | is_archive())
     verdict = (
-        F.when(broken, finding("unreadable", "not a readable archive"))
+        F.when(too_large, finding("unreadable", "too large to read as one value"))
+        .when(F.col("broken"), finding("unreadable", "not a readable archive"))
         .when(~has_dump, finding("not_registry", f"holds no file named *{DUMP_SUFFIX}"))
         .when(flaw.isNotNull(), finding("unreadable", flaw))
-        .when(F.size(absent) > 0, finding("missing_columns", lacking))
+        .when(F.size(absent) > 0, finding("missing_columns", F.concat_ws(" ", F.lit("lacks"), absent)))
     )
-    return stage(
-        locate_dumps(uploads)
-        .withColumn("outline", outline)
-        .withColumn("header", F.transform("outline.header", normalize))
+    has_id, has_link_type = F.col("has_person_id"), F.col("has_link_type")
+    inspected = (
+        rows.where("record_no is null")
         .withColumn("verdict", verdict)
-        .select(
-            "file_id",
-            "file_name",
-            "arrived_at",
-            *INBOX_MONTH,
-            "member",
-            F.col("outline.header").alias("written_header"),
-            "header",
-            "outline.records",
-            "outline.cuts",
-            F.array_contains("header", DUMP_HEADERS["person_id"]).alias("has_id"),
-            F.array_contains("header", DUMP_HEADERS["link_type"]).alias("has_link_type"),
-            "verdict.*",
-        )
+        .select(*details, "outline.records", has_id.alias("has_id"), has_link_type, "verdict.*")
     )
-
-
-def read_dump_records(
-    uploads: DataFrame, inspected: DataFrame, keep: Sequence[str] = ("file_id",)
-) -> DataFrame:
-    """The records of the inspected dumps that have no defect.
-
-    Gives the ``keep`` columns of ``inspected``, ``record_no``, ``person_key`` and the twelve dump
-    fields.
-    """
-    dumps = uploads.select("file_id", "payload").join(inspected.where("defect is null"), "file_id")
-    records = csv_records(dumps, DUMP_HEADERS, DUMP_DIALECT, [*keep, "has_id", "has_link_type"])
-    keyed = with_person_key(records, F.col("has_id"), F.col("has_link_type"))
-    return keyed.select(*keep, "record_no", "person_key", *DUMP_HEADERS)
+    records = with_person_key(rows.where("record_no is not null"), has_id, has_link_type)
+    parsed = records.select("file_id", *INBOX_MONTH, "record_no", "person_key", *DUMP_HEADERS)
+    return Unpacked(stage(inspected), parsed)

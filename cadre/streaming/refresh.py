@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
-from cadre.operators.inbox import INBOX_ROSTER_FIELDS, OK, upload_verdicts, rejected_uploads
-from cadre.plans.intake import publish_roster_files, rosters_of_uploads
+from cadre.operators.inbox import INBOX_ROSTER_FIELDS, OK, rejected_uploads, upload_verdicts
+from cadre.plans.intake import publish_roster_files, record_inbox_folders, rosters_of_uploads
 from cadre.schemas import ROSTER
 from cadre.sources.scratch import stage
 from cadre.sources.tables import read_output, write_table
-from cadre.sources.uploads import INBOX_MONTH, inspect_uploads, is_archive
+from cadre.sources.uploads import INBOX_MONTH, is_archive, unpack_uploads
 from cadre.streaming.job import StreamingJob
 
 _LEDGER = (
@@ -44,10 +44,12 @@ class RosterRefresh(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         """Check the batch's unseen archives, and publish those that beat what is published."""
-        attempt, ledger, archives = uuid.uuid4().hex, self._ledger(), batch.where(is_archive())
-        inspected = inspect_uploads(archives.join(ledger, "file_id", "left_anti"))
+        attempt, ledger = uuid.uuid4().hex, self._ledger()
+        unpacked = unpack_uploads(batch.where(is_archive()))
+        inspected = unpacked.inspected.join(ledger, "file_id", "left_anti")
+        record_inbox_folders(inspected, self.folder)
         rosters = write_table(
-            rosters_of_uploads(archives, inspected, self._career),
+            rosters_of_uploads(unpacked, inspected, self._career),
             self.folder,
             f"archive_rosters/attempt={attempt}",
         )

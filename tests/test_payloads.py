@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from cadre.schemas import MISSING_MARKERS
 from cadre.sources import payloads
@@ -14,7 +13,7 @@ HEADERS = {"c": "C", "absent": "Z", "a": "A"}
 FIELDS = [
     *["", "x", " é ", "NA", '"NA"', '""', '""""', 'x"y', ' "x"', '"x"y"', '"x" ', "\\"],
     *['"a;b"', '"a\nb"', '"\r\n\n"', '"\r"', '"a""b"', "\N{BYTE ORDER MARK}x"],
-    *["\x85\x0b", "x" * 40],
+    *["\x85\x0b", "x" * 40, "\0\x01\x02", '"\0;\x01\x03"'],
 ]
 LINE_ENDS = ["\n", "\r\n", "\r", "\n\n", "\r\r\n"]
 
@@ -29,8 +28,8 @@ def random_text(draw):
     return "\nA;B;C" + "".join(draw.choice(LINE_ENDS) + record for record in records)
 
 
-@pytest.mark.parametrize("small_block", [0, payloads.SMALL_BLOCK], ids=["arrow", "python"])
-def test_records_are_the_same_however_a_file_is_cut_and_parsed(spark, monkeypatch, small_block):
+@pytest.mark.parametrize("block_bytes", [1, 500, payloads.BLOCK_BYTES])
+def test_records_are_the_same_however_a_file_is_cut(spark, monkeypatch, block_bytes):
     draw = random.Random(9)
     texts = [random_text(draw) for _ in range(400)]
     expected = []
@@ -41,15 +40,9 @@ def test_records_are_the_same_however_a_file_is_cut_and_parsed(spark, monkeypatc
                 a, _, c, *_ = [None if v in MISSING_MARKERS else v for v in [*record, "", ""]]
                 expected.append((file_id, number, c, None, a))
     rows = [(file_id, text.encode(), None) for file_id, text in enumerate(texts)]
-    monkeypatch.setattr(payloads, "BLOCK_BYTES", 0)
-    monkeypatch.setattr(payloads, "SMALL_BLOCK", small_block)
-
-    files = (
-        frame(spark, rows, "file_id bigint, payload binary, member int")
-        .withColumn("outline", payloads.csv_outline(F.col("payload"), F.col("member"), DIALECT))
-        .select("*", "outline.*")
-        .where("flaw is null")
-    )
-
-    assert files.agg(F.max(F.size("cuts"))).first()[0] > 4
-    assert_same_rows(payloads.csv_records(files, HEADERS, DIALECT, ["file_id"]), expected)
+    monkeypatch.setattr(payloads, "BLOCK_BYTES", block_bytes)
+
+    files = frame(spark, rows, "file_id bigint, payload binary, member int")
+    found = payloads.csv_rows(files, HEADERS, DIALECT, ["file_id"], withhold_flawed=True)
+
+    assert_same_rows(found.where("outline is null").drop("outline"), expected)

@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cadre.errors import CadreError
 from cadre.operators.links import cohort_rows
@@ -12,6 +13,7 @@ from cadre.queries.catalog import all_queries
 from cadre.session import settings
 from cadre.sources import scratch
 from cadre.sources.tables import load
+from cadre.streaming.refresh import RosterRefresh
 from tests.support import post, registry
 
 
@@ -85,6 +87,26 @@ def test_nothing_that_grows_is_broadcast_or_paired_off(spark, data_dir, plan_of,
     assert not re.search("Broadcast|Cartesian", plan_of(all_queries()[name](spark, data_dir)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["monthly_roster_etl", "read_registry_files", "validate_inbox", "header_drift", "refresh"],
+)
+def test_payloads_are_read_once_and_never_shuffled(spark, data_dir, folder, plan_of, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    if name == "refresh":
+        RosterRefresh(spark, folder).apply(load(spark, data_dir, "inbox_files"))
+    else:
+        plans.append(plan_of(all_queries()[name](spark, data_dir)))
+    (with_payloads,) = [plan for plan in plans if "payload#" in plan]
+    assert (steps(with_payloads, "Scan"), steps(with_payloads, r"\w*Exchange")) == (1, 0)
+
+
 def test_an_id_with_a_third_of_all_rows_is_split_over_tasks(spark, plan_of):
     links = [post("-9" if line % 3 == 0 else str(line)) for line in range(9000)]
     eager_to_split = {
