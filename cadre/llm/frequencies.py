@@ -31,12 +31,13 @@ def count_symbols(
         seen = np.flatnonzero(corpus)
         yield {"symbol": seen, "target": target[seen], "corpus": corpus[seen]}
 
-    totals = (
-        map_batches(rows, count, _FIELDS)
-        .groupBy("symbol")
-        .agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
-        .toArrow()
-    )
-    counts = np.zeros((2, size), np.int64)
-    counts[:, totals["symbol"].to_numpy()] = totals["target"], totals["corpus"]
-    return counts[0], counts[1]
+    return sum_by_symbol(map_batches(rows, count, _FIELDS), size)
+
+
+def sum_by_symbol(parts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Total the second and third column by the first, whose values lie in ``0 .. size - 1``."""
+    symbol, target, corpus = parts.columns
+    totals = parts.groupBy(symbol).agg(F.sum(target), F.sum(corpus)).toArrow()
+    sums = np.zeros((2, size))
+    sums[:, totals[0].to_numpy()] = totals[1], totals[2]
+    return sums[0], sums[1]

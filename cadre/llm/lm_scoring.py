@@ -1,7 +1,9 @@
 """Scoring documents by how much better a target language model predicts them than a general one.
 
 This is the cross-entropy difference of Moore and Lewis, "Intelligent Selection of Language Model
-Training Data" (2010). Both models are word bigram models with the same vocabulary and smoothing.
+Training Data" (2010). Both models are word bigram models with the same vocabulary and absolute
+discounting. They are matched in size too: the background counts every document, and is then scaled
+down to the target. At full size it would know any text by heart that has a copy in the corpus.
 
 The table of bigram counts grows with the corpus, so it is never broadcast or held in one place.
 Documents are grouped into *blocks*. Each block sends its distinct bigrams and their counts to the
@@ -11,6 +13,7 @@ per block.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from cadre.llm import arrays
 from cadre.llm.documents import mark_target
 from cadre.llm.execution import BATCH_BYTES, Columns, map_batches, stage
-from cadre.llm.frequencies import Occurrences, count_symbols
+from cadre.llm.frequencies import Occurrences, count_symbols, sum_by_symbol
 from cadre.llm.words import Words
 from cadre.session import shuffle_partitions
 from cadre.sources.scratch import work_folder
@@ -33,6 +36,7 @@ from cadre.sources.scratch import work_folder
 _RESERVED = 2
 _TOKENS_PER_BUCKET = 2**21
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE_MULTIPLIER = np.uint64(pow(int(_ODD_MULTIPLIER), -1, 2**64))
 
 _MODELS = ("target", "background")
 _WORDS = {"word": pa.int64(), "count": pa.int64()}
@@ -43,6 +47,8 @@ _BLOCKS = {
 }
 _ADDRESS = {"block": pa.int64(), "bucket": pa.int64()}
 _COUNTS = dict.fromkeys(_MODELS, pa.list_(pa.float32()))
+_REQUESTS = {**_ADDRESS, "bigrams": pa.list_(pa.int64()), **_COUNTS}
+_ANSWERS = {**_ADDRESS, "contexts": pa.list_(pa.int32()), **_COUNTS}
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -54,12 +60,12 @@ class BigramModels:
         min_count: How often the target must hold a word for it to be in the vocabulary.
         vocabulary_size: The most words in the vocabulary, which bounds all that is broadcast.
             Every other word is counted and scored as the unknown word.
-        smoothing: The weight, in observations, of word frequencies within a context's estimate.
+        discount: How much of each bigram's count is shared out by word frequency instead.
     """
 
     min_count: int = 2
     vocabulary_size: int = 1_000_000
-    smoothing: float = 100.0
+    discount: float = 0.7
 
 
 def score_documents(
@@ -73,25 +79,27 @@ def score_documents(
     model would favour whatever it was trained on.
 
     A document's tokens are its words and its end, so a null or empty text has one. Repeated rows
-    repeat and each is counted. Without a target, all words are unknown and the target model is
-    uniform. Other columns are ignored.
+    repeat and each is counted. Without a target, both models are uniform and every score
+    is 0. Other columns are ignored.
     """
     spark = docs.sparkSession
     marked = mark_target(docs, target_ids)
     vocabulary = _vocabulary(marked.where("in_target").select("text"), models)
-    size = len(vocabulary) + _RESERVED
     with work_folder(spark) as work:
         blocks = stage(_tokenize(marked, vocabulary), work)
-        frequencies = count_symbols(blocks, _occurrences, size)
-        tokens = int(frequencies[1].sum())
-        buckets = max(tokens // _TOKENS_PER_BUCKET, 2 * shuffle_partitions(spark))
-        shared = spark.sparkContext.broadcast(frequencies)
+        words = count_symbols(blocks, _occurrences, len(vocabulary) + _RESERVED)
+        target_tokens, all_tokens = (int(counts.sum()) for counts in words)
+        shape = _Shape(len(words[0]), (1.0, target_tokens / max(all_tokens, 1)), models.discount)
+        buckets = max(all_tokens // _TOKENS_PER_BUCKET, 2 * shuffle_partitions(spark))
+        answers = stage(_bigram_totals(blocks, shape, buckets), work)
+        by_context = answers.where("block is null").select(F.inline(F.arrays_zip("contexts", *_MODELS)))
+        shared = spark.sparkContext.broadcast((words, sum_by_symbol(by_context, shape.size)))
 
         def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-            return _Block(block).losses(totals.sort_by("bucket"), shared.value, models.smoothing)
+            return _Block(block).losses(totals.sort_by("bucket"), shape, *shared.value)
 
-        totals = _bigram_totals(blocks, size, buckets).groupBy("block")
-        losses = stage(blocks.groupBy("block").cogroup(totals).applyInArrow(score, _SCORES))
+        by_block = answers.where("block is not null").drop("contexts").groupBy("block")
+        losses = stage(blocks.groupBy("block").cogroup(by_block).applyInArrow(score, _SCORES))
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -119,7 +127,7 @@ def _tokenize(marked: DataFrame, vocabulary: pd.Index) -> DataFrame:
     known = marked.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in arrays.small_batches(batches, 2 * BATCH_BYTES):
+        for batch in arrays.small_batches(batches, BATCH_BYTES * 5 // 4):
             words = Words(batch["text"])
             numbers = known.value.get_indexer(words.hashes().view(np.int64)) + _RESERVED
             tokens = np.insert(numbers, words.bounds[1:], 0).astype("<i4")
@@ -132,6 +140,31 @@ def _tokenize(marked: DataFrame, vocabulary: pd.Index) -> DataFrame:
     return map_batches(marked, pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
 
+@dataclass(frozen=True)
+class _Shape:
+    """The number of token types, each model's factor on its counts, and their discount."""
+
+    size: int
+    scales: tuple[float, float]
+    discount: float
+
+    def bigrams(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Pairs of tokens scrambled, one to one, into the leading bits of an integer.
+
+        Buckets are ranges of these integers, and so are evenly filled and in order.
+        """
+        return ((contexts * self.size + tokens).view(np.uint64) * _ODD_MULTIPLIER) << self._spare_bits
+
+    def contexts(self, bigrams: np.ndarray) -> np.ndarray:
+        """The first token of each scrambled pair."""
+        numbers = (bigrams.view(np.uint64) * _INVERSE_MULTIPLIER) >> self._spare_bits
+        return numbers.view(np.int64) // self.size
+
+    @property
+    def _spare_bits(self) -> int:
+        return 64 - (self.size * self.size).bit_length()
+
+
 class _Block:
     """One row of the table of blocks, unpacked."""
 
@@ -140,31 +173,37 @@ class _Block:
         self.doc_ids = row["doc_ids"][0].values
         packed = zstandard.decompress(row["tokens"][0].as_py())
         self.tokens = np.frombuffer(packed, "<i4").astype(np.int64)
+        self.contexts = np.roll(self.tokens, 1)
         self.sizes = np.diff(np.flatnonzero(self.tokens == 0), prepend=-1)
         self.in_target = np.repeat(arrays.flat(row["in_target"]), self.sizes)
 
-    def bigrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct bigrams in order, and which of them ends at each token.
+    def bigrams(self, shape: _Shape) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct bigrams in order, and which of them ends at each token."""
+        return np.unique(shape.bigrams(self.contexts, self.tokens), return_inverse=True)
 
-        A bigram's number is scrambled, one to one, into the leading bits of an integer. Buckets are
-        ranges of these integers, and so are evenly filled and in order.
+    def losses(self, totals: pa.Table, shape: _Shape, words: tuple, discounted: tuple) -> pa.Table:
+        """Each document's mean loss under both models, as they would be without that document.
+
+        For each model, ``totals`` has the counts of the block's bigrams, ``words`` those of all
+        tokens, and ``discounted`` what was taken off the bigrams that each token starts.
         """
-        numbers = (np.roll(self.tokens, 1) * size + self.tokens).view(np.uint64)
-        scrambled = (numbers * _ODD_MULTIPLIER) << (64 - (size * size).bit_length())
-        return np.unique(scrambled, return_inverse=True)
-
-    def losses(self, totals: pa.Table, frequencies: tuple, smoothing: float) -> pa.Table:
-        """Each document's mean loss under both models, given the totals of the block's bigrams."""
-        size, owners = len(frequencies[0]), arrays.owners_of(self.sizes)
-        _, bigram = self.bigrams(size)
-        own_bigram, own_word = (_times_in_document(owners, each) for each in (bigram, self.tokens))
+        owners, (_, bigram) = arrays.owners_of(self.sizes), self.bigrams(shape)
+        _, own_bigram = _within_documents(owners, bigram)
+        word, own_word = _within_documents(owners, self.tokens)
+        context, own_context = np.roll(word, 1), np.roll(own_word, 1)
         columns = {"doc_id": self.doc_ids, "n_tokens": self.sizes}
-        for model, counts, is_counted in zip(_MODELS, frequencies, (self.in_target, True)):
-            words = counts[self.tokens] - is_counted * own_word
-            frequency = (words + 1) / (counts.sum() - is_counted * self.sizes[owners] + size)
-            pairs = np.maximum(arrays.flat(totals[model])[bigram] - is_counted * own_bigram, 0)
-            contexts = counts[np.roll(self.tokens, 1)] - is_counted * np.roll(own_word, 1)
-            bits = -np.log2((pairs + smoothing * frequency) / (contexts + smoothing))
+        models = zip(_MODELS, shape.scales, words, discounted, (self.in_target, True))
+        for model, scale, counts, freed, is_counted in models:
+            frequency = scale * (counts[self.tokens] - is_counted * own_word) + 1
+            frequency /= scale * (counts.sum() - is_counted * self.sizes[owners]) + shape.size
+            total = arrays.flat(totals[model])[bigram].astype(float)
+            pairs = scale * np.maximum(total - is_counted * own_bigram, 0)
+            taken = np.minimum(pairs, shape.discount)
+            own_taken = (np.minimum(scale * total, shape.discount) - taken) / own_bigram
+            # One observation more leaves a context that nobody else has with the word frequencies.
+            spare = 1 + np.maximum(freed[self.contexts] - np.bincount(context, own_taken)[context], 0)
+            seen = 1 + scale * (counts[self.contexts] - is_counted * own_context)
+            bits = -np.log2((pairs - taken + spare * frequency) / seen)
             columns[f"{model}_loss"] = np.bincount(owners, bits) / self.sizes
         return pa.table(columns)
 
@@ -177,21 +216,24 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Occurrences:
     return ((block.tokens, block.in_target) for block in _blocks(batches))
 
 
-def _times_in_document(owners: np.ndarray, items: np.ndarray) -> np.ndarray:
+def _within_documents(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item: a number shared by its equals in the same document, and how many they are."""
     _, which, times = np.unique((owners << 32) | items, return_inverse=True, return_counts=True)
-    return times[which]
+    return which, times[which]
 
 
-def _bigram_totals(blocks: DataFrame, size: int, buckets: int) -> DataFrame:
+def _bigram_totals(blocks: DataFrame, shape: _Shape, buckets: int) -> DataFrame:
     """For each block and bucket, both models' total counts of the block's bigrams in the bucket.
 
+    Each task adds a row without a block, of what discounting takes off its bigrams by context.
+
     A bucket's rows pass its task twice, to be summed and to be answered. Spark's sort holds them
     in between, on disk if need be, so the task keeps only one bucket's distinct bigrams.
     """
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for block in _blocks(batches):
-            bigrams, which = block.bigrams(size)
+            bigrams, which = block.bigrams(shape)
             bucket = ((bigrams >> 32) * buckets >> 32).view(np.int64)
             runs = arrays.run_bounds(bucket)
             counts = np.bincount(which, block.in_target), np.bincount(which)
@@ -203,12 +245,12 @@ def _bigram_totals(blocks: DataFrame, size: int, buckets: int) -> DataFrame:
             }
 
     twice = (
-        map_batches(blocks, report, {**_ADDRESS, "bigrams": pa.list_(pa.int64()), **_COUNTS})
+        map_batches(blocks, report, _REQUESTS)
         .repartition("bucket")
         .withColumn("asking", F.explode(F.lit([False, True])))
         .sortWithinPartitions("bucket", "asking")
     )
-    return map_batches(twice, _sum_and_answer, {**_ADDRESS, **_COUNTS})
+    return map_batches(twice, partial(_sum_and_answer, shape=shape), _ANSWERS)
 
 
 def _count_lists(counts: Iterable[np.ndarray], bounds: np.ndarray) -> Columns:
@@ -219,17 +261,24 @@ def _count_lists(counts: Iterable[np.ndarray], bounds: np.ndarray) -> Columns:
     }
 
 
-def _sum_and_answer(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _sum_and_answer(batches: Iterable[pa.RecordBatch], shape: _Shape) -> Iterator[Columns]:
+    discounted = np.zeros((len(_MODELS), shape.size))
     for (_, asking), group in groupby(_stretches(batches), key=itemgetter(0)):
         parts = (rows for _, rows in group)
         if not asking:
             bigrams, totals = _sum_counts(parts)
+            contexts = shape.contexts(bigrams)
+            for freed, scale, counts in zip(discounted, shape.scales, totals):
+                freed += np.bincount(contexts, np.minimum(scale * counts, shape.discount), shape.size)
             continue
         for rows in parts:
             found = np.searchsorted(bigrams, arrays.flat(rows["bigrams"]))
             bounds = arrays.bounds_of(arrays.list_sizes(rows["bigrams"]))
-            address = {name: rows[name] for name in _ADDRESS}
+            address = {name: rows[name] for name in _ADDRESS} | {"contexts": [None] * len(rows)}
             yield {**address, **_count_lists((counts[found] for counts in totals), bounds)}
+    seen = np.flatnonzero(discounted.any(axis=0))
+    amounts = _count_lists(discounted[:, seen], [0, len(seen)])
+    yield {**dict.fromkeys(_ADDRESS, [None]), "contexts": [seen.astype(np.int32)], **amounts}
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
