@@ -6,7 +6,9 @@ encoding a window around the seam again and doubling it until it agrees with bot
 """
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadre.functions.expressions import ColumnOrName
+from cadre.functions.text import WHITE_SPACE
 from cadre.llm.arrays import bounds_of, flat, list_sizes, lists
 from cadre.llm.documents import text_or_empty
 from cadre.llm.execution import Columns, limit_batches, map_batches
 
-# The standard byte-level split: contractions, letters, digits, other signs and white space. The
-# rule that a run of white space leaves its last character to the next word is written lazily,
-# because the usual greedy form exhausts the matcher's stack on a very long run.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+?(?=\s\S)|\s"
+# The standard byte-level split: contractions, letters, digits, other signs and white space. White
+# space that ends a text has a rule of its own, which changes no split but needs no backtracking.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+# A run of white space that would exhaust the matcher, up to where the pattern splits it anyway.
+_LONG_BLANK = re.compile(f"(?<![{WHITE_SPACE}])[{WHITE_SPACE}]{{50000,}}(?=[{WHITE_SPACE}])")
 # Whether the pattern splits at some point depends on at most four characters on either side.
 _SPLIT_CONTEXT_BYTES = 16
 
@@ -58,7 +62,12 @@ class BytePairCodec:
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text, encoded in one piece."""
         encoding, _ = self._shared.value
-        return encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
+        special = tuple(encoding.special_tokens_set)
+        ends = (run.end() for run in _LONG_BLANK.finditer(text))
+        cuts = [end for end in ends if end + 1 < len(text) and not text.startswith(special, end + 1)]
+        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        ids = [encoding.encode_to_numpy(part, allowed_special="all") for part in parts]
+        return np.concatenate(ids).view(np.int32)
 
     def pieces(self, ids: np.ndarray) -> pa.BinaryArray:
         """The bytes of each token; none for an id that the vocabulary lacks."""
