@@ -64,7 +64,7 @@ class BytePairCodec:
         encoding, _ = self._shared.value
         special = tuple(encoding.special_tokens_set)
         ends = (run.end() for run in _LONG_BLANK.finditer(text))
-        cuts = [end for end in ends if end + 1 < len(text) and not text.startswith(special, end + 1)]
+        cuts = [at for at in ends if at + 1 < len(text) and not text.startswith(special, at + 1)]
         parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
         ids = [encoding.encode_to_numpy(part, allowed_special="all") for part in parts]
         return np.concatenate(ids).view(np.int32)
@@ -90,7 +90,7 @@ class BytePairCodec:
         """
         ids = np.concatenate([left, right])
         data, bounds = b"".join(self.pieces(ids).to_pandas()), self._bounds(ids)
-        seam, radius = bounds[len(left)], 4 * self._reach
+        seam, reach, radius = bounds[len(left)], self._reach, 4 * self._reach
         while True:
             start = _character_start(data, bounds[np.searchsorted(bounds, seam - radius)])
             end = _character_start(data, min(seam + radius, len(data)))
@@ -99,7 +99,7 @@ class BytePairCodec:
             at = np.searchsorted(bounds, edges)
             agrees = (bounds[at[:-1]] == edges[:-1]) & (ids.take(at[:-1], mode="clip") == window)
             before, after = (
-                np.flatnonzero(agrees & (edges[:-1] >= low + self._reach) & (edges[1:] <= high - self._reach))
+                np.flatnonzero(agrees & (edges[:-1] >= low + reach) & (edges[1:] <= high - reach))
                 for low, high in ((start, seam), (seam, end))
             )
             firsts = [0] if start == 0 else before

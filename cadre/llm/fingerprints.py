@@ -1,7 +1,7 @@
 """Fingerprints that agree as often as two texts' word counts overlap. All of it is Spark SQL.
 
 Each sample is drawn by Ioffe's consistent weighted sampling ("Improved Consistent Sampling,
-Weighted Minhash and L1 Sketching", 2010), with words as terms and their counts as weights. Two texts
+Weighted Minhash and L1 Sketching", 2010), with words as terms and their counts as weights. Texts
 get the same sample with a probability equal to their generalised Jaccard similarity: the sum over
 words of the smaller count, divided by the sum of the larger.
 """
@@ -79,12 +79,12 @@ def _draw(salt: int) -> str:
     With ``r`` and ``c`` from Gamma(2, 1) and a uniform ``beta``, all fixed by term and sample, the
     step is ``t = floor(ln(weight) / r + beta)`` and the draw is ``c / exp(r * (t - beta + 1))``.
     A gamma variate is minus the logarithm of a product of two uniforms. With ``v`` and ``w`` as
-    those of ``r`` and ``c``, the draw is at least ``(1 - w) * v / weight``, which costs no logarithm.
+    those of ``r`` and ``c``, the draw is at least ``(1 - w) * v / weight``, which is far cheaper.
     """
     for_r = f"xxhash64(term ^ {salt}L)"
     for_c = f"xxhash64({for_r})"
     v, w = (
-        f"((shiftrightunsigned({bits}, 32) + 0.5D) * (({bits} & {2**32 - 1}L) + 0.5D) * {2.0**-64}D)"
+        f"((({bits} >>> 32) + 0.5D) * (({bits} & {2**32 - 1}L) + 0.5D) * {2.0**-64}D)"
         for bits in (for_r, for_c)
     )
     beta = f"(shiftrightunsigned(xxhash64({for_c}), 11) * {2.0**-53}D)"

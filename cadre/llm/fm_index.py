@@ -59,7 +59,8 @@ class _WaveletTree:
         self._levels = []
         for bit in range(int(symbols.max()).bit_length()):
             ones = (symbols >> bit) & 1 == 1
-            words = np.packbits(np.pad(ones, (0, 64 - len(ones) % 64)), bitorder="little").view("<u8")
+            padded = np.pad(ones, (0, 64 - len(ones) % 64))
+            words = np.packbits(padded, bitorder="little").view("<u8")
             ones_before = bounds_of(np.bitwise_count(words))
             self._levels.append((words, ones_before, len(ones) - ones_before[-1]))
             symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])

@@ -84,7 +84,7 @@ def resample(
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """``resample`` towards the documents labelled good, keeping the share that the labels call good.
+    """``resample`` towards the documents labelled good, keeping their share of all labelled.
 
     All labels are used, except null ones. Without any, every document that has words is kept.
     """

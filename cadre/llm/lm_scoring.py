@@ -92,7 +92,8 @@ def score_documents(
         shape = _Shape(len(words[0]), (1.0, target_tokens / max(all_tokens, 1)), models.discount)
         buckets = max(all_tokens // _TOKENS_PER_BUCKET, 2 * shuffle_partitions(spark))
         answers = stage(_bigram_totals(blocks, shape, buckets), work)
-        by_context = answers.where("block is null").select(F.inline(F.arrays_zip("contexts", *_MODELS)))
+        amounts = F.inline(F.arrays_zip("contexts", *_MODELS))
+        by_context = answers.where("block is null").select(amounts)
         shared = spark.sparkContext.broadcast((words, sum_by_symbol(by_context, shape.size)))
 
         def score(block: pa.Table, totals: pa.Table) -> pa.Table:
@@ -153,7 +154,8 @@ class _Shape:
 
         Buckets are ranges of these integers, and so are evenly filled and in order.
         """
-        return ((contexts * self.size + tokens).view(np.uint64) * _ODD_MULTIPLIER) << self._spare_bits
+        numbers = (contexts * self.size + tokens).view(np.uint64)
+        return (numbers * _ODD_MULTIPLIER) << self._spare_bits
 
     def contexts(self, bigrams: np.ndarray) -> np.ndarray:
         """The first token of each scrambled pair."""
@@ -201,7 +203,8 @@ class _Block:
             taken = np.minimum(pairs, shape.discount)
             own_taken = (np.minimum(scale * total, shape.discount) - taken) / own_bigram
             # One observation more leaves a context that nobody else has with the word frequencies.
-            spare = 1 + np.maximum(freed[self.contexts] - np.bincount(context, own_taken)[context], 0)
+            own_freed = np.bincount(context, own_taken)[context]
+            spare = 1 + np.maximum(freed[self.contexts] - own_freed, 0)
             seen = 1 + scale * (counts[self.contexts] - is_counted * own_context)
             bits = -np.log2((pairs - taken + spare * frequency) / seen)
             columns[f"{model}_loss"] = np.bincount(owners, bits) / self.sizes
@@ -269,7 +272,7 @@ def _sum_and_answer(batches: Iterable[pa.RecordBatch], shape: _Shape) -> Iterato
             bigrams, totals = _sum_counts(parts)
             contexts = shape.contexts(bigrams)
             for freed, scale, counts in zip(discounted, shape.scales, totals):
-                freed += np.bincount(contexts, np.minimum(scale * counts, shape.discount), shape.size)
+                np.add.at(freed, contexts, np.minimum(scale * counts, shape.discount))
             continue
         for rows in parts:
             found = np.searchsorted(bigrams, arrays.flat(rows["bigrams"]))
@@ -284,7 +287,7 @@ def _sum_and_answer(batches: Iterable[pa.RecordBatch], shape: _Shape) -> Iterato
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """The rows in parts that each lie within one pass of one bucket, which they come with."""
     for batch in batches:
-        bucket, asking = (batch[name].to_numpy(zero_copy_only=False) for name in ("bucket", "asking"))
+        bucket, asking = batch["bucket"].to_numpy(), batch["asking"].to_numpy(zero_copy_only=False)
         for start, end in pairwise(arrays.run_bounds(bucket, asking)):
             yield (bucket[start], asking[start]), batch[start:end]
 

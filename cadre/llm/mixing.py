@@ -78,7 +78,7 @@ class Mixture:
         )
 
     def blocks(self) -> DataFrame:
-        """The mix itself: ``shard``, ``slot``, ``source``, ``doc_ids`` and the block's ``words``."""
+        """The mix itself: each block's ``shard``, ``slot``, ``source``, ``doc_ids``, ``words``."""
         runs = self.pieces.groupBy(*KEY, "stream", "offset").agg(
             F.collect_list(F.struct("shard", "slot", "start", "length")).alias("runs")
         )
@@ -174,7 +174,7 @@ def _weighed(sizes: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Raise the words per unit of weight until the sources that are not used up make up the rest."""
+    """Raise the words per unit of weight until the sources not used up make up the rest."""
     most, weight = recipe.max_epochs * F.col("source_size"), F.col("weight")
     level = 0.0
     while True:
@@ -223,7 +223,8 @@ def _deal_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("tickets", F.expr("quota div source_size * blocks + rest"))
     )
     (total,) = quotas.agg(F.coalesce(F.sum("tickets"), F.lit(1))).first()
-    numbered = _with_total_before(_sliced(quotas, F.col("stream")), "first", "tickets", [], ["draw"])
+    in_a_row = _sliced(quotas, F.col("stream"))
+    numbered = _with_total_before(in_a_row, "first", "tickets", [], ["draw"])
     last = F.col("first") + F.col("tickets") - 1
     batch_end = F.least(F.col("batch") + _TICKETS_PER_ROW - 1, last)
     return (

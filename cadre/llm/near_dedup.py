@@ -130,7 +130,8 @@ class _Search:
     def _with_hubs(self, nodes: DataFrame) -> DataFrame:
         """Each node of each bucket that holds several labels, with the highest as its ``hub``."""
         entries = nodes.withColumn("bucket", F.explode("buckets"))
-        spread = entries.groupBy("bucket").agg(F.max("label").alias("hub"), F.min("label").alias("low"))
+        extremes = F.max("label").alias("hub"), F.min("label").alias("low")
+        spread = entries.groupBy("bucket").agg(*extremes)
         hubs = stage(spread.where("hub != low").select("bucket", "hub"), self._work)
         members = entries.join(broadcast_if_small(hubs), "bucket")
         return members.select("hub", "node", "label", "bytes")
@@ -154,9 +155,9 @@ class _Search:
         """
         members = stage(members, self._work)
         is_host = F.col("label") == F.col("hub")
+        weight = F.least("bytes", F.lit(self._block_bytes))
         host_blocks, guest_blocks = (
-            F.ceil(F.sum(F.when(side, F.least("bytes", F.lit(self._block_bytes)))) / self._block_bytes)
-            for side in (is_host, ~is_host)
+            F.ceil(F.sum(F.when(side, weight)) / self._block_bytes) for side in (is_host, ~is_host)
         )
         sizes = members.groupBy("hub").agg(host_blocks.alias("hosts"), guest_blocks.alias("guests"))
         dealt = F.xxhash64("node")

@@ -217,7 +217,8 @@ def _long_matches(
     earlier = np.where(lengths < ends - starts, ends - starts - window, 0)
     pattern, stops = arrays.owners_of(earlier), arrays.ranges(starts + window, earlier)
     more = index.matching_statistics(symbols, starts[pattern], stops, ids[pattern])
-    pattern, stops, lengths = np.hstack([[np.arange(len(ends)), ends, lengths], [pattern, stops, more]])
+    at_ends = np.arange(len(ends)), ends, lengths
+    pattern, stops, lengths = np.hstack([at_ends, (pattern, stops, more)])
     long = lengths >= window
     return pattern[long], (stops - lengths)[long], stops[long]
 

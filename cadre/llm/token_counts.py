@@ -100,7 +100,8 @@ class _Automaton:
         self.failures: dict[int, tuple[int, int]] = {}
         self._children: dict[int, list[tuple[int, int]]] = defaultdict(list)
         # All failure links lead into the continuing trie, which must therefore be complete first.
-        for root, vocabulary in ((_CONTINUING, pieces.continuing - {b""}), (_INITIAL, pieces.initial)):
+        tries = {_CONTINUING: pieces.continuing - {b""}, _INITIAL: pieces.initial}
+        for root, vocabulary in tries.items():
             for piece in sorted(vocabulary):
                 self.failures[self._insert(root, piece)] = (_CONTINUING, 1)
             self._link_failures(root)

@@ -14,7 +14,7 @@ from cadre.llm.documents import load_documents
 from cadre.llm.queries import BYTE_BPE, bpe_round_trip, tokenizer_file
 from tests.llm.support import awkward_rows, bag, documents
 
-TRICKY = ("<|endoftext|>", "<|endof", "'", "'ll", "s", " ", "\n", "a", "ab", "7", "=", "é", "🙂", "数")
+TRICKY = ("<|endoftext|>", "<|endof", "'ll", "ab", *"'s \na7=é🙂数")
 RUNS = st.builds(str.__mul__, st.sampled_from(TRICKY), st.sampled_from([1, 1, 1, 2, 3, 41, 300]))
 TEXTS = st.lists(RUNS | st.text(max_size=8), max_size=60).map("".join)
 

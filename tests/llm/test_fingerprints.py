@@ -10,7 +10,17 @@ from cadre.llm.fingerprints import fingerprint_documents, likeness
 from tests.llm.support import awkward_rows, bag, documents, prose, words
 
 # Word counts of two texts. The first three pairs have the same words and differ in weights alone.
-PAIRS = [((1, 1), (1, 1)), ((9, 1), (1, 9)), ((2, 40), (4, 80)), ((3, 5, 0), (3, 0, 2)), ((1, 0), (0, 1))]
+PAIRS = [
+    ((1, 1), (1, 1)),
+    ((9, 1), (1, 9)),
+    ((2, 40), (4, 80)),
+    ((3, 5, 0), (3, 0, 2)),
+    ((1, 0), (0, 1)),
+]
+
+
+def text_with(counts, trial):
+    return "".join(f"{trial}-{word} " * count for word, count in enumerate(counts))
 
 
 def prints(spark, rows, **options):
@@ -20,7 +30,7 @@ def prints(spark, rows, **options):
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     trials = 150
     rows = [
-        (2 * (case * trials + trial) + side, "".join(f"{trial}-{w} " * n for w, n in enumerate(counts)))
+        (2 * (case * trials + trial) + side, text_with(counts, trial))
         for case, pair in enumerate(PAIRS)
         for trial in range(trials)
         for side, counts in enumerate(pair)

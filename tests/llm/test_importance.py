@@ -12,9 +12,11 @@ from tests.llm.support import awkward_rows, bag, documents, words
 
 
 def test_held_out_accuracy(spark, tables_root):
-    docs, labels = (load(spark, str(tables_root / "sf0.01")) for load in (load_documents, load_labels))
+    tables = str(tables_root / "sf0.01")
+    docs, labels = load_documents(spark, tables), load_labels(spark, tables)
     held_out = F.col("doc_id") % 3 == 0
-    verdicts = classify_quality(docs, labels.where(~held_out)).join(labels.where(held_out), "doc_id")
+    verdicts = classify_quality(docs, labels.where(~held_out))
+    verdicts = verdicts.join(labels.where(held_out), "doc_id")
     kept = dict(verdicts.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.93 and kept[0] < 0.2
 

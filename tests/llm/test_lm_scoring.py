@@ -54,9 +54,11 @@ def test_against_dictionaries(spark, monkeypatch, target_ids):
 
 
 def test_held_out_good_documents_score_lower_than_bad_ones(spark, tables_root):
-    docs, labels = (load(spark, str(tables_root / "sf0.01")) for load in (load_documents, load_labels))
+    tables = str(tables_root / "sf0.01")
+    docs, labels = load_documents(spark, tables), load_labels(spark, tables)
     trained = (F.col("doc_id") % 3 > 0) & (F.col("quality") == 1)
-    rows = score_documents(docs, labels.where(trained)).join(labels.where(~trained), "doc_id").collect()
+    scores = score_documents(docs, labels.where(trained))
+    rows = scores.join(labels.where(~trained), "doc_id").collect()
     good, bad = ([row.score for row in rows if row.quality == quality] for quality in (1, 0))
     assert sum(one < other for one in good for other in bad) > 0.9 * len(good) * len(bad)
 

@@ -54,7 +54,8 @@ def test_prose_of_any_length_is_kept(spark):
 def test_repetitive_and_incompressible_texts_are_rejected(spark):
     template = " ".join(f"catalogue-entry-number-{number}" for number in range(200))
     texts = [template, noise(6_000), f"{prose(1, 900)} {template}", "buy it now " * 30]
-    assert reasons(spark, texts) == ["repetitive", "incompressible", "bad chunks", "repeated phrases"]
+    expected = ["repetitive", "incompressible", "bad chunks", "repeated phrases"]
+    assert reasons(spark, texts) == expected
 
 
 def test_limits_go_by_length():

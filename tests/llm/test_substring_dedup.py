@@ -16,7 +16,8 @@ from cadre.llm.queries import SUBSTRING_DEDUP_SQL, substring_dedup
 from cadre.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
 from tests.llm.support import awkward_rows, bag, documents, edited, prose, words
 
-PASSAGES = st.lists(st.tuples(st.integers(0, 5), st.text("abc", min_size=1)), min_size=1, max_size=30)
+PASSAGE = st.tuples(st.integers(0, 5), st.text("abc", min_size=1))
+PASSAGES = st.lists(PASSAGE, min_size=1, max_size=30)
 
 
 def brute_force(rows, window):
@@ -30,13 +31,14 @@ def brute_force(rows, window):
         for at in range(len(found) - window + 1):
             if earliest[tuple(found[at : at + window])] < rank:
                 gone[at : at + window] = [True] * window
-        runs = [list(run) for is_gone, run in groupby(range(len(found)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(found)), gone.__getitem__) if cut]
         spans = [(run[0], run[-1] + 1) for run in runs]
         yield doc_id, len(found), sum(gone), spans, [w for w, g in zip(found, gone) if not g]
 
 
 def outcome(table):
-    return bag((*row[:3], [tuple(s) for s in row.spans], words(row.text)) for row in table.collect())
+    rows = table.collect()
+    return bag((*row[:3], [tuple(span) for span in row.spans], words(row.text)) for row in rows)
 
 
 @settings(database=None, deadline=None)
@@ -50,7 +52,7 @@ def test_matching_statistics_at_every_position(passages):
 
     def longest(doc_id, prefix):
         earlier = " ".join(text for other, text in passages if other < doc_id)
-        return max(size for size in range(len(prefix) + 1) if prefix[len(prefix) - size :] in earlier)
+        return max(len(prefix) - at for at in range(len(prefix) + 1) if prefix[at:] in earlier)
 
     expected = [longest(n, text[: end + 1]) for n, text in passages for end in range(len(text))]
     found = index.matching_statistics(symbols, starts, ends, np.repeat(doc_ids, sizes))
@@ -74,7 +76,7 @@ def test_against_all_windows(spark, window, crowd):
 
 
 def test_documents_keep_their_columns_and_their_layout(spark):
-    rows = [(1, "a b c"), (2, " x\ta  b\nc\ny \n"), (3, "a b c"), (4, None), (5, " "), (6, "z a b c")]
+    rows = enumerate(["a b c", " x\ta  b\nc\ny \n", "a b c", None, " ", "z a b c"], start=1)
     docs = documents(spark, rows)
     left = drop_repeated_passages(docs, window=3)
     assert left.columns == docs.columns
