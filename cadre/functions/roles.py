@@ -60,13 +60,14 @@ def level_order(label: ColumnOrName, career: Career = IT_ANALYSTS) -> Column:
     """A label's level in the career's role family; 0 for any other role and -1 for none.
 
     The level is the first run of exactly two digits that ends a word, after the family's code on
-    the same line. If that number is not a level, later ones are not tried.
+    the same line or at the very start of the next. If that number is not a level, later ones are
+    not tried.
     """
     code = re.escape(career.role_family)
     # Looking behind only once the code is found keeps the search to a plain scan.
     family = rf"{code}(?<!{_WORD_CHARACTER}{code})(?!{_WORD_CHARACTER})"
     two_digits = rf"(?<!\p{{Nd}})(\p{{Nd}}{{2}})(?!{_WORD_CHARACTER})"
-    found = F.regexp_extract(label, rf"(?iu){family}[^\n]*?{two_digits}", 1)
+    found = F.regexp_extract(label, rf"(?iu){family}[^\n]*?\n?{two_digits}", 1)
     level = F.find_in_set(found, F.lit(",".join(_level_numbers(career))))
     return F.when(~matches_whole(label, _NO_ROLE_LABEL), level).otherwise(NO_ROLE_LEVEL)
 

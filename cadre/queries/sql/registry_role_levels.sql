@@ -6,7 +6,7 @@ FROM (
         role_label,
         regexp_extract(
             role_label,
-            '(?:^|[^\pL\pN_])FCE[^\pL\pN_\n](?:.*?[^0-9\n])??([0-9]{2})(?:$|[^\pL\pN_])',
+            '(?:^|[^\pL\pN_])FCE(?:\n|[^\pL\pN_\n](?:.*?[^0-9])??)([0-9]{2})(?:$|[^\pL\pN_])',
             1
         ) AS digits
     FROM role_labels

@@ -138,7 +138,9 @@ def test_role_label(check):
 
 def test_level_order(check):
     levelled = {"FCE 1.13 - CHEFE": 13, " fce 2.05": 5, "FCE 1 17": 17, "FCE - SETOR 10": 10}
-    other = ["FCE 1.18 - SETOR 10", "FCE 101.4", "FCE 5", "FCE13", "CCE 1.13", "FCE\n13", "ÉFCE 13"]
+    levelled |= {"FCE\n13": 13, "FCE - SETOR\n12": 12}
+    other = ["FCE 1.18 - SETOR 10", "FCE 101.4", "FCE 5", "FCE13", "CCE 1.13", "ÉFCE 13"]
+    other += ["FCE\n 13", "FCE\n\n13", "FCE\n1.13"]
     none = [None, " ", "nan", "Sem Função"]
     check(roles.level_order, levelled | dict.fromkeys(other, 0) | dict.fromkeys(none, -1))
 
