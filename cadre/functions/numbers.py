@@ -39,3 +39,12 @@ def parse_money(text: ColumnOrName) -> Column:
 def _number_after(prefix: str, text: ColumnOrName) -> Column:
     number = F.regexp_extract(strip(text), rf"(?U)\A{prefix}({_BRAZILIAN_NUMBER})\z", 1)
     return F.translate(number, ",.", ".").try_cast("decimal(18,2)")
+
+
+def content_digest(*columns: ColumnOrName) -> Column:
+    """An aggregate that changes whenever a set of distinct rows does, whatever their order.
+
+    Hashing skips nulls, so each value is hashed with a flag that keeps it in its column.
+    """
+    flagged = (part for column in columns for part in (column, F.isnull(column)))
+    return F.hex(F.bit_xor(F.xxhash64(*flagged)))

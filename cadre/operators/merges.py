@@ -23,21 +23,27 @@ def merge_current_roster(
 ) -> DataFrame:
     """Everybody's latest row in the ``known`` months, with the ``added`` months' rosters merged in.
 
-    An older month never overwrites a newer one, so months may come in any order, and more than
-    once. People missing from the newest month stay, inactive.
+    An older month never overwrites a newer one, so months may come in any order. People missing
+    from the newest month stay, inactive. A month that comes again replaces what was taken from it;
+    for people first or last seen in it, ``roster`` must then hold their other months as well.
     """
     timeline = known | added
     arriving = roster.selectExpr(
         "*", "snapshot as first_snapshot", "snapshot as last_snapshot", "true as new"
     )
+    still_valid = {
+        name: F.when(~F.col(name).isin(added.snapshots), F.col(name))
+        for name in ("first_snapshot", "last_snapshot")
+    }
     return (
-        current.withColumn("new", F.lit(False))
+        current.withColumns({**still_valid, "new": F.lit(False)})
         .unionByName(arriving, allowMissingColumns=True)
         .groupBy("person_key")
         .agg(
             F.max(F.struct("last_snapshot", "new", *ROSTER_FIELDS)).alias("latest"),
-            F.min("first_snapshot").alias("first_snapshot"),
+            F.min(F.least("first_snapshot", "last_snapshot")).alias("first_snapshot"),
         )
+        .where("latest.last_snapshot is not null")
         .select("person_key", "first_snapshot", "latest.*")
         .select(
             "person_key",

@@ -1,7 +1,8 @@
 """Tables that accumulate months: everybody's current row, and the history of their rows.
 
-Both jobs record with each change which months it holds. Run again, they take up only the months
-that are new or have gained rows since, in the order in which those began to arrive.
+Both jobs record with each change a digest of every month that it holds. Run again, they take up
+only the months that are new or have changed in any way, in the order in which those began to
+arrive. A month that the registry no longer has, or has without the cohort, stays as it was.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
+from cadre.functions.numbers import content_digest
 from cadre.operators import merges
 from cadre.operators.links import is_base_row
 from cadre.operators.roster import build_roster
 from cadre.operators.timeline import Timeline
+from cadre.schemas import DUMP_FIELDS
 from cadre.sources.versioned import VersionedTable
 
 # Every merge rewrites the table, so a backlog is taken up to a year at a time.
@@ -30,8 +33,20 @@ def upsert_current_roster(
     months_per_merge: int = MONTHS_PER_MERGE,
 ) -> DataFrame:
     """Bring the table of everybody's latest known roster row up to date, and return it."""
+
+    def merge(current: DataFrame, known: Timeline, roster: DataFrame, added: Timeline) -> DataFrame:
+        # A correction may remove somebody's first or last month, so they need their others again.
+        corrected = [month for month in added.snapshots if month in known.snapshots]
+        others = [month for month in known.snapshots if month not in corrected]
+        at_risk = F.col("first_snapshot").isin(corrected) | F.col("last_snapshot").isin(corrected)
+        people = current.where(at_risk).selectExpr("person_key as person_id")
+        other_months = registry.where(F.col("snapshot").isin(others if corrected else []))
+        links = other_months.join(people, "person_id", "left_semi")
+        rows = roster.unionByName(build_roster(links, career))
+        return merges.merge_current_roster(current, known, rows, added)
+
     table = VersionedTable(registry.sparkSession, path, merges.CURRENT_ROSTER_SCHEMA)
-    return _catch_up(table, merges.merge_current_roster, registry, career, months_per_merge)
+    return _catch_up(table, merge, registry, career, months_per_merge)
 
 
 def update_roster_history(
@@ -48,25 +63,26 @@ def update_roster_history(
 def _catch_up(
     table: VersionedTable, merge: _Merge, registry: DataFrame, career: Career, months_per_merge: int
 ) -> DataFrame:
-    merged = table.notes.get("rows_per_month", {})
+    # Tables from before digests noted row counts, which match none: their months are merged anew.
+    merged = table.notes.get("digests") or table.notes.get("rows_per_month", {})
     pending = _pending_months(registry, career, merged)
     for first in range(0, len(pending), months_per_merge):
         months = dict(pending[first : first + months_per_merge])
         roster = build_roster(registry.where(F.col("snapshot").isin(list(months))), career)
         rows = merge(table.read(), Timeline(merged), roster, Timeline(months))
         merged = {**merged, **months}
-        table.replace(rows, notes={"rows_per_month": merged})
+        table.replace(rows, notes={"digests": merged})
     return table.read()
 
 
 def _pending_months(
-    registry: DataFrame, career: Career, merged: Mapping[str, int]
-) -> list[tuple[str, int]]:
-    """The months with a roster whose row count is not the one merged, with that count."""
+    registry: DataFrame, career: Career, merged: Mapping[str, str]
+) -> list[tuple[str, str]]:
+    """The months with a roster whose digest is not the one merged, with that digest."""
     months = (
         registry.groupBy("snapshot")
         .agg(
-            F.count("*").alias("rows"),
+            content_digest("row_ord", *DUMP_FIELDS).alias("digest"),
             F.min(F.unix_micros("loaded_at")).alias("arrival"),
             F.max(F.col("person_id").isNotNull() & is_base_row(career)).alias("has_roster"),
         )
@@ -75,7 +91,7 @@ def _pending_months(
     )
     in_arrival_order = sorted(months, key=lambda month: (month.arrival, month.snapshot))
     return [
-        (month.snapshot, month.rows)
+        (month.snapshot, month.digest)
         for month in in_arrival_order
-        if merged.get(month.snapshot) != month.rows
+        if merged.get(month.snapshot) != month.digest
     ]

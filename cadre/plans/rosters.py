@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
 from cadre.errors import EmptyCohortError, EmptyRosterError, NoInputError, require_rows
+from cadre.functions.numbers import content_digest
 from cadre.operators.links import LINKS_SCHEMA, PERSON_MONTH, base_rows, first_links, merge_links
 from cadre.operators.merges import roster_corrections, upsert
 from cadre.operators.roster import all_careers_roster, build_roster, roster_from_links
@@ -16,7 +17,7 @@ from cadre.sources import filesystem
 from cadre.sources.dumps import read_dump_folder
 from cadre.sources.published import write_metadata, write_roster_csv
 from cadre.sources.scratch import stage
-from cadre.sources.tables import read_output, write_snapshots
+from cadre.sources.tables import read_output, write_snapshots, write_table
 
 GRACE_PERIOD = timedelta(hours=168)
 
@@ -82,7 +83,9 @@ def merge_late_rows(
     """Correct what :func:`publish_early_roster` published, and return the inserts and updates.
 
     Only people with a late row are rebuilt, and only months with a change are rewritten. A second
-    run finds nothing to change. ``output/corrections`` keeps a log of what each run changed.
+    run finds nothing to change. ``output/corrections`` keeps a log of what each run changed. It
+    is written first, under a ``run`` named after its contents, so a stop neither loses nor doubles
+    an entry.
 
     Raises:
         NoInputError: No early roster has been published in ``output``.
@@ -96,8 +99,10 @@ def merge_late_rows(
     published = read_output(spark, f"{output}/roster", MONTHLY_ROSTER)
     corrections = stage(roster_corrections(published.join(late, keys, "left_semi"), rebuilt))
     affected = published.where(F.col("snapshot").isin(Timeline.of(corrections).snapshots))
-    write_snapshots(upsert(affected, corrections), f"{output}/roster")
-    corrections.write.mode("append").parquet(f"{output}/corrections")
+    (run,) = corrections.agg(content_digest(*corrections.columns)).first()
+    if run:
+        write_table(corrections, output, f"corrections/run=x{run}")
+        write_snapshots(upsert(affected, corrections), f"{output}/roster")
     return corrections
 
 

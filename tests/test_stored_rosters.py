@@ -14,7 +14,7 @@ from cadre.operators.roster import build_roster
 from cadre.operators.timeline import Timeline
 from cadre.plans import cumulative, rosters
 from cadre.schemas import MONTHLY_ROSTER
-from cadre.sources.tables import read_output
+from cadre.sources.tables import read_output, write_snapshots
 from cadre.sources.versioned import VersionedTable
 from tests.support import (
     START,
@@ -69,6 +69,25 @@ def test_late_rows_correct_the_published_roster_once(spark, folder):
     assert_same_rows(corrected, build_roster(rows).collect())
 
 
+@pytest.mark.parametrize("roster_is_written", [False, True])
+def test_a_stop_loses_or_doubles_no_correction(spark, folder, monkeypatch, roster_is_written):
+    rows = registry(spark, post("1"), post("2", loaded_at=START + timedelta(days=30)))
+    rosters.publish_early_roster(rows, folder)
+
+    def stop(*args):
+        if roster_is_written:
+            write_snapshots(*args)
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(rosters, "write_snapshots", stop)
+        rosters.merge_late_rows(rows, folder)
+    rosters.merge_late_rows(rows, folder)
+
+    assert values(spark.read.parquet(f"{folder}/corrections"), "person_key") == ["2"]
+    assert values(spark.read.parquet(f"{folder}/roster"), "person_key") == ["1", "2"]
+
+
 def test_late_rows_need_an_early_roster_to_correct(spark, folder):
     with pytest.raises(NoInputError):
         rosters.merge_late_rows(registry(spark, post("1")), folder)
@@ -104,6 +123,22 @@ def test_a_restart_takes_up_only_new_and_grown_months(spark, folder):
     assert values(current, "person_key", "has_role", "active") == expected
 
 
+@pytest.mark.parametrize(
+    "job", [cumulative.upsert_current_roster, cumulative.update_roster_history]
+)
+def test_a_corrected_month_gives_what_a_fresh_build_does(spark, tmp_path, job):
+    def months(**changes):
+        present = {"202501": "1 2", "202502": "1 2 3 4", "202503": "1 3", **changes}
+        links = [(month, key) for month, keys in present.items() for key in keys.split()]
+        return registry(spark, *(post(key[0], snapshot=month, agency=key) for month, key in links))
+
+    job(months(), f"{tmp_path}/kept")
+    corrections = [{"202503": "1-moved 3"}, {"202502": "1", "202503": "1-moved 3"}, {"202503": "1"}]
+    for number, changes in enumerate(corrections):
+        fresh = job(months(**changes), f"{tmp_path}/fresh-{number}")
+        assert_same_rows(job(months(**changes), f"{tmp_path}/kept"), fresh.collect())
+
+
 def expected_history(agencies, months):
     versions = []
     for key in {key for _, key in agencies}:
