@@ -47,13 +47,28 @@ def match_selections(cells: DataFrame, selections: DataFrame) -> DataFrame:
     """Each cell once for every saved selection that it matches, with the ``selection_id``.
 
     A cell can satisfy at most sixteen different selections, each filter being off or set to the
-    cell's own value. Listing those turns the match into an equi-join, whose cost does not grow
-    with the number of selections that a cell fails. Every selection also gets one cell without
-    people or categories, so that those matching nobody still have their headline figures.
+    cell's own value. Listing those of them whose pattern of filters is in use turns the match into
+    an equi-join, whose cost does not grow with the number of selections that a cell fails. Every
+    selection also gets one cell without people or categories, so that those matching nobody still
+    have their headline figures.
     """
     choices = [_choice(facet) for facet in FACETS]
     wanted = selections.select("selection_id", *FACETS).toDF("selection_id", *choices)
-    matched = _with_satisfied_choices(cells).join(wanted, choices).drop(*choices)
+    bits = {facet: 1 << place for place, facet in enumerate(FACETS)}
+    is_set = {facet: F.col(facet) != off for facet, off in FILTER_OFF.items()}
+    pattern = sum(F.when(is_set[facet], bit).otherwise(0) for facet, bit in bits.items())
+    in_use = selections.agg(F.collect_set(pattern)).scalar()
+    satisfied = {
+        _choice(facet): F.when(F.expr(f"pattern & {bit} > 0"), F.col(facet)).otherwise(off)
+        for (facet, bit), off in zip(bits.items(), FILTER_OFF.values())
+    }
+    matched = (
+        cells.withColumn("pattern", F.explode(in_use))
+        .where(F.col("pattern").bitwiseAND(pattern) == F.col("pattern"))
+        .withColumns(satisfied)
+        .join(wanted, choices)
+        .drop("pattern", *choices)
+    )
     return matched.unionByName(selections.select("selection_id"), allowMissingColumns=True)
 
 
