@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from typing import Any
 
@@ -29,15 +30,20 @@ class VersionedTable:
         self._empty = empty_table(spark, schema)
         self._seen = {"version": 0, "folders": {}, "notes": {}}
 
+    @property
+    def version(self) -> int:
+        """The number of changes made so far."""
+        return self._latest_commit()["version"]
+
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the job recorded with the latest change, such as the months merged so far."""
         return self._latest_commit()["notes"]
 
     @property
-    def snapshots(self) -> list[str]:
-        """The months that have rows in a table that is kept by snapshot."""
-        return sorted(self._latest_commit()["folders"])
+    def layers(self) -> Counter[str]:
+        """The number of folders that make up each month of a table that is kept by snapshot."""
+        return Counter(map(_month_of, self._latest_commit()["folders"]))
 
     @property
     def folders(self) -> list[str]:
@@ -49,7 +55,7 @@ class VersionedTable:
         paths = [
             f"{self._path}/{folder}"
             for part, folder in self._latest_commit()["folders"].items()
-            if snapshots is None or part in snapshots
+            if snapshots is None or _month_of(part) in snapshots
         ]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
@@ -59,21 +65,24 @@ class VersionedTable:
         rows.select(*self._empty.columns).write.parquet(f"{self._path}/{folder}")
         self._commit(latest["version"] + 1, {_WHOLE_TABLE: folder}, notes or {})
 
-    def replace_snapshots(self, rows: DataFrame, snapshots: Collection[str]) -> None:
-        """Make ``rows`` the contents of the given months. Other months are not even read."""
+    def replace_snapshots(
+        self, rows: DataFrame, snapshots: Collection[str], notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """Empty the given months, if any, and add ``rows`` to theirs. No stored row is read."""
         latest, folder = self._latest_commit(), self._new_folder()
         (
             rows.select(*self._empty.columns, F.col("snapshot").alias("part"))
             .write.partitionBy("part")
             .parquet(f"{self._path}/{folder}")
         )
-        kept = {part: old for part, old in latest["folders"].items() if part not in snapshots}
+        version, parts = latest["version"] + 1, latest["folders"].items()
+        kept = {part: old for part, old in parts if _month_of(part) not in snapshots}
         written = {
-            name.removeprefix("part="): f"{folder}/{name}"
+            f"{name.removeprefix('part=')}+{version}": f"{folder}/{name}"
             for name in filesystem.list_names(self._spark, f"{self._path}/{folder}")
             if name.startswith("part=")
         }
-        self._commit(latest["version"] + 1, kept | written, latest["notes"])
+        self._commit(version, kept | written, notes or latest["notes"])
 
     @staticmethod
     def _new_folder() -> str:
@@ -83,8 +92,12 @@ class VersionedTable:
         return f"{self._path}/commits/{version:012}.json"
 
     def _latest_commit(self) -> dict[str, Any]:
-        """Look on from the commit last seen, so that a long history is not listed every time."""
+        """List the commits once, and from then on look only beyond the one last seen."""
         version = self._seen["version"]
+        if not version:
+            names = filesystem.list_names(self._spark, f"{self._path}/commits")
+            numbers = (name.removesuffix(".json") for name in names if name.endswith(".json"))
+            version = max(map(int, numbers), default=0)
         while filesystem.exists(self._spark, self._commit_file(version + 1)):
             version += 1
         if version != self._seen["version"]:
@@ -99,3 +112,8 @@ class VersionedTable:
             draft=f"{self._path}/commits/{uuid.uuid4().hex}.draft",
             text=json.dumps({"version": version, "folders": folders, "notes": notes}),
         )
+
+
+def _month_of(part: str) -> str:
+    """A part of a table is named by its month, a plus sign and the version that added it."""
+    return part.partition("+")[0]

@@ -1,27 +1,26 @@
 """Monthly rosters, headcounts and role events from a stream of registry rows.
 
 A row may correct any month at any time, so nothing could ever be evicted from a state store. The
-state is therefore a table of everybody's links, divided by month, of which a batch touches only
-its own months.
+state is therefore a table of everybody's ``links``, beside which the ``roster`` itself is stored. A
+batch looks up only its own people's buckets, and writes only the rows that it changes.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.operators.links import LINKS_SCHEMA, PERSON_MONTH, first_links, merge_links
 from cadre.operators.movement import role_events
 from cadre.operators.roster import roster_from_links
-from cadre.operators.timeline import Timeline
-from cadre.operators.trends import agency_headcounts
-from cadre.schemas import ROSTER_FIELDS
-from cadre.sources.scratch import stage
-from cadre.sources.versioned import VersionedTable
+from cadre.schemas import MONTHLY_ROSTER
+from cadre.sources.scratch import stage, work_folder
+from cadre.sources.upserts import UpsertTable, bucket_of
 from cadre.streaming.job import StreamingJob
 
+_KEYS = ["person_key", "snapshot"]
 _SOURCE_ROWS = ("base_row_ord", "role_row_ord")
+_ROSTER = f"{MONTHLY_ROSTER}, base_row_ord bigint, role_row_ord bigint"
 _HEADCOUNTS = "snapshot string, agency string, total bigint, with_role bigint"
 _EVENTS = (
     "snapshot string, person_key string, event_type string, previous_snapshot string, "
@@ -35,29 +34,35 @@ class LiveRoster(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, career: Career = IT_ANALYSTS) -> None:
         super().__init__(folder)
         self._career = career
-        self._links = VersionedTable(spark, f"{self.folder}/links", LINKS_SCHEMA)
+        self._links = UpsertTable(spark, f"{self.folder}/links", LINKS_SCHEMA, "person_key")
+        self.roster = UpsertTable(spark, f"{self.folder}/roster", _ROSTER, "person_key")
 
     def apply(self, batch: DataFrame) -> None:
-        """Upsert the people in the batch. A role row that comes first waits for its base row."""
-        arriving = stage(first_links(batch, self._career).dropna("all", subset=_SOURCE_ROWS))
-        months = Timeline.of(arriving).snapshots
-        if not months:
-            return
-        stored = self._links.read(months)
-        others = stored.join(arriving, ["person_key", "snapshot"], "left_anti")
-        self._links.replace_snapshots(others.unionByName(merge_links(stored, arriving)), months)
-        self._derive(arriving.select("person_key"), months)
+        """Upsert the people in the batch. A role row that comes first waits for its base row.
+
+        The roster is stored last, so a batch that is tried again finds the same changes or none.
+        """
+        with work_folder(batch.sparkSession) as work:
+            usable = first_links(batch, self._career).dropna("all", subset=_SOURCE_ROWS)
+            arriving = stage(usable, work)
+            touched = F.collect_set("snapshot"), F.collect_set(bucket_of("person_key"))
+            months, buckets = arriving.agg(*touched).first()
+            if not months:
+                return
+            links = stage(merge_links(self._links.read(months, buckets), arriving), work)
+            stored = self.roster.read(months, buckets).join(arriving, _KEYS, "left_semi")
+            rebuilt = roster_from_links(links, [*PERSON_MONTH, *_SOURCE_ROWS])
+            changes = stage(_differences(stored, rebuilt), work)
+            self._links.upsert(links)
+            if not changes.isEmpty():
+                self._derive(changes, months, buckets)
+                self.roster.upsert(changes.select(*_KEYS, "new.*"))
 
     def result(self) -> DataFrame:
-        return self.roster()
-
-    def roster(self, months: Collection[str] | None = None) -> DataFrame:
-        """The rosters as they stand, of some months or of all."""
-        people = roster_from_links(self._links.read(months), [*PERSON_MONTH, *_SOURCE_ROWS])
-        return people.select(*PERSON_MONTH, *ROSTER_FIELDS, *_SOURCE_ROWS)
+        return self.roster.read()
 
-    def _derive(self, people: DataFrame, months: list[str]) -> None:
-        """Update whatever depends on the rows of these people in these months."""
+    def _derive(self, changes: DataFrame, months: list[str], buckets: list[int]) -> None:
+        """Update what depends on the roster rows that are about to go from ``old`` to ``new``."""
 
 
 class LiveHeadcounts(LiveRoster):
@@ -65,14 +70,26 @@ class LiveHeadcounts(LiveRoster):
 
     def __init__(self, spark: SparkSession, folder: str, career: Career = IT_ANALYSTS) -> None:
         super().__init__(spark, folder, career)
-        self._counts = VersionedTable(spark, f"{self.folder}/headcounts", _HEADCOUNTS)
+        self._counts = UpsertTable(spark, f"{self.folder}/headcounts", _HEADCOUNTS, "agency")
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    def _derive(self, people: DataFrame, months: list[str]) -> None:
-        # Counting the touched months afresh, unlike adding differences, is safe to repeat.
-        self._counts.replace_snapshots(agency_headcounts(self.roster(months)), months)
+    def _derive(self, changes: DataFrame, months: list[str], buckets: list[int]) -> None:
+        # Differences must be added only once, so the counts note to which roster they were.
+        applied = {"changes_to_version": self.roster.version}
+        if self._counts.notes == applied:
+            return
+        moves = changes.selectExpr("snapshot", "stack(2, old, -1L, new, 1L) as (person, total)")
+        with_role = F.when(F.col("person.has_role") == labels.YES, F.col("total")).otherwise(0)
+        steps = moves.select("snapshot", "person.agency", "total", with_role.alias("role")).dropna()
+        stored = self._counts.read(months).join(steps, ["snapshot", "agency"], "left_semi")
+        counts = (
+            stored.union(steps)
+            .groupBy("snapshot", "agency")
+            .agg(F.sum("total").alias("total"), F.sum("with_role").alias("with_role"))
+        )
+        self._counts.upsert(counts.withColumn("gone", F.col("total") == 0), applied)
 
 
 class LiveRoleFeed(LiveRoster):
@@ -80,16 +97,29 @@ class LiveRoleFeed(LiveRoster):
 
     def __init__(self, spark: SparkSession, folder: str, career: Career = IT_ANALYSTS) -> None:
         super().__init__(spark, folder, career)
-        self._feed = VersionedTable(spark, f"{self.folder}/events", _EVENTS)
+        self._feed = UpsertTable(spark, f"{self.folder}/events", _EVENTS, "person_key")
 
     def result(self) -> DataFrame:
         return self._feed.read()
 
-    def _derive(self, people: DataFrame, months: list[str]) -> None:
+    def _derive(self, changes: DataFrame, months: list[str], buckets: list[int]) -> None:
         # A row can change its own event and the person's next one, however many months later.
-        affected = [month for month in self._links.snapshots if month >= months[0]]
-        events = role_events(self.roster().join(people, "person_key", "left_semi"))
-        others = self._feed.read(affected).join(people, "person_key", "left_anti")
-        self._feed.replace_snapshots(
-            others.unionByName(events.where(F.col("snapshot") >= months[0])), affected
-        )
+        in_other_role = changes.where("not old.role_label <=> new.role_label")
+        roles = in_other_role.select(*_KEYS, "new.role_label")
+
+        def of_these_people(table: UpsertTable) -> DataFrame:
+            return table.read(buckets=buckets).join(roles, "person_key", "left_semi")
+
+        unchanged = of_these_people(self.roster).join(roles, _KEYS, "left_anti")
+        events = role_events(roles.unionByName(unchanged.select(*roles.columns)))
+        corrections = _differences(of_these_people(self._feed), events)
+        self._feed.upsert(corrections.select(*_KEYS, "new.*", F.isnull("new").alias("gone")))
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The people's months in which two tables differ, with their other fields as two structs."""
+    fields = F.struct(*old.drop(*_KEYS).columns)
+    both = old.select(*_KEYS, fields.alias("old")).join(
+        new.select(*_KEYS, fields.alias("new")), _KEYS, "full"
+    )
+    return both.where("not old <=> new")

@@ -1,6 +1,8 @@
 """Streams end at the batch result, whatever the order, batch sizes, failures and restarts."""
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from cadre.queries import reports, sql
 from cadre.schemas import TABLES
+from cadre.sources import upserts
 from cadre.sources.tables import stream_input
 from cadre.streaming import refresh
 from cadre.streaming.counters import LiveFlowBalance, LoadMonitor
@@ -104,6 +107,40 @@ def test_an_agency_that_a_later_row_empties_has_no_row(spark, folder):
     assert values(job.result()) == [("202501", "ORGAO B", 1, 1)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "derived"), [(LiveHeadcounts, {"headcounts": 2}), (LiveRoleFeed, {"events": 1})]
+)
+def test_a_batch_of_one_row_writes_only_what_it_changes(spark, folder, kind, derived):
+    job = kind(spark, folder)
+    months = ("202501", "202502")
+    posts = (post(f"{n}", snapshot=month, agency=f"{n}") for n in range(50) for month in months)
+    job.apply(registry(spark, *posts))
+    before, written = set(Path(folder).rglob("*.parquet")), Counter()
+
+    job.apply(registry(spark, role("7", row_ord=999)))
+
+    for path in set(Path(folder).rglob("*.parquet")) - before:
+        written[path.relative_to(folder).parts[0]] += pq.read_metadata(path).num_rows
+    assert written == {"links": 1, "roster": 1, **derived}
+    assert values(job.roster.read().where("has_role = 'Sim'"), "agency") == ["ORGAO B"]
+
+
+def test_a_stop_between_counts_and_roster_counts_nobody_twice(spark, folder, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_LAYERS", 2)
+    job = LiveHeadcounts(spark, folder)
+    job.apply(registry(spark, post("1")))
+    batch = registry(spark, role("1", row_ord=2), post("2", row_ord=3, agency="ORGAO B"))
+    job._derive = fail_after(job._derive)
+    with pytest.raises(RuntimeError, match="power cut"):
+        job.apply(batch)
+
+    restarted = LiveHeadcounts(spark, folder)
+    restarted.apply(batch)
+
+    assert values(restarted.result()) == [("202501", "ORGAO B", 2, 1)]
+    assert len({Path(path).parent for path in restarted.result().inputFiles()}) == 1
+
+
 def test_a_late_row_withdraws_the_event_that_it_disproves(spark, folder):
     job = LiveRoleFeed(spark, folder)
     march = [post("1", snapshot="202503"), role("1", snapshot="202503")]
