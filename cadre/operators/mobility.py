@@ -1,90 +1,69 @@
 """Which agencies the career's staff flows towards."""
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadre.sources.scratch import checkpoint
+from cadre.sources.scratch import stage, work_folder
+
+_STEPS_BETWEEN_CHECKS = 8
 
 
 def agency_mobility_rank(
-    transfers: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-6,
-    edges_per_block: int = 1_000_000,
+    transfers: DataFrame, damping: float = 0.85, tolerance: float = 1e-5
 ) -> DataFrame:
     """Weighted PageRank of the agencies in the graph of transfers, with their moves in and out.
 
     An agency passes its score on in proportion to its outgoing moves, or to all agencies alike if
-    it has none. The scores are proportional to the solution of ``mass = 1 + damping * received``,
-    which is found by block Jacobi iteration. Agencies are hashed into blocks of bounded size. A
-    task settles the flow inside its block, a join carries the flow between blocks, and the two
-    alternate until no agency's inflow changes by more than ``tolerance``, which then bounds the
-    relative error of every mass. A graph that makes just one block is done after one pass.
+    it has none. The scores are proportional to any masses for which ``mass - damping * received``
+    is the same supply everywhere. Each step is a join with the edges and a sum per agency. Steps
+    end once that difference varies by less than ``tolerance`` of itself, which then bounds the
+    relative error of every score.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1.")
-    edges = checkpoint(transfers.select("from_agency", "to_agency", "moves"))
     ends = "stack(2, to_agency, moves, 0L, from_agency, 0L, moves) as (agency, moves_in, moves_out)"
-    agencies = checkpoint(
-        edges.selectExpr(ends)
-        .groupBy("agency")
-        .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
-    )
-    shares = edges.join(agencies.withColumnRenamed("agency", "from_agency"), "from_agency").select(
-        F.col("from_agency").alias("source"),
-        F.col("to_agency").alias("agency"),
-        (damping * F.col("moves") / F.col("moves_out")).alias("amount"),
-    )
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
-    masses = _solve(agencies.select("agency"), shares, blocks, tolerance)
-    score = (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score")
-    return masses.join(agencies, "agency").select("agency", score, "moves_in", "moves_out")
-
-
-def _solve(agencies: DataFrame, shares: DataFrame, blocks: int, tolerance: float) -> DataFrame:
-    """Each agency's ``mass``, given the ``amount`` of a source's mass that reaches it."""
-
-    def block_of(agency: str) -> Column:
-        return F.pmod(F.xxhash64(agency), F.lit(blocks))
-
-    def settle(block: pd.DataFrame) -> pd.DataFrame:
-        supply, edges = block[block["source"].isna()], block[block["source"].notna()]
-        names = pd.Index(supply["agency"])
-        sources, targets = names.get_indexer(edges["source"]), names.get_indexer(edges["agency"])
-        weights, flow = edges["amount"].to_numpy(), supply["amount"].to_numpy()
-        mass = np.zeros(len(names))
-        while flow.max() > tolerance / 1000:
-            mass += flow
-            flow = np.bincount(targets, flow[sources] * weights, minlength=len(names))
-        return pd.DataFrame({"agency": names, "mass": mass})
+    with work_folder(transfers.sparkSession) as work:
+        edges = stage(transfers.select("from_agency", "to_agency", "moves"), work)
+        agencies = (
+            edges.selectExpr(ends)
+            .groupBy("agency")
+            .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
+        )
+        shares = edges.join(agencies, F.col("agency") == F.col("from_agency")).select(
+            F.col("from_agency").alias("source"),
+            F.col("to_agency").alias("agency"),
+            (damping * F.col("moves") / F.col("moves_out")).alias("share"),
+        )
+        # An edge without a share from each agency to itself carries its last mass through a step.
+        loops = agencies.select("agency", "agency", F.lit(None))
+        masses = _settle(stage(shares.union(loops), work), tolerance, work)
+        score = (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score")
+        scored = masses.join(agencies, "agency").select("agency", score, "moves_in", "moves_out")
+        return stage(scored)
 
-    def settle_blocks(supplies: DataFrame, inside: DataFrame) -> DataFrame:
-        rows = supplies.select("agency", "amount").unionByName(inside, allowMissingColumns=True)
-        by_block = rows.withColumn("block", block_of("agency")).groupBy("block")
-        return checkpoint(by_block.applyInPandas(settle, "agency string, mass double"))
 
-    own = agencies.withColumn("amount", F.lit(1.0))
-    if blocks == 1:
-        return settle_blocks(own, shares)
+def _settle(shares: DataFrame, tolerance: float, work: str) -> DataFrame:
+    """Each agency's ``mass``, given the ``share`` of a source's mass that reaches it.
 
-    same_block = block_of("source") == block_of("agency")
-    inside, crossing = checkpoint(shares.where(same_block)), checkpoint(shares.where(~same_block))
-    supplies = own
+    After every check the supply is set to the mean that the masses imply. Only their proportions
+    then have to settle, which takes far fewer steps than letting their total build up.
+    """
+    is_loop, implied = F.col("share").isNull(), F.col("previous") - F.col("received")
+    masses, supply = shares.where(is_loop).withColumn("mass", F.lit(1.0)), 1.0
     while True:
-        masses = settle_blocks(supplies, inside)
-        carried = crossing.join(masses.withColumnRenamed("agency", "source"), "source").selectExpr(
-            "agency", "amount * mass as amount"
-        )
-        previous = supplies.selectExpr("agency", "amount as previous")
-        supplies = checkpoint(
-            own.unionByName(carried)
-            .unionByName(previous, allowMissingColumns=True)
-            .groupBy("agency")
-            .agg(F.sum("amount").alias("amount"), F.sum("previous").alias("previous"))
-        )
-        if supplies.where(F.abs(F.col("amount") - F.col("previous")) > tolerance).isEmpty():
+        for _ in range(_STEPS_BETWEEN_CHECKS):
+            # A shuffled join lets all steps share one partitioning of the edges.
+            sent = masses.selectExpr("agency as source", "mass").hint("shuffle_hash")
+            masses = (
+                shares.join(sent, "source")
+                .groupBy("agency")
+                .agg(
+                    F.coalesce(F.sum(F.col("share") * F.col("mass")), F.lit(0.0)).alias("received"),
+                    F.sum(F.when(is_loop, F.col("mass"))).alias("previous"),
+                )
+                .withColumn("mass", supply + F.col("received"))
+            )
+        masses = stage(masses, work)
+        lowest, supply, highest = masses.agg(F.min(implied), F.avg(implied), F.max(implied)).first()
+        if supply is None or highest - lowest <= tolerance * lowest:
             return masses
