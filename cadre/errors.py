@@ -15,6 +15,10 @@ class MissingColumnsError(CadreError):
     """A file lacks a header that the job cannot do without."""
 
 
+class BrokenRecordError(CadreError):
+    """A record spans lines in a file that is being read line by line."""
+
+
 class EmptyCohortError(CadreError):
     """Nobody in the registry holds the career's title."""
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadre.errors import MissingColumnsError, NoInputError
+from cadre.errors import BrokenRecordError, MissingColumnsError, NoInputError
 from cadre.functions.dates import snapshot_of
 from cadre.functions.text import WHITE_SPACE, null_if_in
 from cadre.schemas import (
@@ -28,6 +28,9 @@ _PERMANENT_POST = "2"
 _IDS_PER_TASK = 2**33
 # Room to spare for tasks that are given many splits; files may still have two petabytes.
 _LINES_PER_BYTE = 2**12
+# Any number of complete fields, and then one whose opening quote is never closed.
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^;]*+;)*+{_OPEN_QUOTE}\z'
 
 
 def with_person_key(records: DataFrame, has_id: Column, has_link_type: Column) -> DataFrame:
@@ -97,18 +100,33 @@ def read_dump_folder(spark: SparkSession, folder: str, multiline: bool = False)
 
     Each file is bound by its own header. ``multiline`` allows line breaks inside quotes, at the
     price of reading each file in a single task.
+
+    Raises:
+        NoInputError: The folder holds no dump.
+        BrokenRecordError: There is a line break inside quotes, and ``multiline`` is off.
     """
-    paths_by_header = defaultdict(list)
-    for path in find_dumps(spark, folder):
+    dumps, paths_by_header = find_dumps(spark, folder), defaultdict(list)
+    for path in dumps:
         paths_by_header[_read_header(spark, path)].append(path)
     if not paths_by_header:
         raise NoInputError(f"No file named *{DUMP_SUFFIX} in {folder}.")
+    if not multiline:
+        _require_one_line_per_record(spark, dumps)
     layouts = (
         _read_dumps(spark, paths, header, multiline) for header, paths in paths_by_header.items()
     )
     return reduce(DataFrame.unionByName, layouts)
 
 
+def _require_one_line_per_record(spark: SparkSession, paths: list[str]) -> None:
+    """Spark's reader would take the halves of a broken record for two records, and say nothing."""
+    lines, line = spark.read.text([filesystem.escape_glob(path) for path in paths]), F.col("value")
+    broken = lines.where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES))
+    (name,) = broken.agg(F.min(F.url_decode("_metadata.file_name"))).first()
+    if name:
+        raise BrokenRecordError(f"{name} has line breaks inside quotes; read it with --multiline.")
+
+
 def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     with filesystem.open_lines(spark, path, DUMP_DIALECT.encoding) as lines:
         written = next(filter(None, csv.reader(lines, delimiter=DUMP_DIALECT.delimiter)), [])
