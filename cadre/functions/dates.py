@@ -78,3 +78,8 @@ def snapshot_label(snapshot: ColumnOrName) -> Column:
 def snapshot_end(snapshot: ColumnOrName) -> Column:
     """The last day of a YYYYMM month; null if there is no such month."""
     return F.last_day(F.regexp_replace(snapshot, "^([0-9]{4})", "$1-").try_cast("date"))
+
+
+def month_number(day: ColumnOrName) -> Column:
+    """A date's month on a scale that runs through the years, so that differences count months."""
+    return 12 * F.year(day) + F.month(day)

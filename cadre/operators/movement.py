@@ -144,47 +144,28 @@ def progression_waits(
     """How long each current member below the top rung has been seen at their present grade.
 
     The wait runs in calendar months from ``since``, the first roster of their present stay at that
-    grade; an absence does not interrupt it. It is a lower bound for those who were at the grade
-    when first seen. ``is_due`` tells that it has reached the interval between progressions, which
-    is shorter for role holders.
+    grade. Neither an absence nor a month with a grade off the ladder interrupts it. It
+    ``is_lower_bound`` for those never seen on another rung. ``is_due`` tells whether it has reached
+    the interval between progressions, which is shorter for role holders; null if that is unknown.
     """
     person = _person_by_month()
     entered_grade = ~F.lag("grade").over(person).eqNullSafe(F.col("grade"))
     waited = F.months_between(snapshot_end("snapshot"), snapshot_end("since")).cast("int")
     has_role = F.col("has_role") == labels.YES
-    interval = F.when(has_role, months_with_role).otherwise(months_without_role)
+    reached = waited >= F.when(has_role, months_with_role).otherwise(months_without_role)
     return (
-        roster.withColumn("since", F.when(entered_grade, F.col("snapshot")))
-        .withColumn("since", F.max("since").over(person))
-        .where(timeline.is_last() & F.col("grade").isin(career.ladder[:-1]))
-        .select("person_key", "grade", "has_role", "since", waited.alias("months_waited"))
-        .withColumn("is_due", F.col("months_waited") >= interval)
-    )
-
-
-def explain_exits(roster: DataFrame, timeline: Timeline, identities: DataFrame) -> DataFrame:
-    """Per month, why ids dropped off the roster, which tells real attrition from registry noise.
-
-    An exit is ``reissued`` if the same person is on that month's roster under another id,
-    ``returned`` if they are back in a later month under any id, and else ``departed``.
-    ``identities`` is as :func:`~cadre.operators.identity.resolve_person_identities` gives it.
-    """
-    position = F.col("position")
-    ids = identities.selectExpr("person_id as person_key", "identity_id")
-    next_seen = F.lead(position).over(Window.partitionBy("identity_id").orderBy(position))
-    gap = F.col("gap")
-    reasons = {"reissued": gap == 1, "returned": gap > 1, "departed": gap.isNull()}
-    return (
-        with_neighbours(roster, timeline)
-        .join(ids, "person_key")
-        .groupBy("identity_id", position)
-        .agg(F.count_if(~F.col("stays")).alias("exits"))
-        .withColumn("gap", next_seen - position)
-        .where(position < len(timeline))
-        .groupBy(timeline.at(position + 1).alias("snapshot"))
-        .agg(
-            F.sum("exits").alias("exits"),
-            *(sum_where(test, "exits").alias(name) for name, test in reasons.items()),
+        roster.where(F.col("grade").isin(career.ladder))
+        .withColumn("since", F.when(entered_grade, F.col("snapshot")))
+        .withColumns({"since": F.max("since").over(person), "stays": F.count("since").over(person)})
+        .where(timeline.is_last() & (F.col("grade") != career.ladder[-1]))
+        .select(
+            "person_key",
+            "grade",
+            "has_role",
+            "since",
+            waited.alias("months_waited"),
+            (F.col("stays") == 1).alias("is_lower_bound"),
+            F.when(reached | (F.col("stays") > 1), reached).alias("is_due"),
         )
     )
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadre.operators import mobility, movement, trends
+from cadre.operators import exits, mobility, movement, trends
 from cadre.operators.enrich import enrich_roster
 from cadre.operators.identity import resolve_person_identities
 from cadre.operators.links import first_links
 from cadre.operators.roster import all_careers_roster, build_roster, roster_with_timeline
+from cadre.operators.timeline import Timeline
 from cadre.sources.tables import load
 
 
@@ -62,16 +63,32 @@ def grade_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def progression_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long current members have been at their grade, and who is due to progress."""
-    return movement.progression_waits(*roster_with_timeline(load(spark, data_dir, "registry")))
+    archive = load(spark, data_dir, "registry_archive")
+    return movement.progression_waits(*roster_with_timeline(archive))
 
 
 def explain_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's exits split into reissued ids, temporary absences and real departures."""
-    registry = load(spark, data_dir, "registry")
-    roster, timeline = roster_with_timeline(registry)
-    return movement.explain_exits(roster, timeline, resolve_person_identities(registry))
+    """Each month's exits split into reissued ids, absences, open cases and real departures."""
+    return exits.explain_exits(*_archive_with_exits(spark, data_dir))
+
+
+def reconcile_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices of departure checked against the archive, person by person."""
+    notices = exits.usable_notices(load(spark, data_dir, "departure_notices"))
+    return exits.reconcile_departures(*_archive_with_exits(spark, data_dir), notices)
+
+
+def career_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate of leaving in each year of service, and the share expected to stay through it."""
+    return exits.career_survival(*_archive_with_exits(spark, data_dir))
 
 
 def retention_by_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each monthly intake is left in later months."""
     return movement.retention_by_intake(*roster_with_timeline(load(spark, data_dir, "registry")))
+
+
+def _archive_with_exits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timeline]:
+    archive = load(spark, data_dir, "registry_archive")
+    roster, timeline = roster_with_timeline(archive)
+    return exits.with_exits(roster, timeline, resolve_person_identities(archive)), timeline

@@ -1,12 +1,15 @@
 """Plain DuckDB statements of what queries return, which the tests compare them with.
 
 They are written for clarity on small tables and share no code with the Spark jobs. A file that
-builds on others names them in a first line such as ``-- with: build_roster, enrich_roster``.
+builds on others names them in a first line such as ``-- with: build_roster, enrich_roster``. A
+second line such as ``-- where registry is: SELECT ...`` gives those other rows for an input table.
 """
 
+import re
 from importlib.resources import files
 
 _USES = "-- with:"
+_REBINDS = re.compile(r"^-- where (\w+) is: (.+)$", re.MULTILINE)
 
 
 def has_statement(name: str) -> bool:
@@ -16,8 +19,12 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained statement over the input tables, registered under their own names."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_steps(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return _joined(_with_steps(name), f"SELECT * FROM {name}")
+
+
+def _joined(steps: dict[str, str], query: str) -> str:
+    named = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    return f"WITH {named}\n{query}"
 
 
 def _with_steps(name: str) -> dict[str, str]:
@@ -27,4 +34,6 @@ def _with_steps(name: str) -> dict[str, str]:
     if text.startswith(_USES):
         for used in text.splitlines()[0].removeprefix(_USES).split(","):
             steps |= _with_steps(used.strip())
+    if rebound := dict(_REBINDS.findall(text)):
+        return {name: _joined(rebound | steps, text)}
     return steps | {name: text}

@@ -1,27 +1,11 @@
--- with: numbered_roster, resolve_person_identities
-WITH seen AS (
-    SELECT month_no, person_key, identity_id
-    FROM numbered_roster
-    JOIN resolve_person_identities ON person_id = person_key
-),
-exits AS (
-    SELECT
-        month_no + 1 AS month_no,
-        person_key,
-        (
-            SELECT min(month_no) FROM seen
-            WHERE identity_id = last_seen.identity_id AND month_no > last_seen.month_no
-        ) AS back_in
-    FROM seen AS last_seen
-    WHERE (person_key, month_no + 1) NOT IN (SELECT (person_key, month_no) FROM seen)
-)
+-- with: archive_exits
 SELECT
-    snapshot,
-    count(person_key) AS exits,
-    count(*) FILTER (back_in = month_no) AS reissued,
-    count(*) FILTER (back_in > month_no) AS returned,
-    count(person_key) FILTER (back_in IS NULL) AS departed
-FROM roster_months
-LEFT JOIN exits USING (month_no)
-WHERE month_no > 1
-GROUP BY snapshot
+    next_snapshot AS snapshot,
+    count(kind) AS exits,
+    count(*) FILTER (kind = 'reissued') AS reissued,
+    count(*) FILTER (kind = 'returned') AS returned,
+    count(*) FILTER (kind = 'pending') AS pending,
+    count(*) FILTER (kind = 'departed') AS departed
+FROM archive_exits
+WHERE next_snapshot IS NOT NULL
+GROUP BY next_snapshot

@@ -91,8 +91,14 @@ ENRICHED_ROSTER = (
     "role_summary string, role_type string, level_label string, level_order int"
 )
 
+REGISTRY = f"row_ord bigint, snapshot string, {text_schema(DUMP_FIELDS)}, loaded_at timestamp"
+
 TABLES = {
-    "registry": f"row_ord bigint, snapshot string, {text_schema(DUMP_FIELDS)}, loaded_at timestamp",
+    "registry": REGISTRY,
+    "registry_archive": REGISTRY,
+    "departure_notices": (
+        "notice_id bigint, person_id string, title string, agency string, left_on string"
+    ),
     "inbox_files": (
         "file_id bigint, inbox_id bigint, file_name string, arrived_at timestamp, payload binary"
     ),

@@ -45,6 +45,11 @@ _REGISTRY_VALUES = {
     "role_entry": _DATES,
     "link_type": ["1", "1", "1", "2", "2", " 1\t", "01", "3", "", None],
 }
+_NOTICE_VALUES = {
+    "person_id": _REGISTRY_VALUES["person_id"],
+    "title": _REGISTRY_VALUES["title"],
+    "left_on": [*["31/01/2025", "1/4/2025", "15/01/2026"] * 4, *_DATES],
+}
 _ROSTER_VALUES = {
     "person_name": ["ANA", " Łucja ", 'A "B", C', "a\r\nb", "FUNDAÇÃO X", " fundação", *_FILLERS],
     "agency": [*_AGENCIES, "FUNDAC\N{COMBINING CEDILLA}ÃO", "FUNDAÇÃO", *_FILLERS],
@@ -104,6 +109,8 @@ def write(source, target):
         "selections": _SELECTIONS,
         "inbox_files": _uploads(links),
         "dashboard_files": _site_files(),
+        "registry_archive": [link for link in links if link["snapshot"] != "202513"],
+        "departure_notices": _random_rows(draw, _NOTICE_VALUES, 200),
     }
     for name, rows in added.items():
         extra = arrow_table(rows, TABLES[name])
@@ -188,6 +195,8 @@ def _site_files():
             b'[{"data_referencia": "Maio"}]',
             b'{"data_referencia": "Maio"} and more',
             b'{"data_referencia": "Maio"}, {}',
+            b'{"data_referencia":"x"}] junk',
+            b'{"data_referencia":"x"},{"data_referencia":"y"}] junk',
             b"{'data_referencia': 'Maio'}",
             b'{"data_referencia": "Mar\xe7o"}',
             b"",
