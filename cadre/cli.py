@@ -14,9 +14,11 @@ from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.errors import CadreError
 from cadre.models import staff
+from cadre.operators import exits
 from cadre.operators.enrich import enrich_roster
 from cadre.operators.facets import FILTER_OFF, Selection
 from cadre.operators.flows import FIRST_YEAR
+from cadre.operators.identity import resolve_person_identities
 from cadre.operators.pay import role_cost_by_agency, typed_pay_table
 from cadre.operators.roster import roster_with_timeline
 from cadre.operators.views import search_roster
@@ -43,7 +45,14 @@ _OPTIONS = {
     "registry": {"required": True, "help": "Parquet table of registry rows"},
     "uploads": {"required": True, "help": "Parquet table of uploads, or a folder of inboxes"},
     "dumps": {"required": True, "help": "folder of loose monthly CSV dumps"},
-    "roster": {"required": True, "help": "one month's roster"},
+    "roster": {"required": True, "help": "the roster of one month, or a table of many"},
+    "snapshot": {"metavar": "YYYYMM", "help": "the roster's month to use (default: the latest)"},
+    "notices": {"required": True, "help": "Parquet table of departure notices"},
+    "window-months": {
+        "type": int,
+        "default": exits.WINDOW_MONTHS,
+        "help": "how long an absence may last before it counts as a departure",
+    },
     "roster-table": {"required": True, "help": "Parquet table of monthly rosters"},
     "departures": {"required": True, "help": "departures reports"},
     "pay-rates": {"required": True, "help": "the role pay table"},
@@ -56,7 +65,7 @@ _OPTIONS = {
     "title": {"default": IT_ANALYSTS.title, "help": "text in the career's job title"},
     "since": {"type": int, "default": FIRST_YEAR, "help": "first year of the balance"},
     "as-of": {"type": date.fromisoformat, "required": True, "help": "day to count service up to"},
-    "label": {"default": labels.UPDATE_PENDING, "help": "the month label that names the export"},
+    "label": {"help": "the month's label (default: that of the roster's snapshot)"},
     "metadata": {"help": "a metadata file to take the label from instead"},
     "pattern": {"default": "", "help": "a regular expression, matched in any case"},
     "keep": {"choices": _REGISTRY_STREAMS, "required": True, "help": "the result to keep current"},
@@ -75,12 +84,14 @@ _OPTIONS = {
     "entry-year": {"default": labels.ALL, "help": "keep this entry year only"},
 }
 _FILTERS = ("agency", "has-role", "grade-class", "entry-year")
+_LABELS = ("label", "metadata")
 _COMMANDS: dict[str, tuple[_Job, Sequence[str]]] = {}
 
 
 def _command(name: str, *options: str) -> Callable[[_Job], _Job]:
     def register(job: _Job) -> _Job:
-        _COMMANDS[name] = job, (*options, "output")
+        month = ["snapshot"] if "roster" in options else []
+        _COMMANDS[name] = job, (*options, *month, "output")
         return job
 
     return register
@@ -154,21 +165,22 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     cumulative.update_roster_history(_registry(spark, args), args.output, Career(args.title))
 
 
-@_command("dashboard", "roster", "departures", "selections", "plain-files", "since")
+@_command("dashboard", "roster", "departures", "selections", "plain-files", "since", *_LABELS)
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Publish the dashboard's panels, filter choices and balance."""
+    """Publish one month's panels, filter choices and balance, under its label."""
     if args.plain_files:
         departures = published.read_departures_csv(spark, args.departures)
     else:
         departures = tables.read_input(spark, args.departures, "departures")
-    roster, selections = _published_roster(spark, args), _selections(spark, args)
-    dashboards.publish_dashboard(roster, departures, selections, args.output, since=args.since)
+    month, selections = _roster_month(spark, args), _selections(spark, args)
+    options = {"since": args.since, "label": _label(month, args)}
+    dashboards.publish_dashboard(month.people, departures, selections, args.output, **options)
 
 
 @_command("legacy-dashboard", "roster", "selections", "plain-files", "as-of")
 def _legacy_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the panels that only the earlier dashboard has."""
-    roster, selections = _published_roster(spark, args), _selections(spark, args)
+    roster, selections = _roster_month(spark, args).people, _selections(spark, args)
     dashboards.publish_legacy_dashboard(roster, selections, args.output, args.as_of)
 
 
@@ -178,19 +190,17 @@ def _monthly_dashboards(spark: SparkSession, args: Namespace) -> None:
     dashboards.publish_monthly_dashboards(_registry(spark, args), args.output, Career(args.title))
 
 
-@_command("export", "roster", "plain-files", "label", "metadata", *_FILTERS)
+@_command("export", "roster", "plain-files", *_LABELS, *_FILTERS)
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the filtered roster as CSV, with its derived columns."""
-    label = args.label
-    if args.metadata:
-        label = published.read_metadata(spark, args.metadata).first().snapshot_label
-    dashboards.export_roster(_published_roster(spark, args), args.output, label, _selection(args))
+    month = _roster_month(spark, args)
+    dashboards.export_roster(month.people, args.output, _label(month, args), _selection(args))
 
 
 @_command("search", "roster", "plain-files", "pattern", *_FILTERS)
 def _search(spark: SparkSession, args: Namespace) -> None:
     """List the filtered people in any of whose columns a pattern is found."""
-    roster = enrich_roster(_published_roster(spark, args))
+    roster = enrich_roster(_roster_month(spark, args).people)
     tables.write_table(search_roster(roster, args.pattern, _selection(args)), args.output, "found")
 
 
@@ -201,7 +211,7 @@ def _role_costs(spark: SparkSession, args: Namespace) -> None:
         rates = published.read_pay_rates_tsv(spark, args.pay_rates)
     else:
         rates = tables.read_input(spark, args.pay_rates, "pay_rates")
-    costs = role_cost_by_agency(_published_roster(spark, args), typed_pay_table(rates))
+    costs = role_cost_by_agency(_roster_month(spark, args).people, typed_pay_table(rates))
     tables.write_table(costs, args.output, "role_costs")
 
 
@@ -212,7 +222,28 @@ def _check_sites(spark: SparkSession, args: Namespace) -> None:
         files = folders.read_site_folders(spark, args.sites)
     else:
         files = tables.read_input(spark, args.sites, "dashboard_files")
-    tables.write_table(site_readiness(files), args.output, "readiness")
+    readiness = site_readiness(files)
+    if args.plain_files:
+        readiness = readiness.join(files.select("site_id", "folder").distinct(), "site_id")
+    tables.write_table(readiness, args.output, "readiness")
+
+
+@_command("attrition", "registry", "notices", "title", "window-months")
+def _attrition(spark: SparkSession, args: Namespace) -> None:
+    """Sort exits from the roster by kind, check them against notices, and build a life table."""
+    registry, career = _registry(spark, args), Career(args.title)
+    reported = tables.read_input(spark, args.notices, "departure_notices")
+    notices = exits.usable_notices(reported, career)
+    identities = resolve_person_identities(registry)
+    roster, timeline = roster_with_timeline(registry, career)
+    people = exits.with_exits(roster, timeline, identities, args.window_months)
+    results = {
+        "exits": exits.explain_exits(people, timeline),
+        "reconciliation": exits.reconcile_departures(people, timeline, notices),
+        "life_table": exits.career_survival(people, timeline),
+    }
+    for name, rows in results.items():
+        tables.write_table(rows, args.output, name)
 
 
 @_command("role-model", "registry", "title")
@@ -249,7 +280,7 @@ def _follow_registry(spark: SparkSession, args: Namespace) -> None:
 @_command("follow-departures", "roster", "departures", "since", "every", "source-option")
 def _follow_departures(spark: SparkSession, args: Namespace) -> None:
     """Keep the yearly balance current as departures are reported."""
-    roster = enrich_roster(tables.read_input(spark, args.roster, "published_roster"))
+    roster = enrich_roster(_roster_month(spark, args).people)
     lines = tables.stream_input(spark, args.departures, "departures", **dict(args.source_option))
     _follow(LiveFlowBalance(roster, args.output, args.since), lines, args)
 
@@ -270,10 +301,19 @@ def _uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     return tables.read_input(spark, args.uploads, "inbox_files")
 
 
-def _published_roster(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.plain_files:
-        return published.read_roster_csv(spark, args.roster)
-    return tables.read_input(spark, args.roster, "published_roster")
+def _roster_month(spark: SparkSession, args: Namespace) -> dashboards.RosterMonth:
+    if getattr(args, "plain_files", False):
+        in_path = F.regexp_substr(F.input_file_name(), F.lit("(?<=/snapshot=)[0-9]{6}(?=/)"))
+        roster = published.read_roster_csv(spark, args.roster).withColumn("snapshot", in_path)
+    else:
+        roster = tables.read_input(spark, args.roster, "published_roster", "snapshot string")
+    return dashboards.one_month(roster, args.snapshot)
+
+
+def _label(month: dashboards.RosterMonth, args: Namespace) -> str:
+    if args.metadata:
+        return published.read_metadata(month.people.sparkSession, args.metadata).first()[0]
+    return args.label or month.label
 
 
 def _selection(args: Namespace) -> Selection:

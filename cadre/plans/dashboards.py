@@ -1,12 +1,15 @@
 """Computing and publishing dashboards."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.errors import EmptyRosterError, require_rows
+from cadre.functions.dates import snapshot_label
 from cadre.operators import flows, panels
 from cadre.operators.enrich import enrich_roster, with_legacy_entry_year
 from cadre.operators.facets import EVERYBODY, Selection, apply_selection, facet_cube, facet_values
@@ -15,11 +18,54 @@ from cadre.operators.timeline import Timeline
 from cadre.plans.departures import screen_departures
 from cadre.plans.rosters import publish_roster
 from cadre.session import run_together
-from cadre.sources.published import read_export, write_export
+from cadre.sources.published import read_export, write_export, write_label
 from cadre.sources.scratch import stage
 from cadre.sources.tables import write_snapshots, write_table
 
 
+@dataclass(frozen=True)
+class RosterMonth:
+    """The people of one month, with its ``snapshot`` and its ``label``."""
+
+    people: DataFrame
+    snapshot: str | None
+    label: str
+
+
+def one_month(roster: DataFrame, snapshot: str | None = None) -> RosterMonth:
+    """One month of a stored roster, by default the latest, as reports must count a person once.
+
+    A roster whose ``snapshot`` is null throughout is a single month of unknown date.
+
+    Raises:
+        EmptyRosterError: The month asked for has no rows.
+    """
+    asked = roster if snapshot is None else roster.where(F.col("snapshot") == snapshot)
+    latest = asked.agg(F.max("snapshot").alias("snapshot"))
+    found, label = latest.select("snapshot", snapshot_label("snapshot")).first()
+    if snapshot not in (None, found):
+        raise EmptyRosterError(f"The roster has nobody in {snapshot}.")
+    people = roster.where(F.col("snapshot").eqNullSafe(found)).drop("snapshot", "person_key")
+    return RosterMonth(people, found, label if found else labels.UPDATE_PENDING)
+
+
+def publish_current_month(
+    stored_roster: DataFrame,
+    departures: DataFrame,
+    selections: DataFrame,
+    output: str,
+    snapshot: str | None = None,
+    career: Career = IT_ANALYSTS,
+) -> DataFrame:
+    """:func:`publish_dashboard` for :func:`one_month`; return the panels with month and label."""
+    month = one_month(stored_roster, snapshot)
+    written = publish_dashboard(
+        month.people, departures, selections, output, career, label=month.label
+    )
+    named = F.lit(month.snapshot).alias("snapshot"), F.lit(month.label).alias("snapshot_label")
+    return written.select(*named, "*")
+
+
 def publish_dashboard(
     roster: DataFrame,
     departures: DataFrame,
@@ -27,12 +73,14 @@ def publish_dashboard(
     output: str,
     career: Career = IT_ANALYSTS,
     since: int = flows.FIRST_YEAR,
+    label: str = labels.UPDATE_PENDING,
 ) -> DataFrame:
     """Write everything that the dashboard shows, from one scan of the roster; return the panels.
 
     ``output`` gets the tables ``panels`` (per saved selection), ``facet_values``, ``flow_balance``
     and ``attrition_summary``. The last three describe the whole roster and ignore selections.
-    Departure lines with a bad count are listed in ``quarantine``.
+    Departure lines with a bad count are listed in ``quarantine``. The month's ``label`` goes to
+    ``metadata`` last, so that a failed run never puts a new label on old figures.
 
     Raises:
         EmptyRosterError: The roster has no rows. Nothing is written.
@@ -51,6 +99,7 @@ def publish_dashboard(
         lambda: write_table(facet_values(cells), output, "facet_values"),
         write_balance,
     )
+    write_label(roster.sparkSession, label, output)
     return written_panels
 
 

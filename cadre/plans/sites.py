@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.functions.roles import has_level
 from cadre.operators.enrich import enrich_roster, with_unknown_role_class
@@ -49,12 +48,9 @@ def site_readiness(files: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
         .otherwise("ready")
     )
     return (
-        files.select("site_id")
-        .distinct()
-        .join(site_labels(files), "site_id", "left")
+        site_labels(files)
         .join(people, "site_id", "left")
         .join(departures, "site_id", "left")
-        .fillna(labels.UPDATE_PENDING)
         .fillna(0)
         .withColumn("status", status)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadre import labels
 from cadre.operators import facets
 from cadre.plans import dashboards
-from cadre.queries import reports
+from cadre.queries import reports, rosters
 from cadre.sources.scratch import new_folder
 from cadre.sources.tables import load
 
@@ -37,6 +37,16 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_current_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the roster of all months, and publish the dashboard of the latest under its label."""
+    return dashboards.publish_current_month(
+        rosters.build_roster(spark, data_dir),
+        load(spark, data_dir, "departures"),
+        load(spark, data_dir, "selections"),
+        new_folder(spark, "current-month"),
+    )
+
+
 def legacy_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the earlier dashboard's own panels for every saved selection."""
     return dashboards.publish_legacy_dashboard(

@@ -73,7 +73,7 @@ def create_atomically(spark: SparkSession, path: str, draft: str, text: str) ->
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a name of its own under ``parent``, and remove just that one afterwards."""
+    """Make a folder with a new name under ``parent``, and remove just that one afterwards."""
     path = f"{parent.rstrip('/')}/work-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

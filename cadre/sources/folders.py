@@ -1,6 +1,6 @@
 """Real folders of files, in the shape of the ``inbox_files`` and ``dashboard_files`` tables.
 
-Each folder that holds files is one inbox or site, and ``folder`` is its path below the root. If that
+Each folder that holds files is one inbox or site; ``folder`` is its path below the root. If that
 path is just a number, the number is its id; any other gets a stable hash of the path, above all
 such numbers. A file that is too large for one value, 2 GB, has a null payload.
 """
@@ -13,7 +13,7 @@ from cadre.sources.tables import empty_table
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _LARGEST_FILE = "spark.sql.sources.binaryFile.maxLength"
-_PLAIN_NUMBER = r"\A(0|[1-9][0-9]{0,17})\z"
+_NUMBER = r"\A(0|[1-9][0-9]{0,17})\z"
 _FIRST_HASHED_ID = 2**62
 
 
@@ -51,7 +51,7 @@ def _as_uploads(files: DataFrame, root: str) -> DataFrame:
     hashed = _stable_id(folder).bitwiseOR(_FIRST_HASHED_ID)
     return readable.select(
         _stable_id("path", "modificationTime").alias("file_id"),
-        F.when(folder.rlike(_PLAIN_NUMBER), folder.cast("long")).otherwise(hashed).alias("inbox_id"),
+        F.coalesce(F.regexp_substr(folder, F.lit(_NUMBER)).cast("long"), hashed).alias("inbox_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").alias("payload"),

@@ -134,7 +134,9 @@ def csv_rows(
         }
     )
 
-    def rows_of(payload: pa.Scalar, member: pa.Scalar, *kept: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    def rows_of(
+        payload: pa.Scalar, member: pa.Scalar, *kept: pa.Scalar
+    ) -> Iterator[pa.RecordBatch]:
         file = _CsvFile(payload.as_py(), member.as_py(), dialect)
 
         def batch(numbers: pa.Array, values: list[pa.Array], outline: pa.Array) -> pa.RecordBatch:
@@ -185,7 +187,8 @@ class _CsvFile:
             self.header = _read_header(text, self._dialect)
             if self._dialect.loose_headers:
                 self.header = [name.strip(WHITE_SPACE).upper() for name in self.header]
-            places = [str(self.header.index(name)) if name in self.header else "" for name in wanted]
+            found = self.header
+            places = [str(found.index(name)) if name in found else "absent" for name in wanted]
             block = ""
             # A block that turns out to end inside quotes is doubled and parsed again.
             while more := text.read(max(BLOCK_BYTES, len(block))) + text.readline():
@@ -239,7 +242,9 @@ class _CsvFile:
         content, names = f"\n{text}\n".encode(), list(map(str, range(len(self.header))))
         table = arrow_csv.read_csv(
             pa.BufferReader(content),
-            arrow_csv.ReadOptions(column_names=names, block_size=len(content) + 1, use_threads=False),
+            arrow_csv.ReadOptions(
+                column_names=names, block_size=len(content) + 1, use_threads=False
+            ),
             arrow_csv.ParseOptions(
                 delimiter=self._dialect.delimiter,
                 newlines_in_values=True,

@@ -23,6 +23,7 @@ from cadre.sources.tables import empty_table, replacing_snapshots
 _FAITHFUL_CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -48,6 +49,12 @@ def write_metadata(roster: DataFrame, path: str) -> None:
     replacing_snapshots(labelled).json(path)
 
 
+def write_label(spark: SparkSession, label: str, folder: str) -> None:
+    """Replace ``folder/metadata``, which names the one month that the folder's tables describe."""
+    row = spark.range(0, 1, numPartitions=1).select(F.lit(label).alias(schemas.METADATA_KEY))
+    row.write.mode("overwrite").json(f"{folder.rstrip('/')}/metadata")
+
+
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """One row with the ``snapshot_label`` of a metadata file."""
     if not filesystem.exists(spark, path):

@@ -37,21 +37,25 @@ def site_departure_reports(files: DataFrame) -> DataFrame:
 
 
 def site_labels(files: DataFrame) -> DataFrame:
-    """The ``snapshot_label`` of every site that has a metadata file."""
-    metadata = files.where(F.col("file_name") == METADATA_FILE)
-    return with_metadata_label(metadata).select("site_id", "snapshot_label")
+    """The ``snapshot_label`` of every site; its update is pending if it has no metadata file."""
+    metadata = with_metadata_label(files.where(F.col("file_name") == METADATA_FILE))
+    sites = files.select("site_id").distinct()
+    found = sites.join(metadata.select("site_id", "snapshot_label"), "site_id", "left")
+    return found.fillna(labels.UPDATE_PENDING)
 
 
 def with_metadata_label(files: DataFrame) -> DataFrame:
     """Add the ``snapshot_label`` in each payload; unknown unless one JSON object has it as text."""
-    # On its own the parser would stop after the first value. In brackets it has to account for
-    # the whole file. The variant keeps a number or an object from passing as text.
-    text = F.concat(F.lit("["), F.try_validate_utf8(F.col("payload").cast("string")), F.lit("]"))
+    # On its own the parser would stop after the first value. Here it has to get through the whole
+    # file and reach a second one, the file's own digest, which the file cannot contain. The variant
+    # keeps a number or an object from passing as text.
+    content, digest = F.try_validate_utf8(F.col("payload").cast("string")), F.sha2("payload", 256)
+    text = F.concat(F.lit("["), content, F.format_string(f',{{"{METADATA_KEY}":"%s"}}]', digest))
     parsed = F.from_json(
         text, f"array<struct<{METADATA_KEY}: variant>>", {"allowSingleQuotes": "false"}
     )
-    value = F.get("objects", 0)[METADATA_KEY]
-    is_label = (F.size("objects") == 1) & (F.schema_of_variant(value) == "STRING")
+    value, ending = (F.get("objects", place)[METADATA_KEY] for place in (0, 1))
+    is_label = (ending.try_cast("string") == digest) & (F.schema_of_variant(value) == "STRING")
     label = F.when(is_label, value.cast("string")).otherwise(labels.UNKNOWN)
     return files.withColumn("objects", parsed).withColumn("snapshot_label", label).drop("objects")
 
@@ -60,6 +64,6 @@ def _records(
     files: DataFrame, file_name: str, headers: Mapping[str, str], optional: Sequence[str]
 ) -> DataFrame:
     """These files are not packed, so their records take no more memory than their payloads."""
-    named = files.where(F.col("file_name") == file_name).withColumn("member", F.lit(None).cast("int"))
+    named = files.where(F.col("file_name") == file_name).selectExpr("*", "null::int as member")
     rows = csv_rows(named, headers, _SITE_DIALECT, ["site_id"], optional, withhold_flawed=True)
     return rows.where("record_no is not null").drop("outline")

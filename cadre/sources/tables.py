@@ -14,14 +14,16 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_input(spark: SparkSession, path: str, table: str, *more: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of the input ``table``.
 
+    ``more`` declares further columns, which are null if the files lack them.
+
     Raises:
         NoInputError: There is nothing at ``path``.
     """
     try:
-        return spark.read.schema(TABLES[table]).parquet(path)
+        return spark.read.schema(", ".join([TABLES[table], *more])).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise NoInputError(f"There is no {table} table at {path}.") from error

@@ -88,7 +88,7 @@ def choose_inputs(located: DataFrame) -> DataFrame:
 
 
 def dump_headers(uploads: DataFrame) -> DataFrame:
-    """The ``written_header`` of every dump that can be unpacked and has one. No record is parsed."""
+    """The ``written_header`` of each dump that can be unpacked and has one. Records are skipped."""
     header = csv_header(F.col("payload"), F.col("member"), DUMP_DIALECT).alias("written_header")
     return stage(locate_dumps(uploads).where("dump_name is not null").select(header).dropna())
 
@@ -105,13 +105,14 @@ def unpack_uploads(uploads: DataFrame) -> Unpacked:
         return F.struct(F.lit(defect).alias("defect"), F.lit(reason).alias("reason"))
 
     absent = F.array_except(text_array(REQUIRED_DUMP_HEADERS), "outline.header")
+    lacking = F.concat_ws(" ", F.lit("lacks"), absent)
     too_large = F.col("oversized") & (has_dump | is_archive())
     verdict = (
         F.when(too_large, finding("unreadable", "too large to read as one value"))
         .when(F.col("broken"), finding("unreadable", "not a readable archive"))
         .when(~has_dump, finding("not_registry", f"holds no file named *{DUMP_SUFFIX}"))
         .when(flaw.isNotNull(), finding("unreadable", flaw))
-        .when(F.size(absent) > 0, finding("missing_columns", F.concat_ws(" ", F.lit("lacks"), absent)))
+        .when(F.size(absent) > 0, finding("missing_columns", lacking))
     )
     has_id, has_link_type = F.col("has_person_id"), F.col("has_link_type")
     inspected = (

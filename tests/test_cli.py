@@ -1,5 +1,7 @@
 """The command line, from uploaded files to a dashboard."""
 
+import time
+
 import pytest
 
 from cadre.cli import main
@@ -66,6 +68,42 @@ def test_following_a_folder_of_uploads_keeps_the_raw_files(folder, inboxes):
     assert (inboxes / "7" / "Pessoal.zip").exists()
 
 
+def test_processed_uploads_are_removed_on_request_once_the_next_batch_begins(folder, inboxes):
+    command = f"follow-uploads --plain-files --uploads {inboxes} --output {folder}"
+    first, second = inboxes / "7" / "Pessoal.zip", inboxes / "7" / "Março.zip"
+    assert run(f"{command} --source-option cleanSource delete") == 0
+    second.write_bytes(archive({"202603_Cadastro.csv": dump([post("1")])}))
+    assert run(f"{command} --source-option cleanSource delete") == 0
+
+    # Spark removes files in a thread of its own.
+    deadline = time.monotonic() + 20
+    while first.exists() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not first.exists()
+    assert len(text_files(f"{folder}/rosters", "roster.csv")) == 2
+
+
+def test_a_dashboard_of_a_roster_table_shows_its_latest_month(spark, tables_root, tmp_path):
+    tables = tables_root / "sf0.001"
+    assert run(f"roster --registry {tables}/registry.parquet --output {tmp_path}/roster") == 0
+    inputs = f"--roster {tmp_path}/roster --departures {tables}/departures.parquet"
+    assert run(f"dashboard {inputs} --output {tmp_path}/site") == 0
+    assert run(f"dashboard {inputs} --snapshot 202508 --output {tmp_path}/site") == 1
+
+    totals = spark.read.parquet(f"{tmp_path}/site/panels").where("category = 'total'")
+    assert values(totals, "n") == [52]
+    assert "Fevereiro de 2026" in text_files(tmp_path / "site", "*.json")["metadata"]
+
+
+def test_attrition_writes_its_three_tables(spark, tables_root, folder):
+    tables = tables_root / "sf0.001"
+    inputs = f"--registry {tables}/registry_archive.parquet"
+    inputs += f" --notices {tables}/departure_notices.parquet"
+    assert run(f"attrition {inputs} --window-months 6 --output {folder}") == 0
+    for name in ("exits", "reconciliation", "life_table"):
+        assert not spark.read.parquet(f"{folder}/{name}").isEmpty()
+
+
 def test_any_query_can_be_run_by_name(spark, data_dir, folder):
     assert run(f"query --name top_agencies --data-dir {data_dir} --output {folder}") == 0
     assert spark.read.parquet(f"{folder}/top_agencies").count() == 20

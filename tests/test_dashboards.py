@@ -90,8 +90,23 @@ def test_search_counts_within_the_selection(roster):
     assert values(found, "matched", "total") == [(1, 2)]
 
 
+def test_the_current_month_is_the_latest_and_a_rerun_replaces_its_label(spark, folder):
+    stored = monthly_roster(spark, ("202502", "1", {}), ("202502", "2", {}), ("202503", "1", {}))
+    everybody = frame(spark, [(7, "Todos", "Todos", "Todas", "Todos")], "selections")
+    inputs = stored, frame(spark, [(1, "2010", "", "1")], "departures"), everybody, folder
+
+    shown = {None: ("202503", "Março de 2025", 1), "202502": ("202502", "Fevereiro de 2025", 2)}
+    for asked, expected in shown.items():
+        totals = dashboards.publish_current_month(*inputs, asked).where("category = 'total'")
+        with pytest.raises(EmptyRosterError):
+            dashboards.publish_current_month(*inputs, "202504")
+        assert values(totals, "snapshot", "snapshot_label", "n") == [expected]
+        assert values(published.read_metadata(spark, f"{folder}/metadata")) == [expected[1:2]]
+        assert values(spark.read.parquet(f"{folder}/flow_balance"), "entries") == [expected[2]]
+
+
 def test_an_export_returns_every_value_unchanged_and_replaces_the_earlier_one(spark, folder):
-    names = [*AWKWARD_TEXTS, "NA", "NAN", "nan"]
+    names = [*AWKWARD_TEXTS, "NA", "NAN", "nan", 'a\0"b', '"\0\0']
     people = [person(person_name=name, role_entry=name) for name in [*names, "", None]]
     roster = frame(spark, people, "published_roster")
     for _ in range(2):

@@ -238,7 +238,7 @@ def site_label(site_files, site):
 
 
 def test_read_snapshot_metadata(spark, data_dir, site_files):
-    sites = [site for site, name in site_files if name == "metadata.json"]
+    sites = {site for site, _ in site_files}
     expected = [(site, site_label(site_files, site)) for site in sites]
     assert_same_rows(files.read_snapshot_metadata(spark, data_dir), expected)
 

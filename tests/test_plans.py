@@ -11,7 +11,7 @@ from cadre.operators.links import cohort_rows
 from cadre.operators.roster import build_roster
 from cadre.queries.catalog import all_queries
 from cadre.session import settings
-from cadre.sources import scratch
+from cadre.sources import filesystem, scratch
 from cadre.sources.tables import load
 from cadre.streaming.refresh import RosterRefresh
 from tests.support import post, registry
@@ -91,7 +91,9 @@ def test_nothing_that_grows_is_broadcast_or_paired_off(spark, data_dir, plan_of,
     "name",
     ["monthly_roster_etl", "read_registry_files", "validate_inbox", "header_drift", "refresh"],
 )
-def test_payloads_are_read_once_and_never_shuffled(spark, data_dir, folder, plan_of, monkeypatch, name):
+def test_payloads_are_read_once_and_never_shuffled(
+    spark, data_dir, folder, plan_of, monkeypatch, name
+):
     plans, write = [], DataFrameWriter.parquet
 
     def note_plan(writer, path):
@@ -126,6 +128,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_a_work_folder_takes_only_its_own_tables_along(spark):
+    lasting = scratch.stage(spark.range(3))
+    with scratch.work_folder(spark) as work:
+        assert scratch.stage(lasting, work).count() == 3
+    assert not filesystem.exists(spark, work)
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master))
