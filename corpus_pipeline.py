@@ -6,6 +6,8 @@ through every stage as an empty table, long texts are processed whole, and nulls
 ``lang``, ``source`` and ``n_chars`` cost no document its place.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from cadre.llm.mixing import cycling_weights, mix_sources
 from cadre.llm.near_dedup import drop_near_duplicates
 from cadre.llm.queries import BYTE_BPE, SOURCE_WEIGHTS, tokenizer_file
 from cadre.llm.substring_dedup import drop_repeated_passages
+from cadre.session import create_session
 from cadre.sources.scratch import work_folder
+from cadre.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in preparing:
             docs = stage(apply(spark, docs, sf_dir), work)
         return stage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder that gets the table tokens")
+    args = parser.parse_args()
+    write_table(run(create_session("corpus-pipeline"), args.data_dir), args.output, "tokens")
+
+
+if __name__ == "__main__":
+    main()
