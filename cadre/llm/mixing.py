@@ -82,13 +82,13 @@ class Mixture:
         runs = self.pieces.groupBy(*KEY, "stream", "offset").agg(
             F.collect_list(F.struct("shard", "slot", "start", "length")).alias("runs")
         )
-        words = F.slice("words", F.col("start") + 1, F.col("length")).alias("words")
         return (
             self._with_documents(runs)
             .withColumn("words", words_of("doc.text"))
             .select("doc.source", "doc.doc_id", "offset", "words", F.inline("runs"))
+            .withColumn("words", F.slice("words", F.col("start") + 1, F.col("length")))
             .groupBy("shard", "slot", "source")
-            .agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", words))).alias("parts"))
+            .agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "words"))).alias("parts"))
             .withColumns({"doc_ids": F.col("parts.doc_id"), "words": F.flatten("parts.words")})
             .drop("parts")
         )
