@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cadre.llm import lm_scoring
 from cadre.llm.documents import load_documents, load_labels
 from cadre.llm.lm_scoring import BigramModels, score_documents
+from cadre.session import settings
 from tests.llm.support import awkward_rows, documents, prose, words
 
 
@@ -46,7 +47,8 @@ def test_against_dictionaries(spark, monkeypatch, target_ids):
     monkeypatch.setattr(lm_scoring, "_TOKENS_PER_BUCKET", 500)
     rows = [*awkward_rows(), *((200 + n, prose(n, 300)) for n in range(6))]
     target = spark.createDataFrame([(n,) for n in target_ids * 2], "doc_id bigint")
-    found = score_documents(documents(spark, rows), target).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        found = score_documents(documents(spark, rows), target).collect()
     expected = brute_force(rows, target_ids, BigramModels())
     in_order = (sorted(each, key=lambda row: repr(row[:2])) for each in (found, expected))
     for one, other in zip(*in_order, strict=True):

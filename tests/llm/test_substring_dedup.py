@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cadre import session
 from cadre.llm.arrays import bounds_of
 from cadre.llm.documents import NULL_ID
 from cadre.llm.fm_index import FmIndex
@@ -71,7 +72,9 @@ def test_against_all_windows(spark, window, crowd):
         *((400 + n, " ".join(chance.choices("aA", k=chance.randrange(120)))) for n in range(60)),
     ]
     chance.shuffle(rows)
-    found = cut_repeated_passages(documents(spark, rows), window, crowd)
+    # Small batches make many shards in a task, and routes that run across batches.
+    with session.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+        found = cut_repeated_passages(documents(spark, rows), window, crowd)
     assert outcome(found) == bag(brute_force(rows, window))
 
 
