@@ -8,7 +8,7 @@ Hashes only route: what matches, how far and in which document is found by searc
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +59,11 @@ def _cut(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")
     with work_folder(docs.sparkSession) as work:
-        passages = stage(_shared_passages(docs, window, crowd, work), work)
+        parts = _routed_passages(docs, window, crowd, work)
+        passages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        in_shards = passages.repartition("route").sortWithinPartitions("route")
         matches = stage(
-            map_batches(_deal_to_shards(passages), partial(_search, window=window), _MATCHES)
+            map_batches(in_shards, partial(_search, window=window), _MATCHES)
             .distinct()
             .groupBy(*KEY)
             .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
@@ -71,10 +73,40 @@ def _cut(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     return rows.select("doc", remove("doc.text", "starts", "ends").alias("cut"))
 
 
-def _shared_passages(docs: DataFrame, window: int, crowd: int, work: str) -> DataFrame:
-    """The passages whose anchor is in two documents or more. No other one can hold a match."""
-    texts = keyed(docs, "text")
-    anchors = stage(map_batches(texts, partial(_list_anchors, window=window), _ANCHORS), work)
+def _routed_passages(docs: DataFrame, window: int, crowd: int, work: str) -> Iterator[DataFrame]:
+    """The passages to search, each with a ``route`` that leads to the earliest of its windows.
+
+    The route is usually the anchor. Under a crowded anchor, later copies of a passage are salted
+    over many routes, each of which gets the earliest copy as a row without a ``start`` that is only
+    indexed. The earliest copies are then cut again by longer anchors, at last by whole windows.
+    """
+    salt = F.pmod(F.xxhash64("id", "start"), F.lit(shuffle_partitions(docs.sparkSession)))
+    texts = keyed(docs, F.lit(0).cast("long").alias("start"), "text")
+    for anchor_size in sorted({max(window * fifths // 5, 1) for fifths in (2, 4, 5)}):
+        passages = stage(_shared_passages(texts, window, anchor_size, crowd, work), work)
+        yield passages.where("anchor is not null").withColumnRenamed("anchor", "route")
+        crowded = passages.where("anchor is null").drop("anchor")
+        if crowded.isEmpty():
+            return
+        salted = crowded.withColumn("route", F.xxhash64("text", salt))
+        earliest = (
+            salted.groupBy("route", "text")
+            .agg(F.min("id").alias("earliest"))
+            .withColumn("earliest", F.min("earliest").over(Window.partitionBy("text")))
+        )
+        copies = stage(salted.join(earliest, ["route", "text"]), work)
+        later = copies.where("id > earliest")
+        yield later.drop("earliest")
+        yield later.selectExpr("route", "text", "earliest as id").distinct()
+        texts = copies.where("id = earliest").select(*texts.columns)
+
+
+def _shared_passages(
+    texts: DataFrame, window: int, anchor_size: int, crowd: int, work: str
+) -> DataFrame:
+    """The passages whose anchor is in two texts or more. No other one can hold a match."""
+    sizes = {"window": window, "anchor_size": anchor_size}
+    anchors = stage(map_batches(texts, partial(_list_anchors, **sizes), _ANCHORS), work)
     shared = (
         anchors.groupBy("anchor")
         .agg(F.count("*").alias("documents"), (F.sum("passages") > crowd).alias("is_crowded"))
@@ -89,31 +121,11 @@ def _shared_passages(docs: DataFrame, window: int, crowd: int, work: str) -> Dat
             F.collect_list(F.when(F.col("is_crowded"), F.col("anchor"))).alias("crowded"),
         )
     )
-    return map_batches(texts.join(wanted, "id"), partial(_copy_passages, window=window), _PASSAGES)
-
-
-def _deal_to_shards(passages: DataFrame) -> DataFrame:
-    """Give passages a ``route``, and sort those with the same route next to each other.
-
-    The windows of a crowded anchor travel singly, by their own words and a salt. Every salted route
-    also gets the earliest copy of its window, as a row without a ``start`` that is only indexed.
-    """
-    partitions = shuffle_partitions(passages.sparkSession)
-    salt = F.pmod(F.xxhash64("id", "start"), F.lit(partitions))
-    routed = passages.withColumn("route", F.coalesce("anchor", F.xxhash64("text", salt)))
-    earliest = (
-        routed.where("anchor is null")
-        .groupBy("route", "text")
-        .agg(F.min("id").alias("id"))
-        .withColumn("id", F.min("id").over(Window.partitionBy("text")))
-    )
-    everything = routed.drop("anchor").unionByName(earliest, allowMissingColumns=True)
-    return everything.repartition("route").sortWithinPartitions("route")
+    return map_batches(texts.join(wanted, "id"), partial(_copy_passages, **sizes), _PASSAGES)
 
 
-def _passages(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _passages(words: Words, window: int, anchor_size: int) -> tuple[np.ndarray, ...]:
     """For each passage: the number of its text, its anchor, its first word and its windows."""
-    anchor_size = max(window * 2 // 5, 1)
     choices = window - anchor_size + 1
     smallest, covered = sequence_hashes(words.hashes(), anchor_size), 1
     while covered < choices:
@@ -128,38 +140,39 @@ def _passages(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return owners[heads], anchors[heads], first[heads], np.diff(heads, append=len(first))
 
 
-def _list_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Columns]:
+def _list_anchors(
+    batches: Iterable[pa.RecordBatch], window: int, anchor_size: int
+) -> Iterator[Columns]:
     for batch in arrays.small_batches(batches):
-        owners, anchors, _, _ = _passages(Words(batch["text"]), window)
+        owners, anchors, _, _ = _passages(Words(batch["text"]), window, anchor_size)
         anchors = anchors[np.lexsort((anchors, owners))]
         runs = arrays.run_bounds(anchors, owners)
         ids = batch["id"].take(owners[runs[:-1]])
         yield {"id": ids, "anchor": anchors[runs[:-1]], "passages": np.diff(runs)}
 
 
-def _copy_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Columns]:
-    """Copy out the shared anchors' passages, and the crowded ones' windows without their anchor."""
-    space = pa.scalar(b" ")
+def _copy_passages(
+    batches: Iterable[pa.RecordBatch], window: int, anchor_size: int
+) -> Iterator[Columns]:
+    """Copy out the passages of shared anchors. Those of crowded ones get a null anchor."""
     for batch in arrays.small_batches(batches):
         words = Words(batch["text"])
-        owners, anchors, first, windows = _passages(words, window)
+        owners, anchors, first, windows = _passages(words, window, anchor_size)
         is_shared, is_crowded = (
             pc.is_in(anchors, batch[name].flatten()).to_numpy(zero_copy_only=False)
             for name in ("shared", "crowded")
         )
-        copies = np.where(is_crowded, windows, is_shared)
-        sizes = np.where(is_crowded, window, window + windows - 1)
-        copied = np.stack([arrays.owners_of(copies), arrays.ranges(first, copies)])
+        wanted, sizes = np.flatnonzero(is_shared | is_crowded), window + windows - 1
         strings = words.strings().cast(pa.binary())
-        portions = 1 + copies @ sizes // arrays.SLICE_BYTES
-        for passage, start in np.array_split(copied, portions, axis=1):
-            owner, size = owners[passage], sizes[passage]
+        shifts = batch["start"].to_numpy() - words.bounds[:-1]
+        for portion in np.array_split(wanted, 1 + sizes[wanted].sum() // arrays.SLICE_BYTES):
+            owner, start, size = owners[portion], first[portion], sizes[portion]
             parts = arrays.lists(strings.take(arrays.ranges(start, size)), arrays.bounds_of(size))
             yield {
                 **{name: batch[name].take(owner) for name in _KEY},
-                "anchor": pa.array(anchors[passage], mask=is_crowded[passage]),
-                "start": start - words.bounds[owner],
-                "text": pc.binary_join(parts, space),
+                "anchor": pa.array(anchors[portion], mask=is_crowded[portion]),
+                "start": start + shifts[owner],
+                "text": pc.binary_join(parts, b" "),
             }
 
 
