@@ -123,7 +123,6 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_size: int = 2**
     other columns are ignored.
     """
 
-    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         return _id_lists([codec.encode(text) for text in _strings(texts)])
 
@@ -139,6 +138,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_size: int = 2**
         whole = _id_lists([codec.concatenate(parts)])
         return leaves.select(["doc_id", "copies"])[:1].append_column("token_ids", whole)
 
+    # Otherwise the optimizer repeats the encoding inside every Python function that takes the ids.
+    token_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()("text").alias("token_ids")
     tree = ("doc_id", "version")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     is_leaf = F.octet_length("text") <= leaf_size
@@ -147,13 +148,13 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_size: int = 2**
         map_batches(long_texts, split, _LEAVES)
         .groupBy(*_LEAVES)
         .agg(F.count("*").alias("copies"))
-        .select(*tree, "place", "copies", encode("text").alias("token_ids"))
+        .select(*tree, "place", "copies", token_ids)
         .groupBy(*tree)
         .applyInArrow(join, _JOINED)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("doc_id", "token_ids")
     )
-    return texts.where(is_leaf).select("doc_id", encode("text").alias("token_ids")).union(joined)
+    return texts.where(is_leaf).select("doc_id", token_ids).union(joined)
 
 
 def decode(token_ids: ColumnOrName, codec: BytePairCodec) -> Column:

@@ -71,6 +71,11 @@ def test_the_query_digests_ids_and_text(spark, library, tables_root):
     assert bag(bpe_round_trip(spark, folder).collect()) == bag(expected)
 
 
+def test_ids_are_computed_once_however_often_they_are_used(spark, tables_root, capsys):
+    bpe_round_trip(spark, str(tables_root / "sf0.001")).explain()
+    assert "(encode(" not in capsys.readouterr().out
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         bpe.BytePairCodec(spark, tokenizer_file("word_bpe_49k.json"))
