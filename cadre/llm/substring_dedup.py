@@ -91,14 +91,14 @@ def _routed_passages(docs: DataFrame, window: int, crowd: int, work: str) -> Ite
         salted = crowded.withColumn("route", F.xxhash64("text", salt))
         earliest = (
             salted.groupBy("route", "text")
-            .agg(F.min("id").alias("earliest"))
-            .withColumn("earliest", F.min("earliest").over(Window.partitionBy("text")))
+            .agg(F.min("id").alias("id"))
+            .withColumn("id", F.min("id").over(Window.partitionBy("text")))
         )
-        copies = stage(salted.join(earliest, ["route", "text"]), work)
-        later = copies.where("id > earliest")
-        yield later.drop("earliest")
-        yield later.selectExpr("route", "text", "earliest as id").distinct()
-        texts = copies.where("id = earliest").select(*texts.columns)
+        is_later = F.col("id") > F.min("id").over(Window.partitionBy("route", "text"))
+        seeded = salted.unionByName(earliest, allowMissingColumns=True)
+        copies = stage(seeded.withColumn("is_routed", is_later | F.isnull("start")), work)
+        yield copies.where("is_routed").drop("is_routed")
+        texts = copies.where("not is_routed").select(*texts.columns)
 
 
 def _shared_passages(
