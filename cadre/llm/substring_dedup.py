@@ -29,7 +29,7 @@ CROWD = 2_000
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _KEY = {"id": pa.int64(), "version": pa.int32()}
-_ANCHORS = {"id": pa.int64(), "anchor": pa.int64(), "passages": pa.int64()}
+_ANCHORS = {"holder": pa.int64(), "anchor": pa.int64(), "passages": pa.int64()}
 _PASSAGES = {**_KEY, "anchor": pa.int64(), "start": pa.int64(), "text": pa.binary()}
 _MATCHES = {**_KEY, "start": pa.int64(), "end": pa.int64()}
 _CUT = {"n_words": pa.int64(), "n_removed": pa.int64(), "spans": _SPANS, "text": pa.string()}
@@ -104,8 +104,13 @@ def _routed_passages(docs: DataFrame, window: int, crowd: int, work: str) -> Ite
 def _shared_passages(
     texts: DataFrame, window: int, anchor_size: int, crowd: int, work: str
 ) -> DataFrame:
-    """The passages whose anchor is in two texts or more. No other one can hold a match."""
+    """The passages whose anchor is in two texts or more. No other one can hold a match.
+
+    Anchors go back to their ``holder``, one text, and not to its id. An id may stand for all
+    passages of a long document or for all documents without one, and each would get the whole list.
+    """
     sizes = {"window": window, "anchor_size": anchor_size}
+    texts = texts.withColumn("holder", F.xxhash64(*KEY, "start"))
     anchors = stage(map_batches(texts, partial(_list_anchors, **sizes), _ANCHORS), work)
     shared = (
         anchors.groupBy("anchor")
@@ -115,13 +120,13 @@ def _shared_passages(
     )
     wanted = (
         anchors.join(stage(shared, work), "anchor")
-        .groupBy("id")
+        .groupBy("holder")
         .agg(
-            F.collect_list(F.when(~F.col("is_crowded"), F.col("anchor"))).alias("shared"),
-            F.collect_list(F.when(F.col("is_crowded"), F.col("anchor"))).alias("crowded"),
+            F.collect_set(F.when(~F.col("is_crowded"), F.col("anchor"))).alias("shared"),
+            F.collect_set(F.when(F.col("is_crowded"), F.col("anchor"))).alias("crowded"),
         )
     )
-    return map_batches(texts.join(wanted, "id"), partial(_copy_passages, **sizes), _PASSAGES)
+    return map_batches(texts.join(wanted, "holder"), partial(_copy_passages, **sizes), _PASSAGES)
 
 
 def _passages(words: Words, window: int, anchor_size: int) -> tuple[np.ndarray, ...]:
@@ -147,8 +152,8 @@ def _list_anchors(
         owners, anchors, _, _ = _passages(Words(batch["text"]), window, anchor_size)
         anchors = anchors[np.lexsort((anchors, owners))]
         runs = arrays.run_bounds(anchors, owners)
-        ids = batch["id"].take(owners[runs[:-1]])
-        yield {"id": ids, "anchor": anchors[runs[:-1]], "passages": np.diff(runs)}
+        holders = batch["holder"].take(owners[runs[:-1]])
+        yield {"holder": holders, "anchor": anchors[runs[:-1]], "passages": np.diff(runs)}
 
 
 def _copy_passages(

@@ -78,6 +78,17 @@ def test_against_all_windows(spark, window, crowd):
     assert outcome(found) == bag(brute_force(rows, window))
 
 
+def test_a_crowded_long_text_and_many_rows_under_one_id(spark):
+    book = prose(1, 20_000)
+    rows = [
+        *((n, book) for n in range(4)),
+        *((None, f"{prose(n, 20)} {book[n : n + 200]}") for n in range(2, 200)),
+        *[(9, prose(2, 20))] * 200,
+    ]
+    found = cut_repeated_passages(documents(spark, rows), window=13, crowd=3)
+    assert outcome(found) == bag(brute_force(rows, 13))
+
+
 def test_documents_keep_their_columns_and_their_layout(spark):
     rows = enumerate(["a b c", " x\ta  b\nc\ny \n", "a b c", None, " ", "z a b c"], start=1)
     docs = documents(spark, rows)
