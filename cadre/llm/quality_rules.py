@@ -2,9 +2,10 @@
 
 Repetition, such as a menu or a stuck generator, shrinks far more than prose under Zstandard, and
 encoded or random data far less. Short texts shrink less than long ones, so limits go by length.
+The default limits are wide enough for prose of any kind; ``fit_bands`` narrows them to a corpus.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -32,10 +33,17 @@ PROSE_BANDS = (
     (65_536, 0.17, 0.62),
 )
 
+# Fitted bands have two lengths per doubling, up to the longest text that Spark can hold.
+_LENGTHS = 2 ** (np.arange(63) / 2)
+# How uncertain the usual ratio is at a length that no document has.
+_PRIOR_SPREAD = 0.1
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_RANGE = 1.349
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_CHUNK_COUNTS = ("n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")
+_SIZES = ("n_bytes", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")
 _RATIOS = ("ratio", "min_ratio", "max_ratio")
-_FIELDS = dict.fromkeys(_COUNTS + _CHUNK_COUNTS, pa.int64()) | dict.fromkeys(_RATIOS, pa.float64())
+_FIELDS = dict.fromkeys(_COUNTS + _SIZES, pa.int64()) | dict.fromkeys(_RATIOS, pa.float64())
 
 
 @dataclass(frozen=True)
@@ -54,7 +62,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[tuple[float, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 1_024
     max_bad_chunk_share: float = 0.34
     level: int = 3
@@ -72,9 +80,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Beside ``doc_id`` and ``n_words``, the counts are ``word_chars`` (code points in words),
     ``n_symbols`` (characters of ``SYMBOLS``), ``n_dup_lines`` (lines with a word that equal an
     earlier line) and ``n_repeat_words`` (words in three-word windows that the text holds twice).
-    ``base_failed`` says that these alone reject it. The text's compression ``ratio``, its limits
-    and the numbers of all and of bad chunks follow. Chunks cover the whole text: the last one ends
-    with it, and a shorter text is its own chunk.
+    ``base_failed`` says that these alone reject it. The text's compression ``ratio``, its limits,
+    ``n_bytes`` and the numbers of all and of bad chunks follow. Chunks cover the whole text: the
+    last one ends with it, and a shorter text is its own chunk.
 
     Null and empty texts count 0 throughout, have a null ratio and are too short. Repeated rows
     repeat, and other columns are ignored. It is one scan without a shuffle.
@@ -98,10 +106,60 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         reason.isNull().alias("kept"),
         reason.alias("reason"),
         *_RATIOS,
-        *_CHUNK_COUNTS,
+        *_SIZES,
     )
 
 
+def fit_bands(
+    docs: DataFrame, rules: QualityRules = QualityRules(), below: float = 3.0, above: float = 8.0
+) -> QualityRules:
+    """Narrow the rules' bands to what is usual, at each length, among all documents that they keep.
+
+    A band reaches ``below`` and ``above`` standard deviations from the median ratio. The upper side
+    is wider because rare languages and names compress badly, and encoded data lies far beyond them.
+    Most of the corpus must be prose, and scripts that compress differently need a fit each.
+
+    Medians and deviations are smoothed over all lengths, so a group of copies, which has one
+    length, cannot pull its band towards itself. Bands are wider where few documents back them and
+    never wider than before. If no document is kept, as in an empty table, the rules stay the same.
+    """
+    # Rounding bounds the counts that an exact percentile keeps.
+    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
+    step = F.round(2 * F.log2("n_bytes")).cast("int")
+    by_length = judge_quality(docs, rules).where("kept").groupBy(step).agg(F.count("*"), quartiles)
+    rows = sorted(by_length.collect())
+    if not rows:
+        return rules
+    usual, spread = _usual_ratios(*map(np.array, zip(*rows)))
+    widest = rules.limits(_LENGTHS)
+    lowest, highest = (np.clip(usual + reach * spread, *widest) for reach in (-below, above))
+    return replace(rules, bands=tuple(zip(_LENGTHS.tolist(), lowest.tolist(), highest.tolist())))
+
+
+def _usual_ratios(
+    steps: np.ndarray, counts: np.ndarray, quartiles: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The median ratio and its standard deviation at all ``_LENGTHS``, from those at some."""
+    lower, medians, upper = quartiles.T
+    deviations = _smooth(steps, (upper - lower) / _QUARTILE_RANGE, counts)
+    doubt = _PRIOR_SPREAD / (1 + np.bincount(steps, counts, len(_LENGTHS)))
+    return _smooth(steps, medians, counts), np.maximum(deviations, 0) + doubt
+
+
+def _smooth(steps: np.ndarray, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The curve ``a + b / sqrt(length)`` with the least absolute error, at all ``_LENGTHS``.
+
+    The entropy of text per character falls in that way (Hilberg, 1990). The best curve passes
+    through two of the values, or is level if there is only one.
+    """
+    everywhere = _LENGTHS**-0.5
+    at = everywhere[steps]
+    slopes = (values[:, None] - values) / (at[:, None] - at + np.eye(len(at)))
+    curves = values[:, None, None] + slopes[..., None] * (everywhere - at[:, None, None])
+    curves = curves.reshape(-1, len(everywhere))
+    return curves[np.argmin(np.abs(curves[:, steps] - values) @ np.log1p(counts))]
+
+
 def _measure(texts: pa.Array, rules: QualityRules) -> Columns:
     words = Words(texts)
     data = words.data.tobytes()
@@ -148,6 +206,7 @@ def _compression(data: bytes, starts: np.ndarray, ends: np.ndarray, rules: Quali
     chunk_lowest, chunk_highest = rules.limits(chunk_ends - chunk_starts)
     lowest, highest = rules.limits(sizes)
     return {
+        "n_bytes": sizes,
         "n_chunks": n_chunks,
         "n_repetitive_chunks": segment_sums(chunk_ratios < chunk_lowest, chunks),
         "n_incompressible_chunks": segment_sums(chunk_ratios > chunk_highest, chunks),

@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 
-from cadre.llm.quality_rules import QualityRules, judge_quality
-from tests.llm.support import awkward_rows, bag, documents, prose, words
+from cadre.llm.documents import load_labels
+from cadre.llm.quality_rules import QualityRules, fit_bands, judge_quality
+from cadre.llm.queries import quality_rules
+from tests.llm.support import awkward_rows, bag, documents, edited, prose, words
 
 
 def base_counts(text):
@@ -70,5 +72,31 @@ def test_the_last_chunk_reaches_the_end_of_the_text(spark):
     assert (row.n_chunks, row.n_repetitive_chunks) == (3, 2)
 
 
+def test_fitted_bands_reject_labelled_junk_that_the_counts_let_through(spark, tables_root):
+    tables = str(tables_root / "sf0.01")
+    judged = quality_rules(spark, tables).where("not base_failed")
+    rows = judged.join(load_labels(spark, tables), "doc_id").collect()
+    good, bad = (np.mean([row.kept for row in rows if row.quality == label]) for label in (1, 0))
+    assert good > 0.99 and bad < 0.5
+
+
+def test_a_large_group_of_near_copies_does_not_move_the_band_of_its_length(spark):
+    usual = [prose(n, 100 + 2 * n) for n in range(600)]
+    padded = prose(0, 200).replace(" ", "!!!!! ")
+    texts = [*usual, *(edited(padded, 2, n) for n in range(400))]
+    assert reasons(spark, [padded]) == [None]
+    rules = fit_bands(documents(spark, enumerate(texts)))
+    found = reasons(spark, texts, rules)
+    assert found[:600].count(None) > 594 and set(found[600:]) == {"repetitive"}
+
+
+def test_a_few_awkward_rows_leave_the_bands_wide(spark):
+    docs = documents(spark, awkward_rows())
+    general, fitted = (judge_quality(docs, rules) for rules in (QualityRules(), fit_bands(docs)))
+    verdicts = (bag(judged.select("doc_id", "reason").collect()) for judged in (general, fitted))
+    assert next(verdicts) == next(verdicts)
+
+
 def test_an_empty_table(spark):
+    assert fit_bands(documents(spark, [])) == QualityRules()
     assert judge_quality(documents(spark, [])).collect() == []
