@@ -61,6 +61,18 @@ def list_sizes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(column).fill_null(0).to_numpy()
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each segment of ``values``. Spark moves them whole, but a list item by item."""
+    offsets = (np.asarray(bounds) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The values of all ``packed`` segments of a column, one segment after another."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> pa.LargeBinaryArray:
     """Texts as their UTF-8 bytes, with null as empty."""
     whole = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts

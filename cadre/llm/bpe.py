@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cadre.functions.expressions import ColumnOrName
 from cadre.functions.text import WHITE_SPACE
-from cadre.llm.arrays import bounds_of, flat, list_sizes, lists
+from cadre.llm.arrays import bounds_of, flat, list_sizes, lists, packed
 from cadre.llm.documents import text_or_empty
 from cadre.llm.execution import Columns, limit_batches, map_batches
 
@@ -176,9 +176,7 @@ def pack(token_ids: ColumnOrName) -> Column:
 
     @F.arrow_udf("binary")
     def to_bytes(ids: pa.Array) -> pa.Array:
-        offsets = (4 * bounds_of(list_sizes(ids))).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(flat(ids).astype("<u4"))]
-        return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+        return packed(flat(ids).astype("<u4"), bounds_of(list_sizes(ids)))
 
     return to_bytes(token_ids)
 

@@ -20,6 +20,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +47,12 @@ _BLOCKS = {
     "tokens": pa.binary(),
 }
 _ADDRESS = {"block": pa.int64(), "bucket": pa.int64()}
-_COUNTS = dict.fromkeys(_MODELS, pa.list_(pa.float32()))
-_REQUESTS = {**_ADDRESS, "bigrams": pa.list_(pa.int64()), **_COUNTS}
-_ANSWERS = {**_ADDRESS, "contexts": pa.list_(pa.int32()), **_COUNTS}
+# Bigrams and counts travel packed. Floats take half the room of longs and cannot overflow.
+_BIGRAM, _COUNT = np.dtype("<u8"), np.dtype("<f4")
+_COUNTS = dict.fromkeys(_MODELS, pa.binary())
+_DISCOUNT = pa.struct({"context": pa.int32(), **dict.fromkeys(_MODELS, pa.float32())})
+_REQUESTS = {**_ADDRESS, "bigrams": pa.binary(), **_COUNTS}
+_ANSWERS = {**_ADDRESS, "discounts": pa.list_(_DISCOUNT), **_COUNTS}
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -90,16 +94,14 @@ def score_documents(
         words = count_symbols(blocks, _occurrences, len(vocabulary) + _RESERVED)
         target_tokens, all_tokens = (int(counts.sum()) for counts in words)
         shape = _Shape(len(words[0]), (1.0, target_tokens / max(all_tokens, 1)), models.discount)
-        buckets = max(all_tokens // _TOKENS_PER_BUCKET, 2 * shuffle_partitions(spark))
-        answers = stage(_bigram_totals(blocks, shape, buckets), work)
-        amounts = F.inline(F.arrays_zip("contexts", *_MODELS))
-        by_context = answers.where("block is null").select(amounts)
+        answers = stage(_bigram_totals(blocks, shape, all_tokens), work)
+        by_context = answers.select(F.inline("discounts"))
         shared = spark.sparkContext.broadcast((words, sum_by_symbol(by_context, shape.size)))
 
         def score(block: pa.Table, totals: pa.Table) -> pa.Table:
             return _Block(block).losses(totals.sort_by("bucket"), shape, *shared.value)
 
-        by_block = answers.where("block is not null").drop("contexts").groupBy("block")
+        by_block = answers.where("block is not null").drop("discounts").groupBy("block")
         losses = stage(blocks.groupBy("block").cogroup(by_block).applyInArrow(score, _SCORES))
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -198,7 +200,7 @@ class _Block:
         for model, scale, counts, freed, is_counted in models:
             frequency = scale * (counts[self.tokens] - is_counted * own_word) + 1
             frequency /= scale * (counts.sum() - is_counted * self.sizes[owners]) + shape.size
-            total = arrays.flat(totals[model])[bigram].astype(float)
+            total = arrays.unpacked(totals[model], _COUNT)[bigram].astype(float)
             pairs = scale * np.maximum(total - is_counted * own_bigram, 0)
             taken = np.minimum(pairs, shape.discount)
             own_taken = (np.minimum(scale * total, shape.discount) - taken) / own_bigram
@@ -225,14 +227,17 @@ def _within_documents(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray
     return which, times[which]
 
 
-def _bigram_totals(blocks: DataFrame, shape: _Shape, buckets: int) -> DataFrame:
+def _bigram_totals(blocks: DataFrame, shape: _Shape, n_tokens: int) -> DataFrame:
     """For each block and bucket, both models' total counts of the block's bigrams in the bucket.
 
     Each task adds a row without a block, of what discounting takes off its bigrams by context.
 
     A bucket's rows pass its task twice, to be summed and to be answered. Spark's sort holds them
-    in between, on disk if need be, so the task keeps only one bucket's distinct bigrams.
+    in between, on disk if need be, so the task keeps only one bucket's distinct bigrams. Buckets
+    are dealt to tasks in turn: hashing so few would give some task several times its share.
     """
+    tasks = shuffle_partitions(blocks.sparkSession)
+    buckets = tasks * (1 + n_tokens // (tasks * _TOKENS_PER_BUCKET))
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for block in _blocks(batches):
@@ -243,23 +248,22 @@ def _bigram_totals(blocks: DataFrame, shape: _Shape, buckets: int) -> DataFrame:
             yield {
                 "block": np.full(len(runs) - 1, block.number),
                 "bucket": bucket[runs[:-1]],
-                "bigrams": arrays.lists(bigrams.view(np.int64), runs),
-                **_count_lists(counts, runs),
+                "bigrams": arrays.packed(bigrams.astype(_BIGRAM), runs),
+                **_packed_counts(counts, runs),
             }
 
     twice = (
         map_batches(blocks, report, _REQUESTS)
-        .repartition("bucket")
+        .repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
         .withColumn("asking", F.explode(F.lit([False, True])))
         .sortWithinPartitions("bucket", "asking")
     )
     return map_batches(twice, partial(_sum_and_answer, shape=shape), _ANSWERS)
 
 
-def _count_lists(counts: Iterable[np.ndarray], bounds: np.ndarray) -> Columns:
-    """Counts travel as floats, which take half the room of longs and cannot overflow."""
+def _packed_counts(counts: Iterable[np.ndarray], bounds: np.ndarray) -> Columns:
     return {
-        model: arrays.lists(values.astype(np.float32), bounds)
+        model: arrays.packed(values.astype(_COUNT), bounds)
         for model, values in zip(_MODELS, counts)
     }
 
@@ -275,13 +279,14 @@ def _sum_and_answer(batches: Iterable[pa.RecordBatch], shape: _Shape) -> Iterato
                 np.add.at(freed, contexts, np.minimum(scale * counts, shape.discount))
             continue
         for rows in parts:
-            found = np.searchsorted(bigrams, arrays.flat(rows["bigrams"]))
-            bounds = arrays.bounds_of(arrays.list_sizes(rows["bigrams"]))
-            address = {name: rows[name] for name in _ADDRESS} | {"contexts": [None] * len(rows)}
-            yield {**address, **_count_lists((counts[found] for counts in totals), bounds)}
+            found = np.searchsorted(bigrams, arrays.unpacked(rows["bigrams"], _BIGRAM))
+            bounds = arrays.bounds_of(pc.binary_length(rows["bigrams"])) // _BIGRAM.itemsize
+            address = {name: rows[name] for name in _ADDRESS} | {"discounts": [None] * len(rows)}
+            yield {**address, **_packed_counts((counts[found] for counts in totals), bounds)}
     seen = np.flatnonzero(discounted.any(axis=0))
-    amounts = _count_lists(discounted[:, seen], [0, len(seen)])
-    yield {**dict.fromkeys(_ADDRESS, [None]), "contexts": [seen.astype(np.int32)], **amounts}
+    amounts = [seen.astype(np.int32), *discounted[:, seen].astype(np.float32)]
+    discounts = arrays.lists(pa.StructArray.from_arrays(amounts, type=_DISCOUNT), [0, len(seen)])
+    yield dict.fromkeys(_ANSWERS, [None]) | {"discounts": discounts}
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -302,7 +307,8 @@ def _sum_counts(parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, list[np.nd
 
     tables, unmerged = [], 0
     for rows in parts:
-        tables.append([arrays.flat(rows[name]) for name in ("bigrams", *_MODELS)])
+        counts = (arrays.unpacked(rows[model], _COUNT) for model in _MODELS)
+        tables.append([arrays.unpacked(rows["bigrams"], _BIGRAM), *counts])
         unmerged += len(tables[-1][0])
         if unmerged > _TOKENS_PER_BUCKET:
             tables, unmerged = [merge(tables)], 0
