@@ -48,30 +48,31 @@ def resolve_person_identities(registry: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """Point every node of an undirected graph at the smallest node of its component.
 
     Edges come and go as ``child`` and ``parent``; a smallest node has no row as a child. This is
     the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). It never adds edges, and even a long chain takes only logarithmically many passes.
-    Each pass is staged: a checkpoint would keep the planner's size estimate, which a self-join
-    squares every time, until planning takes longer than the work.
+    Each pass is staged, in ``folder`` if given: a checkpoint would keep the planner's size
+    estimate, which a self-join squares every time, until planning takes longer than the work.
     """
     edges = stage(
         edges.where("child != parent")
         .selectExpr("greatest(child, parent) as child", "least(child, parent) as parent")
-        .distinct()
+        .distinct(),
+        folder,
     )
     while not _forms_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        edges = stage(_small_star(stage(_large_star(edges, folder), folder)), folder)
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, folder: str | None) -> DataFrame:
     """Move each node's children to its own smallest parent, if it has one."""
     grandparents = edges.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("above"))
     # Spark can split a hot parent in a join with a staged table, but not with an aggregate.
-    return edges.join(stage(grandparents), "parent", "left").selectExpr(
+    return edges.join(stage(grandparents, folder), "parent", "left").selectExpr(
         "child", "coalesce(above, parent) as parent"
     )
 
