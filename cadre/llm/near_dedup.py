@@ -15,7 +15,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre.llm import arrays
@@ -26,9 +26,11 @@ from cadre.operators.identity import connected_components
 from cadre.operators.skew import with_group_aggregate
 from cadre.sources.scratch import work_folder
 
-# The bytes of texts and sketches on either side of a tile.
+# The most bytes of texts and sketches on either side of a tile.
 BLOCK_BYTES = 2**21
 
+# To be worth a tile, a block holds at least this share of those bytes, and this many nodes.
+_SMALLEST_SHARE, _FEWEST_NODES = 1 / 32, 8
 _SKETCH_BYTES = 1_024
 _LINKS_PER_TASK = 1_000_000
 _EDGES = {"child": pa.int64(), "parent": pa.int64()}
@@ -53,7 +55,7 @@ def group_near_duplicates(
         nodes = stage(_distinct_sets(sketches), work)
         candidates = stage(_candidates(nodes, keyed(docs, "text"), work), work)
         links = _Search(candidates, minhash, block_bytes, work).links()
-        firsts = stage(_first_of_group(nodes, _components(links)), work)
+        firsts = stage(_first_of_group(nodes, _components(links, work)), work)
         first = F.coalesce("first", F.struct(*KEY))
         return stage(
             sketches.join(broadcast_if_small(firsts), "digest", "left").select(
@@ -155,11 +157,7 @@ class _Search:
         """
         members = stage(members, self._work)
         is_host = F.col("label") == F.col("hub")
-        weight = F.least("bytes", F.lit(self._block_bytes))
-        host_blocks, guest_blocks = (
-            F.ceil(F.sum(F.when(side, weight)) / self._block_bytes) for side in (is_host, ~is_host)
-        )
-        sizes = members.groupBy("hub").agg(host_blocks.alias("hosts"), guest_blocks.alias("guests"))
+        sizes = members.groupBy("hub").agg(*self._block_counts(is_host, among_guests))
         dealt = F.xxhash64("node")
         block = F.when(is_host, -1 - F.pmod(dealt, "hosts")).otherwise(F.pmod(dealt, "guests"))
         first_partner = F.when(is_host, 0).otherwise(-F.col("hosts"))
@@ -181,6 +179,23 @@ class _Search:
         )
         return stage(tiles.applyInArrow(search, _LINKS), self._work)
 
+    def _block_counts(self, is_host: Column, among_guests: bool) -> tuple[Column, Column]:
+        """Aggregates for the number of blocks of a hub's ``hosts`` and of its ``guests``.
+
+        Every block gets a copy of all that it must meet. Where that is little, the block can be as
+        small, which spreads a large group over many tasks and at most doubles what is shuffled.
+        """
+        most = F.lit(self._block_bytes)
+        weight = F.least("bytes", most)
+        hosts, guests = (F.sum(F.when(side, weight)) for side in (is_host, ~is_host))
+
+        def blocks(own: Column, met: Column) -> Column:
+            size = F.greatest(met, _SMALLEST_SHARE * most, _FEWEST_NODES * F.max(weight))
+            return F.ceil(own / F.least(size, most))
+
+        met_by_guests = F.sum(weight) if among_guests else hosts
+        return blocks(hosts, guests).alias("hosts"), blocks(guests, met_by_guests).alias("guests")
+
 
 class _Tile:
     """Two blocks of nodes, or one, within a task."""
@@ -238,7 +253,7 @@ class _Tile:
         return numbers, arrays.bounds_of(sizes), sizes
 
 
-def _components(links: DataFrame) -> DataFrame:
+def _components(links: DataFrame, work: str) -> DataFrame:
     """Every linked ``node`` with the ``root`` of its component.
 
     Each task first contracts a bounded share of the links, which saves passes over all of them.
@@ -261,7 +276,7 @@ def _components(links: DataFrame) -> DataFrame:
         yield {"child": list(parents), "parent": [root(node) for node in parents]}
 
     shares = links.repartition(1 + links.count() // _LINKS_PER_TASK)
-    stars = connected_components(map_batches(shares, contract, _EDGES))
+    stars = connected_components(map_batches(shares, contract, _EDGES), work)
     roots = stars.selectExpr("parent as node", "parent as root").distinct()
     return stars.selectExpr("child as node", "parent as root").union(roots)
 
