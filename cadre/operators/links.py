@@ -65,15 +65,7 @@ def is_role_link() -> Column:
 @reusable
 def is_role_row(career: Career = IT_ANALYSTS) -> Column:
     """Whether the row is an appointment with a usable title and something to label it by."""
-    return (
-        is_role_link()
-        & ~is_base_row(career)
-        & ~matches_whole("title", _UNUSABLE_ROLE_TITLE)
-        & (
-            roles.is_role_text(normalize("role_code"), career)
-            | roles.is_role_text(normalize("activity"), career)
-        )
-    )
+    return _is_usable_appointment(career) & ~is_base_row(career)
 
 
 def with_grade(rows: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
@@ -152,9 +144,12 @@ def first_links(
     ``within`` the same dump. A person may lack either row, or both: its ``base_row_ord`` or
     ``role_row_ord`` is then null, and its fields mean nothing.
     """
-    may_be_used = F.col("link_type").contains(_ROLE_LINK_TYPE) | is_base_row(career)
-    candidates = registry.where(F.isnotnull(key) & may_be_used).withColumns(
-        {"person_key": F.col(key), **_candidacy(career)}
+    candidates = (
+        registry.where(F.isnotnull(key))
+        # As a generated column it is not copied into the filter, so each title is searched once.
+        .withColumn("is_base", F.stack(F.lit(1), is_base_row(career)))
+        .where(F.col("is_base") | F.col("link_type").contains(_ROLE_LINK_TYPE))
+        .withColumns({"person_key": F.col(key), **_candidacy(career)})
     )
     chosen = candidates.groupBy("person_key", *within).agg(
         *_earliest("base_row_ord", _RAW_BASE_FIELDS), *_earliest("role_row_ord", _RAW_ROLE_FIELDS)
@@ -180,12 +175,25 @@ def merge_links(known: DataFrame, arriving: DataFrame) -> DataFrame:
     return arriving.join(affected, keys, "left").withColumns(merged).select(*arriving.columns)
 
 
+@reusable
+def _is_usable_appointment(career: Career) -> Column:
+    return (
+        is_role_link()
+        & ~matches_whole("title", _UNUSABLE_ROLE_TITLE)
+        & (
+            roles.is_role_text(normalize("role_code"), career)
+            | roles.is_role_text(normalize("activity"), career)
+        )
+    )
+
+
 @reusable
 def _candidacy(career: Career) -> dict[str, Column]:
     """A row's place in the running for each of the two links, and its agency under both names."""
+    is_base = F.col("is_base")
     return {
-        "base_row_ord": F.when(is_base_row(career), F.col("row_ord")),
-        "role_row_ord": F.when(is_role_row(career), F.col("row_ord")),
+        "base_row_ord": F.when(is_base, F.col("row_ord")),
+        "role_row_ord": F.when(~is_base & _is_usable_appointment(career), F.col("row_ord")),
         "home_agency": F.col("agency"),
         "role_agency": F.col("agency"),
     }

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cadre.career import Career
 from cadre.errors import CadreError
 from cadre.operators.links import cohort_rows
 from cadre.operators.roster import build_roster
@@ -44,6 +45,11 @@ def test_the_roster_takes_one_scan_and_one_shuffle_of_partial_aggregates(spark,
     assert "partial_min_by" in plan
 
 
+def test_the_roster_searches_each_title_for_the_career_once(spark, data_dir, plan_of):
+    plan = plan_of(build_roster(load(spark, data_dir, "registry"), Career(title="AUDITOR")))
+    assert plan.count("AUDITOR") == 1
+
+
 def test_a_month_and_unused_fields_are_pushed_through_the_roster(spark, data_dir, plan_of):
     roster = build_roster(load(spark, data_dir, "registry"))
     plan = plan_of(roster.where("snapshot = '202501'").select("grade"))
