@@ -82,32 +82,42 @@ class BytePairCodec:
         return self._join(self.concatenate(parts[:middle]), self.concatenate(parts[middle:]))
 
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Splice in the encoding of a window that has a token in common with either side.
+        """Double a window around the seam until it can be spliced in. Only its tokens are read."""
+        radius = 4 * self._reach
+        while True:
+            # A token has at least one byte, so these reach beyond the window or to the text's end.
+            near = 2 * radius
+            middle = self._splice(left[-near:], right[:near], radius)
+            if middle is not None:
+                return np.concatenate([left[:-near], middle, right[near:]])
+            radius *= 2
+
+    def _splice(self, left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray | None:
+        """Splice in the encoding of the window, if it has a token in common with either side.
 
         A sequence is the BPE encoding of its text if every two neighbours are that of theirs, so
         two encodings can be exchanged at a token that both have in the same place. That token must
         lie out of reach of the seam and of the window's edge, which can both disturb the split.
         """
         ids = np.concatenate([left, right])
-        data, bounds = b"".join(self.pieces(ids).to_pandas()), self._bounds(ids)
-        seam, reach, radius = bounds[len(left)], self._reach, 4 * self._reach
-        while True:
-            start = _character_start(data, bounds[np.searchsorted(bounds, seam - radius)])
-            end = _character_start(data, min(seam + radius, len(data)))
-            window = self.encode(data[start:end].decode())
-            edges = start + self._bounds(window)
-            at = np.searchsorted(bounds, edges)
-            agrees = (bounds[at[:-1]] == edges[:-1]) & (ids.take(at[:-1], mode="clip") == window)
-            before, after = (
-                np.flatnonzero(agrees & (edges[:-1] >= low + reach) & (edges[1:] <= high - reach))
-                for low, high in ((start, seam), (seam, end))
-            )
-            firsts = [0] if start == 0 else before
-            lasts = [len(window)] if end == len(data) else after
-            if len(firsts) and len(lasts):
-                first, last = firsts[0], lasts[0]
-                return np.concatenate([ids[: at[first]], window[first:last], ids[at[last] :]])
-            radius *= 2
+        data, bounds = b"".join(self.pieces(ids).to_pylist()), self._bounds(ids)
+        seam, reach = bounds[len(left)], self._reach
+        start = _character_start(data, bounds[np.searchsorted(bounds, seam - radius)])
+        end = _character_start(data, min(seam + radius, len(data)))
+        window = self.encode(data[start:end].decode())
+        edges = start + self._bounds(window)
+        at = np.searchsorted(bounds, edges)
+        agrees = (bounds[at[:-1]] == edges[:-1]) & (ids.take(at[:-1], mode="clip") == window)
+        before, after = (
+            np.flatnonzero(agrees & (edges[:-1] >= low + reach) & (edges[1:] <= high - reach))
+            for low, high in ((start, seam), (seam, end))
+        )
+        firsts = [0] if start == 0 else before
+        lasts = [len(window)] if end == len(data) else after
+        if not (len(firsts) and len(lasts)):
+            return None
+        first, last = firsts[0], lasts[0]
+        return np.concatenate([ids[: at[first]], window[first:last], ids[at[last] :]])
 
     def _bounds(self, ids: np.ndarray) -> np.ndarray:
         return bounds_of(pc.binary_length(self.pieces(ids)).to_numpy())

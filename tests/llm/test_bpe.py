@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from cadre.llm import bpe
 from cadre.llm.documents import load_documents
 from cadre.llm.queries import BYTE_BPE, bpe_round_trip, tokenizer_file
-from tests.llm.support import awkward_rows, bag, documents
+from tests.llm.support import awkward_rows, bag, documents, prose
 
 TRICKY = ("<|endoftext|>", "<|endof", "'ll", "ab", *"'s \na7=é🙂数")
 RUNS = st.builds(str.__mul__, st.sampled_from(TRICKY), st.sampled_from([1, 1, 1, 2, 3, 41, 300]))
@@ -51,6 +51,19 @@ def test_a_very_long_run_of_white_space_fits_in_one_window(codec, library, endin
     assert codec.encode(text).tolist() == library.encode(text).ids
 
 
+def test_a_join_looks_only_at_the_tokens_near_its_seam(codec, monkeypatch):
+    text, pieces, looked_up = prose(1, 40_000), codec.pieces, []
+    halves = [codec.encode(text[:100_001]), codec.encode(text[100_001:])]
+
+    def counted(ids):
+        looked_up.append(len(ids))
+        return pieces(ids)
+
+    monkeypatch.setattr(codec, "pieces", counted)
+    assert codec.concatenate(halves).tolist() == codec.encode(text).tolist()
+    assert sum(looked_up) < 5_000
+
+
 def test_decoding_broken_and_unknown_ids(spark, codec, library):
     half_a_character = library.encode("a🙂").ids[:-1]
     lists = [half_a_character, [50_256, 64, 99_999, 65], [], None]
