@@ -3,6 +3,7 @@
 import pytest
 
 from cadre.llm import queries
+from cadre.llm.__main__ import main
 from cadre.llm.documents import load_documents
 from tests.support import values
 
@@ -22,3 +23,10 @@ from tests.support import values
 def test_every_document_has_one_row(spark, tables_root, query):
     tables = str(tables_root / "sf0.001")
     assert values(query(spark, tables), "doc_id") == values(load_documents(spark, tables), "doc_id")
+
+
+def test_the_command_writes_a_query_under_its_name(spark, tables_root, folder):
+    tables = str(tables_root / "sf0.001")
+    main(["token_counts", "--data-dir", tables, "--output", folder])
+    written = spark.read.parquet(f"{folder}/token_counts")
+    assert values(written, "doc_id") == values(load_documents(spark, tables), "doc_id")
