@@ -9,6 +9,10 @@ The table of bigram counts grows with the corpus, so it is never broadcast or he
 Documents are grouped into *blocks*. Each block sends its distinct bigrams and their counts to the
 *buckets* that own them, and gets the corpus totals back. The commonest bigram thus costs one entry
 per block.
+
+The vocabulary grows with the target, and is a table too. Only its *common* words are broadcast. A
+block gets the tokens and totals of its *rare* words by joins, so where that line is drawn changes
+no score. Only the bigrams that wait for such a token, the block's *patch*, travel to meet it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,16 +29,21 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadre.errors import CadreError
 from cadre.llm import arrays
 from cadre.llm.documents import mark_target
-from cadre.llm.execution import BATCH_BYTES, Columns, map_batches, stage
+from cadre.llm.execution import BATCH_BYTES, BROADCAST_ROWS, Columns, map_batches, stage
 from cadre.llm.frequencies import Occurrences, count_symbols, sum_by_symbol
 from cadre.llm.words import Words
+from cadre.operators.ranking import with_distributed_place
 from cadre.session import shuffle_partitions
 from cadre.sources.scratch import work_folder
 
 # Token 0 ends a document and is the context of its first word. Token 1 is the unknown word.
-_RESERVED = 2
+_UNKNOWN, _RESERVED = 1, 2
+# Stands in for a token that has to be looked up.
+_PENDING = -1
+_FILTER_CELLS = 2**20
 _TOKENS_PER_BUCKET = 2**21
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE_MULTIPLIER = np.uint64(pow(int(_ODD_MULTIPLIER), -1, 2**64))
@@ -45,14 +54,20 @@ _BLOCKS = {
     "doc_ids": pa.list_(pa.int64()),
     "in_target": pa.list_(pa.bool_()),
     "tokens": pa.binary(),
+    "pending": pa.binary(),
+    "patch": pa.binary(),
 }
-_ADDRESS = {"block": pa.int64(), "bucket": pa.int64()}
+_LOOKUPS = {"block": pa.int64(), "word": pa.int64()}
+_USES = {"block": pa.int64(), "token": pa.int64(), **dict.fromkeys(_MODELS, pa.int64())}
+_ADDRESS = {"block": pa.int64(), "is_patch": pa.bool_(), "bucket": pa.int64()}
 # Bigrams and counts travel packed. Floats take half the room of longs and cannot overflow.
 _BIGRAM, _COUNT = np.dtype("<u8"), np.dtype("<f4")
+_WORD, _TOKEN = np.dtype("<i8"), np.dtype("<i4")
 _COUNTS = dict.fromkeys(_MODELS, pa.binary())
 _DISCOUNT = pa.struct({"context": pa.int32(), **dict.fromkeys(_MODELS, pa.float32())})
 _REQUESTS = {**_ADDRESS, "bigrams": pa.binary(), **_COUNTS}
 _ANSWERS = {**_ADDRESS, "discounts": pa.list_(_DISCOUNT), **_COUNTS}
+_TOKEN_TOTALS = [f"{model}_{total}" for total in ("count", "freed") for model in _MODELS]
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -62,13 +77,11 @@ class BigramModels:
 
     Attributes:
         min_count: How often the target must hold a word for it to be in the vocabulary.
-        vocabulary_size: The most words in the vocabulary, which bounds all that is broadcast.
             Every other word is counted and scored as the unknown word.
         discount: How much of each bigram's count is shared out by word frequency instead.
     """
 
     min_count: int = 2
-    vocabulary_size: int = 1_000_000
     discount: float = 0.7
 
 
@@ -88,66 +101,164 @@ def score_documents(
     """
     spark = docs.sparkSession
     marked = mark_target(docs, target_ids)
-    vocabulary = _vocabulary(marked.where("in_target").select("text"), models)
     with work_folder(spark) as work:
-        blocks = stage(_tokenize(marked, vocabulary), work)
-        words = count_symbols(blocks, _occurrences, len(vocabulary) + _RESERVED)
-        target_tokens, all_tokens = (int(counts.sum()) for counts in words)
-        shape = _Shape(len(words[0]), (1.0, target_tokens / max(all_tokens, 1)), models.discount)
-        answers = stage(_bigram_totals(blocks, shape, all_tokens), work)
+        vocabulary, size = _vocabulary(marked.where("in_target").select("text"), models, work)
+        common = min(size, _RESERVED + BROADCAST_ROWS)
+        common_words = vocabulary.where(F.col("token") < common)
+        rare_words = vocabulary.where(F.col("token") >= common)
+        drafts = stage(_tokenize(marked, common_words, rare_words), work)
+        blocks, patches = drafts.drop("pending", "patch"), stage(_patches(drafts, rare_words), work)
+        pieces = blocks.unionByName(patches, allowMissingColumns=True)
+        words = count_symbols(pieces, partial(_occurrences, common=common), common + 1)
+        target_tokens, all_tokens = n_tokens = tuple(int(counts.sum()) for counts in words)
+        scales = (1.0, target_tokens / max(all_tokens, 1))
+        shape = _Shape(size, common, n_tokens, scales, models.discount)
+        answers = stage(_bigram_totals(pieces, shape, all_tokens), work)
         by_context = answers.select(F.inline("discounts"))
-        shared = spark.sparkContext.broadcast((words, sum_by_symbol(by_context, shape.size)))
-
-        def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-            return _Block(block).losses(totals.sort_by("bucket"), shape, *shared.value)
-
-        by_block = answers.where("block is not null").drop("discounts").groupBy("block")
+        freed = sum_by_symbol(by_context.where(F.col("context") < common), common)
+        shared = spark.sparkContext.broadcast([totals[:common] for totals in (*words, *freed)])
+
+        def score(row: pa.Table, found: pa.Table) -> pa.Table:
+            as_asked = [("is_patch", "ascending"), ("bucket", "ascending")]
+            totals = found.filter(found["bucket"].is_valid()).sort_by(as_asked)
+            rare = found.filter(found["token"].is_valid()).sort_by("token")
+            by_token = [
+                np.concatenate([head, rare[name].to_numpy()])
+                for head, name in zip(shared.value, _TOKEN_TOTALS)
+            ]
+            block = _Block(row, found["patch"].drop_null())
+            return block.losses(totals, shape, by_token[:2], by_token[2:])
+
+        by_block = (
+            answers.where("block is not null")
+            .drop("discounts")
+            .unionByName(patches, allowMissingColumns=True)
+            .unionByName(_rare_totals(patches, by_context, common), allowMissingColumns=True)
+            .groupBy("block")
+        )
         losses = stage(blocks.groupBy("block").cogroup(by_block).applyInArrow(score, _SCORES))
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(texts: DataFrame, models: BigramModels) -> pd.Index:
-    """The hashes of the vocabulary's words, commonest first."""
+def _vocabulary(texts: DataFrame, models: BigramModels, folder: str) -> tuple[DataFrame, int]:
+    """The hash of each ``word`` with its ``token``, commonest first, and the number of types."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in arrays.small_batches(batches, BATCH_BYTES):
             words, counts = np.unique(Words(batch["text"]).hashes(), return_counts=True)
             yield {"word": words.view(np.int64), "count": counts}
 
-    words = (
-        map_batches(texts, count, _WORDS)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= models.min_count)
-        .orderBy(F.desc("count"), "word")
-        .limit(models.vocabulary_size)
-    )
-    return pd.Index(words.toArrow()["word"].to_numpy())
+    counted = map_batches(texts, count, _WORDS).groupBy("word").agg(F.sum("count").alias("count"))
+    words = stage(counted.where(F.col("count") >= models.min_count), folder)
+    size = _RESERVED + words.count()
+    if size > np.iinfo(_TOKEN).max:
+        raise CadreError(f"{size:,} token types cannot be numbered in 32 bits.")
+    placed = with_distributed_place(words, [F.desc("count"), "word"])
+    return placed.select("word", (F.col("place") + (_RESERVED - 1)).alias("token")), size
+
 
+def _tokenize(marked: DataFrame, common_words: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """One row per block of documents, with their tokens packed. Must be staged at once.
 
-def _tokenize(marked: DataFrame, vocabulary: pd.Index) -> DataFrame:
-    """One row per block of documents, with their tokens packed. Must be staged at once."""
-    known = marked.sparkSession.sparkContext.broadcast(vocabulary)
+    ``pending`` has the hashes of the words that may be rare ones, in the texts' order. ``patch``
+    has the contexts, tokens and target flags of the bigrams that hold such a word.
+    """
+    in_order = common_words.toArrow().sort_by("token")["word"].to_numpy()
+    known = marked.sparkSession.sparkContext.broadcast((pd.Index(in_order), _Filter(rare_words)))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        common, rare = known.value
         for batch in arrays.small_batches(batches, BATCH_BYTES * 5 // 4):
             words = Words(batch["text"])
-            numbers = known.value.get_indexer(words.hashes().view(np.int64)) + _RESERVED
-            tokens = np.insert(numbers, words.bounds[1:], 0).astype("<i4")
+            hashes = words.hashes().view(np.int64)
+            numbers = common.get_indexer(hashes) + _RESERVED
+            others = np.flatnonzero(numbers == _UNKNOWN)
+            pending = others[rare.may_hold(hashes[others])]
+            numbers[pending] = _PENDING
+            tokens = np.insert(numbers, words.bounds[1:], 0)
+            waiting = np.flatnonzero(_is_waiting(tokens))
+            flags = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False), words.counts + 1)
+            patch = np.stack([tokens[waiting - 1], tokens[waiting], flags[waiting]])
             yield {
                 "doc_ids": arrays.lists(batch["doc_id"].cast(pa.int64()), [0, len(batch)]),
                 "in_target": arrays.lists(batch["in_target"], [0, len(batch)]),
-                "tokens": [zstandard.compress(tokens.tobytes(), 1)],
+                "tokens": _packed_tokens(tokens),
+                "pending": [hashes[pending].astype(_WORD).tobytes()],
+                "patch": _packed_tokens(patch),
             }
 
     return map_batches(marked, pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
 
+class _Filter:
+    """A bitmap of fixed size that spares the lookup of most words outside a table.
+
+    It passes every word of the table. The fuller it is, the more others are looked up in vain.
+    """
+
+    def __init__(self, words: DataFrame):
+        bits = F.expr("bit_or(shiftleft(1L, int(shiftrightunsigned(word, 58))))")
+        filled = words.groupBy(F.pmod("word", F.lit(_FILTER_CELLS))).agg(bits).toArrow()
+        self.cells = np.zeros(_FILTER_CELLS, np.int64)
+        self.cells[filled[0].to_numpy()] = filled[1].to_numpy()
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return (self.cells[hashes % len(self.cells)] >> ((hashes >> 58) & 63)) & 1 == 1
+
+
+def _patches(drafts: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """Each ``block`` that has pending words, and its ``patch`` with their tokens filled in."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in _rows(batches):
+            words = pd.unique(arrays.unpacked(row["pending"], _WORD))
+            yield {"block": np.full(len(words), row["block"][0].as_py()), "word": words}
+
+    def fill(row: pa.Table, found: pa.Table) -> pa.Table:
+        pending = arrays.unpacked(row["pending"], _WORD)
+        places = pd.Index(found["word"].to_numpy()).get_indexer(pending)
+        # A word outside the vocabulary has place -1, and so becomes the unknown one.
+        tokens = np.append(found["token"].to_numpy(), _UNKNOWN)[places]
+        patch = _unpacked_tokens(row["patch"])
+        # Every word starts one bigram and ends another.
+        patch[patch == _PENDING] = np.tile(tokens, 2)
+        return pa.table({"block": row["block"], "patch": _packed_tokens(patch)})
+
+    unfilled = drafts.select("block", "pending", "patch").where(F.length("pending") > 0)
+    found = map_batches(unfilled.drop("patch"), ask, _LOOKUPS).join(rare_words, "word")
+    paired = unfilled.groupBy("block").cogroup(found.groupBy("block"))
+    return paired.applyInArrow(fill, "block bigint, patch binary")
+
+
+def _is_waiting(tokens: np.ndarray) -> np.ndarray:
+    """Whether the bigram that ends at each token holds a pending word."""
+    is_pending = tokens == _PENDING
+    return is_pending | np.roll(is_pending, 1)
+
+
+def _packed_tokens(tokens: np.ndarray) -> list[bytes]:
+    return [zstandard.compress(tokens.astype(_TOKEN).tobytes(), 1)]
+
+
+def _unpacked_tokens(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(column[0].as_py()), _TOKEN).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class _Shape:
-    """The number of token types, each model's factor on its counts, and their discount."""
+    """The dimensions of the two models.
+
+    Attributes:
+        size: The number of token types.
+        common: The number of types whose totals are broadcast. Tokens from there on are rare.
+        n_tokens: How many tokens each model has counted.
+        scales: Each model's factor on its counts.
+        discount: What both take off each bigram's count.
+    """
 
     size: int
+    common: int
+    n_tokens: tuple[int, int]
     scales: tuple[float, float]
     discount: float
 
@@ -170,55 +281,117 @@ class _Shape:
 
 
 class _Block:
-    """One row of the table of blocks, unpacked."""
+    """One row of the table of blocks, unpacked. Without its patch, some tokens may be pending."""
 
-    def __init__(self, row: pa.Table | pa.RecordBatch):
-        self.number = row["block"][0].as_py()
+    def __init__(self, row: pa.Table | pa.RecordBatch, patch: pa.ChunkedArray | None = None):
         self.doc_ids = row["doc_ids"][0].values
-        packed = zstandard.decompress(row["tokens"][0].as_py())
-        self.tokens = np.frombuffer(packed, "<i4").astype(np.int64)
+        self.tokens = _unpacked_tokens(row["tokens"])
+        self.in_patch = _is_waiting(self.tokens)
+        if patch:
+            self.tokens[self.in_patch] = _unpacked_tokens(patch).reshape(3, -1)[1]
         self.contexts = np.roll(self.tokens, 1)
         self.sizes = np.diff(np.flatnonzero(self.tokens == 0), prepend=-1)
         self.in_target = np.repeat(arrays.flat(row["in_target"]), self.sizes)
 
-    def bigrams(self, shape: _Shape) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct bigrams in order, and which of them ends at each token."""
-        return np.unique(shape.bigrams(self.contexts, self.tokens), return_inverse=True)
+    def bigram_places(self, shape: _Shape) -> np.ndarray:
+        """Where the bigram that ends at each token stands among those that were asked about.
 
-    def losses(self, totals: pa.Table, shape: _Shape, words: tuple, discounted: tuple) -> pa.Table:
+        Those are the distinct ones outside the patch in order, and then those within it.
+        """
+        bigrams, which = np.unique(shape.bigrams(self.contexts, self.tokens), return_inverse=True)
+        halves = (which[~self.in_patch], which[self.in_patch])
+        asked = np.concatenate([np.flatnonzero(np.bincount(half)) for half in halves])
+        places = np.empty(len(bigrams), np.int64)
+        places[asked] = np.arange(len(asked))
+        return places[which]
+
+    def losses(self, totals: pa.Table, shape: _Shape, words: list, discounted: list) -> pa.Table:
         """Each document's mean loss under both models, as they would be without that document.
 
-        For each model, ``totals`` has the counts of the block's bigrams, ``words`` those of all
-        tokens, and ``discounted`` what was taken off the bigrams that each token starts.
+        For each model, ``totals`` has the counts of the block's bigrams, ``words`` those of
+        tokens, and ``discounted`` what was taken off the bigrams that each token starts. The last
+        two list all common tokens and then the block's rare ones, in order.
         """
-        owners, (_, bigram) = arrays.owners_of(self.sizes), self.bigrams(shape)
+        places, is_rare = self.tokens.copy(), self.tokens >= shape.common
+        places[is_rare] = shape.common + np.unique(places[is_rare], return_inverse=True)[1]
+        before = np.roll(places, 1)
+        owners, bigram = arrays.owners_of(self.sizes), self.bigram_places(shape)
         _, own_bigram = _within_documents(owners, bigram)
         word, own_word = _within_documents(owners, self.tokens)
         context, own_context = np.roll(word, 1), np.roll(own_word, 1)
         columns = {"doc_id": self.doc_ids, "n_tokens": self.sizes}
-        models = zip(_MODELS, shape.scales, words, discounted, (self.in_target, True))
-        for model, scale, counts, freed, is_counted in models:
-            frequency = scale * (counts[self.tokens] - is_counted * own_word) + 1
-            frequency /= scale * (counts.sum() - is_counted * self.sizes[owners]) + shape.size
+        counted = (self.in_target, True)
+        models = zip(_MODELS, shape.scales, shape.n_tokens, words, discounted, counted)
+        for model, scale, n_tokens, counts, freed, is_counted in models:
+            frequency = scale * (counts[places] - is_counted * own_word) + 1
+            frequency /= scale * (n_tokens - is_counted * self.sizes[owners]) + shape.size
             total = arrays.unpacked(totals[model], _COUNT)[bigram].astype(float)
             pairs = scale * np.maximum(total - is_counted * own_bigram, 0)
             taken = np.minimum(pairs, shape.discount)
             own_taken = (np.minimum(scale * total, shape.discount) - taken) / own_bigram
             # One observation more leaves a context that nobody else has with the word frequencies.
             own_freed = np.bincount(context, own_taken)[context]
-            spare = 1 + np.maximum(freed[self.contexts] - own_freed, 0)
-            seen = 1 + scale * (counts[self.contexts] - is_counted * own_context)
+            spare = 1 + np.maximum(freed[before] - own_freed, 0)
+            seen = 1 + scale * (counts[before] - is_counted * own_context)
             bits = -np.log2((pairs - taken + spare * frequency) / seen)
             columns[f"{model}_loss"] = np.bincount(owners, bits) / self.sizes
         return pa.table(columns)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
-    return (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+@dataclass(frozen=True)
+class _Piece:
+    """The bigrams of a block's patch, or all its other ones."""
+
+    block: int
+    is_patch: bool
+    contexts: np.ndarray
+    tokens: np.ndarray
+    in_target: np.ndarray
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
+    for row in _rows(batches):
+        number = row["block"][0].as_py()
+        if row["patch"][0].is_valid:
+            contexts, tokens, flags = _unpacked_tokens(row["patch"]).reshape(3, -1)
+            yield _Piece(number, True, contexts, tokens, flags == 1)
+        else:
+            block = _Block(row)
+            columns = (block.contexts, block.tokens, block.in_target)
+            yield _Piece(number, False, *(column[~block.in_patch] for column in columns))
 
 
-def _occurrences(batches: Iterable[pa.RecordBatch]) -> Occurrences:
-    return ((block.tokens, block.in_target) for block in _blocks(batches))
+def _occurrences(batches: Iterable[pa.RecordBatch], common: int) -> Occurrences:
+    """Rare tokens share the symbol ``common`` here, which only serves to count all tokens."""
+    return ((np.minimum(piece.tokens, common), piece.in_target) for piece in _pieces(batches))
+
+
+def _rare_totals(patches: DataFrame, by_context: DataFrame, common: int) -> DataFrame:
+    """For each ``block`` and each rare ``token`` in it, the corpus's ``_TOKEN_TOTALS``."""
+
+    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for piece in _pieces(batches):
+            is_rare = piece.tokens >= common
+            tokens, which = np.unique(piece.tokens[is_rare], return_inverse=True)
+            yield {
+                "block": np.full(len(tokens), piece.block),
+                "token": tokens,
+                "target": np.bincount(which[piece.in_target[is_rare]], minlength=len(tokens)),
+                "background": np.bincount(which),
+            }
+
+    def summed(parts: DataFrame, total: str) -> DataFrame:
+        sums = (F.sum(model).cast("double").alias(f"{model}_{total}") for model in _MODELS)
+        return parts.groupBy("token").agg(*sums)
+
+    uses = map_batches(patches, report, _USES)
+    freed = by_context.where(F.col("context") >= common).withColumnRenamed("context", "token")
+    totals = summed(uses, "count").join(summed(freed, "freed"), "token")
+    return uses.select("block", "token").join(totals, "token")
 
 
 def _within_documents(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -227,33 +400,36 @@ def _within_documents(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray
     return which, times[which]
 
 
-def _bigram_totals(blocks: DataFrame, shape: _Shape, n_tokens: int) -> DataFrame:
-    """For each block and bucket, both models' total counts of the block's bigrams in the bucket.
+def _bigram_totals(pieces: DataFrame, shape: _Shape, n_tokens: int) -> DataFrame:
+    """For each piece and bucket, both models' total counts of the piece's bigrams in the bucket.
 
-    Each task adds a row without a block, of what discounting takes off its bigrams by context.
+    Rows without a block say what discounting takes off the bigrams of each context. There is one
+    per task for the common contexts, and one per bucket for the rare ones.
 
     A bucket's rows pass its task twice, to be summed and to be answered. Spark's sort holds them
     in between, on disk if need be, so the task keeps only one bucket's distinct bigrams. Buckets
     are dealt to tasks in turn: hashing so few would give some task several times its share.
     """
-    tasks = shuffle_partitions(blocks.sparkSession)
+    tasks = shuffle_partitions(pieces.sparkSession)
     buckets = tasks * (1 + n_tokens // (tasks * _TOKENS_PER_BUCKET))
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in _blocks(batches):
-            bigrams, which = block.bigrams(shape)
+        for piece in _pieces(batches):
+            pairs = shape.bigrams(piece.contexts, piece.tokens)
+            bigrams, which = np.unique(pairs, return_inverse=True)
             bucket = ((bigrams >> 32) * buckets >> 32).view(np.int64)
             runs = arrays.run_bounds(bucket)
-            counts = np.bincount(which, block.in_target), np.bincount(which)
+            counts = np.bincount(which, piece.in_target), np.bincount(which)
             yield {
-                "block": np.full(len(runs) - 1, block.number),
+                "block": np.full(len(runs) - 1, piece.block),
+                "is_patch": np.full(len(runs) - 1, piece.is_patch),
                 "bucket": bucket[runs[:-1]],
                 "bigrams": arrays.packed(bigrams.astype(_BIGRAM), runs),
                 **_packed_counts(counts, runs),
             }
 
     twice = (
-        map_batches(blocks, report, _REQUESTS)
+        map_batches(pieces, report, _REQUESTS)
         .repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
         .withColumn("asking", F.explode(F.lit([False, True])))
         .sortWithinPartitions("bucket", "asking")
@@ -269,14 +445,18 @@ def _packed_counts(counts: Iterable[np.ndarray], bounds: np.ndarray) -> Columns:
 
 
 def _sum_and_answer(batches: Iterable[pa.RecordBatch], shape: _Shape) -> Iterator[Columns]:
-    discounted = np.zeros((len(_MODELS), shape.size))
+    discounted = np.zeros((len(_MODELS), shape.common))
     for (_, asking), group in groupby(_stretches(batches), key=itemgetter(0)):
         parts = (rows for _, rows in group)
         if not asking:
             bigrams, totals = _sum_counts(parts)
             contexts = shape.contexts(bigrams)
-            for freed, scale, counts in zip(discounted, shape.scales, totals):
-                np.add.at(freed, contexts, np.minimum(scale * counts, shape.discount))
+            is_rare = contexts >= shape.common
+            taken = np.minimum(np.array(shape.scales)[:, None] * totals, shape.discount)
+            for freed, amounts in zip(discounted, taken):
+                np.add.at(freed, contexts[~is_rare], amounts[~is_rare])
+            rare, which = np.unique(contexts[is_rare], return_inverse=True)
+            yield _discounts_row(rare, (np.bincount(which, amounts[is_rare]) for amounts in taken))
             continue
         for rows in parts:
             found = np.searchsorted(bigrams, arrays.unpacked(rows["bigrams"], _BIGRAM))
@@ -284,9 +464,13 @@ def _sum_and_answer(batches: Iterable[pa.RecordBatch], shape: _Shape) -> Iterato
             address = {name: rows[name] for name in _ADDRESS} | {"discounts": [None] * len(rows)}
             yield {**address, **_packed_counts((counts[found] for counts in totals), bounds)}
     seen = np.flatnonzero(discounted.any(axis=0))
-    amounts = [seen.astype(np.int32), *discounted[:, seen].astype(np.float32)]
-    discounts = arrays.lists(pa.StructArray.from_arrays(amounts, type=_DISCOUNT), [0, len(seen)])
-    yield dict.fromkeys(_ANSWERS, [None]) | {"discounts": discounts}
+    yield _discounts_row(seen, discounted[:, seen])
+
+
+def _discounts_row(contexts: np.ndarray, amounts: Iterable[np.ndarray]) -> Columns:
+    fields = [contexts.astype(np.int32), *(values.astype(np.float32) for values in amounts)]
+    discounts = arrays.lists(pa.StructArray.from_arrays(fields, type=_DISCOUNT), [0, len(contexts)])
+    return dict.fromkeys(_ANSWERS, [None]) | {"discounts": discounts}
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -55,6 +55,32 @@ def test_against_dictionaries(spark, monkeypatch, target_ids):
         assert tuple(one) == pytest.approx(other, abs=1e-6)
 
 
+@pytest.mark.parametrize("common_words, filter_cells", [(0, 1), (20, 16)])
+def test_rare_words_count_like_common_ones(spark, monkeypatch, common_words, filter_cells):
+    monkeypatch.setattr(lm_scoring, "BROADCAST_ROWS", common_words)
+    # So small a filter also passes words that the lookup then does not find.
+    monkeypatch.setattr(lm_scoring, "_FILTER_CELLS", filter_cells)
+    test_against_dictionaries(spark, monkeypatch, (0, 99, 100, 200, 201, 999))
+
+
+def test_over_a_million_words_are_all_told_apart(spark):
+    size, per_text = 1_050_000, 50_000
+    starts = range(0, size, per_text)
+    texts = [" ".join(f"{n:x}" for n in range(start, start + per_text)) for start in starts]
+    docs = documents(spark, enumerate(texts * 2))
+    found = score_documents(docs, docs).collect()
+
+    # Without a text, its copy still holds each of its words and bigrams once.
+    others, discount = 2 * len(texts) - 1, BigramModels().discount
+    total = others * (per_text + 1) + size + 2
+    first = (1 - discount + (1 + len(texts) * discount) * 2 / total) / (others + 1)
+    inner = (1 - discount + (1 + discount) * 2 / total) / 2
+    end = (1 - discount + (1 + discount) * (others + 1) / total) / 2
+    loss = -(math.log2(first * end) + (per_text - 1) * math.log2(inner)) / (per_text + 1)
+    losses = [(row.target_loss, row.background_loss) for row in found]
+    assert losses == [pytest.approx((loss, loss), abs=1e-6)] * (others + 1)
+
+
 def test_held_out_good_documents_score_lower_than_bad_ones(spark, tables_root):
     tables = str(tables_root / "sf0.01")
     docs, labels = load_documents(spark, tables), load_labels(spark, tables)
