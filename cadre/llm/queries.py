@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadre.llm import bpe
-from cadre.llm.documents import KEY, load_documents, load_labels, words_of
+from cadre.llm.documents import DOCUMENTS, KEY, load_documents, load_labels, words_of
 from cadre.llm.fingerprints import fingerprint_documents
 from cadre.llm.importance import classify_quality
 from cadre.llm.lm_scoring import score_documents
@@ -14,9 +14,10 @@ from cadre.llm.minhash import MinHash
 from cadre.llm.mixing import cycling_weights, mix_sources
 from cadre.llm.near_dedup import group_near_duplicates
 from cadre.llm.quality_rules import fit_bands, judge_quality
-from cadre.llm.sharding import assign_shards
+from cadre.llm.sharding import describe_shards, write_shards
 from cadre.llm.substring_dedup import cut_repeated_passages
 from cadre.llm.token_counts import WordPieces, count_tokens
+from cadre.sources.scratch import new_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARD_BYTES = 2**24
@@ -120,8 +121,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard, of at most 16 MiB of text."""
-    return assign_shards(load_documents(spark, data_dir), SHARD_BYTES)
+    """Each document's shard, of at most 16 MiB of text, as written to the shared folder."""
+    path = new_folder(spark, "shards")
+    write_shards(load_documents(spark, data_dir), path, SHARD_BYTES)
+    written = spark.read.schema(f"{DOCUMENTS}, shard string").parquet(path)
+    return describe_shards(written, SHARD_BYTES)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

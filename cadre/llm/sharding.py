@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre.llm.documents import text_or_empty, whole_row
-from cadre.llm.execution import BROADCAST_ROWS, stage
+from cadre.llm.execution import BROADCAST_ROWS, broadcast_if_small, stage
 from cadre.sources.scratch import work_folder
 
 _HASH_BITS = 63
@@ -64,6 +64,25 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int) -> None:
     rows.select("doc.*").write.partitionBy("shard").parquet(path)
 
 
+def describe_shards(written: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows of ``assign_shards``, measured on the table that ``write_shards`` has written."""
+    rows = stage(written.select("doc_id", _bytes(), "shard"))
+    directory = (
+        rows.groupBy("shard")
+        .agg(F.count("*").alias("shard_rows"), F.sum("n_bytes").alias("shard_bytes"))
+        .select(
+            "shard",
+            (F.length("shard") - 1).alias("depth"),
+            F.conv(F.translate("shard", "s", "0"), 2, 10).cast("long").alias("prefix"),
+            "shard_rows",
+            "shard_bytes",
+            (F.col("shard_bytes") > max_bytes).alias("oversized"),
+        )
+    )
+    described = rows.join(broadcast_if_small(directory), "shard")
+    return described.select("doc_id", "n_bytes", *directory.columns)
+
+
 def _hash() -> Column:
     both = F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
     return F.shiftrightunsigned(both, 64 - _HASH_BITS).alias("hash")

@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from cadre.llm import sharding
+from cadre.llm import queries, sharding
+from cadre.llm.documents import DOCUMENT_COLUMNS
+from cadre.sources.scratch import shared_folder
 from tests.llm.support import awkward_rows, bag, documents
 
 
@@ -55,5 +58,21 @@ def test_growth_only_splits_shards_and_each_is_written_as_one_file(spark, folder
     assert len(list(Path(folder).glob("shard=*/*.parquet"))) == len(set(after.values()))
 
 
+@pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
+def test_the_query_writes_every_text_into_the_shard_it_names(spark, monkeypatch, folder, rows):
+    monkeypatch.setattr(queries, "SHARD_BYTES", 1_000)
+    docs = documents(spark, rows).select(*DOCUMENT_COLUMNS)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("shards-*"))
+    found = queries.shard_assignment(spark, folder)
+    (path,) = set(shared.glob("shards-*")) - earlier
+    written = spark.read.schema(docs.schema).parquet(str(path))
+    assert bag(written.drop("shard").collect()) == bag(docs.collect())
+    planned = sharding.assign_shards(docs, 1_000)
+    assert found.dtypes == planned.dtypes
+    assert bag(found.collect()) == bag(planned.collect())
+
+
 def test_an_empty_table(spark):
     assert assigned(documents(spark, []), 10) == []
