@@ -8,6 +8,7 @@ from cadre.session import create_session
 from cadre.sources.tables import write_table
 
 _QUERIES = (
+    queries.url_verdicts,
     queries.quality_rules,
     queries.quality_resampling,
     queries.cross_entropy_scores,
@@ -18,6 +19,8 @@ _QUERIES = (
     queries.token_counts,
     queries.bpe_round_trip,
     queries.shard_assignment,
+    queries.source_divergence,
+    queries.hard_negatives,
 )
 
 
@@ -30,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("query", choices=by_name, metavar="query", help="one of those above")
-    parser.add_argument("--data-dir", required=True, help="folder with documents and labels")
+    parser.add_argument("--data-dir", required=True, help="folder of Parquet input tables")
     parser.add_argument("--output", required=True, help="folder that gets the result's table")
     args = parser.parse_args(arguments)
     result = by_name[args.query](create_session(f"cadre-{args.query}"), args.data_dir)

@@ -1,4 +1,4 @@
-"""Each text operator, with its usual settings, over all documents in a folder of input tables."""
+"""Each operator, with its usual settings, over a whole table in a folder of input tables."""
 
 import os
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadre.llm import bpe
+from cadre.llm.divergence import audit_sources
 from cadre.llm.documents import DOCUMENTS, KEY, load_documents, load_labels, words_of
+from cadre.llm.execution import stage
 from cadre.llm.fingerprints import fingerprint_documents
+from cadre.llm.hard_negatives import load_embeddings, mine_hard_negatives
 from cadre.llm.importance import classify_quality
 from cadre.llm.lm_scoring import score_documents
 from cadre.llm.minhash import MinHash
@@ -17,14 +20,30 @@ from cadre.llm.quality_rules import fit_bands, judge_quality
 from cadre.llm.sharding import describe_shards, write_shards
 from cadre.llm.substring_dedup import cut_repeated_passages
 from cadre.llm.token_counts import WordPieces, count_tokens
-from cadre.sources.scratch import new_folder
+from cadre.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    fit_url_model,
+    judge_urls,
+    label_by_rules,
+    load_pages,
+)
+from cadre.sources.scratch import new_folder, work_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARD_BYTES = 2**24
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_PIECES = "piece_bpe_32k.model"
+ANCHOR_SPACING = 50
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
-# DuckDB statements of what two of the queries return, which the tests compare them with.
+# DuckDB statements of what some of the queries return, which the tests compare them with.
 SUBSTRING_DEDUP_SQL = r"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
@@ -84,6 +103,45 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), found AS MATERIALIZED (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term FROM found GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counted AS (
+    SELECT lang, source, term, count(doc)::HUGEINT + 5 AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN found USING (lang, source, term) GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * n // sum(n) OVER (PARTITION BY lang, source) AS p FROM counted
+), lang_shares AS (
+    SELECT lang, term, 1 + 1000000000 * n // sum(n) OVER (PARTITION BY lang) AS q
+    FROM (SELECT lang, term, sum(n - 5) + 5 AS n FROM counted GROUP BY ALL)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), pairs AS (
+    SELECT lang, a.source, b.source AS item
+    FROM sources a JOIN sources b USING (lang) WHERE a.source != b.source
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM pairs LEFT JOIN distances USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT
+    FROM shares JOIN lang_shares USING (lang, term) WHERE n > 5 AND p > q
+)
+SELECT *,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -155,3 +213,22 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and compression ratios, and whether they suit the corpus's bands."""
     docs = load_documents(spark, data_dir)
     return judge_quality(docs, fit_bands(docs))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of five positives, with every fiftieth id as an anchor."""
+    is_anchor = F.col("vec_id") % ANCHOR_SPACING == 0
+    return mine_hard_negatives(load_embeddings(spark, data_dir), is_anchor)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: that of a rule, or of trees fitted to the pages that rules decide."""
+    pages = load_pages(spark, data_dir)
+    with work_folder(spark) as work:
+        model = fit_url_model(label_by_rules(pages, URL_RULES), folder=work)
+        return stage(judge_urls(pages, URL_RULES, model))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its most typical terms."""
+    return audit_sources(load_documents(spark, data_dir))
