@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +16,20 @@ from cadre.errors import CadreError
 from cadre.sources import filesystem
 
 _SETTING = "spark.checkpoint.dir"
+# Spark does not let a running session change that setting, so a fallback is noted under this one.
+_FALLBACK = "spark.cadre.localFolder"
+
+_default_folder: ContextVar[str | None] = ContextVar("default_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
-    folder = spark.conf.get(_SETTING, None)
+    folder = spark.conf.get(_SETTING, None) or spark.conf.get(_FALLBACK, None)
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise CadreError(f"Set {_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="cadre-")
-        spark.conf.set(_SETTING, folder)
+        spark.conf.set(_FALLBACK, folder)
     return folder
 
 
@@ -40,6 +45,16 @@ def work_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
 
 
+@contextmanager
+def staging_in(folder: str) -> Iterator[None]:
+    """Make a folder the default of :func:`stage`, so that operators' results go with it."""
+    token = _default_folder.set(folder)
+    try:
+        yield
+    finally:
+        _default_folder.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage. Suits aggregates that are read again."""
     context = rows.sparkSession.sparkContext
@@ -54,6 +69,7 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     Unlike a checkpoint it is compressed, its readers prune columns and push filters down, and the
     planner knows its real size when deciding whether a join may broadcast it.
     """
-    path = f"{(folder or shared_folder(rows.sparkSession)).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    folder = folder or _default_folder.get() or shared_folder(rows.sparkSession)
+    path = f"{folder.rstrip('/')}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

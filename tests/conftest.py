@@ -63,3 +63,11 @@ def database(data_dir):
 def folder(tmp_path):
     """A path for a job's output that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def scratch(tmp_path_factory, monkeypatch):
+    """A shared folder of the test's own, to see what jobs leave there."""
+    path = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("cadre.sources.scratch.shared_folder", lambda spark: str(path))
+    return path
