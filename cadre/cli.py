@@ -15,6 +15,7 @@ from cadre.career import IT_ANALYSTS, Career
 from cadre.errors import CadreError
 from cadre.models import staff
 from cadre.operators import exits
+from cadre.operators.conflicts import order_dependent_values
 from cadre.operators.enrich import enrich_roster
 from cadre.operators.facets import FILTER_OFF, Selection
 from cadre.operators.flows import FIRST_YEAR
@@ -22,7 +23,9 @@ from cadre.operators.identity import resolve_person_identities
 from cadre.operators.pay import role_cost_by_agency, typed_pay_table
 from cadre.operators.roster import roster_with_timeline
 from cadre.operators.views import search_roster
-from cadre.plans import cumulative, dashboards, intake, rosters
+from cadre.plans import cumulative, dashboards, ingest, intake, rosters
+from cadre.plans.departures import compile_departure_reports
+from cadre.plans.landing import LandingRun
 from cadre.plans.sites import site_readiness
 from cadre.queries.catalog import all_queries
 from cadre.schemas import MONTHLY_ROSTER
@@ -45,6 +48,7 @@ _OPTIONS = {
     "registry": {"required": True, "help": "Parquet table of registry rows"},
     "uploads": {"required": True, "help": "Parquet table of uploads, or a folder of inboxes"},
     "dumps": {"required": True, "help": "folder of loose monthly CSV dumps"},
+    "ingested": {"required": True, "help": "the output folder of ingest-dumps"},
     "roster": {"required": True, "help": "the roster of one month, or a table of many"},
     "snapshot": {"metavar": "YYYYMM", "help": "the roster's month to use (default: the latest)"},
     "notices": {"required": True, "help": "Parquet table of departure notices"},
@@ -61,7 +65,6 @@ _OPTIONS = {
     "data-dir": {"required": True, "help": "folder of Parquet input tables"},
     "output": {"required": True, "help": "where the results go"},
     "plain-files": {"action": "store_true", "help": "read ZIP and text files, not Parquet tables"},
-    "multiline": {"action": "store_true", "help": "allow quoted line breaks; files are not split"},
     "title": {"default": IT_ANALYSTS.title, "help": "text in the career's job title"},
     "since": {"type": int, "default": FIRST_YEAR, "help": "first year of the balance"},
     "as-of": {"type": date.fromisoformat, "required": True, "help": "day to count service up to"},
@@ -103,6 +106,12 @@ def _etl(spark: SparkSession, args: Namespace) -> None:
     intake.run_monthly_etl(_uploads(spark, args), args.output, Career(args.title))
 
 
+@_command("land-uploads", "uploads", "plain-files", "title")
+def _land_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Copy new uploads to a landing folder, publish the archives and free the processed copies."""
+    LandingRun(spark, args.output, Career(args.title)).process(_uploads(spark, args))
+
+
 @_command("validate", "uploads", "plain-files", "title")
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """List the uploads that are not fit to publish, with the reason."""
@@ -121,11 +130,23 @@ def _roster(spark: SparkSession, args: Namespace) -> None:
     rosters.publish_roster(_registry(spark, args), args.output, Career(args.title))
 
 
-@_command("roster-from-dumps", "dumps", "multiline", "title")
+@_command("roster-from-dumps", "dumps", "title")
 def _roster_from_dumps(spark: SparkSession, args: Namespace) -> None:
     """Publish a career's monthly rosters from loose CSV dumps of any size."""
-    career = Career(args.title)
-    rosters.publish_roster_from_dumps(spark, args.dumps, args.output, career, args.multiline)
+    rosters.publish_roster_from_dumps(spark, args.dumps, args.output, Career(args.title))
+
+
+@_command("ingest-dumps", "dumps")
+def _ingest_dumps(spark: SparkSession, args: Namespace) -> None:
+    """Load loose CSV dumps of any size into one table of all careers' records."""
+    ingest.ingest_dumps(spark, args.dumps, args.output)
+
+
+@_command("roster-from-ingested", "ingested", "title")
+def _roster_from_ingested(spark: SparkSession, args: Namespace) -> None:
+    """Publish a career's monthly rosters from the records that ingest-dumps stored."""
+    registry = ingest.ingested_registry(spark, args.ingested)
+    rosters.publish_roster(registry, args.output, Career(args.title), "person_key")
 
 
 @_command("roster-csv", "roster-table")
@@ -246,6 +267,20 @@ def _attrition(spark: SparkSession, args: Namespace) -> None:
         tables.write_table(rows, args.output, name)
 
 
+@_command("departure-reports", "notices")
+def _departure_reports(spark: SparkSession, args: Namespace) -> None:
+    """Compile every career's yearly departures report from individual notices."""
+    notices = tables.read_input(spark, args.notices, "departure_notices")
+    compile_departure_reports(notices, args.output)
+
+
+@_command("link-conflicts", "registry", "title")
+def _link_conflicts(spark: SparkSession, args: Namespace) -> None:
+    """List the roster values that rest on the order of a dump's rows alone."""
+    conflicts = order_dependent_values(_registry(spark, args), Career(args.title))
+    tables.write_table(conflicts, args.output, "conflicts")
+
+
 @_command("role-model", "registry", "title")
 def _role_model(spark: SparkSession, args: Namespace) -> None:
     """Fit, assess and save the model of who holds a role."""

@@ -15,8 +15,8 @@ class MissingColumnsError(CadreError):
     """A file lacks a header that the job cannot do without."""
 
 
-class BrokenRecordError(CadreError):
-    """A record spans lines in a file that is being read line by line."""
+class MalformedFileError(CadreError):
+    """A CSV file has no header, an unclosed quote or a record that is longer than its header."""
 
 
 class EmptyCohortError(CadreError):

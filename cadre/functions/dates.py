@@ -10,6 +10,7 @@ from cadre.functions.expressions import ColumnOrName, as_column, reusable
 from cadre.functions.text import matches_whole, null_if_in, value_at
 
 DAYS_PER_YEAR = 365.25
+SNAPSHOT_PATTERN = "[0-9]{6}"
 UNDATED = "undated"
 
 # What the registry writes in place of a date. Case matters.
@@ -62,7 +63,7 @@ def utc_day(instant: ColumnOrName) -> Column:
 @reusable
 def snapshot_of(dump_name: ColumnOrName) -> Column:
     """A dump's month: the first six consecutive digits in its name, read as YYYYMM."""
-    return F.coalesce(F.regexp_substr(dump_name, F.lit("[0-9]{6}")), F.lit(UNDATED))
+    return F.coalesce(F.regexp_substr(dump_name, F.lit(SNAPSHOT_PATTERN)), F.lit(UNDATED))
 
 
 @reusable

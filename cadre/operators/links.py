@@ -68,6 +68,12 @@ def is_role_row(career: Career = IT_ANALYSTS) -> Column:
     return _is_usable_appointment(career) & ~is_base_row(career)
 
 
+@reusable
+def may_be_link(career: Career = IT_ANALYSTS) -> Column:
+    """A quick test that all base rows and role rows pass. No other row affects a roster."""
+    return F.col("link_type").contains(_ROLE_LINK_TYPE) | is_base_row(career)
+
+
 def with_grade(rows: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
     """Replace the raw ``cls`` and ``step`` by a ``grade`` label and a ``suspect`` flag."""
     return _label_grades(rows.withColumns({name: strip(name) for name in _GRADE_PARTS}), career)
@@ -159,6 +165,23 @@ def first_links(
     )
 
 
+def all_links(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
+    """Every row that would be its person's base row or role row if it came first, cleaned.
+
+    It has either a ``base_row_ord`` or a ``role_row_ord``, and the other's fields mean nothing.
+    """
+    stripped = (
+        registry.where(F.isnotnull("person_id") & may_be_link(career))
+        .withColumn("is_base", F.stack(F.lit(1), is_base_row(career)))
+        .withColumns({"person_key": F.col("person_id"), **_candidacy(career)})
+        .where("base_row_ord is not null or role_row_ord is not null")
+        .withColumns({name: strip(name) for name in (*_RAW_BASE_FIELDS, *_RAW_ROLE_FIELDS)})
+    )
+    return _clean_role(_clean_base(stripped, career), career).select(
+        *PERSON_MONTH, "base_row_ord", *BASE_FIELDS, "role_row_ord", *ROLE_FIELDS
+    )
+
+
 def merge_links(known: DataFrame, arriving: DataFrame) -> DataFrame:
     """The links of the ``arriving`` people, keeping any ``known`` row that precedes theirs.
 

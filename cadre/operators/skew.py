@@ -1,4 +1,4 @@
-"""Group-wide values for groups that may be too large for one task."""
+"""Joins and group-wide values where a table or a group may be too large for one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from cadre.session import shuffle_partitions
 
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have a join broadcast a table of ``count`` narrow rows only if they are few."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
 
 def with_group_aggregate(
     rows: DataFrame,

@@ -18,8 +18,9 @@ from cadre.operators.timeline import Timeline
 from cadre.plans.departures import screen_departures
 from cadre.plans.rosters import publish_roster
 from cadre.session import run_together
+from cadre.sources.editions import new_edition
 from cadre.sources.published import read_export, write_export, write_label
-from cadre.sources.scratch import stage
+from cadre.sources.scratch import stage, work_folder
 from cadre.sources.tables import write_snapshots, write_table
 
 
@@ -77,29 +78,32 @@ def publish_dashboard(
 ) -> DataFrame:
     """Write everything that the dashboard shows, from one scan of the roster; return the panels.
 
-    ``output`` gets the tables ``panels`` (per saved selection), ``facet_values``, ``flow_balance``
-    and ``attrition_summary``. The last three describe the whole roster and ignore selections.
-    Departure lines with a bad count are listed in ``quarantine``. The month's ``label`` goes to
-    ``metadata`` last, so that a failed run never puts a new label on old figures.
+    A new edition in ``output`` gets the tables ``panels`` (per saved selection), ``facet_values``,
+    ``flow_balance`` and ``attrition_summary``. The last three describe the whole roster and ignore
+    selections. Departure lines with a bad count are listed in ``quarantine``, and the month's
+    ``label`` is in ``metadata``. Readers find them by
+    :func:`~cadre.sources.editions.current_edition`, so a failed run leaves the old dashboard whole.
 
     Raises:
         EmptyRosterError: The roster has no rows. Nothing is written.
     """
-    cells = stage(panels.dashboard_cells(enrich_roster(_require_people(roster), career)))
-
-    def write_balance() -> DataFrame:
-        lines = screen_departures(departures, output)
-        balance = flows.flow_balance(entries_by_year(cells), lines, since)
-        written = write_table(balance, output, "flow_balance")
-        return write_table(flows.attrition_summary(written), output, "attrition_summary")
-
-    written_panels, *_ = run_together(
-        roster.sparkSession,
-        lambda: write_table(panels.selection_panels(cells, selections), output, "panels"),
-        lambda: write_table(facet_values(cells), output, "facet_values"),
-        write_balance,
-    )
-    write_label(roster.sparkSession, label, output)
+    spark, people = roster.sparkSession, enrich_roster(_require_people(roster), career)
+    with work_folder(spark) as work, new_edition(spark, output) as edition:
+        cells = stage(panels.dashboard_cells(people), work)
+
+        def write_balance() -> DataFrame:
+            lines = screen_departures(departures, edition)
+            balance = flows.flow_balance(entries_by_year(cells), lines, since)
+            written = write_table(balance, edition, "flow_balance")
+            return write_table(flows.attrition_summary(written), edition, "attrition_summary")
+
+        written_panels, *_ = run_together(
+            spark,
+            lambda: write_table(panels.selection_panels(cells, selections), edition, "panels"),
+            lambda: write_table(facet_values(cells), edition, "facet_values"),
+            lambda: write_label(spark, label, edition),
+            write_balance,
+        )
     return written_panels
 
 

@@ -1,8 +1,10 @@
-"""Taking in departures reports, with the lines that cannot be counted set aside."""
+"""Compiling and taking in departures reports, with what cannot be counted set aside."""
 
 from pyspark.sql import DataFrame
 
 from cadre.operators import flows
+from cadre.operators.notices import set_aside_notices, yearly_departures
+from cadre.sources.published import write_departure_reports
 from cadre.sources.tables import write_table
 
 
@@ -10,3 +12,16 @@ def screen_departures(report: DataFrame, output: str) -> DataFrame:
     """Return a report's good lines; list those with a bad count in ``output/quarantine``."""
     write_table(flows.bad_departure_lines(report), output, "quarantine")
     return flows.departure_lines(report)
+
+
+def compile_departure_reports(notices: DataFrame, output: str) -> DataFrame:
+    """Turn individual notices into each career's yearly report; return ``output/departures``.
+
+    That table has all careers' lines, and ``output/reports`` has them as the CSV files that a
+    dashboard reads. Notices that cannot be counted are listed in ``output/quarantine`` with the
+    reason. A rerun replaces all three, so a career without notices no longer has a report.
+    """
+    write_table(set_aside_notices(notices), output, "quarantine")
+    yearly = write_table(yearly_departures(notices), output, "departures")
+    write_departure_reports(yearly, f"{output.rstrip('/')}/reports")
+    return yearly

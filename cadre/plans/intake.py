@@ -1,59 +1,74 @@
-"""From uploaded files to published roster files."""
+"""From uploaded files to published roster files.
 
-from pyspark.sql import DataFrame
+Parsed records lie in a work folder that is removed when their job ends or fails. All that
+stays is in the job's output folder.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
-from cadre.errors import NoInputError, require_rows
+from cadre.errors import NoInputError
 from cadre.functions.dates import snapshot_label
 from cadre.operators.inbox import (
     OK,
     cohort_members,
     dump_rosters,
+    header_drift,
     rejected_uploads,
     upload_verdicts,
 )
+from cadre.operators.links import is_base_row, may_be_link
 from cadre.sources.published import write_site_folders
-from cadre.sources.scratch import stage
+from cadre.sources.scratch import stage, work_folder
 from cadre.sources.tables import read_output, write_table
-from cadre.sources.uploads import INBOX_MONTH, Unpacked, choose_inputs, unpack_uploads
+from cadre.sources.uploads import (
+    INBOX_MONTH,
+    Unpacked,
+    choose_uploads,
+    dump_headers,
+    join_uploads,
+    locate_dumps,
+    unpack_uploads,
+)
 
 
 def run_monthly_etl(uploads: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:
-    """Publish each inbox's roster for every month it uploaded, and return the published rows.
+    """Publish each inbox's roster for every month it uploaded; return ``output/last_run``.
 
-    Exactly one dump is chosen per inbox and month. If it is unfit, it is listed in
-    ``output/rejected`` and that month's earlier files stay; no other upload stands in. Archives
-    that cannot be opened, and so have no month, are listed there too.
+    That table holds the rows that this run published. Exactly one dump is chosen per inbox and
+    month, and no other is unpacked. If it is unfit, it is listed in ``output/rejected`` and that
+    month's earlier files stay; no other upload stands in. Archives that cannot be opened, and so
+    have no month, are listed there too.
 
     Raises:
         NoInputError: No upload holds a dump.
     """
-    unpacked = unpack_uploads(uploads)
-    everything = unpacked.inspected
-    nothing = NoInputError("None of the uploads holds a registry dump.")
-    require_rows(everything.where("dump_name is not null"), nothing)
-    chosen = everything.join(choose_inputs(everything), "file_id", "left_semi")
-    rosters = stage(rosters_of_uploads(unpacked, chosen, career))
-    verdicts = stage(upload_verdicts(chosen.unionByName(everything.where("broken")), rosters))
-    write_table(rejected_uploads(verdicts), output, "rejected")
-    record_inbox_folders(everything, output)
-    publish_roster_files(rosters, verdicts.where(F.col("status") == OK), output)
+    with work_folder(uploads.sparkSession) as work:
+        chosen = stage(choose_uploads(uploads), work)
+        files, dumps = chosen.agg(F.count("*"), F.count("dump_name")).first()
+        if not dumps:
+            raise NoInputError("None of the uploads holds a registry dump.")
+        unpacked = unpack_uploads(join_uploads(uploads, chosen, files), work, may_be_link(career))
+        rosters = write_table(rosters_of_uploads(unpacked, career), output, "last_run")
+        verdicts = stage(upload_verdicts(unpacked.inspected, rosters), work)
+        write_table(rejected_uploads(verdicts), output, "rejected")
+        record_inbox_folders(uploads, output)
+        publish_roster_files(rosters, verdicts.where(F.col("status") == OK), output)
     return rosters
 
 
-def rosters_of_uploads(unpacked: Unpacked, wanted: DataFrame, career: Career) -> DataFrame:
-    """The roster of each ``wanted`` inspected dump without a defect. Files never combine."""
+def rosters_of_uploads(unpacked: Unpacked, career: Career) -> DataFrame:
+    """The roster of each unpacked dump without a defect. Files never combine."""
     rosters = dump_rosters(unpacked.parsed, career)
-    usable = rosters.join(wanted.where("defect is null"), "file_id", "left_semi")
-    return usable.select(*rosters.columns)
+    return unpacked.without_defects(rosters).select(*rosters.columns)
 
 
-def record_inbox_folders(inspected: DataFrame, output: str) -> None:
+def record_inbox_folders(uploads: DataFrame, output: str) -> None:
     """If the uploads came from real folders, add their ids and paths to ``output/inboxes``."""
-    if "folder" in inspected.columns:
-        seen = inspected.select("inbox_id", "folder")
-        known = read_output(inspected.sparkSession, f"{output}/inboxes", seen.schema)
+    if "folder" in uploads.columns:
+        seen = uploads.select("inbox_id", "folder")
+        known = read_output(uploads.sparkSession, f"{output}/inboxes", seen.schema)
         seen.subtract(known).write.mode("append").parquet(f"{output}/inboxes")
 
 
@@ -65,32 +80,45 @@ def publish_roster_files(rosters: DataFrame, approved: DataFrame, output: str) -
     """
     sites = approved.select(
         "file_id",
-        F.format_string("inbox_id=%s/snapshot=%s", *INBOX_MONTH).alias("folder"),
+        site_folder().alias("folder"),
         snapshot_label("snapshot").alias("snapshot_label"),
     )
     people = rosters.join(sites.select("file_id", "folder"), "file_id")
     write_site_folders(people, sites, f"{output}/rosters")
 
 
+def site_folder() -> Column:
+    """Where the files of an inbox and month are published, below ``rosters``."""
+    return F.format_string("inbox_id=%s/snapshot=%s", *INBOX_MONTH)
+
+
 def stage_dump_records(uploads: DataFrame, output: str) -> DataFrame:
     """Parse every dump into the table ``output/records`` and return it.
 
     Dumps that cannot be used are left out whole, and listed in ``output/skipped`` with the reason.
     """
-    unpacked = unpack_uploads(uploads)
-    record_inbox_folders(unpacked.inspected, output)
-    skipped = unpacked.inspected.where("defect != 'not_registry'")
-    write_table(
-        skipped.select("file_id", "inbox_id", "file_name", "defect", "reason"), output, "skipped"
-    )
-    records = unpacked.without_defects(unpacked.parsed.drop(*INBOX_MONTH))
-    return write_table(records, output, "records")
+    with work_folder(uploads.sparkSession) as work:
+        unpacked = unpack_uploads(locate_dumps(uploads), work)
+        record_inbox_folders(uploads, output)
+        unusable = unpacked.inspected.where("defect != 'not_registry'")
+        skipped = unusable.select("file_id", "inbox_id", "file_name", "defect", "reason")
+        write_table(skipped, output, "skipped")
+        records = unpacked.without_defects(unpacked.parsed.drop(*INBOX_MONTH))
+        return write_table(records, output, "records")
 
 
 def validate_uploads(uploads: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:
-    """Return a verdict on every upload, and list the unfit ones in ``output/quarantine``."""
-    unpacked = unpack_uploads(uploads)
-    record_inbox_folders(unpacked.inspected, output)
-    verdicts = stage(upload_verdicts(unpacked.inspected, cohort_members(unpacked.parsed, career)))
+    """Write and return ``output/verdicts`` on all uploads; list the unfit in ``quarantine``."""
+    with work_folder(uploads.sparkSession) as work:
+        unpacked = unpack_uploads(locate_dumps(uploads), work, is_base_row(career))
+        members = cohort_members(unpacked.parsed, career)
+        verdicts = write_table(upload_verdicts(unpacked.inspected, members), output, "verdicts")
+    record_inbox_folders(uploads, output)
     write_table(rejected_uploads(verdicts), output, "quarantine")
     return verdicts
+
+
+def report_header_drift(uploads: DataFrame, output: str) -> DataFrame:
+    """Write and return ``output/header_drift``, which shows how the dumps' layouts vary."""
+    with work_folder(uploads.sparkSession) as work:
+        return write_table(header_drift(stage(dump_headers(uploads), work)), output, "header_drift")

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from cadre.career import IT_ANALYSTS, Career
 from cadre.errors import EmptyCohortError, EmptyRosterError, NoInputError, require_rows
 from cadre.functions.numbers import content_digest
-from cadre.operators.links import LINKS_SCHEMA, PERSON_MONTH, base_rows, first_links, merge_links
+from cadre.operators.links import (
+    LINKS_SCHEMA,
+    PERSON_MONTH,
+    base_rows,
+    first_links,
+    may_be_link,
+    merge_links,
+)
 from cadre.operators.merges import roster_corrections, upsert
 from cadre.operators.roster import all_careers_roster, build_roster, roster_from_links
 from cadre.operators.timeline import Timeline
 from cadre.schemas import MONTHLY_ROSTER
 from cadre.sources import filesystem
-from cadre.sources.dumps import read_dump_folder
+from cadre.sources.dumps import find_dumps, read_dumps
 from cadre.sources.published import write_metadata, write_roster_csv
-from cadre.sources.scratch import stage
+from cadre.sources.scratch import stage, work_folder
 from cadre.sources.tables import read_output, write_snapshots, write_table
 
 GRACE_PERIOD = timedelta(hours=168)
@@ -36,14 +43,13 @@ def publish_roster(
 
 
 def publish_roster_from_dumps(
-    spark: SparkSession,
-    folder: str,
-    path: str,
-    career: Career = IT_ANALYSTS,
-    multiline: bool = False,
+    spark: SparkSession, folder: str, path: str, career: Career = IT_ANALYSTS
 ) -> DataFrame:
     """Like :func:`publish_roster`, from a folder of loose monthly CSV dumps of any size."""
-    return publish_roster(read_dump_folder(spark, folder, multiline), path, career, "person_key")
+    dumps = find_dumps(spark, folder)
+    with work_folder(spark) as work:
+        links = read_dumps(spark, dumps, work, may_be_link(career))
+        return publish_roster(links, path, career, "person_key")
 
 
 def publish_roster_csv(roster: DataFrame, output: str) -> None:

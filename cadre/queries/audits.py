@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadre.operators import audits, identity, spelling
+from cadre.operators import audits, conflicts, identity, spelling
 from cadre.sources.tables import load
 
 
@@ -26,6 +26,11 @@ def suspect_grade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.suspect_grade_audit(load(spark, data_dir, "registry"))
 
 
+def conflicting_links_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster values that would change if a person's rows came in another order."""
+    return conflicts.order_dependent_values(load(spark, data_dir, "registry"))
+
+
 def resolve_person_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that belong to the same person."""
     return identity.resolve_person_identities(load(spark, data_dir, "registry"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadre.operators import inbox
 from cadre.plans import intake, sites
+from cadre.plans.landing import LandingRun
 from cadre.sources import uploads
 from cadre.sources.scratch import new_folder
 from cadre.sources.sites import site_labels
@@ -36,7 +36,14 @@ def validate_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the headers of the uploaded dumps vary."""
-    return inbox.header_drift(uploads.dump_headers(load(spark, data_dir, "inbox_files")))
+    files = load(spark, data_dir, "inbox_files")
+    return intake.report_header_drift(files, new_folder(spark, "headers"))
+
+
+def free_processed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all uploads as files, publish the archives, free their space and account for each."""
+    run = LandingRun(spark, new_folder(spark, "landing"))
+    return run.process(load(spark, data_dir, "inbox_files")).drop("file_name", "reason", "path")
 
 
 def read_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:

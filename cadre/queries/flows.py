@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadre.operators import flows
-from cadre.plans.departures import screen_departures
+from cadre.plans.departures import compile_departure_reports, screen_departures
 from cadre.queries import reports
 from cadre.sources.scratch import new_folder
 from cadre.sources.tables import load
 
 
+def compile_departures_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every career's yearly report from individual notices, counting each leaver once."""
+    notices = load(spark, data_dir, "departure_notices")
+    return compile_departure_reports(notices, new_folder(spark, "departure-reports"))
+
+
 def clean_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per year over all exports, with bad lines quarantined."""
     return flows.departures_over_exports(_screened_lines(spark, data_dir))

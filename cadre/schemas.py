@@ -50,6 +50,7 @@ ENRICHED_HEADERS = {
 
 # Column name -> header in a departures report and in the pay table.
 DEPARTURE_HEADERS = {"year_text": "Ano", "quantity_text": "Quantidade de Desligamentos"}
+DEPARTURE_TITLE_HEADER = "Cargo"
 PAY_HEADERS = {"pay_code": "Cargo/Função", "amount_text": "Valor", "units_text": "CCE Unitário"}
 
 # The key under which a metadata file names the roster's month.

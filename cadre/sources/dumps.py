@@ -1,36 +1,22 @@
-"""Loose registry dumps in a folder, read by Spark's own CSV reader in parallel splits."""
+"""The layout of registry dumps, and a folder of loose ones as a registry."""
 
-import csv
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadre.errors import BrokenRecordError, MissingColumnsError, NoInputError
-from cadre.functions.dates import snapshot_of
+from cadre.errors import MalformedFileError, MissingColumnsError, NoInputError
+from cadre.functions.dates import SNAPSHOT_PATTERN, UNDATED
 from cadre.functions.text import WHITE_SPACE, null_if_in
-from cadre.schemas import (
-    DUMP_HEADERS,
-    DUMP_SUFFIX,
-    MISSING_MARKERS,
-    REQUIRED_DUMP_HEADERS,
-    text_schema,
-)
+from cadre.schemas import DUMP_HEADERS, DUMP_SUFFIX, MISSING_MARKERS, REQUIRED_DUMP_HEADERS
 from cadre.sources import filesystem
-from cadre.sources.payloads import Dialect
+from cadre.sources.records import Dialect, Malformed, read_header
+from cadre.sources.splits import CsvFile, read_in_splits
 
 DUMP_DIALECT = Dialect(encoding="ISO-8859-1", delimiter=";", loose_headers=True)
 
 _PERMANENT_POST = "2"
-# The range of ids that ``monotonically_increasing_id`` sets aside for each task.
-_IDS_PER_TASK = 2**33
-# Room to spare for tasks that are given many splits; files may still have two petabytes.
-_LINES_PER_BYTE = 2**12
-# Any number of complete fields, and then one whose opening quote is never closed.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^;]*+;)*+{_OPEN_QUOTE}\z'
 
 
 def with_person_key(records: DataFrame, has_id: Column, has_link_type: Column) -> DataFrame:
@@ -84,81 +70,66 @@ def conform_registry(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def find_dumps(spark: SparkSession, folder: str) -> list[str]:
-    """The path of each month's dump in a folder; the one written last if there are several."""
-    if not filesystem.exists(spark, folder):
-        return []
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{DUMP_SUFFIX}").load(folder)
-    latest = files.groupBy(snapshot_of(F.substring_index("path", "/", -1))).agg(
-        F.max_by("path", F.struct("modificationTime", "path")).alias("path")
-    )
-    return sorted(row.path for row in latest.collect())
+def find_dumps(spark: SparkSession, folder: str) -> dict[str, CsvFile]:
+    """Each month's dump in a folder, with its header; the one written last if there are several.
+
+    Raises:
+        NoInputError: The folder holds no dump.
+        MalformedFileError: A dump has no header.
+        MissingColumnsError: A dump lacks one of the ten required headers.
+    """
+    files = sorted(filesystem.list_files(spark, folder, DUMP_SUFFIX))
+    if not files:
+        raise NoInputError(f"No file named *{DUMP_SUFFIX} in {folder}.")
+    latest = {_month_of(file.path): file for file in files}
+    return {
+        month: CsvFile(file.path, file.size, _read_header(spark, file.path))
+        for month, file in sorted(latest.items())
+    }
 
 
-def read_dump_folder(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """A folder of monthly dumps as one registry, with ``person_key`` and ``row_ord``.
+def read_dumps(
+    spark: SparkSession, dumps: Mapping[str, CsvFile], work: str, where: Column | None = None
+) -> DataFrame:
+    """Monthly dumps as one registry, with ``person_key`` and each record's number as ``row_ord``.
 
-    Each file is bound by its own header. ``multiline`` allows line breaks inside quotes, at the
-    price of reading each file in a single task.
+    Each file is bound by its own header and read in parallel, quoted line breaks included. The
+    records lie in the folder ``work``. A condition on the dump fields, ``where``, keeps the others
+    from being stored there.
 
     Raises:
-        NoInputError: The folder holds no dump.
-        BrokenRecordError: There is a line break inside quotes, and ``multiline`` is off.
+        MalformedFileError: A dump has an unclosed quote or a record longer than its header.
     """
-    dumps, paths_by_header = find_dumps(spark, folder), defaultdict(list)
-    for path in dumps:
-        paths_by_header[_read_header(spark, path)].append(path)
-    if not paths_by_header:
-        raise NoInputError(f"No file named *{DUMP_SUFFIX} in {folder}.")
-    if not multiline:
-        _require_one_line_per_record(spark, dumps)
-    layouts = (
-        _read_dumps(spark, paths, header, multiline) for header, paths in paths_by_header.items()
+
+    def of_file(values: list) -> Column:
+        return F.get(F.lit(values), "file")
+
+    def has(field: str) -> Column:
+        return of_file([DUMP_HEADERS[field] in dump.header for dump in dumps.values()])
+
+    records = read_in_splits(spark, list(dumps.values()), DUMP_HEADERS, DUMP_DIALECT, work, where)
+    return with_person_key(records, has("person_id"), has("link_type")).select(
+        of_file(list(dumps)).alias("snapshot"),
+        F.col("record_no").alias("row_ord"),
+        "person_key",
+        *DUMP_HEADERS,
     )
-    return reduce(DataFrame.unionByName, layouts)
 
 
-def _require_one_line_per_record(spark: SparkSession, paths: list[str]) -> None:
-    """Spark's reader would take the halves of a broken record for two records, and say nothing."""
-    lines, line = spark.read.text([filesystem.escape_glob(path) for path in paths]), F.col("value")
-    broken = lines.where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES))
-    (name,) = broken.agg(F.min(F.url_decode("_metadata.file_name"))).first()
-    if name:
-        raise BrokenRecordError(f"{name} has line breaks inside quotes; read it with --multiline.")
+def _month_of(path: str) -> str:
+    digits = re.search(SNAPSHOT_PATTERN, path.rpartition("/")[2])
+    return digits[0] if digits else UNDATED
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    with filesystem.open_lines(spark, path, DUMP_DIALECT.encoding) as lines:
-        written = next(filter(None, csv.reader(lines, delimiter=DUMP_DIALECT.delimiter)), [])
+    try:
+        with filesystem.open_lines(spark, path, DUMP_DIALECT.encoding) as lines:
+            written = read_header((f"{line}\n" for line in lines), DUMP_DIALECT)
+    except Malformed as flaw:
+        raise MalformedFileError(f"{path}: {flaw}.") from None
     return normalize_headers(written, path)
 
 
-def _read_dumps(
-    spark: SparkSession, paths: list[str], header: Sequence[str], multiline: bool
-) -> DataFrame:
-    lines = spark.read.schema(text_schema(_numbered(header))).csv(
-        [filesystem.escape_glob(path) for path in paths],
-        header=True,
-        sep=DUMP_DIALECT.delimiter,
-        encoding=DUMP_DIALECT.encoding,
-        escape='"',
-        multiLine=multiline,
-    )
-    located = lines.select("*", snapshot_of(F.url_decode("_metadata.file_name")), _line_order())
-    keep = ["snapshot", "row_ord"]
-    return conform_registry(located.toDF(*header, *keep), keep)
-
-
 def _numbered(columns: Sequence[str]) -> list[str]:
     """Stand-in names for columns whose own may repeat or contain anything."""
     return [f"field_{position}" for position in range(len(columns))]
-
-
-def _line_order() -> Column:
-    """A number that grows along a file, however the file is split and its splits are scheduled.
-
-    It is the split's byte offset, scaled, plus the number of lines that the task has read. A task
-    reads about one split's worth of bytes, so its lines cannot reach the next split's range.
-    """
-    lines_read = F.monotonically_increasing_id() % _IDS_PER_TASK
-    return F.col("_metadata.file_block_start") * _LINES_PER_BYTE + lines_read

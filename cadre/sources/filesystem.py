@@ -4,18 +4,21 @@ They go through the Hadoop file system, so that any path Spark can read works he
 the same credentials. Only names, headers and commit records pass through them, never table rows.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import Any
+from fnmatch import fnmatchcase
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-def escape_glob(path: str) -> str:
-    """A path in the form in which Spark's readers take it literally rather than as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+class FileStatus(NamedTuple):
+    """When a file was written, in milliseconds, its path in full and its size."""
+
+    written_at: int
+    path: str
+    size: int
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -24,13 +27,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """The full address under which Arrow, in any task, finds what Spark means by ``path``."""
-    file_system, location = _locate(spark, path)
-    address = file_system.makeQualified(location).toUri().toASCIIString()
-    return re.sub("^s3a:", "s3:", address)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -51,6 +47,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str, suffix: str) -> list[FileStatus]:
+    """The files in a folder whose names end so, hidden ones aside; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [
+        FileStatus(entry.getModificationTime(), entry.getPath().toString(), entry.getLen())
+        for entry in entries
+        if fnmatchcase(entry.getPath().getName(), f"[!.]*{suffix}") and entry.isFile()
+    ]
+
+
 @contextmanager
 def open_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Iterator[Iterator[str]]:
     """A text file's lines, fetched one at a time and without their line ends."""

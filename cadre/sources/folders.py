@@ -2,13 +2,17 @@
 
 Each folder that holds files is one inbox or site; ``folder`` is its path below the root. If that
 path is just a number, the number is its id; any other gets a stable hash of the path, above all
-such numbers. A file that is too large for one value, 2 GB, has a null payload.
+such numbers.
+
+Uploads also have their ``path``, by which jobs fetch just the parts that they need of a file of any
+size, and never load its payload. On storage that only Spark can open there is no such column, and
+a file that is too large for one value, 2 GB, is unreadable: its payload is null.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadre.sources import filesystem
+from cadre.sources import filesystem, task_files
 from cadre.sources.tables import empty_table
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -56,6 +60,7 @@ def _as_uploads(files: DataFrame, root: str) -> DataFrame:
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").alias("payload"),
         folder.alias("folder"),
+        *(["path"] if task_files.is_reachable(prefix) else []),
     )
 
 

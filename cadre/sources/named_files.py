@@ -1,4 +1,4 @@
-"""Writing very many text files under exact names, straight from the tasks.
+"""Writing very many files under exact names, straight from the tasks.
 
 Spark's own writers choose file names themselves, and replace partitions one after another when the
 job commits. That suits a few large partitions, but with a folder per inbox and month the commit
@@ -6,23 +6,25 @@ soon takes longer than the work. Here every task publishes its own files.
 """
 
 import sys
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre.sources import filesystem
+from cadre.sources.task_files import replacing
 
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_Writer = Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]
+
 
 def write_named_files(lines: DataFrame, root: str, order: Sequence[Column | str]) -> None:
     """Write each ``line`` in UTF-8 to ``root/<folder>/<file_name>``, replacing that file.
@@ -31,39 +33,51 @@ def write_named_files(lines: DataFrame, root: str, order: Sequence[Column | str]
     lines together; so this is for files of bounded size. A file is written under a hidden name and
     then moved into place. Readers see the old file or the new one, and a task can be run again.
     """
-    address = filesystem.arrow_uri(lines.sparkSession, root)
+    path, line = F.concat_ws("/", "folder", "file_name"), F.concat("line", F.lit("\n"))
+    in_order = lines.repartition("folder").sortWithinPartitions("folder", *order)
+    _publish(in_order.select(path.alias("path"), line.alias("line")), root, _write_text)
+
+
+def replace_table_parts(rows: DataFrame, root: str, keys: Sequence[str]) -> None:
+    """Replace the rows' groups in a Parquet table that has one file per group, named by its keys.
+
+    A group's earlier rows go with its file, so the table never holds anything that has to expire.
+    The same limit on size applies, and the keys must be fit for a file name.
+    """
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys)
+    path = F.concat(F.concat_ws("_", *keys), F.lit(".parquet"))
+    _publish(in_order.withColumn("path", path), root, _write_parquet)
+
+
+def _publish(rows: DataFrame, root: str, write: _Writer) -> None:
+    root = filesystem.qualified(rows.sparkSession, root)
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(address)
-        written = 0
         for path, parts in groupby(_file_parts(batches), itemgetter(0)):
-            _replace(file_system, f"{base}/{path}", map(itemgetter(1), parts))
-            written += 1
-        yield pa.record_batch({"files": [written]})
-
-    (
-        lines.repartition("folder")
-        .sortWithinPartitions("folder", *order)
-        .select(F.concat_ws("/", "folder", "file_name"), F.concat("line", F.lit("\n")))
-        .toDF("path", "line")
-        .mapInArrow(publish, "files bigint")
-        .count()
-    )
-
-
-def _file_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """For each file in each batch: its path, and the bytes of its lines there."""
+            with replacing(f"{root}/{path}") as stream:
+                write(stream, map(itemgetter(1), parts))
+        return iter(())
+
+    rows.mapInArrow(publish, "path string").write.format("noop").mode("append").save()
+
+
+def _file_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """For each file in each batch: its path, and its rows there."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["path"])
-        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
-        texts = pc.binary_join(lines, pa.scalar("", lines.type.value_type))
-        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
-
-
-def _replace(file_system: FileSystem, path: str, parts: Iterable[pa.Buffer]) -> None:
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft) as stream:
-        stream.writelines(parts)
-    file_system.move(draft, path)
+        runs, rows = pc.run_end_encode(batch["path"]), batch.drop_columns("path")
+        parts = (rows[start:end] for start, end in pairwise([0, *runs.run_ends.to_pylist()]))
+        yield from zip(runs.values.to_pylist(), parts)
+
+
+def _write_text(stream: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
+    for part in parts:
+        lines = pa.ListArray.from_arrays([0, len(part)], part["line"])
+        stream.write(pc.binary_join(lines, pa.scalar("", lines.type.value_type))[0].as_buffer())
+
+
+def _write_parquet(stream: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
+    first = next(parts)
+    with pq.ParquetWriter(stream, first.schema) as writer:
+        writer.write_batch(first)
+        for part in parts:
+            writer.write_batch(part)

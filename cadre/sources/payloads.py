@@ -1,11 +1,12 @@
-"""CSV files, loose or zipped, that arrive as the bytes of a ``payload`` column.
+"""CSV files, loose or zipped, whose bytes or whose path arrive in a ``payload`` column.
 
 Spark can neither open a ZIP archive nor split a value into quoted records, so tasks do just that,
 in the stage that scans the payloads. Which file to read, whether it is fit for use and what counts
 as missing are Spark expressions outside.
 
 A file is unpacked once and parsed by Arrow a few megabytes at a time. Only the wanted columns leave
-the task, so neither payloads nor unused text ever cross a shuffle.
+the task, so neither payloads nor unused text ever cross a shuffle. An archive that comes as a path
+may have any size: tasks fetch its directory and the one member that they need, and nothing else.
 """
 
 import csv
@@ -15,13 +16,9 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from itertools import chain
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +27,15 @@ from pyspark.sql.types import StructType
 
 from cadre.functions.text import WHITE_SPACE, null_if_in
 from cadre.schemas import MISSING_MARKERS
+from cadre.sources.records import Dialect, Malformed, RecordParser, read_header
+from cadre.sources.task_files import open_content
 
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 2**21
 
-_LONGEST_FIELD = 2**31 - 1
 _OUTLINE = pa.struct({"header": pa.list_(pa.string()), "records": pa.int64(), "flaw": pa.string()})
-# Arrow's reader overlooks delimiters next to a NUL, so NULs pass through it as a pair of controls.
-_NUL_ESCAPES = (("\x01", "\x01\x03"), ("\0", "\x01\x02"))
 # What damaged, encrypted or wrongly encoded bytes raise while they are unpacked and decoded.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -53,17 +49,7 @@ _DAMAGE = (
     ValueError,
 )
 
-
-@dataclass(frozen=True)
-class Dialect:
-    """How a CSV file is written. Double quotes may enclose delimiters, line breaks and ``""``.
-
-    With ``loose_headers``, headers are stripped and upper-cased before they are looked up.
-    """
-
-    encoding: str
-    delimiter: str
-    loose_headers: bool = False
+_Payload = bytes | str | None
 
 
 def archive_members(payload: Column) -> Column:
@@ -83,13 +69,13 @@ def csv_header(payload: Column, member: Column, dialect: Dialect) -> Column:
     ``member`` is the file's index in the archive, or null if the payload is the file itself.
     """
 
-    def header_of(content: bytes | None, index: int | None) -> list[str] | None:
+    def header_of(content: _Payload, index: int | None) -> list[str] | None:
         try:
             text = _open(content, index, dialect)
-            header = _read_header(text, dialect)
+            header = read_header(text, dialect)
             while text.buffer.read(BLOCK_BYTES):
                 pass
-        except (_Malformed, *_DAMAGE):
+        except (Malformed, *_DAMAGE):
             return None
         return header
 
@@ -167,14 +153,10 @@ def csv_rows(
     )
 
 
-class _Malformed(Exception):
-    """A file breaks the rules of CSV."""
-
-
 class _CsvFile:
     """One pass through a file. Its ``records`` and ``flaw`` are final once its blocks run out."""
 
-    def __init__(self, payload: bytes | None, member: int | None, dialect: Dialect) -> None:
+    def __init__(self, payload: _Payload, member: int | None, dialect: Dialect) -> None:
         self._payload, self._member, self._dialect = payload, member, dialect
         self.header: list[str] = []
         self.records = 0
@@ -184,80 +166,17 @@ class _CsvFile:
         """For each block of records: their numbers, and their fields under the wanted headers."""
         try:
             text = _open(self._payload, self._member, self._dialect)
-            self.header = _read_header(text, self._dialect)
+            self.header = read_header(text, self._dialect)
             if self._dialect.loose_headers:
                 self.header = [name.strip(WHITE_SPACE).upper() for name in self.header]
-            found = self.header
-            places = [str(found.index(name)) if name in found else "absent" for name in wanted]
-            block = ""
-            # A block that turns out to end inside quotes is doubled and parsed again.
-            while more := text.read(max(BLOCK_BYTES, len(block))) + text.readline():
-                block += more
-                fields = self._parse(block, places)
-                if fields is not None:
-                    before, block = self.records, ""
-                    self.records += len(fields[0])
-                    yield pa.array(np.arange(before, self.records) + 1), fields
-            if block:
-                raise _Malformed("unclosed quote")
-        except _Malformed as flaw:
+            parser = RecordParser(self.header, wanted, self._dialect)
+            yield from parser.blocks(lambda size: text.read(size) + text.readline(), BLOCK_BYTES)
+            self.records = parser.records
+        except Malformed as flaw:
             self.flaw = str(flaw)
         except _DAMAGE:
             self.flaw = "cannot be unpacked or decoded"
 
-    def _parse(self, block: str, places: list[str]) -> list[pa.Array] | None:
-        """A block's fields at the given places, or nothing if it ends inside quotes."""
-        escapes = _NUL_ESCAPES if "\0" in block else ()
-        for plain, escaped in escapes:
-            block = block.replace(plain, escaped)
-        width, delimiter = len(self.header), self._dialect.delimiter
-        # This added record is too long, and so is the last misfit unless an open quote swallows it.
-        ending = delimiter * width
-        table, misfits = self._full_records(f"{block}\n{ending}", places)
-        rows = len(table) + len(misfits)
-        if not misfits or (misfits[-1].number, misfits.pop().text) != (rows, ending):
-            return None
-        if any(row.actual_columns > width for row in misfits):
-            raise _Malformed("record longer than the header")
-        if misfits:
-            padded = (row.text + delimiter * (width - row.actual_columns) for row in misfits)
-            short, _ = self._full_records("\n".join(padded), places)
-            gaps = [row.number - 1 - earlier for earlier, row in enumerate(misfits)]
-            order = np.insert(np.arange(len(table)), gaps, len(table) + np.arange(len(short)))
-            table = pa.concat_tables([table, short]).take(order)
-        fields = [table[place].combine_chunks() for place in places]
-        for plain, escaped in reversed(escapes):
-            fields = [pc.replace_substring(field, escaped, plain) for field in fields]
-        return fields
-
-    def _full_records(self, text: str, places: list[str]) -> tuple[pa.Table, list]:
-        """The records that are as long as the header, and Arrow's reports of all others."""
-        misfits = []
-
-        def set_aside(row: arrow_csv.InvalidRow) -> str:
-            misfits.append(row)
-            return "skip"
-
-        # The empty first line keeps a value that starts like a byte-order mark from losing it.
-        content, names = f"\n{text}\n".encode(), list(map(str, range(len(self.header))))
-        table = arrow_csv.read_csv(
-            pa.BufferReader(content),
-            arrow_csv.ReadOptions(
-                column_names=names, block_size=len(content) + 1, use_threads=False
-            ),
-            arrow_csv.ParseOptions(
-                delimiter=self._dialect.delimiter,
-                newlines_in_values=True,
-                invalid_row_handler=set_aside,
-            ),
-            arrow_csv.ConvertOptions(
-                column_types=dict.fromkeys(places, pa.string()),
-                include_columns=sorted(set(places)),
-                include_missing_columns=True,
-            ),
-        )
-        return table, misfits
-
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Small batches joined up, as each one costs a trip to the JVM."""
@@ -272,26 +191,16 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _member_names(payload: bytes | None) -> list[str] | None:
+def _member_names(payload: _Payload) -> list[str] | None:
     try:
-        return zipfile.ZipFile(io.BytesIO(payload)).namelist()
+        return zipfile.ZipFile(open_content(payload)).namelist()
     except _DAMAGE:
         return None
 
 
-def _open(payload: bytes | None, member: int | None, dialect: Dialect) -> io.TextIOWrapper:
-    content = io.BytesIO(payload)
+def _open(payload: _Payload, member: int | None, dialect: Dialect) -> io.TextIOWrapper:
+    content = open_content(payload)
     if member is not None:
         archive = zipfile.ZipFile(content)
         content = archive.open(archive.infolist()[member])
     return io.TextIOWrapper(content, dialect.encoding, newline="")
-
-
-def _read_header(text: io.TextIOWrapper, dialect: Dialect) -> list[str]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    # The reader asks for this line beyond the end only if it has not found a complete record.
-    beyond = iter([""])
-    header = next(filter(None, csv.reader(chain(text, beyond), delimiter=dialect.delimiter)), [])
-    if next(beyond, None) is None:
-        raise _Malformed("unclosed quote" if header else "no header line")
-    return header

@@ -7,11 +7,12 @@ missing. Tables of any size are written as folders of part files, each with its
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadre import labels, schemas
 from cadre.functions.dates import snapshot_label
+from cadre.functions.expressions import ColumnOrName
 from cadre.functions.text import null_if_in
 from cadre.sources import filesystem
 from cadre.sources.named_files import write_named_files
@@ -108,6 +109,31 @@ def read_departures_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_by_header(spark, path, schemas.DEPARTURE_HEADERS)
 
 
+def write_departure_reports(yearly: DataFrame, path: str) -> None:
+    """Replace all careers' reports, each one file in the folder ``path/report=<report_name>``.
+
+    A report has a line per year, in order, as :func:`read_departures_csv` takes it.
+    """
+    headers = {
+        "flow_year": schemas.DEPARTURE_HEADERS["year_text"],
+        "career": schemas.DEPARTURE_TITLE_HEADER,
+        "departures": schemas.DEPARTURE_HEADERS["quantity_text"],
+    }
+    lines = (
+        yearly.withColumn("report", report_name("career"))
+        .repartition("report")
+        .sortWithinPartitions("report", F.col("flow_year").cast("int"))
+    )
+    writer = _with_headers(lines, headers, "report").write.partitionBy("report").mode("overwrite")
+    writer.options(partitionOverwriteMode="static", **_FAITHFUL_CSV).csv(path)
+
+
+def report_name(career: ColumnOrName) -> Column:
+    """A title as a short ASCII name for a folder, with a digest that keeps similar ones apart."""
+    readable = F.substring(F.regexp_replace(F.lower(career), "[^a-z0-9]+", "-"), 1, 64)
+    return F.concat_ws("-", readable, F.substring(F.sha2(career, 256), 1, 16))
+
+
 def read_pay_rates_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read the pay table from tab-separated text: a header, then code, amount and units."""
     return spark.read.csv(path, schemas.TABLES["pay_rates"], sep="\t", header=True, escape='"')

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cadre import labels
 from cadre.schemas import DEPARTURE_HEADERS, METADATA_KEY, ROSTER_HEADERS
-from cadre.sources.payloads import Dialect, csv_rows
+from cadre.sources.payloads import csv_rows
+from cadre.sources.records import Dialect
 
 ROSTER_FILE = "roster.csv"
 DEPARTURES_FILE = "departures.csv"

@@ -69,12 +69,14 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replacing_snapshots(rows: DataFrame) -> DataFrameWriter:
+def replacing_snapshots(rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
     """A writer that replaces the months that ``rows`` holds and leaves all others.
 
-    Rebalancing gives a small month one file and spreads a large one over many tasks.
+    Rebalancing gives a small month one file and spreads a large one over many tasks. Rows that
+    already lie month by month can do without its shuffle.
     """
-    writer = rows.hint("rebalance", "snapshot").write.partitionBy("snapshot")
+    spread = rows.hint("rebalance", "snapshot") if rebalance else rows
+    writer = spread.write.partitionBy("snapshot")
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 

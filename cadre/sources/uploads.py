@@ -2,6 +2,8 @@
 
 A dump is a file named ``*_Cadastro.csv``, or the first member so named in a ``*.zip`` file. Every
 file is checked alone, and a bad one never fails a job.
+
+An upload's bytes are in its ``payload``, or at its ``path`` if it has that column.
 """
 
 from dataclasses import dataclass
@@ -11,13 +13,17 @@ from pyspark.sql import functions as F
 
 from cadre.functions.dates import snapshot_label, snapshot_of
 from cadre.functions.text import text_array
+from cadre.operators import skew
 from cadre.schemas import DUMP_HEADERS, DUMP_SUFFIX, REQUIRED_DUMP_HEADERS
+from cadre.session import shuffle_partitions
 from cadre.sources.dumps import DUMP_DIALECT, with_person_key
 from cadre.sources.payloads import archive_members, csv_header, csv_rows
 from cadre.sources.scratch import stage
 
 INBOX_MONTH = ("inbox_id", "snapshot")
 
+_LOCATION = ("member", "dump_name", "snapshot", "broken")
+
 
 @dataclass(frozen=True)
 class Unpacked:
@@ -26,7 +32,7 @@ class Unpacked:
     Attributes:
         inspected: One row per upload. ``defect`` is null if the dump's records can be used, and
             otherwise ``not_registry``, ``unreadable`` or ``missing_columns``, with a ``reason``.
-        parsed: Every record read, by ``file_id`` and ``record_no``, with its inbox, month and
+        parsed: The records kept, by ``file_id`` and ``record_no``, with its inbox, month and
             ``person_key``. It includes the records of dumps that turned out to have a defect.
     """
 
@@ -43,6 +49,11 @@ def is_archive() -> Column:
     return F.col("file_name").endswith(".zip")
 
 
+def content_of(uploads: DataFrame) -> Column:
+    """What tasks open an upload by: its path if it has one, and otherwise its payload."""
+    return F.col("path" if "path" in uploads.columns else "payload")
+
+
 def locate_dumps(uploads: DataFrame) -> DataFrame:
     """Add where each upload's dump is, looking at names only.
 
@@ -55,7 +66,7 @@ def locate_dumps(uploads: DataFrame) -> DataFrame:
     is_loose_dump = file_name.endswith(DUMP_SUFFIX)
     dump_path = F.when(is_loose_dump, file_name).otherwise(F.get(members, "member"))
     return (
-        uploads.withColumn("members", archive_members(F.when(is_archive(), F.col("payload"))))
+        uploads.withColumn("members", archive_members(F.when(is_archive(), content_of(uploads))))
         .withColumn("member", F.nullif(F.array_position(is_dump, True), F.lit(0)).cast("int") - 1)
         .withColumn("dump_name", F.substring_index(dump_path, "/", -1))
         .withColumn("snapshot", snapshot_of("dump_name"))
@@ -66,16 +77,11 @@ def locate_dumps(uploads: DataFrame) -> DataFrame:
 
 def discover_inputs(uploads: DataFrame) -> DataFrame:
     """One dump per inbox and month: an archive before a loose file, then the latest upload."""
-    return choose_inputs(locate_dumps(uploads))
-
-
-def choose_inputs(located: DataFrame) -> DataFrame:
-    """The same choice among uploads whose dumps have been located already."""
-    candidates = located.where(F.col("dump_name").isNotNull())
-    preference = F.struct(is_archive().alias("zipped"), "arrived_at", "file_id", "dump_name")
     return (
-        candidates.groupBy(*INBOX_MONTH)
-        .agg(F.max(preference).alias("chosen"), F.count("*").alias("candidates"))
+        locate_dumps(uploads)
+        .where("dump_name is not null")
+        .groupBy(*INBOX_MONTH)
+        .agg(_preferred("dump_name"), F.count("*").alias("candidates"))
         .select(
             *INBOX_MONTH,
             snapshot_label("snapshot").alias("snapshot_label"),
@@ -87,19 +93,57 @@ def choose_inputs(located: DataFrame) -> DataFrame:
     )
 
 
+def choose_uploads(uploads: DataFrame) -> DataFrame:
+    """The ``file_id`` and location of each dump so chosen, and of each archive that is ``broken``.
+
+    Nothing is inflated for this: it takes the files' names and the archives' directories.
+    """
+    return (
+        locate_dumps(uploads)
+        .where("dump_name is not null or broken")
+        .groupBy(*INBOX_MONTH, F.when(F.col("broken"), F.col("file_id")))
+        .agg(_preferred(*_LOCATION))
+        .select("chosen.*")
+        .select("file_id", *_LOCATION)
+    )
+
+
+def join_uploads(uploads: DataFrame, files: DataFrame, count: int, how: str = "inner") -> DataFrame:
+    """Join uploads to ``count`` narrow rows by ``file_id``. If those are few, no payload moves."""
+    joined = uploads.join(skew.broadcast_if_few(files, count), "file_id", how)
+    if count > skew.BROADCAST_ROWS and "path" in uploads.columns:
+        # Spark would size the tasks after the shuffle by the paths' bytes, not by their files'.
+        return joined.repartition(shuffle_partitions(uploads.sparkSession))
+    return joined
+
+
+def unseen_uploads(uploads: DataFrame, seen: DataFrame) -> DataFrame:
+    """The uploads whose ``file_id`` is not in a record of earlier ones, however long it is."""
+    known = seen.select("file_id")
+    if (count := known.count()) > skew.BROADCAST_ROWS:
+        known = known.join(uploads, "file_id", "left_semi")
+        count = known.count()
+    return join_uploads(uploads, known, count, "left_anti") if count else uploads
+
+
 def dump_headers(uploads: DataFrame) -> DataFrame:
     """The ``written_header`` of each dump that can be unpacked and has one. Records are skipped."""
-    header = csv_header(F.col("payload"), F.col("member"), DUMP_DIALECT).alias("written_header")
-    return stage(locate_dumps(uploads).where("dump_name is not null").select(header).dropna())
+    header = csv_header(content_of(uploads), F.col("member"), DUMP_DIALECT).alias("written_header")
+    return locate_dumps(uploads).where("dump_name is not null").select(header).dropna()
+
 
+def unpack_uploads(located: DataFrame, work: str, where: Column | None = None) -> Unpacked:
+    """Unpack, check and parse the dumps of located uploads, in the one stage that reads them.
 
-def unpack_uploads(uploads: DataFrame) -> Unpacked:
-    """Unpack, check and parse every dump in the one stage that reads the payloads."""
-    located = locate_dumps(uploads).withColumn("oversized", F.isnull("payload"))
-    has_dump, flaw = F.col("dump_name").isNotNull(), F.col("outline.flaw")
-    details = located.drop("payload", "member").columns
-    dumps = located.withColumn("payload", F.when(has_dump, F.col("payload")))
-    rows = stage(csv_rows(dumps, DUMP_HEADERS, DUMP_DIALECT, details, ["person_id", "link_type"]))
+    What is found lies in the folder ``work``. A condition on the dump fields, ``where``, keeps the
+    other records from being stored there; they are still checked and counted.
+    """
+    content, has_dump, flaw = content_of(located), F.isnotnull("dump_name"), F.col("outline.flaw")
+    opened = {"oversized": content.isNull(), "payload": F.when(has_dump, content)}
+    dumps = located.withColumns(opened)
+    details = dumps.drop("payload", "path", "member").columns
+    rows = csv_rows(dumps, DUMP_HEADERS, DUMP_DIALECT, details, ["person_id", "link_type"])
+    rows = stage(rows if where is None else rows.where(F.isnull("record_no") | where), work)
 
     def finding(defect: str, reason: Column | str) -> Column:
         return F.struct(F.lit(defect).alias("defect"), F.lit(reason).alias("reason"))
@@ -122,4 +166,10 @@ def unpack_uploads(uploads: DataFrame) -> Unpacked:
     )
     records = with_person_key(rows.where("record_no is not null"), has_id, has_link_type)
     parsed = records.select("file_id", *INBOX_MONTH, "record_no", "person_key", *DUMP_HEADERS)
-    return Unpacked(stage(inspected), parsed)
+    return Unpacked(stage(inspected, work), parsed)
+
+
+def _preferred(*details: str) -> Column:
+    """The aggregate for the ``chosen`` upload among competing ones, with some of its columns."""
+    preference = is_archive().alias("zipped"), "arrived_at", "file_id"
+    return F.max(F.struct(*preference, *details)).alias("chosen")

@@ -1,37 +1,47 @@
 """Republishing a month's roster whenever a new archive arrives."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
-from cadre.operators.inbox import INBOX_ROSTER_FIELDS, OK, rejected_uploads, upload_verdicts
+from cadre.operators.inbox import OK, rejected_uploads, upload_verdicts
+from cadre.operators.links import may_be_link
 from cadre.plans.intake import publish_roster_files, record_inbox_folders, rosters_of_uploads
 from cadre.schemas import ROSTER
-from cadre.sources.scratch import stage
-from cadre.sources.tables import read_output, write_table
-from cadre.sources.uploads import INBOX_MONTH, is_archive, unpack_uploads
+from cadre.sources.named_files import replace_table_parts
+from cadre.sources.scratch import stage, work_folder
+from cadre.sources.tables import read_output
+from cadre.sources.uploads import (
+    INBOX_MONTH,
+    is_archive,
+    locate_dumps,
+    unpack_uploads,
+    unseen_uploads,
+)
 from cadre.streaming.job import StreamingJob
 
 _LEDGER = (
     "file_id bigint, inbox_id bigint, snapshot string, file_name string, arrived_at timestamp, "
     "status string, reason string, records bigint, cohort_people bigint, has_id boolean, "
-    "has_link_type boolean, attempt string"
+    "has_link_type boolean"
 )
-_ARCHIVE_ROSTERS = (
+_PUBLISHED = (
     "inbox_id bigint, snapshot string, person_key string, file_id bigint, snapshot_label string, "
-    f"{ROSTER}, attempt string"
+    f"{ROSTER}"
 )
 
 
 class RosterRefresh(StreamingJob):
     """Keeps each inbox and month published from the valid archive that arrived last.
 
-    The folder holds the same files under ``rosters`` that the monthly job publishes, a ``ledger``
-    with one verdict per archive, and every valid archive's roster as a table. A batch counts once
-    its verdicts are in the ledger. Each try at a batch writes its rosters under an ``attempt`` id
-    of its own, so those of a try that failed halfway are never read.
+    The folder holds the same files under ``rosters`` that the monthly job publishes, their rows as
+    the table ``published``, and a ``ledger`` with one verdict per archive. A batch writes them in
+    that order, so whatever the ledger names has been published, and a batch that fails is done
+    again in full.
+
+    Nothing else accumulates. Each try at a batch keeps its parsed records in a work folder of its
+    own, which goes when the try ends or fails. A month is one file of ``published``, which its next
+    winner replaces, and the roster of an archive that never wins is not stored at all.
 
     Uploads are only ever read. Callers who want processed files moved or removed ask that of the
     stream they pass in, with the ``cleanSource`` option of Spark's file source.
@@ -42,40 +52,45 @@ class RosterRefresh(StreamingJob):
         self._spark = spark
         self._career = career
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Spark reads all columns of a batch, so payloads that nothing needs are dropped here."""
+        archives = stream.where(is_archive())
+        return archives.drop("payload") if "path" in stream.columns else archives
+
     def apply(self, batch: DataFrame) -> None:
         """Check the batch's unseen archives, and publish those that beat what is published."""
-        attempt, ledger = uuid.uuid4().hex, self._ledger()
-        unpacked = unpack_uploads(batch.where(is_archive()))
-        inspected = unpacked.inspected.join(ledger, "file_id", "left_anti")
-        record_inbox_folders(inspected, self.folder)
-        rosters = write_table(
-            rosters_of_uploads(unpacked, inspected, self._career),
-            self.folder,
-            f"archive_rosters/attempt={attempt}",
-        )
-        verdicts = stage(upload_verdicts(inspected, rosters).withColumn("attempt", F.lit(attempt)))
-        winners = _winners(ledger.unionByName(verdicts)).where(F.col("attempt") == attempt)
-        publish_roster_files(rosters, winners, self.folder)
-        verdicts.write.mode("append").parquet(f"{self.folder}/ledger")
+        ledger = self.ledger()
+        archives = locate_dumps(unseen_uploads(batch.where(is_archive()), ledger))
+        with work_folder(self._spark) as work:
+            unpacked = unpack_uploads(archives, work, may_be_link(self._career))
+            if unpacked.inspected.isEmpty():
+                return
+            record_inbox_folders(unpacked.inspected, self.folder)
+            rosters = stage(rosters_of_uploads(unpacked, self._career), work)
+            verdicts = stage(upload_verdicts(unpacked.inspected, rosters), work)
+            all_winners = _winners(ledger.unionByName(verdicts))
+            winners = stage(verdicts.join(all_winners, "file_id", "left_semi"), work)
+            publish_roster_files(rosters, winners, self.folder)
+            winning = rosters.join(winners, "file_id", "left_semi")
+            replace_table_parts(winning, f"{self.folder}/published", INBOX_MONTH)
+            verdicts.write.mode("append").parquet(f"{self.folder}/ledger")
 
     def result(self) -> DataFrame:
-        rosters = read_output(self._spark, f"{self.folder}/archive_rosters", _ARCHIVE_ROSTERS)
-        published = rosters.join(_winners(self._ledger()), ["file_id", "attempt"], "left_semi")
-        return published.select(*INBOX_ROSTER_FIELDS)
+        return read_output(self._spark, f"{self.folder}/published", _PUBLISHED)
+
+    def ledger(self) -> DataFrame:
+        """The verdict on every archive so far."""
+        return read_output(self._spark, f"{self.folder}/ledger", _LEDGER)
+
+    def winners(self) -> DataFrame:
+        """The ``file_id`` that each inbox and month is published from, according to the ledger."""
+        return _winners(self.ledger())
 
     def rejected(self) -> DataFrame:
         """The archives that were not fit to publish, with the reason."""
-        return rejected_uploads(self._ledger())
-
-    def _ledger(self) -> DataFrame:
-        return read_output(self._spark, f"{self.folder}/ledger", _LEDGER)
+        return rejected_uploads(self.ledger())
 
 
 def _winners(verdicts: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("arrived_at", "file_id", "attempt", "cohort_people"))
-    return (
-        verdicts.where(F.col("status") == OK)
-        .groupBy(*INBOX_MONTH)
-        .agg(latest.alias("latest"))
-        .select(*INBOX_MONTH, "latest.*")
-    )
+    latest = F.max(F.struct("arrived_at", "file_id"))["file_id"].alias("file_id")
+    return verdicts.where(F.col("status") == OK).groupBy(*INBOX_MONTH).agg(latest)

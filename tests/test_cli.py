@@ -5,6 +5,7 @@ import time
 import pytest
 
 from cadre.cli import main
+from cadre.sources.editions import current_edition
 from tests.support import archive, dump, post, role, text_files, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -34,9 +35,10 @@ def test_from_an_archive_to_a_dashboard_and_an_export(spark, tmp_path, inboxes):
     named = f"--metadata {month}/metadata.json --output {tmp_path}/export"
     assert run(f"export {inputs} --has-role Sim {named}") == 0
 
-    kpis = spark.read.parquet(f"{tmp_path}/site/panels").where("panel = 'kpi'")
+    site = current_edition(spark, f"{tmp_path}/site")
+    kpis = spark.read.parquet(f"{site}/panels").where("panel = 'kpi'")
     assert values(kpis, "category", "n") == [("agencies", 2), ("total", 2), ("with_role", 1)]
-    assert values(spark.read.parquet(f"{tmp_path}/site/attrition_summary")) == [(2, 1, 1, 50.0)]
+    assert values(spark.read.parquet(f"{site}/attrition_summary")) == [(2, 1, 1, 50.0)]
     exports = text_files(tmp_path / "export", "part-*")
     assert exports["roster_Fevereiro_de_2026"].count("PESSOA") == 1
 
@@ -90,9 +92,25 @@ def test_a_dashboard_of_a_roster_table_shows_its_latest_month(spark, tables_root
     assert run(f"dashboard {inputs} --output {tmp_path}/site") == 0
     assert run(f"dashboard {inputs} --snapshot 202508 --output {tmp_path}/site") == 1
 
-    totals = spark.read.parquet(f"{tmp_path}/site/panels").where("category = 'total'")
+    site = current_edition(spark, f"{tmp_path}/site")
+    totals = spark.read.parquet(f"{site}/panels").where("category = 'total'")
     assert values(totals, "n") == [52]
-    assert "Fevereiro de 2026" in text_files(tmp_path / "site", "*.json")["metadata"]
+    assert "Fevereiro de 2026" in text_files(site, "*.json")["metadata"]
+
+
+def test_landing_uploads_frees_its_own_copies_and_never_the_originals(spark, folder, inboxes):
+    assert run(f"land-uploads --plain-files --uploads {inboxes} --output {folder}") == 0
+    size = (inboxes / "7/Pessoal.zip").stat().st_size
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
+    assert values(outcomes, "outcome", "roster_rows", "bytes_freed") == [("published", 2, size)]
+
+
+def test_from_loose_dumps_through_stored_records_to_another_careers_roster(spark, tmp_path, folder):
+    (tmp_path / "202602_Cadastro.csv").write_bytes(dump([post("1"), post("2", title="Auditor")]))
+    assert run(f"ingest-dumps --dumps {tmp_path} --output {tmp_path}/stored") == 0
+    options = f"--ingested {tmp_path}/stored --title AUDITOR"
+    assert run(f"roster-from-ingested {options} --output {folder}") == 0
+    assert values(spark.read.parquet(folder), "person_key") == ["2"]
 
 
 def test_attrition_writes_its_three_tables(spark, tables_root, folder):

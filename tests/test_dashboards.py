@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cadre.errors import EmptyRosterError
+from cadre.errors import EmptyRosterError, NoInputError
 from cadre.operators import facets, flows, pay, views
 from cadre.operators.enrich import enrich_roster
 from cadre.plans import dashboards
@@ -14,6 +14,7 @@ from cadre.plans.rosters import publish_roster_csv
 from cadre.plans.sites import load_site_rosters, site_readiness
 from cadre.schemas import ROSTER_FIELDS
 from cadre.sources import published
+from cadre.sources.editions import current_edition
 from cadre.sources.folders import read_site_folders
 from tests.support import frame, monthly_roster, person, post, registry, text_files, values
 
@@ -46,11 +47,38 @@ def test_choices_and_balance_ignore_selections(spark, folder, roster, departures
 
     assert values(panels, "category") == ["-", "agencies", "total", "with_role"]
     assert values(panels, "n") == [0] * 4
-    agencies = spark.read.parquet(f"{folder}/facet_values").where("facet = 'agency'")
+    edition = current_edition(spark, folder)
+    agencies = spark.read.parquet(f"{edition}/facet_values").where("facet = 'agency'")
     assert values(agencies, "place", "choice") == [(1, "ORGAO A"), (2, "Zeta"), (3, "Água")]
-    balance = spark.read.parquet(f"{folder}/flow_balance")
+    balance = spark.read.parquet(f"{edition}/flow_balance")
     assert values(balance, "flow_year", "net") == [("2010", 1), ("2012", -2)]
-    assert values(spark.read.parquet(f"{folder}/attrition_summary")) == [(2, 3, -1, 150.0)]
+    assert values(spark.read.parquet(f"{edition}/attrition_summary")) == [(2, 3, -1, 150.0)]
+
+
+def test_a_rerun_that_fails_after_its_first_tables_leaves_the_old_dashboard_whole(
+    spark, folder, roster, departures, nobody_selected, scratch, monkeypatch
+):
+    def publish(people, label):
+        dashboards.publish_dashboard(people, departures, nobody_selected, folder, label=label)
+
+    def shown():
+        edition = current_edition(spark, folder)
+        (label,) = published.read_metadata(spark, f"{edition}/metadata").first()
+        return label, sum(values(spark.read.parquet(f"{edition}/flow_balance"), "entries"))
+
+    def power_cut(_balance):
+        raise RuntimeError("power cut")
+
+    with pytest.raises(NoInputError):
+        shown()
+    publish(roster, "Maio de 2025")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(flows, "attrition_summary", power_cut)
+        publish(roster.union(roster), "Junho de 2025")
+    assert shown() == ("Maio de 2025", 2)
+    publish(roster.union(roster), "Junho de 2025")
+    assert shown() == ("Junho de 2025", 4)
+    assert not list(scratch.iterdir())
 
 
 def test_an_empty_roster_stops_both_dashboards(folder, roster, departures, nobody_selected):
@@ -101,8 +129,9 @@ def test_the_current_month_is_the_latest_and_a_rerun_replaces_its_label(spark, f
         with pytest.raises(EmptyRosterError):
             dashboards.publish_current_month(*inputs, "202504")
         assert values(totals, "snapshot", "snapshot_label", "n") == [expected]
-        assert values(published.read_metadata(spark, f"{folder}/metadata")) == [expected[1:2]]
-        assert values(spark.read.parquet(f"{folder}/flow_balance"), "entries") == [expected[2]]
+        edition = current_edition(spark, folder)
+        assert values(published.read_metadata(spark, f"{edition}/metadata")) == [expected[1:2]]
+        assert values(spark.read.parquet(f"{edition}/flow_balance"), "entries") == [expected[2]]
 
 
 def test_an_export_returns_every_value_unchanged_and_replaces_the_earlier_one(spark, folder):

@@ -178,6 +178,25 @@ def test_refresh_on_arrival(spark, data_dir, uploads):
     assert_same_rows(streams.refresh_on_arrival(spark, data_dir), rosters_of(winners))
 
 
+def test_free_processed_uploads(spark, data_dir, uploads):
+    stored = pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist()
+    valid_archives = [upload for upload in uploads if upload.zipped and upload.status == "ok"]
+    winners = {group[-1].file_id for group in contests(valid_archives)}
+
+    def account(upload, size):
+        if not upload.zipped or upload.status != "ok":
+            return "rejected" if upload.zipped else "ignored", None, 0, size, 0
+        if upload.file_id in winners:
+            return "published", upload.month[0], len(upload.cohort), 0, size
+        return "superseded", upload.month[0], 0, 0, size
+
+    expected = [
+        (upload.file_id, upload.inbox_id, *account(upload, len(row["payload"])))
+        for upload, row in zip(uploads, stored)
+    ]
+    assert_same_rows(files.free_processed_uploads(spark, data_dir), expected)
+
+
 @pytest.fixture(scope="module")
 def site_files(data_dir):
     rows = pq.read_table(f"{data_dir}/dashboard_files.parquet").to_pylist()

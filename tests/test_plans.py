@@ -97,7 +97,7 @@ def test_nothing_that_grows_is_broadcast_or_paired_off(spark, data_dir, plan_of,
     "name",
     ["monthly_roster_etl", "read_registry_files", "validate_inbox", "header_drift", "refresh"],
 )
-def test_payloads_are_read_once_and_never_shuffled(
+def test_payloads_are_unpacked_once_and_never_shuffled(
     spark, data_dir, folder, plan_of, monkeypatch, name
 ):
     plans, write = [], DataFrameWriter.parquet
@@ -111,8 +111,16 @@ def test_payloads_are_read_once_and_never_shuffled(
         RosterRefresh(spark, folder).apply(load(spark, data_dir, "inbox_files"))
     else:
         plans.append(plan_of(all_queries()[name](spark, data_dir)))
-    (with_payloads,) = [plan for plan in plans if "payload#" in plan]
-    assert (steps(with_payloads, "Scan"), steps(with_payloads, r"\w*Exchange")) == (1, 0)
+    with_payloads = [plan for plan in plans if "payload#" in plan]
+    if name == "monthly_roster_etl":
+        listing, unpacking = with_payloads
+        assert (steps(listing, "MapInArrow"), steps(unpacking, "MapInArrow")) == (0, 1)
+        for plan in with_payloads:
+            (moved,) = re.findall(r"Exchange\nInput (.*)", plan)
+            assert "payload" not in moved and len(re.findall("ReadSchema: .*payload", plan)) == 1
+    else:
+        (plan,) = with_payloads
+        assert (steps(plan, "Scan"), steps(plan, r"\w*Exchange")) == (1, 0)
 
 
 def test_an_id_with_a_third_of_all_rows_is_split_over_tasks(spark, plan_of):

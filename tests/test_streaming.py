@@ -179,3 +179,35 @@ def test_refresh_follows_corrections_and_ignores_stale_or_unfit_archives(
     assert [line.split(",")[0] for line in february.splitlines()] == ["Nome", "PESSOA stays"]
     assert len(text_files(f"{folder}/rosters", "metadata.json")) == 3
     assert len(feed.files) == 3
+
+
+def test_ten_batches_and_a_failure_leave_only_what_is_published(
+    spark, tmp_path, folder, scratch, monkeypatch
+):
+    feed, job = Feed(spark, tmp_path, "inbox_files"), refresh.RosterRefresh(spark, folder)
+    for number in range(10):
+        links = [post(f"version {number}"), post("other career", title="Auditor")]
+        feed.deliver([zipped_dump(number, f"20250{1 + number % 2}", links, hour=number)])
+        if number == 3:
+            job.catch_up(feed.stream())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(refresh, "replace_table_parts", fail_after(refresh.replace_table_parts))
+        job.catch_up(feed.stream())
+    assert not list(scratch.iterdir())
+
+    job.catch_up(feed.stream())
+
+    assert not list(scratch.iterdir())
+    assert values(job.ledger(), "file_id") == list(range(10))
+    assert values(job.winners(), "file_id") == [8, 9]
+    files = [path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file()]
+    assert sorted(str(path) for path in files if path.parts[0] not in ("checkpoint", "ledger")) == [
+        "published/1_202501.parquet",
+        "published/1_202502.parquet",
+        "rosters/inbox_id=1/snapshot=202501/metadata.json",
+        "rosters/inbox_id=1/snapshot=202501/roster.csv",
+        "rosters/inbox_id=1/snapshot=202502/metadata.json",
+        "rosters/inbox_id=1/snapshot=202502/roster.csv",
+    ]
+    stored = spark.read.parquet(f"{folder}/published")
+    assert values(stored, "file_id", "person_key") == [(8, "version 8"), (9, "version 9")]
