@@ -6,8 +6,8 @@ import pytest
 
 from cadre.models.outlook import departures_forecast
 from cadre.operators import audits, facets, flows, movement, reports, trends, views
-from cadre.operators.enrich import enrich_roster
-from cadre.operators.links import first_links
+from cadre.operators.enrich import compare_entry_year_rules, enrich_roster
+from cadre.operators.links import cohort_keys, first_links
 from cadre.operators.roster import all_careers_roster
 from cadre.operators.timeline import Timeline
 from cadre.plans.dashboards import publish_legacy_dashboard
@@ -253,3 +253,67 @@ def test_forecasts_follow_a_line_and_stop_at_zero(spark):
         departures_forecast(flows.departure_lines(lines)),
         [(1, 2, 2, 2023, 8), (2, 2, -5, 2023, 0), (3, 1, 0, 2023, 7)],
     )
+
+
+def test_flows_in_long_form_keep_a_zero_on_either_side(spark):
+    years = [("2009", 7), ("2010", 3), ("2011", 2)]
+    entries = frame(spark, years, "entry_year string, n bigint")
+    lines = [(1, "2011", None, "1"), (2, "2011", None, "4"), (1, "2013", None, "6")]
+    balance = flows.flow_balance(entries, flows.departure_lines(frame(spark, lines, "departures")))
+    assert values(flows.unpivot_flows(balance), "flow_year", "movement", "n") == [
+        ("2010", "Desligamentos", 0),
+        ("2010", "Ingressos", 3),
+        ("2011", "Desligamentos", 5),
+        ("2011", "Ingressos", 2),
+        ("2013", "Desligamentos", 6),
+        ("2013", "Ingressos", 0),
+    ]
+    assert flows.unpivot_flows(balance.limit(0)).collect() == []
+
+
+def test_cohort_keys_are_each_months_distinct_ids_with_the_title(spark):
+    links = [
+        *[post("1"), post("1"), post("1", cls="B"), post("1", snapshot=FEB)],
+        *[post("01"), post("1 ", link_type="1"), post("2", title=f"x {TITLE.lower()} sênior")],
+        *[post(None), role("3"), post("4", title=None), post("2", snapshot=FEB, title="Auditor")],
+    ]
+    assert values(cohort_keys(registry(spark, *links)), "snapshot", "person_id") == [
+        (JAN, "01"),
+        (JAN, "1"),
+        (JAN, "1 "),
+        (JAN, "2"),
+        (FEB, "1"),
+    ]
+
+
+def test_the_cube_counts_unknown_values_only_where_their_filter_is_off(spark):
+    people = [
+        person(grade=None, service_entry=None, role_label=CHIEF),
+        person(grade=None, service_entry=None, has_role="SIM"),
+        *[person(agency=None, has_role=None)] * 2,
+        person(agency="Todos", grade=None, service_entry=None, has_role=None),
+    ]
+    cube = facets.facet_cube(enrich_roster(frame(spark, people, "published_roster")))
+    expected = [
+        (*EVERYBODY, 5, 1, 20.0, 2, "Desconhecido"),
+        ("ORGAO A", "Todos", "Todas", "Todos", 2, 1, 50.0, 1, "Desconhecido"),
+        ("ORGAO A", "Sim", "Todas", "Todos", 1, 1, 100.0, 1, "Desconhecido"),
+        ("Todos", "Sim", "Todas", "Todos", 1, 1, 100.0, 1, "Desconhecido"),
+        ("Todos", "Todos", "A", "Todos", 2, 0, 0.0, 0, "2010"),
+        ("Todos", "Todos", "A", "2010", 2, 0, 0.0, 0, "2010"),
+        ("Todos", "Todos", "Todas", "2010", 2, 0, 0.0, 0, "2010"),
+    ]
+    assert_same_rows(cube, expected)
+
+
+def test_the_two_entry_year_rules_part_on_impossible_and_short_dates(spark):
+    dates = ["15/03/2015", "15/03/2015", "31/02/2015", "01/02/15", "1/1/0999", "2015-03-15", None]
+    roster = frame(spark, [person(service_entry=text) for text in dates], "published_roster")
+    compared = compare_entry_year_rules(roster)
+    assert values(compared, "entry_year", "earlier_n", "current_n", "both_n") == [
+        ("0999", 1, 0, 0),
+        ("2/15", 1, 0, 0),
+        ("2015", 3, 2, 2),
+        ("999", 0, 1, 0),
+        ("Desconhecido", 2, 4, 2),
+    ]
