@@ -5,6 +5,9 @@ content instead. Each window of words has an *anchor*, the smallest hash of the
 sequences within it, which equal windows share. Neighbouring windows with the same anchor form a
 *passage*. A shard takes all passages of some anchors, and so all copies of each of their windows.
 Hashes only route: what matches, how far and in which document is found by searching the words.
+
+Of a text's exact copies only the first and the last are searched. Those between, its *followers*,
+hold no window that the first lacks, and lose just what the last one loses.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadre.llm import arrays
-from cadre.llm.documents import KEY, keyed, whole_row, with_new_text
-from cadre.llm.execution import Columns, map_batches, stage, text_function
+from cadre.llm.documents import KEY, keyed, text_or_empty, whole_row, with_new_text
+from cadre.llm.execution import Columns, broadcast_if_small, map_batches, stage, text_function
 from cadre.llm.fm_index import FmIndex
 from cadre.llm.words import Words, sequence_hashes
 from cadre.session import shuffle_partitions
@@ -59,21 +62,48 @@ def _cut(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")
     with work_folder(docs.sparkSession) as work:
-        parts = _routed_passages(docs, window, crowd, work)
+        followers = stage(_followers(docs, work), work)
+        parts = _routed_passages(docs, followers, window, crowd, work)
         passages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         in_shards = passages.repartition("route").sortWithinPartitions("route")
-        matches = stage(
+        found = stage(
             map_batches(in_shards, partial(_search, window=window), _MATCHES)
             .distinct()
             .groupBy(*KEY)
-            .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+            .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")),
+            work,
         )
+        matches = stage(found.unionByName(_inherited(found, followers, work)))
     remove = text_function(docs.sparkSession, _remove_intervals, _CUT)
     rows = keyed(docs, whole_row()).join(matches, KEY, "left")
     return rows.select("doc", remove("doc.text", "starts", "ends").alias("cut"))
 
 
-def _routed_passages(docs: DataFrame, window: int, crowd: int, work: str) -> Iterator[DataFrame]:
+def _followers(docs: DataFrame, work: str) -> DataFrame:
+    """The ``KEY`` of each exact copy between the first and the last, which is its ``stand_in``."""
+    digests = stage(keyed(docs, F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")), work)
+    ends = F.min("id").alias("first"), F.max("id").alias("stand_in")
+    copied = digests.groupBy("digest").agg(*ends, F.count("*").alias("copies")).where("copies > 2")
+    copies = digests.join(broadcast_if_small(stage(copied, work)), "digest")
+    return copies.where("first < id and id < stand_in").select(*KEY, "stand_in").distinct()
+
+
+def _inherited(found: DataFrame, followers: DataFrame, work: str) -> DataFrame:
+    """The followers' matches. Those of a later copy leave no gap, and so make one interval."""
+    stand_ins = followers.selectExpr("stand_in as id", "version").distinct()
+    intervals = found.join(stand_ins, KEY).selectExpr(
+        "id as stand_in",
+        "version",
+        "array(array_min(starts)) as starts",
+        "array(array_max(ends)) as ends",
+    )
+    lookup = broadcast_if_small(stage(intervals, work))
+    return followers.join(lookup, ["stand_in", "version"]).drop("stand_in")
+
+
+def _routed_passages(
+    docs: DataFrame, followers: DataFrame, window: int, crowd: int, work: str
+) -> Iterator[DataFrame]:
     """The passages to search, each with a ``route`` that leads to the earliest of its windows.
 
     The route is usually the anchor. Under a crowded anchor, later copies of a passage are salted
@@ -82,8 +112,9 @@ def _routed_passages(docs: DataFrame, window: int, crowd: int, work: str) -> Ite
     """
     salt = F.pmod(F.xxhash64("id", "start"), F.lit(shuffle_partitions(docs.sparkSession)))
     texts = keyed(docs, F.lit(0).cast("long").alias("start"), "text")
+    searched = texts.join(broadcast_if_small(followers), KEY, "left_anti")
     for anchor_size in sorted({max(window * fifths // 5, 1) for fifths in (2, 4, 5)}):
-        passages = stage(_shared_passages(texts, window, anchor_size, crowd, work), work)
+        passages = stage(_shared_passages(texts, searched, window, anchor_size, crowd, work), work)
         yield passages.where("anchor is not null").withColumnRenamed("anchor", "route")
         crowded = passages.where("anchor is null").drop("anchor")
         if crowded.isEmpty():
@@ -98,20 +129,21 @@ def _routed_passages(docs: DataFrame, window: int, crowd: int, work: str) -> Ite
         seeded = salted.unionByName(earliest, allowMissingColumns=True)
         copies = stage(seeded.withColumn("is_routed", is_later | F.isnull("start")), work)
         yield copies.where("is_routed").drop("is_routed")
-        texts = copies.where("not is_routed").select(*texts.columns)
+        texts = searched = copies.where("not is_routed").select(*texts.columns)
 
 
 def _shared_passages(
-    texts: DataFrame, window: int, anchor_size: int, crowd: int, work: str
+    texts: DataFrame, searched: DataFrame, window: int, anchor_size: int, crowd: int, work: str
 ) -> DataFrame:
-    """The passages whose anchor is in two texts or more. No other one can hold a match.
+    """The passages whose anchor is in two or more of the ``searched`` texts. No other can match.
 
     Anchors go back to their ``holder``, one text, and not to its id. An id may stand for all
     passages of a long document or for all documents without one, and each would get the whole list.
     """
     sizes = {"window": window, "anchor_size": anchor_size}
-    texts = texts.withColumn("holder", F.xxhash64(*KEY, "start"))
-    anchors = stage(map_batches(texts, partial(_list_anchors, **sizes), _ANCHORS), work)
+    holder = F.xxhash64(*KEY, "start")
+    texts, searched = (rows.withColumn("holder", holder) for rows in (texts, searched))
+    anchors = stage(map_batches(searched, partial(_list_anchors, **sizes), _ANCHORS), work)
     shared = (
         anchors.groupBy("anchor")
         .agg(F.count("*").alias("documents"), (F.sum("passages") > crowd).alias("is_crowded"))

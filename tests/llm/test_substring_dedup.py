@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cadre import session
+from cadre.llm import substring_dedup as operator
 from cadre.llm.arrays import bounds_of
 from cadre.llm.documents import NULL_ID
 from cadre.llm.fm_index import FmIndex
@@ -89,6 +90,25 @@ def test_a_crowded_long_text_and_many_rows_under_one_id(spark):
     assert outcome(found) == bag(brute_force(rows, 13))
 
 
+def test_more_exact_copies_add_no_passages(spark, monkeypatch):
+    passages, shared_passages = [], operator._shared_passages
+
+    def count_passages(*arguments):
+        found = shared_passages(*arguments)
+        passages.append(found.count())
+        return found
+
+    monkeypatch.setattr(operator, "_shared_passages", count_passages)
+    text = prose(1, 300)
+    for copies in (3, 300):
+        rows = [(5, text[:500]), (11, text), (None, text), *((10 + n, text) for n in range(copies))]
+        rows += [(n, short) for n in range(10, 14) for short in (None, "too short")]
+        found = cut_repeated_passages(documents(spark, rows), window=13)
+        assert outcome(found) == bag(brute_force(rows, 13))
+    few, many = passages
+    assert few == many > 0
+
+
 def test_documents_keep_their_columns_and_their_layout(spark):
     rows = enumerate(["a b c", " x\ta  b\nc\ny \n", "a b c", None, " ", "z a b c"], start=1)
     docs = documents(spark, rows)
