@@ -8,6 +8,11 @@ No bucket is ever expanded into its pairs. Each node is first compared with one
 central node of its buckets, and takes the hub's *label* if they are linked. That settles a group
 of near copies in linear time. Buckets that still hold several labels are then searched to the end,
 in tiles of bounded size, where nodes already known to be connected are not compared.
+
+That search would be quadratic for a crowd of texts that share a template and little else. Such
+candidates are first regrouped by their rarest shingles, which loses no link: these are the prefix
+and positional filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
+(2008).
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,6 +29,7 @@ from cadre.llm.execution import Columns, broadcast_if_small, map_batches, stage,
 from cadre.llm.minhash import SKETCH, MinHash
 from cadre.operators.identity import connected_components
 from cadre.operators.skew import with_group_aggregate
+from cadre.session import shuffle_partitions
 from cadre.sources.scratch import work_folder
 
 # The most bytes of texts and sketches on either side of a tile.
@@ -33,6 +39,7 @@ BLOCK_BYTES = 2**21
 _SMALLEST_SHARE, _FEWEST_NODES = 1 / 32, 8
 _SKETCH_BYTES = 1_024
 _LINKS_PER_TASK = 1_000_000
+_SETS = {"node": pa.int64(), "shingles": pa.list_(pa.int64())}
 _EDGES = {"child": pa.int64(), "parent": pa.int64()}
 _LINKS = "child struct<pull: bigint, node: bigint>, parent struct<pull: bigint, node: bigint>"
 
@@ -125,8 +132,8 @@ class _Search:
         relabelled = self._nodes.join(adopted, "node", "left").withColumn(
             "label", F.coalesce("parent", "label")
         )
-        unsettled = self._with_hubs(stage(relabelled, self._work)).distinct()
-        links = to_hubs.union(self._compare(unsettled, among_guests=True))
+        unsettled = stage(self._with_hubs(stage(relabelled, self._work)).distinct(), self._work)
+        links = to_hubs.union(self._compare(self._without_crowds(unsettled), among_guests=True))
         return links.selectExpr("child.node as child", "parent.node as parent")
 
     def _with_hubs(self, nodes: DataFrame) -> DataFrame:
@@ -147,7 +154,22 @@ class _Search:
             .where("hub != label")
         )
         hosts = guests.selectExpr("hub.node", "hub as label", "1L as bytes", "hub").distinct()
-        return guests.union(hosts)
+        return stage(guests.union(hosts), self._work)
+
+    def _without_crowds(self, members: DataFrame) -> DataFrame:
+        """Regroup the members of the hubs that have more guests than one block holds."""
+        weight = F.sum(F.least("bytes", F.lit(self._block_bytes))).alias("weight")
+        sizes = members.where("label != hub").groupBy("hub").agg(weight)
+        crowds = stage(sizes.where(F.col("weight") > self._block_bytes), self._work)
+        if crowds.isEmpty():
+            return members
+        crowds = broadcast_if_small(crowds)
+        nodes = stage(members.join(crowds, "hub", "left_semi").drop("hub").distinct(), self._work)
+        texts = self._contents.join(broadcast_if_small(nodes), "node", "left_semi")
+        buckets = _rare_shingles(texts.select("node", "text"), self._minhash, self._work)
+        regrouped = self._with_hubs(stage(nodes.join(buckets, "node"), self._work))
+        others = members.join(crowds, "hub", "left_anti")
+        return stage(others.unionByName(regrouped).distinct(), self._work)
 
     def _compare(self, members: DataFrame, among_guests: bool) -> DataFrame:
         """Compare each hub's guests with its hosts, the nodes that already have its label.
@@ -155,7 +177,6 @@ class _Search:
         Both are dealt into blocks, the hosts' with negative numbers, and a tile is two blocks.
         Hosts never meet each other, so the work is in proportion to the guests' share.
         """
-        members = stage(members, self._work)
         is_host = F.col("label") == F.col("hub")
         sizes = members.groupBy("hub").agg(*self._block_counts(is_host, among_guests))
         dealt = F.xxhash64("node")
@@ -197,6 +218,43 @@ class _Search:
         return blocks(hosts, guests).alias("hosts"), blocks(guests, met_by_guests).alias("guests")
 
 
+def _rare_shingles(texts: DataFrame, minhash: MinHash, work: str) -> DataFrame:
+    """As each node's ``buckets``, the shingles that can be the rarest it has in common with a link.
+
+    Two sets overlap in no more shingles than are ``left`` in either from their rarest common one
+    on. That must be enough for the node's own size, and for that of the smallest set in the bucket.
+    """
+
+    def list_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in arrays.small_batches(batches):
+            sets = minhash.shingle_sets(batch["text"])
+            shingles, bounds = np.concatenate(sets), arrays.bounds_of(list(map(len, sets)))
+            yield {"node": batch["node"], "shingles": arrays.lists(shingles.view(np.int64), bounds)}
+
+    entries = stage(map_batches(texts, list_sets, _SETS), work).selectExpr(
+        "node", "bigint(size(shingles)) as size", "explode(shingles) as bucket"
+    )
+    shared = stage(entries.groupBy("bucket").count().where("count > 1"), work)
+    left, size, percent = F.col("left"), F.col("size"), minhash.min_percent
+    prefixes = stage(
+        entries.join(broadcast_if_small(shared), "bucket")
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("rarest_first"))
+        .withColumn("n_shared", F.size("rarest_first").cast("long"))
+        .select("*", F.posexplode("rarest_first.bucket").alias("place", "bucket"))
+        .selectExpr("node", "size", "bucket", "n_shared - place as left")
+        .where(100 * left >= percent * size),
+        work,
+    )
+    smallest = stage(prefixes.groupBy("bucket").agg(F.min(size).alias("smallest")), work)
+    return (
+        prefixes.join(broadcast_if_small(smallest), "bucket")
+        .where(100 * left >= percent * (size + F.col("smallest") - left))
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"))
+    )
+
+
 class _Tile:
     """Two blocks of nodes, or one, within a task."""
 
@@ -275,7 +333,8 @@ def _components(links: DataFrame, work: str) -> DataFrame:
                     parents[high] = low
         yield {"child": list(parents), "parent": [root(node) for node in parents]}
 
-    shares = links.repartition(1 + links.count() // _LINKS_PER_TASK)
+    tasks = max(shuffle_partitions(links.sparkSession), 1 + links.count() // _LINKS_PER_TASK)
+    shares = links.repartition(tasks)
     stars = connected_components(map_batches(shares, contract, _EDGES), work)
     roots = stars.selectExpr("parent as node", "parent as root").distinct()
     return stars.selectExpr("child as node", "parent as root").union(roots)

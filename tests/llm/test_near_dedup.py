@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cadre.llm import execution
+from cadre.llm import execution, near_dedup
 from cadre.llm.arrays import flat
 from cadre.llm.minhash import MinHash
 from cadre.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from cadre.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
+from cadre.operators import identity
 from tests.llm.support import ODD_TEXTS, awkward_rows, bag, documents, edited, prose, words
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
@@ -60,6 +61,34 @@ def test_against_all_pairs(spark, monkeypatch, block_bytes, broadcast_rows):
     assert bag(found.select(*RESULT).collect()) == bag(brute_force(rows, minhash))
 
 
+def test_a_chain_is_connected_by_the_distributed_passes(spark, monkeypatch):
+    passes, small_star = [], identity._small_star
+    monkeypatch.setattr(identity, "_small_star", lambda rows: passes.append(1) or small_star(rows))
+    rows = [(start, numbered(start, start + 100)) for start in range(0, 200, 8)]
+    found = group_near_duplicates(documents(spark, rows)).collect()
+    assert {row.component_id for row in found} == {0} and passes
+
+
+def test_texts_that_share_only_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    searched, compare = [], near_dedup._Search._compare
+
+    def count_members(search, members, among_guests):
+        searched.append(members.select("node").distinct().count())
+        return compare(search, members, among_guests)
+
+    def page(first, length):
+        return f"{numbered(0, 150)} {numbered(first, first + length)}"
+
+    monkeypatch.setattr(near_dedup._Search, "_compare", count_members)
+    texts = [page(1_000 * n, 20 + n % 30) for n in range(1, 500)]
+    rows = list(enumerate([*texts, *(page(1_000 * n + 3, 20 + n % 30) for n in (7, 28, 300))]))
+    minhash = MinHash(shingle_words=3, min_percent=85)
+    found = group_near_duplicates(documents(spark, rows), minhash, block_bytes=20_000)
+    assert bag(found.select(*RESULT).collect()) == bag(brute_force(rows, minhash))
+    with_hubs, with_each_other = searched
+    assert with_hubs > 450 and with_each_other < 50 and found.where("not kept").count() == 3
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_estimates_are_corrected_for_chance_agreement(bits):
     texts = pa.array([numbered(start, start + 300) for start in (0, 0, 20, 100, 300)])
