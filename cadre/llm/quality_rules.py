@@ -14,11 +14,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadre.llm.arrays import bounds_of, mix, owners_of, ranges, segment_sums
-from cadre.llm.execution import Columns, text_function
+from cadre.llm.arrays import bounds_of, mix, owners_of, packed, ranges, segment_sums, unpacked
+from cadre.llm.execution import Columns, stage, text_function
 from cadre.llm.words import Words, sequence_hashes
+from cadre.sources.scratch import work_folder
 
 SYMBOLS = b"#*$%&|<>"
+# How many standard deviations a fitted band reaches from the median ratio.
+BELOW, ABOVE = 3.0, 8.0
 
 # Bytes of text, and the lowest and highest compressed size over raw size that prose of that length
 # has. English lies near 0.82, 0.51 and 0.31 at 128, 1,024 and 65,536 bytes, and Base64 above 0.75.
@@ -41,9 +44,12 @@ _PRIOR_SPREAD = 0.1
 _QUARTILE_RANGE = 1.349
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_SIZES = ("n_bytes", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")
-_RATIOS = ("ratio", "min_ratio", "max_ratio")
-_FIELDS = dict.fromkeys(_COUNTS + _SIZES, pa.int64()) | dict.fromkeys(_RATIOS, pa.float64())
+_MEASURES = dict.fromkeys([*_COUNTS, "n_bytes", "n_chunks"], pa.int64()) | {
+    "ratio": pa.float64(),
+    "chunk_ratios": pa.binary(),
+}
+_BAD_CHUNKS = dict.fromkeys(["n_repetitive_chunks", "n_incompressible_chunks"], pa.int64())
+_LIMITS = dict.fromkeys(["min_ratio", "max_ratio"], pa.float64())
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,46 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Null and empty texts count 0 throughout, have a null ratio and are too short. Repeated rows
     repeat, and other columns are ignored. It is one scan without a shuffle.
     """
-    measure = text_function(docs.sparkSession, partial(_measure, rules=rules), _FIELDS)
+    return _judge(_measured(docs, rules), rules)
+
+
+def judge_by_fitted_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """``judge_quality`` under the rules that ``fit_bands`` gives, compressing each text once."""
+    with work_folder(docs.sparkSession) as work:
+        measured = stage(_measured(docs, rules), work)
+        return stage(_judge(measured, _fit(measured, rules, BELOW, ABOVE)))
+
+
+def fit_bands(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    below: float = BELOW,
+    above: float = ABOVE,
+) -> QualityRules:
+    """Narrow the rules' bands to what is usual, at each length, among all documents that they keep.
+
+    A band reaches ``below`` and ``above`` standard deviations from the median ratio. The upper side
+    is wider because rare languages and names compress badly, and encoded data lies far beyond them.
+    Most of the corpus must be prose, and scripts that compress differently need a fit each.
+
+    Each distinct text counts once, so repeating a corpus changes nothing. Medians and deviations
+    are smoothed over all lengths, so a group of near copies, which has one length, cannot pull its
+    band towards itself. Bands widen gradually towards lengths that few texts back, and are never
+    wider than before. If no document is kept, as in an empty table, the rules stay the same.
+    """
+    return _fit(_measured(docs, rules), rules, below, above)
+
+
+def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """All that is needed of a text whatever the bands are, and a ``digest`` of it."""
+    measure = text_function(docs.sparkSession, partial(_measure, rules=rules), _MEASURES)
+    found = docs.select("doc_id", F.xxhash64("text").alias("digest"), measure("text").alias("its"))
+    return found.select("doc_id", "digest", "its.*")
+
+
+def _judge(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    fields = _LIMITS | _BAD_CHUNKS
+    compare = text_function(measured.sparkSession, partial(_against_bands, rules=rules), fields)
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     bad_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
@@ -98,36 +143,28 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         .when(F.col("ratio") > F.col("max_ratio"), "incompressible")
         .when(bad_chunks > rules.max_bad_chunk_share * F.col("n_chunks"), "bad chunks")
     )
-    measured = docs.select("doc_id", measure("text").alias("found")).select("doc_id", "found.*")
-    return measured.select(
+    compared = measured.withColumn("band", compare("chunk_ratios", "n_chunks", "n_bytes"))
+    return compared.select("*", "band.*").select(
         "doc_id",
         *_COUNTS,
         (too_short | repeats).alias("base_failed"),
         reason.isNull().alias("kept"),
         reason.alias("reason"),
-        *_RATIOS,
-        *_SIZES,
+        "ratio",
+        *_LIMITS,
+        "n_bytes",
+        "n_chunks",
+        *_BAD_CHUNKS,
     )
 
 
-def fit_bands(
-    docs: DataFrame, rules: QualityRules = QualityRules(), below: float = 3.0, above: float = 8.0
-) -> QualityRules:
-    """Narrow the rules' bands to what is usual, at each length, among all documents that they keep.
-
-    A band reaches ``below`` and ``above`` standard deviations from the median ratio. The upper side
-    is wider because rare languages and names compress badly, and encoded data lies far beyond them.
-    Most of the corpus must be prose, and scripts that compress differently need a fit each.
-
-    Medians and deviations are smoothed over all lengths, so a group of copies, which has one
-    length, cannot pull its band towards itself. Bands are wider where few documents back them and
-    never wider than before. If no document is kept, as in an empty table, the rules stay the same.
-    """
+def _fit(measured: DataFrame, rules: QualityRules, below: float, above: float) -> QualityRules:
     # Rounding bounds the counts that an exact percentile keeps.
     quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
     step = F.round(2 * F.log2("n_bytes")).cast("int")
-    by_length = judge_quality(docs, rules).where("kept").groupBy(step).agg(F.count("*"), quartiles)
-    rows = sorted(by_length.collect())
+    by_text = _judge(measured.withColumn("doc_id", F.col("digest")), rules)
+    texts = by_text.where("kept").select("doc_id", "n_bytes", "ratio").distinct()
+    rows = sorted(texts.groupBy(step).agg(F.count("*"), quartiles).collect())
     if not rows:
         return rules
     usual, spread = _usual_ratios(*map(np.array, zip(*rows)))
@@ -142,7 +179,9 @@ def _usual_ratios(
     """The median ratio and its standard deviation at all ``_LENGTHS``, from those at some."""
     lower, medians, upper = quartiles.T
     deviations = _smooth(steps, (upper - lower) / _QUARTILE_RANGE, counts)
-    doubt = _PRIOR_SPREAD / (1 + np.bincount(steps, counts, len(_LENGTHS)))
+    # A text backs the band of another length by the ratio of the shorter length to the longer.
+    backing = 2 ** (-np.abs(np.arange(len(_LENGTHS))[:, None] - steps) / 2) @ counts
+    doubt = _PRIOR_SPREAD / (1 + backing)
     return _smooth(steps, medians, counts), np.maximum(deviations, 0) + doubt
 
 
@@ -194,23 +233,30 @@ def _compression(data: bytes, starts: np.ndarray, ends: np.ndarray, rules: Quali
     compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
 
     def ratios(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        packed = [len(compress(data[left:right])) for left, right in zip(lefts, rights)]
-        return np.array(packed) / np.maximum(rights - lefts, 1)
+        shrunk = [len(compress(data[left:right])) for left, right in zip(lefts, rights)]
+        return np.array(shrunk) / np.maximum(rights - lefts, 1)
 
     sizes = ends - starts
     n_chunks = -(-sizes // rules.chunk_bytes)
     text, chunks = owners_of(n_chunks), bounds_of(n_chunks)
     chunk_ends = np.minimum(starts[text] + rules.chunk_bytes * ranges(1, n_chunks), ends[text])
     chunk_starts = np.maximum(chunk_ends - rules.chunk_bytes, starts[text])
-    chunk_ratios = ratios(chunk_starts, chunk_ends)
-    chunk_lowest, chunk_highest = rules.limits(chunk_ends - chunk_starts)
-    lowest, highest = rules.limits(sizes)
     return {
         "n_bytes": sizes,
         "n_chunks": n_chunks,
-        "n_repetitive_chunks": segment_sums(chunk_ratios < chunk_lowest, chunks),
-        "n_incompressible_chunks": segment_sums(chunk_ratios > chunk_highest, chunks),
         "ratio": pa.array(ratios(starts, ends), mask=sizes == 0),
-        "min_ratio": lowest,
-        "max_ratio": highest,
+        "chunk_ratios": packed(ratios(chunk_starts, chunk_ends), chunks),
+    }
+
+
+def _against_bands(
+    chunk_ratios: pa.Array, n_chunks: pa.Array, n_bytes: pa.Array, rules: QualityRules
+) -> Columns:
+    ratios, sizes = unpacked(chunk_ratios, np.float64), n_bytes.to_numpy()
+    text, chunks = owners_of(n_chunks.to_numpy()), bounds_of(n_chunks.to_numpy())
+    lowest, highest = rules.limits(np.minimum(sizes, rules.chunk_bytes))
+    return {
+        **dict(zip(_LIMITS, rules.limits(sizes))),
+        "n_repetitive_chunks": segment_sums(ratios < lowest[text], chunks),
+        "n_incompressible_chunks": segment_sums(ratios > highest[text], chunks),
     }

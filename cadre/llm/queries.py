@@ -16,7 +16,7 @@ from cadre.llm.lm_scoring import score_documents
 from cadre.llm.minhash import MinHash
 from cadre.llm.mixing import cycling_weights, mix_sources
 from cadre.llm.near_dedup import group_near_duplicates
-from cadre.llm.quality_rules import fit_bands, judge_quality
+from cadre.llm.quality_rules import judge_by_fitted_bands
 from cadre.llm.sharding import describe_shards, write_shards
 from cadre.llm.substring_dedup import cut_repeated_passages
 from cadre.llm.token_counts import WordPieces, count_tokens
@@ -211,8 +211,7 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and compression ratios, and whether they suit the corpus's bands."""
-    docs = load_documents(spark, data_dir)
-    return judge_quality(docs, fit_bands(docs))
+    return judge_by_fitted_bands(load_documents(spark, data_dir))
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Counts equal their definitions, and compression bands tell prose from what is not."""
 
 import base64
+import math
 import random
 import textwrap
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pytest
+import zstandard
 
-from cadre.llm.documents import load_labels
+from cadre.llm.documents import load_documents, load_labels
 from cadre.llm.quality_rules import QualityRules, fit_bands, judge_quality
 from cadre.llm.queries import quality_rules
 from tests.llm.support import awkward_rows, bag, documents, edited, prose, words
@@ -29,6 +33,25 @@ def base_counts(text):
     )
 
 
+def compression_verdict(text, bands):
+    """The ratio, the numbers of all, repetitive and incompressible chunks, and whether it stays."""
+
+    def ratio(data):
+        return len(zstandard.ZstdCompressor(3, write_content_size=False).compress(data)) / len(data)
+
+    def side(data):
+        shorter, longer = next(pair for pair in pairwise(bands) if pair[1][0] >= len(data))
+        way = math.log(len(data) / shorter[0]) / math.log(longer[0] / shorter[0])
+        low, high = (shorter[end] + way * (longer[end] - shorter[end]) for end in (1, 2))
+        return (ratio(data) > high) - (ratio(data) < low)
+
+    data = text.encode()
+    sides = [side(data[: start + 1_024][-1_024:]) for start in range(0, len(data), 1_024)]
+    within_bands = not side(data) and sum(map(abs, sides)) <= 0.34 * len(sides)
+    kept = within_bands and not base_counts(text)[-1]
+    return ratio(data), len(sides), sides.count(-1), sides.count(1), kept
+
+
 def noise(size):
     return " ".join(textwrap.wrap(base64.b64encode(random.Random(0).randbytes(size)).decode(), 60))
 
@@ -80,6 +103,26 @@ def test_fitted_bands_reject_labelled_junk_that_the_counts_let_through(spark, ta
     assert good > 0.99 and bad < 0.5
 
 
+def test_the_query_equals_compressing_each_text_and_chunk_alone(spark, tables_root):
+    tables = str(tables_root / "sf0.01")
+    docs = load_documents(spark, tables)
+    bands = fit_bands(docs).bands
+    chunks = "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks"
+    found = quality_rules(spark, tables).select("doc_id", "ratio", *chunks, "kept").collect()
+    expected = [(row.doc_id, *compression_verdict(row.text, bands)) for row in docs.collect()]
+    assert bag(found) == bag(expected)
+
+
+def test_bands_are_smooth_and_no_number_of_copies_changes_them(spark, tables_root):
+    docs = load_documents(spark, str(tables_root / "sf0.1")).select("doc_id", "text")
+    copies = "explode(sequence(1, if(length(text) > 40000, 20, 1 + doc_id % 2))) as copy"
+    repeated = docs.selectExpr("*", copies).selectExpr("100 * doc_id + copy as doc_id", "text")
+    rules = fit_bands(docs)
+    assert fit_bands(repeated) == rules
+    lowest, _ = rules.limits(2 ** np.arange(10, 20, 0.5))
+    assert lowest[1:] == pytest.approx(lowest[:-1], abs=0.03) and all(np.diff(lowest) <= 0)
+
+
 def test_a_large_group_of_near_copies_does_not_move_the_band_of_its_length(spark):
     usual = [prose(n, 100 + 2 * n) for n in range(600)]
     padded = prose(0, 200).replace(" ", "!!!!! ")
