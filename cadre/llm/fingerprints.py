@@ -13,23 +13,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre.functions.expressions import ColumnOrName
-from cadre.llm.documents import text_or_empty, words_of
+from cadre.llm.documents import KEY, keyed, text_or_empty, words_of
+from cadre.llm.execution import stage
+from cadre.sources.scratch import work_folder
 
 _DIGITS = 4
 # A text's winning draw is exponential with its number of words as the rate, so only once in 500
 # million is it above this many times its mean. Draws that must be are not worked out.
-_HOPELESS = 20
+HOPELESS = 20.0
 
 
 def fingerprint_documents(
-    docs: DataFrame, samples: int = 64, seed: int = 0, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    samples: int = 64,
+    seed: int = 0,
+    keep: Sequence[str] = ("doc_id",),
+    hopeless: float = HOPELESS,
 ) -> DataFrame:
     """Per row: the columns to ``keep``, and a ``fingerprint`` of four hex digits per sample.
 
     A fingerprint depends on the text alone, so equal texts have equal ones in any corpus. All
     texts without words, null included, share one that is unlike any other. Repeated rows repeat,
     and other columns are ignored. Words never cross a shuffle: a text's minima are complete in the
-    task that reads it.
+    task that reads it. With ``hopeless`` at infinity, every draw is worked out.
     """
     salts = random.Random(seed)
     minima = [F.expr(f"min({_draw(salts.getrandbits(63))}) as m{i}") for i in range(samples)]
@@ -38,7 +44,7 @@ def fingerprint_documents(
     columns = [f"kept{place}" for place in range(len(keep))]
     texts = docs.select(*keep, text_or_empty()).toDF(*columns, "text")
     return (
-        _weighted_terms(texts, columns)
+        _weighted_terms(texts, columns, hopeless)
         .groupBy(*columns, "version")
         .agg(F.count_if(F.col("run") == 0).alias("copies"), *minima)
         .select(*columns, "copies", F.expr(f"lower(concat({', '.join(digits)})) as fingerprint"))
@@ -48,6 +54,43 @@ def fingerprint_documents(
     )
 
 
+def compare_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """How near each document is to its edited version and, as a baseline, to the next document.
+
+    ``edits`` is ``neighbours.with_next`` of ``docs`` with the edited ``text``. Returns per row of
+    ``docs``: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
+    and the likenesses ``near_edited`` and ``near_next``.
+
+    Repeated rows repeat, rows that share an id or have none each keep their own result, and a null
+    text is empty. Other columns are ignored, and an empty table gives an empty result.
+    """
+    with work_folder(docs.sparkSession) as work:
+        next_key = {f"next_{name}": F.col(f"next.{name}") for name in KEY}
+        details = {"edited_sha256": F.sha2("text", 256), **next_key}
+        edits = stage(edits.withColumns(details).drop("next"), work)
+        measured = keyed(docs, "text", F.length(text_or_empty()).cast("long").alias("n_chars"))
+        originals = stage(fingerprint_documents(measured, keep=[*KEY, "n_chars"]).distinct(), work)
+        following = originals.drop("n_chars").toDF(*next_key, "next_fingerprint")
+        edited = fingerprint_documents(edits, keep=KEY).toDF(*KEY, "edited_fingerprint")
+        compared = (
+            edits.drop("text")
+            .join(following, list(next_key))
+            .join(originals, KEY)
+            .join(edited, KEY)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(
+                "doc_id",
+                "n_chars",
+                "edited_sha256",
+                "fingerprint",
+                "edited_fingerprint",
+                likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+                likeness("fingerprint", "next_fingerprint").alias("near_next"),
+            )
+        )
+        return stage(compared)
+
+
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The share of samples in which two fingerprints agree, from 0 to 1."""
     ones, others = (F.regexp_extract_all(f, F.lit("." * _DIGITS), 0) for f in (one, other))
@@ -55,7 +98,7 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     return F.size(agreeing) * _DIGITS / F.length(one)
 
 
-def _weighted_terms(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _weighted_terms(texts: DataFrame, columns: Sequence[str], hopeless: float) -> DataFrame:
     """One row per distinct word of a text, found as the runs in its sorted word hashes."""
     terms = F.sort_array(F.transform(words_of(), lambda word: F.xxhash64(word)))
     ends = "filter(sequence(1, size(terms)), i -> not get(terms, i) <=> terms[i - 1])"
@@ -68,7 +111,7 @@ def _weighted_terms(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("term", F.expr("coalesce(terms[end - 1], 0L)"))
         .withColumn("weight", F.expr("coalesce(end - get(ends, run - 1), end, 1)"))
         .withColumn("log_weight", F.expr("if(weight = 1, 0D, ln(weight))"))
-        .withColumn("cutoff", F.expr(f"{_HOPELESS}D * weight / size(terms)"))
+        .withColumn("cutoff", float(hopeless) * F.col("weight") / F.size("terms"))
         .select(*columns, "version", "run", "term", "log_weight", "cutoff")
     )
 

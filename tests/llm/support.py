@@ -2,6 +2,9 @@
 
 import random
 import re
+import struct
+
+import xxhash
 
 from cadre.llm.documents import DOCUMENTS, WORD
 
@@ -73,6 +76,16 @@ def documents(spark, rows, partitions=3):
     return table.selectExpr("*", *(f"'other' as `{name}`" for name in CLASHING))
 
 
+def spark_hash(layout, *values):
+    """Spark's ``xxhash64`` of longs (q in the layout), integers (i) and strings (s)."""
+    state = 42
+    for kind, value in zip(layout, values, strict=True):
+        if value is not None:
+            data = value.encode() if kind == "s" else struct.pack(f"<{kind}", value)
+            state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
 def bag(rows):
     """Rows in an order that makes two collections of them comparable."""
     return sorted(map(tuple, rows), key=repr)

@@ -1,13 +1,18 @@
 """Samples agree as often as the generalised Jaccard similarity says."""
 
+import math
+import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cadre.llm import fingerprints
-from cadre.llm.fingerprints import fingerprint_documents, likeness
-from tests.llm.support import awkward_rows, bag, documents, prose, words
+from cadre.llm import queries
+from cadre.llm.fingerprints import compare_edits, fingerprint_documents, likeness
+from cadre.llm.neighbours import with_next
+from tests.llm.support import awkward_rows, bag, documents, prose, spark_hash, words
 
 # Word counts of two texts. The first three pairs have the same words and differ in weights alone.
 PAIRS = [
@@ -42,11 +47,63 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     assert rates.mean(axis=1) == pytest.approx(expected, abs=0.035)
 
 
-def test_skipping_hopeless_draws_changes_no_sample(spark, monkeypatch):
+def test_skipping_hopeless_draws_changes_no_sample(spark):
     rows = [(n, prose(n, 40 * n)) for n in range(40)]
     usual = prints(spark, rows, samples=16).collect()
-    monkeypatch.setattr(fingerprints, "_HOPELESS", 10**9)
-    assert bag(prints(spark, rows, samples=16).collect()) == bag(usual)
+    assert bag(prints(spark, rows, samples=16, hopeless=math.inf).collect()) == bag(usual)
+
+
+@cache
+def variates(word, salt):
+    """Two draws from Gamma(2, 1) and a uniform one."""
+    first = spark_hash("q", spark_hash("s", word) ^ salt)
+    second = spark_hash("q", first)
+    halves = (divmod(bits % 2**64, 2**32) for bits in (first, second))
+    gammas = (sum(-math.log((half + 0.5) / 2**32) for half in pair) for pair in halves)
+    return *gammas, spark_hash("q", second) % 2**64 / 2**64
+
+
+def consistent_sample(text, salt):
+    draws = []
+    for word, weight in Counter(words(text)).items():
+        r, c, beta = variates(word, salt)
+        step = math.floor(math.log(weight) / r + beta)
+        draws.append((c / (math.exp(r * (step - beta)) * math.exp(r)), word, step))
+    return min(draws)[1:]
+
+
+def test_the_query_names_the_samples_that_working_out_every_draw_gives(spark, tmp_path):
+    texts = [prose(n, 5 + 9 * n) for n in range(30)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = dict(queries.document_fingerprints(spark, str(tmp_path)).collect())
+    salts = random.Random(0)
+    for place in range(0, 256, 4):
+        salt = salts.getrandbits(63)
+        samples = [consistent_sample(text, salt) for text in texts]
+        names = [found[n][place : place + 4] for n in range(len(texts))]
+        assert list(map(names.index, names)) == list(map(samples.index, samples))
+
+
+def test_edits_give_one_row_per_row_whatever_the_ids(spark, folder):
+    ids = [1, 2, 2, 3, 900, None, None]
+    rows = [(doc_id, prose(n, 20 + n)) for n, doc_id in enumerate(ids)]
+    docs = documents(spark, [*rows, rows[0], rows[0], rows[4], rows[5], (4, None)])
+
+    replaced = with_next(docs, folder).withColumn("text", F.col("next.text"))
+    found = compare_edits(docs, replaced).collect()
+
+    assert bag(row[:2] for row in found) == bag((r.doc_id, r.n_chars or 0) for r in docs.collect())
+    assert all(row.near_edited == row.near_next < 1 for row in found)
+    by_fingerprint = {row.fingerprint: row for row in found}
+    ring = [next(row for row in found if row.doc_id == 1)]
+    for _ in range(len(set(found))):
+        ring.append(by_fingerprint[ring[-1].edited_fingerprint])
+    assert [row.doc_id for row in ring] == [1, 2, 2, 3, 4, 900, None, None, 1]
+
+
+def test_a_single_repeated_document_follows_itself(spark, folder):
+    (row,) = with_next(documents(spark, [(None, "alone")] * 3), folder).collect()
+    assert (row.doc_id, row.copies, row.next.text) == (None, 3, "alone")
 
 
 def test_awkward_rows_have_equal_fingerprints_just_for_equal_words(spark):
