@@ -83,14 +83,24 @@ def resample(
     return weights.withColumn("kept", F.coalesce(kept, F.lit(False)))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """``resample`` towards the documents labelled good, keeping their share of all labelled.
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, seed: int = 0, share: float | None = None
+) -> DataFrame:
+    """``resample`` a ``share`` of the documents towards those labelled good.
+
+    The default is the good ones' share of the labels, which suits labels on a random sample. Give
+    it if they were balanced or picked by hand. All labels are used, except null ones. Without any,
+    the draw is uniform, and by default keeps every document that has words.
 
-    All labels are used, except null ones. Without any, every document that has words is kept.
+    Raises:
+        ValueError: There are labels but none is good, so there is nothing to resample towards.
     """
     good = F.col("quality") == 1
-    (share,) = labels.agg(F.coalesce(F.avg(good.cast("double")), F.lit(1.0))).first()
-    return resample(docs, fit_log_ratios(docs, labels.where(good)), share, seed=seed)
+    (good_share,) = labels.agg(F.coalesce(F.avg(good.cast("double")), F.lit(1.0))).first()
+    if not good_share:
+        raise ValueError("No document is labelled good.")
+    log_ratios = fit_log_ratios(docs, labels.where(good))
+    return resample(docs, log_ratios, good_share if share is None else share, seed=seed)
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

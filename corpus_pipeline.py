@@ -21,17 +21,20 @@ from cadre.llm.near_dedup import drop_near_duplicates
 from cadre.llm.queries import BYTE_BPE, SOURCE_WEIGHTS, tokenizer_file
 from cadre.llm.substring_dedup import drop_repeated_passages
 from cadre.session import create_session
-from cadre.sources.scratch import work_folder
+from cadre.sources.scratch import staging_in, work_folder
 from cadre.sources.tables import write_table
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, share: float | None = None
+) -> DataFrame:
     """Keep the documents that resampling towards the good ones in ``labels`` draws.
 
-    Texts without words go. Repeated rows stay or go together.
+    It draws a ``share`` of them, by default the share of labels that are good. Texts without words
+    go. Repeated rows stay or go together.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return kept_documents(docs, classify_quality(docs, load_labels(spark, sf_dir)))
+    return kept_documents(docs, classify_quality(docs, load_labels(spark, sf_dir), share=share))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,14 +82,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each to the Parquet table that the one before wrote."""
-    *preparing, (_, last) = STAGES
-    docs = load_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, share: float | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each to the Parquet table that the one before wrote.
+
+    ``share`` is that of the first stage. Of all tables written on the way, only the result stays.
+    """
+    (_, first), *later = STAGES
     with work_folder(spark) as work:
-        for _, apply in preparing:
-            docs = stage(apply(spark, docs, sf_dir), work)
-        return stage(last(spark, docs, sf_dir))
+        with staging_in(work):
+            docs = first(spark, load_documents(spark, sf_dir), sf_dir, share)
+            for _, apply in later:
+                docs = apply(spark, stage(docs), sf_dir)
+        return stage(docs)
 
 
 def main() -> None:
@@ -94,8 +101,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("--data-dir", required=True, help="folder with documents and labels")
     parser.add_argument("--output", required=True, help="folder that gets the table tokens")
+    parser.add_argument("--share", type=float, help="how much the quality stage keeps, from 0 to 1")
     args = parser.parse_args()
-    write_table(run(create_session("corpus-pipeline"), args.data_dir), args.output, "tokens")
+    tokens = run(create_session("corpus-pipeline"), args.data_dir, args.share)
+    write_table(tokens, args.output, "tokens")
 
 
 if __name__ == "__main__":

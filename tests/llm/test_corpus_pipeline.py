@@ -29,7 +29,7 @@ def tables(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_known_faults_go_and_the_rest_is_encoded(spark, tables):
+def test_known_faults_go_and_the_rest_is_encoded(spark, tables, scratch):
     docs, outputs = spark.read.parquet(f"{tables}/documents.parquet"), []
     for _, apply in corpus_pipeline.STAGES[:-1]:
         docs = stage(apply(spark, docs, tables))
@@ -46,8 +46,10 @@ def test_known_faults_go_and_the_rest_is_encoded(spark, tables):
     assert taken == {"a": 2_078, "b": 4_157, None: 6_235}
 
     codec = bpe.BytePairCodec(spark, tokenizer_file(BYTE_BPE))
+    before = set(scratch.iterdir())
     decoded = corpus_pipeline.run(spark, tables).select("doc_id", bpe.decode("token_ids", codec))
     assert bag(decoded.collect()) == bag(row[:2] for row in outputs[3])
+    assert len(set(scratch.iterdir()) - before) == 1
 
 
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)

@@ -1,14 +1,69 @@
 """Resampling keeps documents like the target, and draws in proportion to their weights."""
 
 import math
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadre.llm.documents import LABELS, load_documents, load_labels
+from cadre.llm import queries
+from cadre.llm.documents import LABELS, keyed, load_documents, load_labels
 from cadre.llm.importance import classify_quality, fit_log_ratios, kept_documents, resample
-from tests.llm.support import awkward_rows, bag, documents, words
+from tests.llm.support import awkward_rows, bag, documents, spark_hash, words
+
+
+def scrambled(value):
+    value %= 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def word_hash(word):
+    data = word.encode()
+    parts = (data[at : at + 8].rjust(8, b"\0") for at in range(0, len(data), 8))
+    first, *rest = (scrambled(int.from_bytes(part, "little")) for part in parts)
+    return scrambled(first + len(data) + sum(scrambled(sum(pair)) for pair in enumerate(rest, 1)))
+
+
+def buckets(text):
+    singles, factor = list(map(word_hash, words(text))), 0x9E3779B97F4A7C15
+    pairs = (scrambled((2 * factor + one) * factor + other) for one, other in pairwise(singles))
+    return [feature % 2**16 for feature in (*singles, *pairs)]
+
+
+def test_the_query_equals_counting_both_models_and_sorting_by_perturbed_weight(spark, tables_root):
+    tables = str(tables_root / "sf0.001")
+    rows = keyed(load_documents(spark, tables), "text").collect()
+    quality = dict(load_labels(spark, tables).select("doc_id", "quality").collect())
+    features = {row.id: buckets(row.text) for row in rows}
+    raw = Counter(bucket for found in features.values() for bucket in found)
+    target = Counter(bucket for n, found in features.items() if quality.get(n) for bucket in found)
+    scale, expected = target.total() / raw.total(), {}
+    for row in rows:
+        ratios = [math.log((target[b] + 4) / (raw[b] * scale + 4)) for b in features[row.id]]
+        uniform = spark_hash("qii", row.id, row.version, 0) % 2**64 / 2**64
+        expected[row.id] = 512 * np.mean(ratios) - math.log(-math.log(uniform))
+    k = -(-len(rows) * sum(quality.values()) // len(quality))
+
+    found = queries.quality_resampling(spark, tables).collect()
+
+    assert {row.doc_id: row.perturbed for row in found} == pytest.approx(expected)
+    assert {row.doc_id for row in found if row.kept} == set(sorted(expected, key=expected.get)[-k:])
+
+
+def test_a_given_share_holds_however_the_labels_are_balanced(spark):
+    docs = documents(spark, [(n, f"good {n}" if n % 10 else f"bad {n}") for n in range(100)])
+    for labelled in (range(100), (1, 10)):
+        labels = spark.createDataFrame([(n, int(n % 10 > 0), 0) for n in labelled], LABELS)
+        assert classify_quality(docs, labels, share=0.9).where("kept").count() == 90
+
+
+def test_labels_without_a_good_document_are_refused(spark):
+    with pytest.raises(ValueError, match="labelled good"):
+        classify_quality(documents(spark, [(1, "a")]), spark.createDataFrame([(1, 0, 0)], LABELS))
 
 
 def test_held_out_accuracy(spark, tables_root):
