@@ -253,6 +253,8 @@ def _with_blocks(slots: DataFrame, recipe: Recipe) -> DataFrame:
     words = F.least(F.lit(size), epoch_words - index * size)
     return (
         _with_total_before(sliced, "turn", F.lit(1), ["stream"], ["slot"])
+        # These rows are narrow but dear to permute, and would be merged into few tasks.
+        .repartition(shuffle_partitions(slots.sparkSession), "slot")
         .withColumns({"epoch": F.expr("turn div blocks"), "index": F.expr("turn % blocks")})
         .withColumn("full_blocks", F.expr(f"source_size div {size}"))
         .withColumn("key", F.xxhash64("stream", "epoch", F.lit(recipe.seed)))

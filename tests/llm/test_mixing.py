@@ -1,13 +1,17 @@
 """A mix meets its targets, holds the words that it says it takes, and is repeatable."""
 
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from cadre.llm import queries
+from cadre.llm.documents import keyed, load_documents
 from cadre.llm.mixing import Recipe, cycling_weights, mix_sources, permute
 from cadre.session import SHUFFLE_PARTITIONS, settings
-from tests.llm.support import awkward_rows, bag, documents, words
+from tests.llm.support import awkward_rows, bag, documents, spark_hash, words
+from tests.support import assert_same_rows
 
 RECIPE = Recipe(block_words=8, shard_blocks=250)
 # In the order that gives them the weights 1, 2, 3, 1 and 2.
@@ -63,6 +67,51 @@ def test_blocks_and_documents_hold_the_words_taken(mixture):
     assert all(75 <= count <= 125 for count in per_shard.values())
 
 
+def reshared_targets(sizes):
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, full = {source: 1 + place % 3 for place, source in enumerate(in_order)}, {}
+    while True:
+        level = Fraction(sum(sizes.values()) - sum(full.values()), sum(weights.values()))
+        targets = {source: level * weight for source, weight in weights.items()}
+        above = {name: 3 * sizes[name] for name in targets if targets[name] > 3 * sizes[name]}
+        if not above:
+            return targets | full
+        full |= above
+        weights = {source: weight for source, weight in weights.items() if source not in full}
+
+
+def shuffled(items, key):
+    """Swap-or-not, applied to all places at once."""
+    places = range(len(items))
+    for step in range(1, 49 if items else 0):
+        pairs = [(at, (spark_hash("qi", key, step) - at) % len(items)) for at in places]
+        places = [pair[spark_hash("qiq", key, step, max(pair)) < 0] for pair in pairs]
+    return [items[place] for place in places]
+
+
+def test_the_query_equals_laying_out_and_drawing_every_word(spark, tables_root):
+    tables = str(tables_root / "sf0.01")
+    rows = keyed(load_documents(spark, tables), "text", "source").collect()
+    streams, taken = {row.source: [] for row in rows}, Counter()
+    for row in sorted(rows, key=lambda row: spark_hash("qii", row.id, row.version, 0)):
+        streams[row.source] += [row.id] * len(words(row.text))
+    sizes = {source: len(owners) for source, owners in streams.items()}
+    targets = reshared_targets(sizes)
+    for source, owners in streams.items():
+        *blocks, rest = (owners[at : at + 1_024] for at in range(0, len(owners) + 1, 1_024))
+        stream, drawn = spark_hash("si", source, source is None), []
+        for epoch in range(3):
+            drawn += sum(shuffled(blocks, spark_hash("qqi", stream, epoch, 0)), []) + rest
+        taken.update(drawn[: int(targets[source] + Fraction(1, 2))])
+
+    expected = [
+        (doc_id, len(words(text)), sizes[source], float(targets[source]), taken[doc_id], source)
+        for doc_id, _, text, source in rows
+    ]
+    assert_same_rows(queries.source_mix(spark, tables), expected)
+    assert reshared_targets(SOURCE_SIZES) == TARGETS
+
+
 def test_partitions_change_nothing(spark, mixture):
     with settings(spark, {SHUFFLE_PARTITIONS: "3"}):
         docs = documents(spark, reversed(corpus()), partitions=2)
