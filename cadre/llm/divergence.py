@@ -88,9 +88,9 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
 def skyband(terms: DataFrame, k: int) -> DataFrame:
     """Within each partition and group, the terms that fewer than ``k`` others dominate.
 
-    A term dominates another if its ``count`` is no lower, its ``lang_count`` no higher, and it comes
-    earlier in UTF-8. It then ranks before the other even where rounding makes their values equal,
-    so a term with ``k`` such rivals in any subset cannot be among the first ``k`` of all.
+    A term dominates another if its ``count`` is no lower, its ``lang_count`` no higher, and it
+    comes earlier in UTF-8. It then ranks before the other even where rounding makes their values
+    equal, so a term with ``k`` such rivals in any subset cannot be among the first ``k`` of all.
     """
     in_order = terms.select(*_RIVALS).sortWithinPartitions(*_GROUP, "term")
     return map_batches(in_order, partial(_sweep, k=k), _RIVALS)

@@ -93,7 +93,8 @@ def score_documents(
     The target model counts all documents whose ``doc_id`` is in ``target_ids``, and the background
     model all documents. Losses are mean bits per token. The score is the first less the second, so
     lower is closer to the target. A row's own counts are left out when it is scored; otherwise a
-    model would favour whatever it was trained on.
+    model would favour whatever it was trained on. Its copies' counts stay in, so deduplicate
+    first: a text with a copy in the target scores far better than its like.
 
     A document's tokens are its words and its end, so a null or empty text has one. Repeated rows
     repeat and each is counted. Without a target, both models are uniform and every score

@@ -72,8 +72,11 @@ def test_decoding_broken_and_unknown_ids(spark, codec, library):
     assert [text for (text,) in table.select(bpe.decode("ids", codec)).collect()] == expected
 
 
-def test_the_query_digests_ids_and_text(spark, library, tables_root):
-    folder = str(tables_root / "sf0.001")
+def test_the_query_digests_ids_and_text(spark, library, tables_root, folder):
+    rows = [row[:2] for row in load_documents(spark, str(tables_root / "sf0.001")).collect()]
+    many_leaves = "".join(text for _, text in rows)
+    assert len(many_leaves) > 2**17
+    documents(spark, [*rows, (-1, many_leaves)]).write.parquet(f"{folder}/documents.parquet")
 
     def digests(row):
         ids = library.encode(row.text).ids

@@ -94,3 +94,9 @@ def test_held_out_good_documents_score_lower_than_bad_ones(spark, tables_root):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert score_documents(docs, docs).collect() == []
+
+
+def test_a_copy_of_a_target_document_is_favoured_over_its_like(spark):
+    docs = documents(spark, [*((n, prose(n, 300)) for n in range(40)), (40, prose(0, 300))])
+    best = score_documents(docs, docs.where("doc_id < 10")).orderBy("score").first()
+    assert best.doc_id == 40
