@@ -28,8 +28,6 @@ from cadre.llm.documents import KEY, NULL_ID, keyed, whole_row
 from cadre.llm.execution import Columns, broadcast_if_small, map_batches, stage, text_function
 from cadre.llm.minhash import SKETCH, MinHash
 from cadre.operators.identity import connected_components
-from cadre.operators.skew import with_group_aggregate
-from cadre.session import shuffle_partitions
 from cadre.sources.scratch import work_folder
 
 # The most bytes of texts and sketches on either side of a tile.
@@ -38,9 +36,7 @@ BLOCK_BYTES = 2**21
 # To be worth a tile, a block holds at least this share of those bytes, and this many nodes.
 _SMALLEST_SHARE, _FEWEST_NODES = 1 / 32, 8
 _SKETCH_BYTES = 1_024
-_LINKS_PER_TASK = 1_000_000
 _SETS = {"node": pa.int64(), "shingles": pa.list_(pa.int64())}
-_EDGES = {"child": pa.int64(), "parent": pa.int64()}
 _LINKS = "child struct<pull: bigint, node: bigint>, parent struct<pull: bigint, node: bigint>"
 
 
@@ -62,7 +58,7 @@ def group_near_duplicates(
         nodes = stage(_distinct_sets(sketches), work)
         candidates = stage(_candidates(nodes, keyed(docs, "text"), work), work)
         links = _Search(candidates, minhash, block_bytes, work).links()
-        firsts = stage(_first_of_group(nodes, _components(links, work)), work)
+        firsts = stage(_first_of_group(nodes, _components(links, work), work), work)
         first = F.coalesce("first", F.struct(*KEY))
         return stage(
             sketches.join(broadcast_if_small(firsts), "digest", "left").select(
@@ -110,9 +106,9 @@ def _candidates(nodes: DataFrame, texts: DataFrame, work: str) -> DataFrame:
         .agg(F.sum("count").alias("pull"), F.collect_list("bucket").alias("buckets"))
         .join(nodes, "node")
         .join(texts, KEY)
+        .dropDuplicates([*KEY, "node"])
         .withColumn("label", F.struct("pull", "node"))
         .select("node", "label", "buckets", "bands", "signature", "text")
-        .dropDuplicates(["node"])
         .withColumn("bytes", F.octet_length("text").cast("long") + _SKETCH_BYTES)
     )
 
@@ -126,15 +122,18 @@ class _Search:
         self._minhash, self._block_bytes, self._work = minhash, block_bytes, work
 
     def links(self) -> DataFrame:
-        """Confirmed links between nodes, enough of them to connect all that any would connect."""
-        to_hubs = self._compare(self._with_best_hub(), among_guests=False)
-        adopted = to_hubs.select("child.node", "parent")
-        relabelled = self._nodes.join(adopted, "node", "left").withColumn(
-            "label", F.coalesce("parent", "label")
-        )
-        unsettled = stage(self._with_hubs(stage(relabelled, self._work)).distinct(), self._work)
-        links = to_hubs.union(self._compare(self._without_crowds(unsettled), among_guests=True))
-        return links.selectExpr("child.node as child", "parent.node as parent")
+        """Confirmed links between labels, enough of them to connect all that any would connect."""
+        to_hubs = self._compare(*self._with_best_hub(), among_guests=False)
+        adopted = broadcast_if_small(to_hubs.select("child.node", "parent"))
+        relabelled = self._nodes.join(adopted, "node", "left")
+        nodes = stage(relabelled.withColumn("label", F.coalesce("parent", "label")), self._work)
+        members = stage(self._with_hubs(nodes).distinct(), self._work)
+        sizes = self._sizes(members, among_guests=True)
+        crowds = sizes.where("is_crowded")
+        if not crowds.isEmpty():
+            members = self._regrouped(members, broadcast_if_small(crowds), nodes)
+            sizes = self._sizes(members, among_guests=True)
+        return to_hubs.union(self._compare(members, sizes, among_guests=True))
 
     def _with_hubs(self, nodes: DataFrame) -> DataFrame:
         """Each node of each bucket that holds several labels, with the highest as its ``hub``."""
@@ -145,52 +144,44 @@ class _Search:
         members = entries.join(broadcast_if_small(hubs), "bucket")
         return members.select("hub", "node", "label", "bytes")
 
-    def _with_best_hub(self) -> DataFrame:
-        """Each node under the highest of its hubs, and each hub that has guests under itself."""
-        guests = (
-            self._with_hubs(self._nodes)
-            .groupBy("node", "label", "bytes")
-            .agg(F.max("hub").alias("hub"))
-            .where("hub != label")
+    def _with_best_hub(self) -> tuple[DataFrame, DataFrame]:
+        """Each node under the highest of its hubs and each such hub under itself; and the sizes."""
+        best = self._with_hubs(self._nodes).groupBy("node", "label", "bytes")
+        guests = stage(best.agg(F.max("hub").alias("hub")).where("hub != label"), self._work)
+        sizes = self._sizes(guests, among_guests=False)
+        return guests.union(sizes.selectExpr("hub.node", "hub as label", "1L", "hub")), sizes
+
+    def _regrouped(self, members: DataFrame, crowds: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Move the members of crowded hubs under the hubs of their rare shingles."""
+        crowded = broadcast_if_small(members.join(crowds, "hub", "left_semi").select("node"))
+        texts, details = (
+            rows.join(crowded, "node", "left_semi")
+            for rows in (self._contents, nodes.select("node", "label", "bytes"))
         )
-        hosts = guests.selectExpr("hub.node", "hub as label", "1L as bytes", "hub").distinct()
-        return stage(guests.union(hosts), self._work)
-
-    def _without_crowds(self, members: DataFrame) -> DataFrame:
-        """Regroup the members of the hubs that have more guests than one block holds."""
-        weight = F.sum(F.least("bytes", F.lit(self._block_bytes))).alias("weight")
-        sizes = members.where("label != hub").groupBy("hub").agg(weight)
-        crowds = stage(sizes.where(F.col("weight") > self._block_bytes), self._work)
-        if crowds.isEmpty():
-            return members
-        crowds = broadcast_if_small(crowds)
-        nodes = stage(members.join(crowds, "hub", "left_semi").drop("hub").distinct(), self._work)
-        texts = self._contents.join(broadcast_if_small(nodes), "node", "left_semi")
-        buckets = _rare_shingles(texts.select("node", "text"), self._minhash, self._work)
-        regrouped = self._with_hubs(stage(nodes.join(buckets, "node"), self._work))
+        prefixes = _rare_shingles(texts.select("node", "text"), self._minhash, self._work)
+        entries = stage(prefixes.join(broadcast_if_small(details), "node"), self._work)
+        moved = _under_smallest(entries, self._minhash, self._work).select(*members.columns)
         others = members.join(crowds, "hub", "left_anti")
-        return stage(others.unionByName(regrouped).distinct(), self._work)
+        return stage(others.unionByName(moved).distinct(), self._work)
 
-    def _compare(self, members: DataFrame, among_guests: bool) -> DataFrame:
+    def _compare(self, members: DataFrame, sizes: DataFrame, among_guests: bool) -> DataFrame:
         """Compare each hub's guests with its hosts, the nodes that already have its label.
 
         Both are dealt into blocks, the hosts' with negative numbers, and a tile is two blocks.
         Hosts never meet each other, so the work is in proportion to the guests' share.
         """
         is_host = F.col("label") == F.col("hub")
-        sizes = members.groupBy("hub").agg(*self._block_counts(is_host, among_guests))
         dealt = F.xxhash64("node")
         block = F.when(is_host, -1 - F.pmod(dealt, "hosts")).otherwise(F.pmod(dealt, "guests"))
         first_partner = F.when(is_host, 0).otherwise(-F.col("hosts"))
         last_partner = F.when(is_host | F.lit(among_guests), F.col("guests") - 1).otherwise(-1)
-        minhash = self._minhash
+        placed, minhash = members.join(broadcast_if_small(sizes), "hub"), self._minhash
 
         def search(rows: pa.Table) -> pa.Table:
             return _Tile(rows, minhash).links()
 
         tiles = (
-            members.join(broadcast_if_small(stage(sizes, self._work)), "hub")
-            .join(self._contents, "node")
+            self._contents.join(broadcast_if_small(placed), "node")
             .withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
             .withColumn("left", F.greatest("block", "partner"))
@@ -200,29 +191,35 @@ class _Search:
         )
         return stage(tiles.applyInArrow(search, _LINKS), self._work)
 
-    def _block_counts(self, is_host: Column, among_guests: bool) -> tuple[Column, Column]:
-        """Aggregates for the number of blocks of a hub's ``hosts`` and of its ``guests``.
+    def _sizes(self, members: DataFrame, among_guests: bool) -> DataFrame:
+        """Each hub's numbers of blocks of ``hosts`` and of ``guests``, and if it ``is_crowded``.
 
         Every block gets a copy of all that it must meet. Where that is little, the block can be as
-        small, which spreads a large group over many tasks and at most doubles what is shuffled.
+        small, which spreads a large group over many tasks and at most doubles what is shuffled. A
+        hub is crowded if no single block could hold its guests.
         """
-        most = F.lit(self._block_bytes)
+        most, is_host = F.lit(self._block_bytes), F.col("label") == F.col("hub")
         weight = F.least("bytes", most)
-        hosts, guests = (F.sum(F.when(side, weight)) for side in (is_host, ~is_host))
+        hosts = F.coalesce(F.sum(F.when(is_host, weight)), F.lit(1))
+        guests = F.sum(F.when(~is_host, weight))
 
         def blocks(own: Column, met: Column) -> Column:
             size = F.greatest(met, _SMALLEST_SHARE * most, _FEWEST_NODES * F.max(weight))
             return F.ceil(own / F.least(size, most))
 
-        met_by_guests = F.sum(weight) if among_guests else hosts
-        return blocks(hosts, guests).alias("hosts"), blocks(guests, met_by_guests).alias("guests")
+        sizes = members.groupBy("hub").agg(
+            blocks(hosts, guests).alias("hosts"),
+            blocks(guests, F.sum(weight) if among_guests else hosts).alias("guests"),
+            (guests > most).alias("is_crowded"),
+        )
+        return stage(sizes.where("guests > 0"), self._work)
 
 
 def _rare_shingles(texts: DataFrame, minhash: MinHash, work: str) -> DataFrame:
-    """As each node's ``buckets``, the shingles that can be the rarest it has in common with a link.
+    """As a ``bucket``, each shingle that can be the rarest that a node has in common with a link.
 
     Two sets overlap in no more shingles than are ``left`` in either from their rarest common one
-    on. That must be enough for the node's own size, and for that of the smallest set in the bucket.
+    on, so that has to be a large enough part of the node's ``size``.
     """
 
     def list_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -235,24 +232,30 @@ def _rare_shingles(texts: DataFrame, minhash: MinHash, work: str) -> DataFrame:
         "node", "bigint(size(shingles)) as size", "explode(shingles) as bucket"
     )
     shared = stage(entries.groupBy("bucket").count().where("count > 1"), work)
-    left, size, percent = F.col("left"), F.col("size"), minhash.min_percent
-    prefixes = stage(
+    return (
         entries.join(broadcast_if_small(shared), "bucket")
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("rarest_first"))
-        .withColumn("n_shared", F.size("rarest_first").cast("long"))
-        .select("*", F.posexplode("rarest_first.bucket").alias("place", "bucket"))
+        .groupBy("node")
+        .agg(F.max("size").alias("size"), F.collect_list(F.struct("count", "bucket")).alias("its"))
+        .selectExpr("node", "size", "bigint(size(its)) as n_shared", "sort_array(its) as by_rarity")
+        .select("*", F.posexplode("by_rarity.bucket").alias("place", "bucket"))
         .selectExpr("node", "size", "bucket", "n_shared - place as left")
-        .where(100 * left >= percent * size),
-        work,
+        .where(100 * F.col("left") >= minhash.min_percent * F.col("size"))
     )
-    smallest = stage(prefixes.groupBy("bucket").agg(F.min(size).alias("smallest")), work)
-    return (
-        prefixes.join(broadcast_if_small(smallest), "bucket")
-        .where(100 * left >= percent * (size + F.col("smallest") - left))
-        .groupBy("node")
-        .agg(F.collect_list("bucket").alias("buckets"))
+
+
+def _under_smallest(entries: DataFrame, minhash: MinHash, work: str) -> DataFrame:
+    """Make the label of each bucket's smallest set its ``hub``, if the bucket has several.
+
+    A node with too few shingles ``left`` to be linked even to so small a set leaves the bucket.
+    """
+    buckets = entries.groupBy("bucket").agg(
+        F.min(F.struct("size", "label")).alias("smallest"),
+        (F.min("label") != F.max("label")).alias("is_unsettled"),
     )
+    hubs = broadcast_if_small(stage(buckets.where("is_unsettled"), work))
+    least_union = F.col("size") + F.col("smallest.size") - F.col("left")
+    may_link = 100 * F.col("left") >= minhash.min_percent * least_union
+    return entries.join(hubs, "bucket").where(may_link).withColumn("hub", F.col("smallest.label"))
 
 
 class _Tile:
@@ -312,40 +315,19 @@ class _Tile:
 
 
 def _components(links: DataFrame, work: str) -> DataFrame:
-    """Every linked ``node`` with the ``root`` of its component.
+    """Every linked ``node`` but the ``root`` of its component, with that root.
 
-    Each task first contracts a bounded share of the links, which saves passes over all of them.
+    The highest label is made the root. Most links point to it already, which saves passes.
     """
+    ends = (f"struct(-{end}.pull as rank, {end}.node as node) as {end}" for end in links.columns)
+    stars = connected_components(links.selectExpr(*ends), work)
+    return stars.selectExpr("child.node as node", "parent.node as root")
 
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        parents: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (above := parents.get(node, node)) != node:
-                parents[node] = parents.get(above, above)
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["child"].to_pylist(), batch["parent"].to_pylist()):
-                low, high = sorted(map(root, ends))
-                if low != high:
-                    parents[high] = low
-        yield {"child": list(parents), "parent": [root(node) for node in parents]}
 
-    tasks = max(shuffle_partitions(links.sparkSession), 1 + links.count() // _LINKS_PER_TASK)
-    shares = links.repartition(tasks)
-    stars = connected_components(map_batches(shares, contract, _EDGES), work)
-    roots = stars.selectExpr("parent as node", "parent as root").distinct()
-    return stars.selectExpr("child as node", "parent as root").union(roots)
-
-
-def _first_of_group(nodes: DataFrame, components: DataFrame) -> DataFrame:
+def _first_of_group(nodes: DataFrame, components: DataFrame, work: str) -> DataFrame:
     """For the ``digest`` of every set in a group of several rows, the key of the ``first``."""
-    grouped = (
-        nodes.join(components, "node", "left")
-        .where("root is not null or copies > 1")
-        .select("digest", F.coalesce("root", "node").alias("root"), F.struct(*KEY).alias("key"))
-    )
-    firsts = with_group_aggregate(grouped, ["root"], "first", F.min, "key", spread_by="digest")
-    return firsts.select("digest", "first")
+    linked = nodes.join(broadcast_if_small(components), "node", "left")
+    grouped = linked.withColumn("root", F.coalesce("root", "node"))
+    totals = F.min(F.struct(*KEY)).alias("first"), F.sum("copies").alias("rows")
+    firsts = stage(grouped.groupBy("root").agg(*totals).where("rows > 1"), work)
+    return grouped.join(broadcast_if_small(firsts), "root").select("digest", "first")

@@ -72,9 +72,9 @@ def test_a_chain_is_connected_by_the_distributed_passes(spark, monkeypatch):
 def test_texts_that_share_only_a_template_are_not_compared_with_each_other(spark, monkeypatch):
     searched, compare = [], near_dedup._Search._compare
 
-    def count_members(search, members, among_guests):
+    def count_members(search, members, sizes, among_guests):
         searched.append(members.select("node").distinct().count())
-        return compare(search, members, among_guests)
+        return compare(search, members, sizes, among_guests)
 
     def page(first, length):
         return f"{numbered(0, 150)} {numbered(first, first + length)}"
