@@ -62,7 +62,7 @@ def _cut(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")
     with work_folder(docs.sparkSession) as work:
-        followers = stage(_followers(docs, work), work)
+        stand_ins, followers = _exact_copies(docs, work)
         parts = _routed_passages(docs, followers, window, crowd, work)
         passages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         in_shards = passages.repartition("route").sortWithinPartitions("route")
@@ -73,32 +73,31 @@ def _cut(docs: DataFrame, window: int, crowd: int) -> DataFrame:
             .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")),
             work,
         )
-        matches = stage(found.unionByName(_inherited(found, followers, work)))
+        matches = stage(found.unionByName(_inherited(found, stand_ins, followers)))
     remove = text_function(docs.sparkSession, _remove_intervals, _CUT)
     rows = keyed(docs, whole_row()).join(matches, KEY, "left")
     return rows.select("doc", remove("doc.text", "starts", "ends").alias("cut"))
 
 
-def _followers(docs: DataFrame, work: str) -> DataFrame:
-    """The ``KEY`` of each exact copy between the first and the last, which is its ``stand_in``."""
+def _exact_copies(docs: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """The ``KEY`` of each text's last copy, and of its followers with that id as ``stand_in``."""
     digests = stage(keyed(docs, F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")), work)
-    ends = F.min("id").alias("first"), F.max("id").alias("stand_in")
-    copied = digests.groupBy("digest").agg(*ends, F.count("*").alias("copies")).where("copies > 2")
-    copies = digests.join(broadcast_if_small(stage(copied, work)), "digest")
-    return copies.where("first < id and id < stand_in").select(*KEY, "stand_in").distinct()
+    ends = F.min("id").alias("first"), F.max("id").alias("stand_in"), F.count("*").alias("copies")
+    texts = stage(digests.groupBy("digest", "version").agg(*ends).where("copies > 2"), work)
+    copies = digests.join(broadcast_if_small(texts), ["digest", "version"])
+    followers = copies.where("first < id and id < stand_in").select(*KEY, "stand_in").distinct()
+    return texts.selectExpr("stand_in as id", "version"), stage(followers, work)
 
 
-def _inherited(found: DataFrame, followers: DataFrame, work: str) -> DataFrame:
+def _inherited(found: DataFrame, stand_ins: DataFrame, followers: DataFrame) -> DataFrame:
     """The followers' matches. Those of a later copy leave no gap, and so make one interval."""
-    stand_ins = followers.selectExpr("stand_in as id", "version").distinct()
-    intervals = found.join(stand_ins, KEY).selectExpr(
+    intervals = found.join(broadcast_if_small(stand_ins), KEY, "left_semi").selectExpr(
         "id as stand_in",
         "version",
         "array(array_min(starts)) as starts",
         "array(array_max(ends)) as ends",
     )
-    lookup = broadcast_if_small(stage(intervals, work))
-    return followers.join(lookup, ["stand_in", "version"]).drop("stand_in")
+    return followers.join(broadcast_if_small(intervals), ["stand_in", "version"]).drop("stand_in")
 
 
 def _routed_passages(
