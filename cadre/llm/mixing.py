@@ -246,6 +246,8 @@ def _with_blocks(slots: DataFrame, recipe: Recipe) -> DataFrame:
     (last_shard,) = slots.agg(F.coalesce(F.max("shard"), F.lit(0))).first()
     shards_per_slice = 1 + last_shard // (4 * shuffle_partitions(slots.sparkSession))
     sliced = slots.withColumn("slice", F.expr(f"shard div {shards_per_slice}"))
+    # Slots are narrow but dear to permute. Left to itself, Spark would merge them into few tasks.
+    sliced = sliced.repartition(shuffle_partitions(slots.sparkSession), "stream", "slice")
     index, full_blocks = F.col("index"), F.col("full_blocks")
     # A short block stays last in its epoch, so that a turn tells how many words came before it.
     block = F.when(index < full_blocks, permute(index, full_blocks, F.col("key"))).otherwise(index)
@@ -253,8 +255,6 @@ def _with_blocks(slots: DataFrame, recipe: Recipe) -> DataFrame:
     words = F.least(F.lit(size), epoch_words - index * size)
     return (
         _with_total_before(sliced, "turn", F.lit(1), ["stream"], ["slot"])
-        # These rows are narrow but dear to permute, and would be merged into few tasks.
-        .repartition(shuffle_partitions(slots.sparkSession), "slot")
         .withColumns({"epoch": F.expr("turn div blocks"), "index": F.expr("turn % blocks")})
         .withColumn("full_blocks", F.expr(f"source_size div {size}"))
         .withColumn("key", F.xxhash64("stream", "epoch", F.lit(recipe.seed)))
