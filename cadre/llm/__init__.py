@@ -1,7 +1,8 @@
 """Preparing text for language-model training: filter, deduplicate, mix, tokenize and shard it.
 
-Every operator takes a DataFrame with a long ``doc_id`` and a string ``text``. Unless its own
-docstring says otherwise, awkward input has these results:
+Apart from the URL filter and the miner of hard negatives, every operator takes a DataFrame with a
+long ``doc_id`` and a string ``text``. Unless its own docstring says otherwise, awkward input has
+these results:
 
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
   carriage return. A null text counts as the empty text. No text is ever cut short.
