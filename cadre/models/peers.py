@@ -11,7 +11,7 @@ from cadre import labels
 from cadre.career import IT_ANALYSTS, Career
 from cadre.operators.cells import total
 from cadre.session import run_together
-from cadre.sources.scratch import checkpoint
+from cadre.sources.scratch import stage
 
 
 def agency_profiles(
@@ -36,7 +36,7 @@ def cluster_agencies(profiles: DataFrame, groups: int = 5, starts: int = 3) -> D
     K-means can settle in a poor local optimum, so the tightest of several seeded starts is kept.
     """
     shares = [name for name in profiles.columns if name.startswith("share_")]
-    points = checkpoint(VectorAssembler(inputCols=shares, outputCol="features").transform(profiles))
+    points = VectorAssembler(inputCols=shares, outputCol="features").transform(stage(profiles))
     # The estimator fails unless there are two different points.
     if points.select(*shares).distinct().limit(2).count() < 2:
         return points.drop("features").withColumn("cluster_id", F.lit(0))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadre.operators.ranking import within
-from cadre.sources.scratch import checkpoint
+from cadre.sources.scratch import stage
 
 _HASH_BUCKETS = 2**14
 # Precision of the Gaussian prior on each coefficient. It holds rare values, such as a tiny
@@ -25,7 +25,7 @@ _SCORE_STEPS = 100_000
 def training_counts(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Examples with a boolean ``outcome``, reduced to a ``weight`` per features and outcome."""
     outcome = F.col("outcome").cast("double").alias("outcome")
-    return checkpoint(examples.groupBy(*features, outcome).agg(F.count("*").alias("weight")))
+    return stage(examples.groupBy(*features, outcome).agg(F.count("*").alias("weight")))
 
 
 def fit(counts: DataFrame, features: Sequence[str]) -> PipelineModel:

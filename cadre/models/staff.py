@@ -20,7 +20,7 @@ from cadre.operators.movement import with_neighbours
 from cadre.operators.roster import roster_from_links
 from cadre.operators.timeline import Timeline
 from cadre.session import run_together
-from cadre.sources.scratch import stage
+from cadre.sources.scratch import leaves_only_result, stage
 from cadre.sources.tables import empty_table, write_table
 
 SCORED_MONTHS = 4
@@ -33,6 +33,7 @@ _HELD_OUT_ENDINGS = ("0", "1", "2")
 _RISK_SCHEMA = "snapshot string, person_key string, left_next boolean, risk double"
 
 
+@leaves_only_result
 def train_role_holder_model(
     registry: DataFrame, output: str, career: Career = IT_ANALYSTS
 ) -> DataFrame:
@@ -59,6 +60,7 @@ def score_role_holders(posts: DataFrame, output: str) -> DataFrame:
     return scored.select(*posts.columns, "probability")
 
 
+@leaves_only_result
 def train_leaver_risk_model(roster: DataFrame, timeline: Timeline, output: str) -> DataFrame:
     """Learn from earlier months who is gone a month later, and score the last four months.
 

@@ -9,7 +9,7 @@ from cadre import labels
 from cadre.operators.cells import condense
 from cadre.operators.ranking import with_distributed_place, with_place
 from cadre.operators.reports import HEADLINE_FIELDS, headline_figures
-from cadre.sources.scratch import checkpoint
+from cadre.sources.scratch import stage
 
 # Each filter's column -> the choice that switches the filter off.
 FILTER_OFF = {
@@ -96,7 +96,7 @@ def facet_values(roster: DataFrame) -> DataFrame:
     """
     choice = F.col("choice")
     from_roster = ["agency", "grade_class", "entry_year"]
-    values = checkpoint(roster.unpivot([], from_roster, "facet", "choice").distinct())
+    values = stage(roster.unpivot([], from_roster, "facet", "choice").distinct())
 
     def offered(facet: str) -> DataFrame:
         return values.where((F.col("facet") == facet) & _is_offered(facet, choice))

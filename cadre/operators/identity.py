@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cadre.functions.dates import parse_date
 from cadre.functions.text import normalize, strip
 from cadre.operators.skew import with_group_aggregate
-from cadre.sources.scratch import stage
+from cadre.sources.scratch import leaves_only_result, stage
 
 
+@leaves_only_result
 def resolve_person_identities(registry: DataFrame) -> DataFrame:
     """Give every id its identity: the smallest id that it is connected to, and their number.
 

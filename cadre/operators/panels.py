@@ -16,7 +16,7 @@ from cadre.career import IT_ANALYSTS, Career
 from cadre.operators import reports
 from cadre.operators.cells import condense, margins
 from cadre.operators.facets import FACETS, match_selections
-from cadre.sources.scratch import checkpoint
+from cadre.sources.scratch import stage
 
 _BY_SELECTION = ("selection_id",)
 _GROUPINGS = (
@@ -42,7 +42,7 @@ def dashboard_cells(roster: DataFrame) -> DataFrame:
 
 def dashboard_panels(roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The headline figures and six charts of the dashboard, one dashboard per ``by``."""
-    cells = checkpoint(margins(roster, _GROUPINGS, by))
+    cells = stage(margins(roster, _GROUPINGS, by))
     charts = {
         "top_agencies_by_role": (reports.top_agencies_by_role(cells, by=by), "agency"),
         "grade_by_role": (reports.grade_by_role(cells, by=by), "grade"),
@@ -70,7 +70,7 @@ def legacy_selection_panels(
     """The five panels that only the earlier dashboard has, for every saved selection."""
     by = _BY_SELECTION
     matched = match_selections(condense(roster, [*FACETS, "level_order"]), selections)
-    cells = checkpoint(margins(matched, _LEGACY_GROUPINGS, by))
+    cells = stage(margins(matched, _LEGACY_GROUPINGS, by))
     # The grouping by class holds everybody once; the empty cells give every selection its row.
     everybody = cells.where("grade_class is not null or people = 0")
     tenure = reports.mean_tenure(everybody, as_of, by).withColumns(

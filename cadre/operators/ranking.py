@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cadre.functions.numbers import percent
-from cadre.sources.scratch import checkpoint
+from cadre.sources.scratch import stage
 
 SortKeys = Sequence[Column | str]
 
@@ -46,9 +46,9 @@ def with_distributed_place(rows: DataFrame, order: SortKeys, by: Sequence[str] =
 
     The rows are sorted into ranges and numbered in parallel; only the ranges' sizes meet in one
     task. ``order`` must leave no ties. Range bounds are sampled and would differ if computed
-    again, so the sorted rows are checkpointed.
+    again, so the sorted rows are staged.
     """
-    ranged = checkpoint(
+    ranged = stage(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from cadre.operators.cells import count_by
 from cadre.operators.ranking import with_distributed_place
-from cadre.sources.scratch import stage
+from cadre.sources.scratch import leaves_only_result, stage
 
 
+@leaves_only_result
 def agency_spelling_variants(roster: DataFrame) -> DataFrame:
     """Every spelling that is close to a more common one, with the commonest such as ``suggested``.
 

@@ -20,7 +20,7 @@ from cadre.plans.rosters import publish_roster
 from cadre.session import run_together
 from cadre.sources.editions import new_edition
 from cadre.sources.published import read_export, write_export, write_label
-from cadre.sources.scratch import stage, work_folder
+from cadre.sources.scratch import stage, temporary_staging
 from cadre.sources.tables import write_snapshots, write_table
 
 
@@ -88,8 +88,8 @@ def publish_dashboard(
         EmptyRosterError: The roster has no rows. Nothing is written.
     """
     spark, people = roster.sparkSession, enrich_roster(_require_people(roster), career)
-    with work_folder(spark) as work, new_edition(spark, output) as edition:
-        cells = stage(panels.dashboard_cells(people), work)
+    with temporary_staging(spark), new_edition(spark, output) as edition:
+        cells = stage(panels.dashboard_cells(people))
 
         def write_balance() -> DataFrame:
             lines = screen_departures(departures, edition)
@@ -118,8 +118,9 @@ def publish_legacy_dashboard(
         EmptyRosterError: The roster has no rows. Nothing is written.
     """
     enriched = with_legacy_entry_year(enrich_roster(_require_people(roster), career))
-    legacy_panels = panels.legacy_selection_panels(enriched, selections, as_of, career)
-    return write_table(legacy_panels, output, "legacy_panels")
+    with temporary_staging(roster.sparkSession):
+        legacy_panels = panels.legacy_selection_panels(enriched, selections, as_of, career)
+        return write_table(legacy_panels, output, "legacy_panels")
 
 
 def publish_monthly_dashboards(
@@ -135,8 +136,9 @@ def publish_monthly_dashboards(
     """
     published = publish_roster(registry, f"{output}/roster", career)
     rebuilt = F.col("snapshot").isin(Timeline.of(registry).snapshots)
-    monthly = panels.dashboard_panels(enrich_roster(published.where(rebuilt), career), ["snapshot"])
-    return write_snapshots(monthly, f"{output}/panels")
+    people = enrich_roster(published.where(rebuilt), career)
+    with temporary_staging(registry.sparkSession):
+        return write_snapshots(panels.dashboard_panels(people, ["snapshot"]), f"{output}/panels")
 
 
 def publish_facet_cube(roster: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:

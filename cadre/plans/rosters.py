@@ -23,7 +23,7 @@ from cadre.schemas import MONTHLY_ROSTER
 from cadre.sources import filesystem
 from cadre.sources.dumps import find_dumps, read_dumps
 from cadre.sources.published import write_metadata, write_roster_csv
-from cadre.sources.scratch import stage, work_folder
+from cadre.sources.scratch import leaves_only_result, stage, work_folder
 from cadre.sources.tables import read_output, write_snapshots, write_table
 
 GRACE_PERIOD = timedelta(hours=168)
@@ -83,6 +83,7 @@ def publish_early_roster(
     return write_snapshots(roster_from_links(links), f"{output}/roster")
 
 
+@leaves_only_result
 def merge_late_rows(
     registry: DataFrame, output: str, career: Career = IT_ANALYSTS, grace: timedelta = GRACE_PERIOD
 ) -> DataFrame:

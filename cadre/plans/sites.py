@@ -8,7 +8,7 @@ from cadre.functions.roles import has_level
 from cadre.operators.enrich import enrich_roster, with_unknown_role_class
 from cadre.operators.flows import departure_lines, yearly_departures
 from cadre.plans.departures import screen_departures
-from cadre.sources.scratch import stage
+from cadre.sources.scratch import leaves_only_result, stage
 from cadre.sources.sites import site_departure_reports, site_labels, site_rosters
 
 
@@ -18,6 +18,7 @@ def load_site_rosters(files: DataFrame, career: Career = IT_ANALYSTS) -> DataFra
     return with_unknown_role_class(enriched, ~F.col("has_role_column")).drop("has_role_column")
 
 
+@leaves_only_result
 def load_site_departures(files: DataFrame, output: str) -> DataFrame:
     """Every site's departures per year. Lines with a bad count go to ``output/quarantine``."""
     lines = screen_departures(stage(site_departure_reports(files)), output)

@@ -6,10 +6,11 @@ from cadre import labels
 from cadre.operators import facets
 from cadre.plans import dashboards
 from cadre.queries import reports, rosters
-from cadre.sources.scratch import new_folder
+from cadre.sources.scratch import leaves_only_result, new_folder
 from cadre.sources.tables import load
 
 
+@leaves_only_result
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the four filters, in display order."""
     return facets.facet_values(reports.enrich_roster(spark, data_dir))

@@ -8,6 +8,7 @@ from cadre.operators.identity import resolve_person_identities
 from cadre.operators.links import first_links
 from cadre.operators.roster import all_careers_roster, build_roster, roster_with_timeline
 from cadre.operators.timeline import Timeline
+from cadre.sources.scratch import leaves_only_result
 from cadre.sources.tables import load
 
 
@@ -67,17 +68,20 @@ def progression_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.progression_waits(*roster_with_timeline(archive))
 
 
+@leaves_only_result
 def explain_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's exits split into reissued ids, absences, open cases and real departures."""
     return exits.explain_exits(*_archive_with_exits(spark, data_dir))
 
 
+@leaves_only_result
 def reconcile_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices of departure checked against the archive, person by person."""
     notices = exits.usable_notices(load(spark, data_dir, "departure_notices"))
     return exits.reconcile_departures(*_archive_with_exits(spark, data_dir), notices)
 
 
+@leaves_only_result
 def career_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate of leaving in each year of service, and the share expected to stay through it."""
     return exits.career_survival(*_archive_with_exits(spark, data_dir))

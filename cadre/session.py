@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,7 +51,11 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], _Result]) -> list[_Result]:
-    """Run independent Spark actions side by side, so that small ones leave no executors idle."""
+    """Run independent Spark actions side by side, so that small ones leave no executors idle.
+
+    Each inherits the caller's job group and context, and so stages its tables in the same folder.
+    """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [threads.submit(copy_context().run, inheriting(action)) for action in actions]
         return [action.result() for action in running]

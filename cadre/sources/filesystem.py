@@ -90,6 +90,18 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def kept_if_complete(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A path with a new name under ``parent``. If the block fails, what it wrote there goes."""
+    path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    except Exception:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        raise
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

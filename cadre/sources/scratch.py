@@ -6,9 +6,11 @@ Everything lives under the shared folder that the cluster names in ``spark.check
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,8 @@ _FALLBACK = "spark.cadre.localFolder"
 
 _default_folder: ContextVar[str | None] = ContextVar("default_folder", default=None)
 
+_Arguments = ParamSpec("_Arguments")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -55,21 +59,41 @@ def staging_in(folder: str) -> Iterator[None]:
         _default_folder.reset(token)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage. Suits aggregates that are read again."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block, however it ends, the tables that operators stage in it."""
+    with work_folder(spark) as work, staging_in(work):
+        yield
+
+
+def leaves_only_result(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Have a function stage its result, and remove the tables that it staged on the way.
+
+    One of its arguments must be a session or a DataFrame. If it fails, nothing is left.
+    """
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        given = (*args, *kwargs.values())
+        source = next(one for one in given if isinstance(one, (SparkSession, DataFrame)))
+        spark = source.sparkSession if isinstance(source, DataFrame) else source
+        with work_folder(spark) as work:
+            with staging_in(work):
+                result = job(*args, **kwargs)
+            return stage(result)
+
+    return run
 
 
-def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Compute the rows now into a scratch table, by default directly in the shared folder.
 
-    Unlike a checkpoint it is compressed, its readers prune columns and push filters down, and the
-    planner knows its real size when deciding whether a join may broadcast it.
+    Unlike a checkpoint it can go with a work folder, its readers prune columns and push filters
+    down, and the planner knows its real size when deciding whether a join may broadcast it.
+    ``options`` go to the Parquet writer. A table whose writing fails is removed.
     """
-    folder = folder or _default_folder.get() or shared_folder(rows.sparkSession)
-    path = f"{folder.rstrip('/')}/stage-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = folder or _default_folder.get() or shared_folder(spark)
+    with filesystem.kept_if_complete(spark, folder, "stage") as path:
+        rows.write.options(**options).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

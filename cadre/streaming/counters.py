@@ -13,7 +13,7 @@ from cadre.operators import flows
 from cadre.operators.links import is_base_row, with_grade
 from cadre.operators.reports import entries_by_year
 from cadre.session import SHUFFLE_PARTITIONS
-from cadre.sources.scratch import checkpoint
+from cadre.sources.tables import write_table
 from cadre.sources.versioned import VersionedTable
 from cadre.streaming.job import StreamingJob
 
@@ -64,7 +64,8 @@ class LiveFlowBalance(_RunningTotals):
     def __init__(self, roster: DataFrame, folder: str, since: int = flows.FIRST_YEAR) -> None:
         super().__init__(folder)
         self._since = since
-        self._entries = checkpoint(entries_by_year(roster).select("entry_year", "n"))
+        entries = entries_by_year(roster).select("entry_year", "n")
+        self._entries = write_table(entries, self.folder, "entries")
         self._balance = VersionedTable(roster.sparkSession, f"{self.folder}/balance", _BALANCE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

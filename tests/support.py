@@ -202,3 +202,10 @@ def _same(one, other, tolerance):
     if isinstance(one, float) and other is not None:
         return math.isclose(one, other, rel_tol=tolerance, abs_tol=1e-9)
     return one == other
+
+
+def assert_only_result_is_left(shared, result):
+    """Beside published output, a shared folder holds at most one table, which the result reads."""
+    left = [*shared.rglob("stage-*"), *shared.rglob("work-*")]
+    read = {Path(file).parent.name for file in result.inputFiles()}
+    assert len(left) <= 1 and {path.name for path in left} <= read
