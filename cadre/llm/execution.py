@@ -15,11 +15,8 @@ from cadre.sources import scratch
 BATCH_BYTES = 2**22
 BROADCAST_ROWS = 500_000
 
-_STAGING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    # Once a table is written, nothing can need the shuffles that led to it.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# Once a table is written, nothing can need the shuffles that led to it.
+_STAGING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -27,7 +24,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows now into a table in the shared folder, and free their shuffle files."""
     with settings(rows.sparkSession, _STAGING):
-        return scratch.stage(rows, folder)
+        return scratch.stage(rows, folder, compression="zstd")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
