@@ -126,8 +126,8 @@ class BytePairCodec:
 def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_size: int = 2**15) -> DataFrame:
     """Per row: ``doc_id`` and ``token_ids``, exactly as if its whole text were encoded at once.
 
-    A text of up to ``leaf_size`` bytes is a tree of one leaf and is encoded where it is read. Only
-    the leaves of longer ones are shuffled, and a repeated row's only once.
+    A text of up to ``leaf_size`` characters is a tree of one leaf and is encoded where it is read.
+    Only the leaves of longer ones are shuffled, and a repeated row's only once.
 
     Null and empty texts have no tokens. Repeated rows and ids repeat, a null id stays null, and
     other columns are ignored.
@@ -152,7 +152,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_size: int = 2**
     token_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()("text").alias("token_ids")
     tree = ("doc_id", "version")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    is_leaf = F.octet_length("text") <= leaf_size
+    is_leaf = F.length("text") <= leaf_size
     long_texts = texts.where(~is_leaf).withColumn("version", F.xxhash64("text"))
     joined = (
         map_batches(long_texts, split, _LEAVES)
