@@ -5,10 +5,11 @@ Boosting System" (2016). Each level of a tree is one aggregate over the examples
 histograms are collected, and their size depends on the settings alone.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,23 @@ class BoostedTrees:
         """The model as one expression over the feature columns."""
         return F.expr(" + ".join([f"{self.bias!r}D", *(tree.sql() for tree in self.trees)]))
 
+    def to_json(self) -> str:
+        """The model as one line of text, with every number exact."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "BoostedTrees":
+        """The model that :meth:`to_json` wrote."""
+        stored = json.loads(text)
+        trees = (
+            Tree(
+                {int(node): tuple(split) for node, split in tree["splits"].items()},
+                {int(leaf): value for leaf, value in tree["values"].items()},
+            )
+            for tree in stored["trees"]
+        )
+        return cls(stored["bias"], tuple(trees))
+
 
 def as_bin(value: Column) -> Column:
     """A number as a feature: rounded down, held between 0 and ``MAX_BIN``, and 0 if null."""

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cadre.llm.boosting import BoostedTrees, Boosting, as_bin, fit_trees
 from cadre.llm.execution import broadcast_if_small, stage
+from cadre.sources.editions import current_edition, new_edition
 from cadre.sources.scratch import work_folder
-from cadre.sources.tables import table_path
+from cadre.sources.tables import table_path, write_table
 
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 1_000_000
@@ -63,6 +64,24 @@ class UrlModel:
     suffixes: DataFrame
     trees: BoostedTrees
 
+    def save(self, folder: str) -> None:
+        """Store the model for later crawls, in place of any that was saved in the folder before.
+
+        Readers switch to the new trees and statistics together, once both are whole.
+        """
+        spark = self.suffixes.sparkSession
+        trees = spark.range(1, numPartitions=1).select(F.lit(self.trees.to_json()).alias("trees"))
+        with new_edition(spark, folder) as edition:
+            write_table(self.suffixes, edition, "suffixes")
+            write_table(trees, edition, "trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        """The model last saved in a folder. Raises ``NoInputError`` if there is none."""
+        edition = current_edition(spark, folder)
+        (trees,) = spark.read.parquet(f"{edition}/trees").first()
+        return cls(spark.read.parquet(f"{edition}/suffixes"), BoostedTrees.from_json(trees))
+
 
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``pages`` table of a folder of input tables."""

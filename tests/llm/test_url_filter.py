@@ -10,9 +10,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cadre.errors import NoInputError
 from cadre.llm import queries
-from cadre.llm.boosting import Boosting, fit_trees
-from cadre.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, url_features
+from cadre.llm.boosting import BoostedTrees, Boosting, fit_trees
+from cadre.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    UrlModel,
+    fit_url_model,
+    judge_urls,
+    url_features,
+)
 from tests.llm.support import bag
 from tests.support import frame, values
 
@@ -145,6 +154,25 @@ def test_the_query_judges_every_page_without_python_workers(spark, tables_root,
     assert plans and not re.search("Python|Arrow|Pandas|RDD", "".join(plans))
 
 
+def test_a_saved_model_judges_alike_and_outlives_a_failed_replacement(spark, folder):
+    with pytest.raises(NoInputError):
+        UrlModel.load(spark, folder)
+    labelled = [
+        *((f"http://{n}.example.top/{n**5}?a=1", BLOCK) for n in range(40)),
+        *((f"http://example.org/news/{'x' * n}", ALLOW) for n in range(40)),
+    ]
+    model = fit_url_model(frame(spark, labelled, "url string, verdict string"), Boosting(trees=2))
+    model.save(folder)
+    unwritable = model.suffixes.withColumn("kind", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        UrlModel(unwritable, BoostedTrees(0.0)).save(folder)
+
+    saved, crawl = UrlModel.load(spark, folder), pages(spark, list(enumerate(ODD_URLS)))
+    assert saved.trees == model.trees and saved.trees.trees
+    before, after = (judge_urls(crawl, [], one).collect() for one in (model, saved))
+    assert bag(before) == bag(after)
+
+
 def grown_by_trying_every_split(rows, depth):
     """The value for each of ``rows``, which are (features, slope, curvature), by its features."""
 
