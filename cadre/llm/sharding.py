@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadre.llm.documents import text_or_empty, whole_row
 from cadre.llm.execution import BROADCAST_ROWS, broadcast_if_small, stage
+from cadre.session import shuffle_partitions
 from cadre.sources.scratch import work_folder
 
 _HASH_BITS = 63
@@ -59,7 +60,10 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int) -> None:
     The files lie in folders ``shard=<name>``. A column of the input named ``shard`` is replaced.
     """
     located = _locate(docs.select(whole_row(), _hash()), build_directory(docs, max_bytes))
-    ordered = located.repartition("shard").sortWithinPartitions("shard", "hash")
+    # The directory's entries weigh about the same, so dealing them in turn evens out the tasks.
+    tasks = shuffle_partitions(docs.sparkSession)
+    dealt = located.repartitionById(tasks, (F.col("entry") % tasks).cast("int"))
+    ordered = dealt.sortWithinPartitions("shard", "hash")
     rows = ordered.select(F.col("doc").withField("shard", F.col("shard")).alias("doc"))
     rows.select("doc.*").write.partitionBy("shard").parquet(path)
 

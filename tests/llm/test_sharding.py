@@ -1,5 +1,6 @@
 """Shards are those of splitting oversized buckets one bit at a time."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cadre.llm import queries, sharding
 from cadre.llm.documents import DOCUMENT_COLUMNS
+from cadre.session import shuffle_partitions
 from cadre.sources.scratch import shared_folder
 from tests.llm.support import awkward_rows, bag, documents
 
@@ -58,6 +60,13 @@ def test_growth_only_splits_shards_and_each_is_written_as_one_file(spark, folder
     assert len(list(Path(folder).glob("shard=*/*.parquet"))) == len(set(after.values()))
 
 
+def test_every_task_writes_as_many_shards(spark, folder):
+    docs = documents(spark, [(n, "x" * 10) for n in range(4_800)])
+    sharding.write_shards(docs, folder, 4_200)
+    writers = Counter(file.name.split("-")[1] for file in Path(folder).glob("shard=*/*.parquet"))
+    assert list(writers.values()) == [2] * shuffle_partitions(spark)
+
+
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
 def test_the_query_writes_every_text_into_the_shard_it_names(spark, monkeypatch, folder, rows):
     monkeypatch.setattr(queries, "SHARD_BYTES", 1_000)
