@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cadre.llm import queries, sharding
 from cadre.llm.documents import DOCUMENT_COLUMNS
 from cadre.session import shuffle_partitions
-from cadre.sources.scratch import shared_folder
 from tests.llm.support import awkward_rows, bag, documents
 
 
@@ -68,14 +67,14 @@ def test_every_task_writes_as_many_shards(spark, folder):
 
 
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
-def test_the_query_writes_every_text_into_the_shard_it_names(spark, monkeypatch, folder, rows):
+def test_the_query_writes_every_text_into_the_shard_it_names(
+    spark, monkeypatch, folder, scratch, rows
+):
     monkeypatch.setattr(queries, "SHARD_BYTES", 1_000)
     docs = documents(spark, rows).select(*DOCUMENT_COLUMNS)
     docs.write.parquet(f"{folder}/documents.parquet")
-    shared = Path(shared_folder(spark))
-    earlier = set(shared.glob("shards-*"))
     found = queries.shard_assignment(spark, folder)
-    (path,) = set(shared.glob("shards-*")) - earlier
+    (path,) = scratch.glob("shards-*")
     written = spark.read.schema(docs.schema).parquet(str(path))
     assert bag(written.drop("shard").collect()) == bag(docs.collect())
     planned = sharding.assign_shards(docs, 1_000)
