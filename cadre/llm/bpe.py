@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cadre.functions.expressions import ColumnOrName
 from cadre.functions.text import WHITE_SPACE
 from cadre.llm.arrays import bounds_of, flat, list_sizes, lists, packed
 from cadre.llm.documents import text_or_empty
-from cadre.llm.execution import Columns, limit_batches, map_batches
+from cadre.llm.execution import Columns, limit_batches, map_batches, text_function
 
 # The standard byte-level split: contractions, letters, digits, other signs and white space. White
 # space that ends a text has a rule of its own, which changes no split but needs no backtracking.
@@ -32,8 +33,11 @@ _LONG_BLANK = re.compile(f"(?<![{WHITE_SPACE}])[{WHITE_SPACE}]{{50000,}}(?=[{WHI
 # Whether the pattern splits at some point depends on at most four characters on either side.
 _SPLIT_CONTEXT_BYTES = 16
 
+PACKED_ID = np.dtype("<u4")
+
 _LEAVES = {"doc_id": pa.int64(), "version": pa.int64(), "place": pa.int64(), "text": pa.string()}
-_JOINED = "doc_id bigint, copies bigint, token_ids array<int>"
+_JOINED = {"doc_id": pa.int64(), "copies": pa.int64()}
+_OUTPUTS = {"token_ids": pa.list_(pa.int32()), "packed_ids": pa.binary(), "decoded": pa.string()}
 
 
 class BytePairCodec:
@@ -74,6 +78,11 @@ class BytePairCodec:
         _, pieces = self._shared.value
         return pieces.take(np.minimum(ids.astype(np.uint32, copy=False), len(pieces) - 1))
 
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids."""
+        pieces = lists(self.pieces(flat(ids)), bounds_of(list_sizes(ids)))
+        return pa.array(_strings(pc.binary_join(pieces, pa.scalar(b""))), pa.string())
+
     def concatenate(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of a whole text, from the ids of its consecutive parts."""
         if len(parts) == 1:
@@ -123,19 +132,39 @@ class BytePairCodec:
         return bounds_of(pc.binary_length(self.pieces(ids)).to_numpy())
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_size: int = 2**15) -> DataFrame:
-    """Per row: ``doc_id`` and ``token_ids``, exactly as if its whole text were encoded at once.
+def encode_documents(
+    docs: DataFrame,
+    codec: BytePairCodec,
+    leaf_size: int = 2**15,
+    outputs: Sequence[str] = ("token_ids",),
+) -> DataFrame:
+    """Per row: ``doc_id`` and the ``outputs``, exactly as if its whole text were encoded at once.
+
+    These may be ``token_ids``, and the ``packed_ids`` and ``decoded`` text that :func:`pack` and
+    :func:`decode` would make of them. The worker that encodes gives all three, which spares each
+    task a second worker and the ids a trip through the JVM.
 
     A text of up to ``leaf_size`` characters is a tree of one leaf and is encoded where it is read.
     Only the leaves of longer ones are shuffled, and a repeated row's only once.
 
     Null and empty texts have no tokens. Repeated rows and ids repeat, a null id stays null, and
     other columns are ignored.
+
+    Raises:
+        ValueError: There are no ``outputs``, or one is unknown.
     """
+    if not outputs or not set(outputs) <= set(_OUTPUTS):
+        raise ValueError(f"Choose outputs from {list(_OUTPUTS)}, not {outputs!r}.")
+    fields = {name: _OUTPUTS[name] for name in outputs}
+    joined_schema = pa.schema(_JOINED | fields)
 
     def encode(texts: pa.Array) -> pa.Array:
         return _id_lists([codec.encode(text) for text in _strings(texts)])
 
+    def render(ids: pa.ListArray) -> Columns:
+        forms = {"token_ids": lambda same: same, "packed_ids": _packed_ids, "decoded": codec.decode}
+        return {name: forms[name](ids) for name in fields}
+
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for row, text in enumerate(_strings(batch["text"])):
@@ -145,11 +174,11 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_size: int = 2**
 
     def join(leaves: pa.Table) -> pa.Table:
         parts = [ids.values.to_numpy() for ids in leaves.sort_by("place")["token_ids"]]
-        whole = _id_lists([codec.concatenate(parts)])
-        return leaves.select(["doc_id", "copies"])[:1].append_column("token_ids", whole)
+        whole = render(_id_lists([codec.concatenate(parts)]))
+        return pa.table({**{name: leaves[name][:1] for name in _JOINED}, **whole}, joined_schema)
 
-    # Otherwise the optimizer repeats the encoding inside every Python function that takes the ids.
-    token_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()("text").alias("token_ids")
+    at_once = text_function(docs.sparkSession, lambda texts: render(encode(texts)), fields)
+    token_ids = F.arrow_udf(encode, "array<int>")("text").alias("token_ids")
     tree = ("doc_id", "version")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     is_leaf = F.length("text") <= leaf_size
@@ -160,11 +189,12 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_size: int = 2**
         .agg(F.count("*").alias("copies"))
         .select(*tree, "place", "copies", token_ids)
         .groupBy(*tree)
-        .applyInArrow(join, _JOINED)
+        .applyInArrow(join, from_arrow_schema(joined_schema))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("doc_id", "token_ids")
+        .select("doc_id", *fields)
     )
-    return texts.where(is_leaf).select("doc_id", token_ids).union(joined)
+    single = texts.where(is_leaf).select("doc_id", at_once("text").alias("encoded"))
+    return single.select("doc_id", "encoded.*").union(joined)
 
 
 def decode(token_ids: ColumnOrName, codec: BytePairCodec) -> Column:
@@ -175,20 +205,18 @@ def decode(token_ids: ColumnOrName, codec: BytePairCodec) -> Column:
 
     @F.arrow_udf("string")
     def to_text(ids: pa.Array) -> pa.Array:
-        pieces = lists(codec.pieces(flat(ids)), bounds_of(list_sizes(ids)))
-        return pa.array(_strings(pc.binary_join(pieces, pa.scalar(b""))), pa.string())
+        return codec.decode(ids)
 
     return to_text(token_ids)
 
 
 def pack(token_ids: ColumnOrName) -> Column:
     """An array of ids as little-endian unsigned 32-bit integers, the form that trainers map."""
+    return F.arrow_udf(_packed_ids, "binary")(token_ids)
 
-    @F.arrow_udf("binary")
-    def to_bytes(ids: pa.Array) -> pa.Array:
-        return packed(flat(ids).astype("<u4"), bounds_of(list_sizes(ids)))
 
-    return to_bytes(token_ids)
+def _packed_ids(ids: pa.Array) -> pa.Array:
+    return packed(flat(ids).astype(PACKED_ID), bounds_of(list_sizes(ids)))
 
 
 def _strings(texts: pa.Array) -> list[str]:

@@ -164,11 +164,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoding."""
     codec = bpe.BytePairCodec(spark, tokenizer_file(BYTE_BPE))
-    return bpe.encode_documents(load_documents(spark, data_dir), codec).select(
+    docs = load_documents(spark, data_dir)
+    return bpe.encode_documents(docs, codec, outputs=["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.pack("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", codec), 256).alias("decoded_sha256"),
+        F.expr(f"length(packed_ids) div {bpe.PACKED_ID.itemsize}").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -45,6 +45,25 @@ def test_awkward_rows_encode_and_come_back(spark, codec, library, leaf_size):
     assert bag(found) == bag((n, library.encode(text or "").ids, text or "") for n, text in rows)
 
 
+@pytest.mark.parametrize("leaf_size", [301, 2**15])
+def test_the_encoder_packs_and_decodes_on_request(spark, codec, library, leaf_size):
+    def expected(doc_id, text):
+        ids = library.encode(text or "").ids
+        as_bytes = struct.pack(f"<{len(ids)}I", *ids)
+        return doc_id, text or "", ids, as_bytes, as_bytes
+
+    rows, outputs = awkward_rows(), ["decoded", "token_ids", "packed_ids"]
+    encoded = bpe.encode_documents(documents(spark, rows), codec, leaf_size, outputs)
+    found = encoded.select("*", bpe.pack("token_ids")).collect()
+    assert bag(found) == bag(expected(*row) for row in rows)
+
+
+@pytest.mark.parametrize("outputs", [[], ["token_ids", "offsets"], "decoded"])
+def test_unknown_outputs_are_refused(spark, codec, outputs):
+    with pytest.raises(ValueError, match="outputs"):
+        bpe.encode_documents(documents(spark, []), codec, outputs=outputs)
+
+
 @pytest.mark.parametrize("ending", ["x", "", "<|endoftext|>"])
 def test_a_very_long_run_of_white_space_fits_in_one_window(codec, library, ending):
     text = "a" + "\n" * 1_100_000 + ending
@@ -87,9 +106,17 @@ def test_the_query_digests_ids_and_text(spark, library, tables_root, folder):
     assert bag(bpe_round_trip(spark, folder).collect()) == bag(expected)
 
 
-def test_ids_are_computed_once_however_often_they_are_used(spark, tables_root, capsys):
+def test_ids_are_computed_once_however_often_they_are_used(spark, codec, tables_root, capsys):
+    encoded = bpe.encode_documents(load_documents(spark, str(tables_root / "sf0.001")), codec)
+    encoded.select(bpe.pack("token_ids"), bpe.decode("token_ids", codec)).explain()
+    plan = capsys.readouterr().out
+    assert "(encode(" not in plan
+    assert (plan.count("apply("), plan.count("encode(")) == (1, 1)
+
+
+def test_the_query_needs_one_worker_for_short_texts_and_one_for_leaves(spark, tables_root, capsys):
     bpe_round_trip(spark, str(tables_root / "sf0.001")).explain()
-    assert "(encode(" not in capsys.readouterr().out
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
