@@ -118,6 +118,12 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     intake.validate_uploads(_uploads(spark, args), args.output, Career(args.title))
 
 
+@_command("corrections", "uploads", "plain-files", "title")
+def _corrections(spark: SparkSession, args: Namespace) -> None:
+    """Show whom each repeated upload of a month added, removed or changed in its roster."""
+    intake.audit_corrections(_uploads(spark, args), args.output, Career(args.title))
+
+
 @_command("stage", "uploads", "plain-files")
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Parse every uploaded dump into one table of records."""

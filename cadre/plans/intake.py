@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cadre.career import IT_ANALYSTS, Career
 from cadre.errors import NoInputError
 from cadre.functions.dates import snapshot_label
+from cadre.operators.corrections import corrected_people, correction_totals, find_corrections
 from cadre.operators.inbox import (
     OK,
     cohort_members,
@@ -26,6 +27,7 @@ from cadre.sources.uploads import (
     INBOX_MONTH,
     Unpacked,
     choose_uploads,
+    competing_archives,
     dump_headers,
     join_uploads,
     locate_dumps,
@@ -118,6 +120,24 @@ def validate_uploads(uploads: DataFrame, output: str, career: Career = IT_ANALYS
     return verdicts
 
 
+def audit_corrections(uploads: DataFrame, output: str, career: Career = IT_ANALYSTS) -> DataFrame:
+    """Write and return ``output/corrections``: what a month's later archives did to its roster.
+
+    A valid archive replaces the month whole, so one that holds only part of the staff silently
+    drops the rest. Each is compared with the valid one before it, and ``output/corrected_people``
+    lists who was added, removed or changed. A month with a single archive is not unpacked.
+    """
+    with work_folder(uploads.sparkSession) as work:
+        competing = stage(competing_archives(uploads), work)
+        archives = join_uploads(uploads, competing, competing.count())
+        unpacked = unpack_uploads(archives, work, may_be_link(career))
+        rosters = stage(rosters_of_uploads(unpacked, career), work)
+        corrections = stage(find_corrections(upload_verdicts(unpacked.inspected, rosters)), work)
+        people = write_table(corrected_people(rosters, corrections), output, "corrected_people")
+        record_inbox_folders(uploads, output)
+        return write_table(correction_totals(corrections, people), output, "corrections")
+
+
 def report_header_drift(uploads: DataFrame, output: str) -> DataFrame:
     """Write and return ``output/header_drift``, which shows how the dumps' layouts vary."""
     with work_folder(uploads.sparkSession) as work:

@@ -40,6 +40,12 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.report_header_drift(files, new_folder(spark, "headers"))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each repeated upload of a month added, removed or changed in its roster."""
+    files = load(spark, data_dir, "inbox_files")
+    return intake.audit_corrections(files, new_folder(spark, "corrections"))
+
+
 def free_processed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all uploads as files, publish the archives, free their space and account for each."""
     run = LandingRun(spark, new_folder(spark, "landing"))

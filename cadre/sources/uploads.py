@@ -8,7 +8,7 @@ An upload's bytes are in its ``payload``, or at its ``path`` if it has that colu
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadre.functions.dates import snapshot_label, snapshot_of
@@ -108,6 +108,20 @@ def choose_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def competing_archives(uploads: DataFrame) -> DataFrame:
+    """The ``file_id`` and location of each archive whose inbox and month have another one.
+
+    Like :func:`choose_uploads`, it inflates nothing.
+    """
+    return (
+        locate_dumps(uploads.where(is_archive()))
+        .where("dump_name is not null")
+        .withColumn("archives", F.count("*").over(Window.partitionBy(*INBOX_MONTH)))
+        .where("archives > 1")
+        .select("file_id", *_LOCATION)
+    )
+
+
 def join_uploads(uploads: DataFrame, files: DataFrame, count: int, how: str = "inner") -> DataFrame:
     """Join uploads to ``count`` narrow rows by ``file_id``. If those are few, no payload moves."""
     joined = uploads.join(skew.broadcast_if_few(files, count), "file_id", how)

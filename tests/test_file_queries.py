@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import duckdb
 import pyarrow.parquet as pq
@@ -178,6 +179,24 @@ def test_refresh_on_arrival(spark, data_dir, uploads):
     assert_same_rows(streams.refresh_on_arrival(spark, data_dir), rosters_of(winners))
 
 
+def test_correction_impact(spark, data_dir, uploads):
+    valid_archives = [upload for upload in uploads if upload.zipped and upload.status == "ok"]
+    rosters = defaultdict(dict)
+    for _, _, key, file_id, _, *fields in rosters_of(valid_archives):
+        rosters[file_id][key] = fields
+
+    def impact(earlier, later):
+        old, new = rosters[earlier.file_id], rosters[later.file_id]
+        rekeyed = len({"ID_SERVIDOR_PORTAL" in one.header for one in (earlier, later)}) == 2
+        changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
+        counts = *map(len, (old, new, new.keys() - old, old.keys() - new)), changed
+        return later.file_id, later.inbox_id, later.month[0], earlier.file_id, rekeyed, *counts
+
+    expected = [impact(*pair) for group in contests(valid_archives) for pair in pairwise(group)]
+    assert expected
+    assert_same_rows(files.correction_impact(spark, data_dir), expected)
+
+
 def test_free_processed_uploads(spark, data_dir, uploads):
     stored = pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist()
     valid_archives = [upload for upload in uploads if upload.zipped and upload.status == "ok"]
