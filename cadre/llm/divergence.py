@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cadre.llm import arrays
 from cadre.llm.execution import BATCH_BYTES, Columns, broadcast_if_small, map_batches, stage
 from cadre.llm.words import Words
+from cadre.session import shuffle_partitions
 from cadre.sources.scratch import work_folder
 
 SCALE = 10**9
@@ -46,7 +47,7 @@ class Audit:
         min_documents: In how many of its documents a language must have a term to keep it.
         smoothing: Added to the count of every kept term.
         top_terms: How many terms are reported per group.
-        tile_terms: About how many terms a task compares at once. It changes no result.
+        tile_terms: About how many terms a task compares at once, at most. It changes no result.
         tile_sources: The same for the sources on either side of a comparison.
     """
 
@@ -96,6 +97,18 @@ def skyband(terms: DataFrame, k: int) -> DataFrame:
     return map_batches(in_order, partial(_sweep, k=k), _RIVALS)
 
 
+def term_buckets(audit: Audit, tasks: int) -> Column:
+    """Over how many buckets a language spreads its ``vocabulary`` to compare its ``sources``.
+
+    Even a small vocabulary gets a bucket per task, so that a large language is not left to one.
+    But every bucket returns a row per pair of sources, so it keeps four terms for each source of a
+    block, and its sums stay fewer than the shares that they come from.
+    """
+    fewest = F.ceil(F.col("vocabulary") / audit.tile_terms)
+    worthwhile = F.expr(f"vocabulary div (4 * least(sources, {audit.tile_sources}))")
+    return F.greatest(fewest, F.least(worthwhile, F.lit(tasks)), F.lit(1))
+
+
 def _kept_counts(docs: DataFrame, audit: Audit) -> DataFrame:
     """Each kept term's ``count`` in the groups that have it, and its ``lang_count``.
 
@@ -149,7 +162,7 @@ def _distances(shares: DataFrame, groups: DataFrame, audit: Audit) -> DataFrame:
     A tile is a bucket of terms and two blocks of sources. Only terms that a group has are sent to
     it, and one row without a term that gives the share of all those that it lacks.
     """
-    buckets = F.greatest(F.ceil(F.col("vocabulary") / audit.tile_terms), F.lit(1))
+    buckets = term_buckets(audit, shuffle_partitions(shares.sparkSession))
     blocks = F.ceil(F.col("sources") / audit.tile_sources)
     present = shares.withColumn("bucket", F.pmod(F.xxhash64("term"), buckets))
     absent = groups.withColumn("share", _share("0L", "total", audit)).withColumn(

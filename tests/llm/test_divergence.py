@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from cadre.llm import queries
-from cadre.llm.divergence import Audit, audit_sources, skyband
+from cadre.llm.divergence import Audit, audit_sources, skyband, term_buckets
 from cadre.session import settings
 from tests.llm.support import CLASHING, ODD_TEXTS, bag, prose
 from tests.support import frame, values
@@ -64,7 +64,7 @@ def test_a_worked_example(spark):
 @pytest.mark.parametrize(
     "audit",
     [Audit(min_documents=3), Audit(min_documents=2, top_terms=4, tile_terms=90, tile_sources=2)],
-    ids=["one tile", "many tiles"],
+    ids=["one block of sources", "many blocks"],
 )
 def test_odd_rows_and_a_hot_source(spark, audit):
     draw = random.Random(2)
@@ -101,6 +101,15 @@ def test_the_skyband_holds_exactly_the_terms_with_fewer_than_k_rivals(spark):
     assert len(found) < len(rows) / 5
 
 
+@pytest.mark.parametrize(
+    ("vocabulary", "sources", "buckets"),
+    [(0, 2, 1), (4_000, 2, 200), (4_000, 50, 20), (4_000, 10**6, 7), (4_096_000, 50, 1_000)],
+)
+def test_a_language_is_spread_as_far_as_its_pairs_allow(spark, vocabulary, sources, buckets):
+    language = frame(spark, [(vocabulary, sources)], "vocabulary bigint, sources bigint")
+    assert language.select(term_buckets(Audit(), tasks=200)).first()[0] == buckets
+
+
 def test_the_query_matches_its_sql(spark, tables_root):
     database = duckdb.connect()
     database.read_parquet(str(tables_root / "sf0.01/documents.parquet")).create_view("documents")
