@@ -28,6 +28,7 @@ from cadre.functions.text import (
     null_if_in,
     strip,
 )
+from cadre.operators import skew
 from cadre.schemas import DUMP_FIELDS
 from cadre.sources.scratch import stage
 
@@ -101,11 +102,22 @@ def cohort_rows(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
 
     The keys are staged so that Spark knows their size. A few are broadcast; with many, it can
     split an id that holds a large share of the rows, which it cannot in a join with an aggregate.
+
+    With many keys the join shuffles whole rows, so it is worth a second scan to give it only those
+    in doubt: base rows belong anyway, and people who never hold the title are filtered out first.
     """
-    keys = stage(cohort_keys(registry, career))
+    keys, on = stage(cohort_keys(registry, career)), ["person_id", "snapshot"]
+    columns = ("row_ord", "snapshot", *DUMP_FIELDS)
     is_base = F.coalesce(is_base_row(career), F.lit(False))
-    return registry.join(keys, ["person_id", "snapshot"], "left_semi").select(
-        "row_ord", "snapshot", *DUMP_FIELDS, is_base.alias("is_base")
+    if keys.count() <= skew.BROADCAST_ROWS:
+        return registry.join(keys, on, "left_semi").select(*columns, is_base.alias("is_base"))
+
+    posts = base_rows(registry, career).where(F.isnotnull("snapshot"))
+    in_doubt = registry.where(skew.may_be_among(keys, "person_id") & ~is_base)
+    # Spark goes by the keys' compressed size, and would broadcast tables far larger in memory.
+    others = in_doubt.join(keys.hint("merge"), on, "left_semi")
+    return posts.select(*columns, F.lit(True).alias("is_base")).union(
+        others.select(*columns, F.lit(False))
     )
 
 

@@ -1,6 +1,7 @@
 """Joins and group-wide values where a table or a group may be too large for one task."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,12 +10,40 @@ from cadre.session import shuffle_partitions
 
 BROADCAST_ROWS = 500_000
 
+_FILTER_WORDS = 2**20
+_VALUES_PER_WORD = 4
+_BITS_PER_VALUE = 3
+
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Have a join broadcast a table of ``count`` narrow rows only if they are few."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def may_be_among(rows: DataFrame, name: str) -> Column:
+    """A test of column ``name`` that every value it has in ``rows`` passes, and few others.
+
+    It is a Bloom filter of at most 8 MB, for thinning a table before an exact join. About one
+    other value in a hundred passes, and more once ``rows`` holds over four million different ones.
+    ``rows`` is read twice, so it should be a stored table.
+    """
+    (distinct,) = rows.agg(F.approx_count_distinct(name)).first()
+    size = min(distinct // _VALUES_PER_WORD + 1, _FILTER_WORDS)
+    word = F.pmod(F.xxhash64(name), F.lit(size)).cast("int")
+    places = (F.pmod(F.hash(name, F.lit(seed)), F.lit(64)) for seed in range(_BITS_PER_VALUE))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    words = (
+        rows.select(word.alias("word"), mask.alias("bits"))
+        # Unused words are listed too, so that each word's number is its position in the array.
+        .union(rows.sparkSession.range(size).select("id", F.lit(0)))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
+    in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.get(in_order, word).bitwiseAND(mask) == mask
+
+
 def with_group_aggregate(
     rows: DataFrame,
     keys: Sequence[str],
