conflicting_links_audit: compare values only for people with several links

Symptom: The audit shuffled 460 MB to read a 60 MB registry of 3.0 million rows.
Evidence: Every post and role became a row per field, 5.0 million in all, shuffled twice (191 and 244 MB), though someone with one post and at most one role cannot conflict.
Fix: Count links per person and month first, and keep only roster members with several, through the fixed-size Bloom filter and an exact join that Spark can split on a shared id. The closing window is no longer needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 625 s, shuffle 4.78 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.85 GB, longest task 78 -> 16 s, peak JVM execution memory of a task 738 -> 152 MB; at 6 GB of input CPU 6423 -> 2188 s, shuffle 29.65 -> 4.22 GB, spill 11.28 -> 0.00 GB, read 3.57 -> 5.07 GB, longest task 119 -> 26 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 1426 -> 579 s, shuffle 4.38 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.84 GB, longest task 79 -> 17 s, peak JVM execution memory of a task 705 -> 152 MB.

@@ -6,11 +6,13 @@ millions of rows: each field but the agency depends on one of the two rows only,
 a role's unless that role leaves it to the post.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadre.career import IT_ANALYSTS, Career
+from cadre.operators import skew
 from cadre.operators.links import PERSON_MONTH, all_links
+from cadre.sources.scratch import stage
 
 _PERSON = ("person_key", "snapshot")
 
@@ -19,7 +21,8 @@ def order_dependent_values(registry: DataFrame, career: Career = IT_ANALYSTS) ->
     """Each ``field_name`` of a person and month that another order of rows would change.
 
     ``choices`` counts the values that it could have, null among them, and ``published_value`` is
-    the one on the roster. It takes one scan, and aggregates that combine before their shuffles.
+    the one on the roster. A first scan only counts each person's links, so that values are
+    shuffled just for those who have several. All aggregates combine before their shuffles.
     """
     as_base, as_role, defers = F.col("as_base"), F.col("as_role"), F.col("defers")
     first_role = F.least(F.min(as_role), F.min(defers))
@@ -27,7 +30,7 @@ def order_dependent_values(registry: DataFrame, career: Career = IT_ANALYSTS) ->
     from_posts = F.when(post_may_decide, F.count_if(as_base.isNotNull() & as_role.isNull()))
     published = F.when(F.min(as_role) == first_role, F.min_by("value", as_role))
     return (
-        all_links(registry, career)
+        _links_in_doubt(registry, career)
         .select(*_PERSON, F.inline(_offers()))
         .where(F.coalesce(as_base, as_role, defers).isNotNull())
         .groupBy(*_PERSON, "field_name", "value")
@@ -36,16 +39,31 @@ def order_dependent_values(registry: DataFrame, career: Career = IT_ANALYSTS) ->
         .agg(
             published.otherwise(F.min_by("value", as_base)).alias("published_value"),
             (F.count(as_role) + from_posts.otherwise(0)).alias("choices"),
-            F.min(as_base).isNotNull().alias("has_post"),
         )
-        # The agency's row stays for now, to tell whether somebody with several roles has a post.
-        .where("choices > 1 or (has_post and field_name = 'agency')")
-        .withColumn("is_member", F.max("has_post").over(Window.partitionBy(*_PERSON)))
-        .where("choices > 1 and is_member")
+        .where("choices > 1")
         .select(*PERSON_MONTH, "field_name", "published_value", "choices")
     )
 
 
+def _links_in_doubt(registry: DataFrame, career: Career) -> DataFrame:
+    """All links of the roster's people in the months when they have several posts or roles.
+
+    The keys are staged so that Spark can split a shared id in the join, which it cannot in a join
+    with an aggregate. Most other people are dropped at the scan, before they are cleaned.
+    """
+    keys = stage(
+        all_links(registry, career)
+        .groupBy(*_PERSON)
+        .agg(F.count("base_row_ord").alias("posts"), F.count("role_row_ord").alias("roles"))
+        .where("posts > 1 or (posts = 1 and roles > 1)")
+        .select(F.col("person_key").alias("person_id"), F.col("snapshot").alias("month"))
+    )
+    links = all_links(registry.where(skew.may_be_among(keys, "person_id")), career)
+    on = F.expr("person_key = person_id and snapshot <=> month")
+    # Spark goes by the keys' compressed size, and would broadcast tables far larger in memory.
+    return links.join(keys.hint("merge"), on, "left_semi")
+
+
 def _offers() -> Column:
     """A row's ``value`` for each field, with the row's place in the file under one of three names.
 

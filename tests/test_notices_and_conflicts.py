@@ -85,3 +85,22 @@ def test_an_id_with_a_hundred_million_pairings(spark):
     roles = (role("-9", agency=f"O{n}") for n in range(5_000, 15_000))
     found = order_dependent_values(registry(spark, *posts, *roles, role("-9", agency="0")))
     assert values(found) == [("202501", "-9", "agency", "O5000", 15_000)]
+
+
+def test_conflicts_among_repeated_rows_and_rows_without_a_month(spark):
+    links = [
+        *[post("undated", snapshot=None), post("undated", snapshot=None, cls="B"), post("undated")],
+        *[post("blank", snapshot=""), post("blank", snapshot=None, cls="B")],
+        *[post("", person_name=None), post("")],
+        *[post("twice", row_ord=90), post("twice", row_ord=90)],
+        *[post("unplaced", row_ord=None), role("unplaced"), role("unplaced", agency="ORGAO C")],
+        *[post("left"), role("left"), role("left", agency="ORGAO C")],
+        *[role("left", snapshot="202502"), role("left", snapshot="202502", agency="ORGAO C")],
+    ]
+    assert values(order_dependent_values(registry(spark, *links))) == [
+        (None, "undated", "grade", "A-I", 2),
+        ("202501", "", "person_name", None, 2),
+        ("202501", "left", "agency", "ORGAO B", 2),
+    ]
+    assert order_dependent_values(registry(spark, post("1"), role("1"))).isEmpty()
+    assert order_dependent_values(registry(spark)).isEmpty()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from cadre.career import Career
 from cadre.errors import CadreError
+from cadre.operators.conflicts import order_dependent_values
 from cadre.operators.links import cohort_rows
 from cadre.operators.roster import build_roster
 from cadre.queries.catalog import all_queries
@@ -15,7 +16,7 @@ from cadre.session import settings
 from cadre.sources import filesystem, scratch
 from cadre.sources.tables import load
 from cadre.streaming.refresh import RosterRefresh
-from tests.support import post, registry
+from tests.support import post, registry, role
 
 
 @pytest.fixture
@@ -137,6 +138,31 @@ def test_an_id_with_a_third_of_all_rows_is_split_over_tasks(spark, plan_of):
     assert "skew=true" in plan_of(rows)
 
 
+def test_the_audit_shuffles_values_only_for_people_with_several_links(spark, plan_of):
+    plain = [kind(str(number)) for number in range(2_000) for kind in (post, role)]
+    found = order_dependent_values(registry(spark, *plain, post("7", cls="B")))
+    assert [(row.person_key, row.field_name) for row in found.collect()] == [("7", "grade")]
+    final = plan_of(found).partition("== Initial Plan ==")[0]
+    shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", final)
+    assert shuffled and max(map(float, shuffled)) < 100
+    assert "Broadcast" not in final
+
+
+def test_the_audit_splits_a_shared_id_over_tasks(spark, plan_of):
+    shared = [post("-9", agency=f"ORGAO {line}") for line in range(6_000)]
+    others = [post(str(line // 2)) for line in range(2_000)]
+    eager_to_split = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    }
+    with settings(spark, eager_to_split):
+        found = order_dependent_values(registry(spark, *shared, *others))
+        assert [(row.person_key, row.choices) for row in found.collect()] == [("-9", 6_000)]
+    assert "skew=true" in plan_of(found)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     staged = scratch.stage(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
