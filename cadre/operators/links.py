all_careers_roster: write the rosters from the join, without a last shuffle

Symptom: Publishing all careers shuffled 636 MB to read a 60 MB registry of 3.0 million rows.
Evidence: The last of four shuffles moved all 1.9 million finished rows (202 MB) only to group them by month for writing, though the join had already spread them evenly.
Fix: Join on month first, so that each task's rows are in the order the writer needs, and write from there with no further shuffle or sort. Each task now writes one file per month, so there are more and smaller files.
Effect: at 1 GB of input CPU 993 -> 1124 s, shuffle 6.52 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.52 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4372 -> 4562 s, shuffle 39.92 -> 27.25 GB, spill 0.00 -> 0.00 GB, read 9.38 -> 9.24 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1071 -> 1058 s, shuffle 6.54 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.51 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,7 +7,7 @@ title and the *role row* is the first usable appointment; "first" always means t
 Rows are chosen with one ``min_by`` per field. That aggregates before the shuffle, so an id shared
 by millions of rows costs one row per task, and it lets Catalyst prune the fields that a query does
 not use all the way down to the scan. Spark sorts to aggregate text, and compares by a prefix of
-the first grouping column where it can, so the person always comes before the month.
+the first grouping column where it can, so by default the person comes before the month.
 """
 
 from collections.abc import Sequence
@@ -139,12 +139,19 @@ def first_base_rows(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFr
     return earliest_posts(base_rows(registry, career), career)
 
 
-def first_role_rows(registry: DataFrame, career: Career = IT_ANALYSTS) -> DataFrame:
-    """Each person's cleaned role row of each month, whether or not they are in the cohort."""
+def first_role_rows(
+    registry: DataFrame,
+    career: Career = IT_ANALYSTS,
+    keys: Sequence[str] = ("person_id", "snapshot"),
+) -> DataFrame:
+    """Each person's cleaned role row of each month, whether or not they are in the cohort.
+
+    ``keys`` are these two columns, in the order in which a later join should sort by them.
+    """
     chosen = (
         registry.where(F.col("person_id").isNotNull() & is_role_row(career))
         .withColumnsRenamed({"row_ord": "role_row_ord", "agency": "role_agency"})
-        .groupBy("person_id", "snapshot")
+        .groupBy(*keys)
         .agg(*_earliest("role_row_ord", _RAW_ROLE_FIELDS))
     )
     return _clean_role(chosen, career).select("snapshot", "person_id", "role_row_ord", *ROLE_FIELDS)

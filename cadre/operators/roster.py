@@ -53,17 +53,21 @@ def roster_with_timeline(
     return build_roster(registry, career), Timeline.of_cohort(registry, career)
 
 
-def all_careers_roster(registry: DataFrame, rules: Career = IT_ANALYSTS) -> DataFrame:
+def all_careers_roster(
+    registry: DataFrame, rules: Career = IT_ANALYSTS, month_first: bool = False
+) -> DataFrame:
     """The monthly rosters of all careers at once; a career is a normalised job title.
 
     Somebody with posts in two careers has a row in each, with the same role. ``rules`` says how
-    grades are checked and which rows count as roles.
+    grades are checked and which rows count as roles. With ``month_first`` the join sorts each
+    task's rows by month, which spares a writer that divides them by month a sort of its own.
     """
     posts = registry.withColumn("career", normalize("title")).where(
         F.col("person_id").isNotNull() & ~is_role_link() & ~F.col("career").isin("", *PLACEHOLDERS)
     )
+    keys = ["snapshot", "person_id"] if month_first else ["person_id", "snapshot"]
     links = earliest_posts(posts, rules, within=["snapshot", "career"]).join(
-        first_role_rows(registry, rules), ["person_id", "snapshot"], "left"
+        first_role_rows(registry, rules, keys), keys, "left"
     )
     return roster_from_links(
         links.withColumnRenamed("person_id", "person_key"), ["snapshot", "career", "person_key"]

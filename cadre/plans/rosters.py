@@ -66,8 +66,13 @@ def publish_roster_csv(roster: DataFrame, output: str) -> None:
 
 
 def publish_all_careers(registry: DataFrame, path: str, rules: Career = IT_ANALYSTS) -> DataFrame:
-    """Replace the registry's months in one table of all careers' rosters, and return the table."""
-    return write_snapshots(all_careers_roster(registry, rules), path)
+    """Replace the registry's months in one table of all careers' rosters, and return the table.
+
+    The join leaves the rows evenly spread and in order of month, so they are written from there
+    without another shuffle: each task writes one file per month.
+    """
+    roster = all_careers_roster(registry, rules, month_first=True)
+    return write_snapshots(roster, path, rebalance=False)
 
 
 def publish_early_roster(

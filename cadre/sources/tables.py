@@ -80,7 +80,7 @@ def replacing_snapshots(rows: DataFrame, rebalance: bool = True) -> DataFrameWri
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def write_snapshots(rows: DataFrame, path: str) -> DataFrame:
+def write_snapshots(rows: DataFrame, path: str, rebalance: bool = True) -> DataFrame:
     """Replace the rows' months in a table divided by snapshot, and return the whole table."""
-    replacing_snapshots(rows).parquet(path)
+    replacing_snapshots(rows, rebalance).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

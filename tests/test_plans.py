@@ -11,6 +11,7 @@ from cadre.errors import CadreError
 from cadre.operators.conflicts import order_dependent_values
 from cadre.operators.links import cohort_rows
 from cadre.operators.roster import build_roster
+from cadre.plans.rosters import publish_all_careers
 from cadre.queries.catalog import all_queries
 from cadre.session import settings
 from cadre.sources import filesystem, scratch
@@ -51,6 +52,23 @@ def test_the_roster_searches_each_title_for_the_career_once(spark, data_dir, pla
     assert plan.count("AUDITOR") == 1
 
 
+def test_all_careers_are_written_from_the_join_in_order_of_month(
+    spark, data_dir, folder, plan_of, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    publish_all_careers(load(spark, data_dir, "registry"), folder)
+    (plan,) = plans
+    assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (2, 3)
+    assert re.search(r"Left keys \[2\]: \[snapshot#\d+, person_id#\d+\]", plan)
+    assert "partial_min_by" in plan and "Broadcast" not in plan
+
+
 def test_a_month_and_unused_fields_are_pushed_through_the_roster(spark, data_dir, plan_of):
     roster = build_roster(load(spark, data_dir, "registry"))
     plan = plan_of(roster.where("snapshot = '202501'").select("grade"))

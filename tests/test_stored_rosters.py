@@ -18,6 +18,7 @@ from cadre.sources.tables import read_output, write_snapshots
 from cadre.sources.versioned import VersionedTable
 from tests.support import (
     START,
+    TITLE,
     assert_same_rows,
     frame,
     monthly_roster,
@@ -199,3 +200,19 @@ def test_replacing_months_can_empty_one_and_does_not_rewrite_the_others(spark, f
     assert values(table.read()) == [(MONTHS[0], 1), (MONTHS[1], 2)]
     assert values(table.read([MONTHS[1]])) == [(MONTHS[1], 2)]
     assert before[0] in table.folders
+
+
+def test_all_careers_keep_odd_rows_and_a_rerun_replaces_only_its_months(spark, folder):
+    links = [
+        *[post("1"), post("1", cls="B"), post("1", title=" auditor", row_ord=90), role("1")],
+        *[post("1", title="Auditor", row_ord=90), post("2", snapshot="202502")],
+        *[post("3", snapshot=None), role("3", snapshot=None), post(None), post("4", title=None)],
+    ]
+    rosters.publish_all_careers(registry(spark, *links), folder)
+    stored = rosters.publish_all_careers(registry(spark, post("5", snapshot="202502")), folder)
+    assert values(stored, "snapshot", "career", "person_key", "grade", "has_role") == [
+        (None, TITLE, "3", "A-I", "Não"),
+        ("202501", TITLE, "1", "A-I", "Sim"),
+        ("202501", "AUDITOR", "1", "A-I", "Sim"),
+        ("202502", TITLE, "5", "A-I", "Não"),
+    ]
