@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadre.operators.timeline import Timeline
 from cadre.schemas import DUMP_FIELDS, text_schema
-from cadre.sources.dumps import find_dumps, read_dumps
+from cadre.sources.dumps import find_dumps, read_dumps, record_counts
 from cadre.sources.scratch import work_folder
 from cadre.sources.tables import read_output, replacing_snapshots, write_table
 
@@ -28,7 +28,8 @@ def ingest_dumps(spark: SparkSession, folder: str, output: str) -> DataFrame:
     with work_folder(spark) as work:
         records = read_dumps(spark, dumps, work).withColumnRenamed("row_ord", "record_no")
         replacing_snapshots(records, rebalance=False).parquet(table)
-        for month in dumps.keys() - Timeline.of(records).snapshots:
+        filled = Timeline.of(record_counts(spark, dumps, work).where("records > 0"))
+        for month in dumps.keys() - filled.snapshots:
             write_table(records.drop("snapshot").limit(0), table, f"snapshot={month}")
     return read_output(spark, table, _RECORDS)
 

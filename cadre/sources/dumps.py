@@ -12,7 +12,7 @@ from cadre.functions.text import WHITE_SPACE, null_if_in
 from cadre.schemas import DUMP_HEADERS, DUMP_SUFFIX, MISSING_MARKERS, REQUIRED_DUMP_HEADERS
 from cadre.sources import filesystem
 from cadre.sources.records import Dialect, Malformed, read_header
-from cadre.sources.splits import CsvFile, read_in_splits
+from cadre.sources.splits import CsvFile, read_in_splits, split_counts
 
 DUMP_DIALECT = Dialect(encoding="ISO-8859-1", delimiter=";", loose_headers=True)
 
@@ -116,6 +116,13 @@ def read_dumps(
     )
 
 
+def record_counts(spark: SparkSession, dumps: Mapping[str, CsvFile], work: str) -> DataFrame:
+    """Each ``snapshot``'s number of ``records``, as :func:`read_dumps` counted them in ``work``."""
+    snapshot = F.get(F.lit(list(dumps)), "file").alias("snapshot")
+    without_header = F.sum("records") - 1
+    return split_counts(spark, work).groupBy(snapshot).agg(without_header.alias("records"))
+
+
 def _month_of(path: str) -> str:
     digits = re.search(SNAPSHOT_PATTERN, path.rpartition("/")[2])
     return digits[0] if digits else UNDATED

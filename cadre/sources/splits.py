@@ -71,7 +71,7 @@ def read_in_splits(
         files: At least one file, in an encoding that has one byte per character.
         headers: Column name -> its header. Of equal headers the first counts.
         dialect: How the files are written.
-        work: The folder in which the records are stored.
+        work: The folder in which this read stores its records and its splits' reports.
         where: A condition on the columns. Other records are checked and counted, but not stored.
 
     Returns:
@@ -87,16 +87,18 @@ def read_in_splits(
     def scan(wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
         rows = wanted.mapInArrow(splits.read, from_arrow_schema(splits.schema)).withColumns(fields)
         rows = stage(rows if where is None else rows.where(F.isnotnull("report") | where), work)
-        return rows, rows.where("report is not null").select("split", "reread", "report.*")
+        # Parquet can test a field but not a struct, and then skips the pages that hold no report.
+        return rows, rows.where("report.file is not null").select("split", "reread", "report.*")
 
     everything = spark.range(splits.count, numPartitions=splits.count).toDF("split")
     outside = dict.fromkeys(["starts_inside", "ends_inside"], F.lit(False))
     rows, reports = scan(everything.withColumns(outside))
-    reports = stage(_with_quote_states(reports), work)
+    reports = stage(_with_quote_states(reports), _reports_in(work))
     if misjudged := _check(reports, files):
         borders = reports.where("misjudged").select("split", *outside)
         more_rows, more_reports = scan(borders.repartition(misjudged))
-        _check(more_reports.withColumn("misjudged", F.lit(False)), files)
+        more_reports = stage(more_reports.withColumn("misjudged", F.lit(False)), _reports_in(work))
+        _check(more_reports, files)
         rows = rows.union(more_rows)
         reports = reports.where("not misjudged").select(*more_reports.columns).union(more_reports)
 
@@ -110,6 +112,16 @@ def read_in_splits(
     )
 
 
+def split_counts(spark: SparkSession, work: str) -> DataFrame:
+    """Each split's ``file`` and number of ``records``, a header included, without reading them.
+
+    ``work`` is the folder of one finished :func:`read_in_splits`.
+    """
+    reader = spark.read.schema("file int, records bigint, misjudged boolean")
+    reports = reader.parquet(_reports_in(work), recursiveFileLookup=True)
+    return reports.where("not misjudged").select("file", "records")
+
+
 def ends_inside_quotes(lines: str, dialect: Dialect) -> tuple[bool, bool]:
     """Whether whole lines end inside quotes if they start outside them, and if they start inside.
 
@@ -134,6 +146,10 @@ def _split_size(spark: SparkSession, files: Sequence[CsvFile]) -> int:
     return min(max(per_core, least, 1), bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
 
 
+def _reports_in(work: str) -> str:
+    return f"{work.rstrip('/')}/reports"
+
+
 def _along_file() -> WindowSpec:
     """A file's reports up to the present one. There is one per split, not per record."""
     return Window.partitionBy("file").orderBy("split")

@@ -9,6 +9,7 @@ import pytest
 
 from cadre.errors import MalformedFileError, MissingColumnsError, NoInputError
 from cadre.operators.roster import build_roster
+from cadre.operators.timeline import Timeline
 from cadre.plans.ingest import ingest_dumps, ingested_registry
 from cadre.plans.rosters import publish_roster_from_dumps
 from cadre.schemas import DUMP_FIELDS, DUMP_HEADERS, MISSING_MARKERS
@@ -102,6 +103,31 @@ def test_a_dump_without_line_breaks_is_scanned_once(spark, tmp_path, folder, sca
     assert len(only) > 4
 
 
+def test_only_the_final_write_reads_all_stored_records(spark, tmp_path, folder, monkeypatch):
+    links = [{"person_id": str(number)} for number in range(1, 50_001)]
+    (tmp_path / "202501_Cadastro.csv").write_bytes(dump(links))
+    scanned = []
+
+    def counting_rows_read(function):
+        def run(rows):
+            with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+                copy = rows.select("*")
+                copy.collect()
+            leaves = copy._jdf.queryExecution().executedPlan().collectLeaves()
+            metrics = (leaves.apply(index).metrics() for index in range(leaves.size()))
+            scanned.append(sum(one.apply("numOutputRows").value() for one in metrics))
+            return function(rows)
+
+        return run
+
+    monkeypatch.setattr(splits, "_with_quote_states", counting_rows_read(splits._with_quote_states))
+    monkeypatch.setattr(Timeline, "of", counting_rows_read(Timeline.of))
+    records = ingest_dumps(spark, str(tmp_path), folder)
+    assert values(records, "record_no", "person_id") == [(n, str(n)) for n in range(1, 50_001)]
+    for_reports, for_months = scanned
+    assert for_reports < len(links) / 2 and for_months == 1
+
+
 def test_ingested_values_come_back_as_written_and_give_the_roster(spark, tmp_path, folder, scratch):
     texts = [*BROKEN_VALUES, " 007 ", '"', "\\", "na", "ÿ;"]
     links = [role(str(number), activity=text) for number, text in enumerate(texts)]
@@ -132,6 +158,20 @@ def test_a_rerun_replaces_the_months_that_it_loads(spark, tmp_path, folder):
     assert stored == [("202501", "a"), ("202501", "b"), ("202502", "c")]
 
 
+def test_only_a_dump_without_records_empties_its_month(spark, tmp_path, folder):
+    header = dump([], [*DUMP_FIELDS, "A\nB\n" * 100])
+    odd = {
+        "202501": header + b"\r\n" * 200,
+        "202502": header + b"\n" * 400 + b";\n",
+        "202503": dump([post("b", activity="x\n" * 300)]),
+        "202504": dump([post("c"), post("c")]),
+    }
+    ingest(spark, tmp_path / "first", folder, dict.fromkeys(odd, dump([post("a")])))
+    with splits_of(spark, 300):
+        stored = ingest(spark, tmp_path / "second", folder, odd)
+    assert stored == [("202502", None), ("202503", "b"), ("202504", "c"), ("202504", "c")]
+
+
 def test_a_malformed_dump_stops_the_job_and_keeps_all_earlier_output(
     spark, tmp_path, folder, scratch
 ):
